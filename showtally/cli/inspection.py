@@ -1,0 +1,60 @@
+"""Commands for looking at results: any query by name, and what a job has published."""
+
+import inspect
+from argparse import Namespace
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from showtally.cli.arguments import add_command, add_window, window_of
+from showtally.plans.audience import queries as audience
+from showtally.plans.cast import queries as cast
+from showtally.plans.catalog import queries as catalog
+from showtally.plans.codes import queries as codes
+from showtally.plans.models import queries as models
+from showtally.plans.ranking import queries as ranking
+from showtally.plans.sync import queries as sync
+from showtally.sources.store import Store
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every function of (spark, data_dir) in the query modules, by name."""
+    return {
+        name: function
+        for module in (audience, sync, catalog, ranking, cast, codes, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a query by name, and show its first rows or publish all of them."""
+    function = named_queries()[options.name]
+    takes_window = "window" in inspect.signature(function).parameters
+    rows = function(spark, options.data, **({"window": window_of(options)} if takes_window else {}))
+    if options.output is None:
+        rows.show()
+        return
+    draft = Store(spark, options.output).draft()
+    draft.replace(options.name, rows)
+    print(*draft.publish().paths(options.name))
+
+
+def published(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that make up each table of an output folder's current version."""
+    version = Store(spark, options.folder).current()
+    print(f"version {version.number}")
+    for name in version.entries:
+        for path in version.paths(name):
+            print(name, path, sep="\t")
+
+
+def add_commands(commands) -> None:
+    """Register this module's commands."""
+    parser = add_command(commands, "query", query)
+    parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", help="folder to publish the result in, as Parquet")
+    add_window(parser)
+
+    add_command(commands, "published", published).add_argument("folder")

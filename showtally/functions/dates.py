@@ -3,7 +3,7 @@
 Everything here is date and integer arithmetic, so the session time zone has no effect.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 UTC_OFFSET_HOURS = 9
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_STAMP = rf"^{ISO_DATE}-(?:[01][0-9]|2[0-3])\z"
+_EPOCH = date(1970, 1, 1)
 
 
 def _stamp_date(stamp: Column | str) -> Column:
@@ -28,6 +29,11 @@ def epoch_hour(stamp: Column | str) -> Column:
     return F.unix_date(_stamp_date(stamp)) * 24 + F.substring(stamp, 12, 2).try_cast("int")
 
 
+def hour_stamp(hour: Column) -> Column:
+    """The stamp of an epoch hour."""
+    return F.format_string("%s-%02d", local_date(hour, 0).cast("string"), local_hour(hour, 0))
+
+
 def hour_start(hour: Column) -> Column:
     """The instant at which an epoch hour begins."""
     return F.timestamp_seconds(hour.cast("long") * 3600)
@@ -58,10 +64,15 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def first_hour(day: date, offset_hours: int = UTC_OFFSET_HOURS) -> int:
+    """The epoch hour in which a local date begins."""
+    return (day - _EPOCH).days * 24 - offset_hours
+
+
 def first_stamp(day: date, offset_hours: int = UTC_OFFSET_HOURS) -> str:
     """The stamp of a local date's first hour.
 
     Stamps sort as text, so a range of them is a filter that reaches the file scan.
     """
-    start = datetime.combine(day, time()) - timedelta(hours=offset_hours)
-    return f"{start.date().isoformat()}-{start.hour:02d}"
+    days, hour = divmod(first_hour(day, offset_hours), 24)
+    return f"{_EPOCH + timedelta(days=days)}-{hour:02d}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.operators.joins import per_key
-from showtally.operators.lineage import materialize, materialize_measured
+from showtally.operators.lineage import stage, stage_measured
 
 
 def follow_to_end(steps: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def follow_to_end(steps: DataFrame) -> DataFrame:
     Each pass doubles the distance covered. A pass in which no walk ends proves that the rest
     never will, because a longer finite walk would have a tail of just that length.
     """
-    walks = materialize(steps.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}))
+    walks = stage(steps.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}))
     ended_before = 0
     while True:
         onward = walks.selectExpr("source AS target", "struct(target, hops, ended) AS onward")
@@ -27,7 +27,7 @@ def follow_to_end(steps: DataFrame) -> DataFrame:
                 "ended": F.coalesce("onward.ended", F.lit(True)),
             }
         )
-        walks, counts = materialize_measured(
+        walks, counts = stage_measured(
             extended.drop("onward"), ended=F.count_if("ended"), walks=F.count("*")
         )
         if counts["ended"] in (ended_before, counts["walks"]):
@@ -47,11 +47,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     downhill = edges.where("source <> target").selectExpr(
         "greatest(source, target) AS high", "least(source, target) AS low"
     )
-    links = materialize(downhill.distinct())
+    links = stage(downhill.distinct())
     while True:
-        lifted, large = materialize_measured(_large_star(links), moved=F.count_if("moved"))
-        links, small = materialize_measured(_small_star(lifted), moved=F.count_if("moved"))
-        if not large["moved"] and not small["moved"]:
+        links, counts = stage_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
+        if not counts["moved"]:
             return links.selectExpr("high AS node", "low AS root")
 
 
@@ -67,6 +66,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = per_key(links, ["high"], F.min("low").alias("least"))
     relinked = links.join(least, "high").selectExpr(
-        "if(low = least, high, low) AS high", "least AS low", "low <> least AS moved"
+        "if(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
     )
     return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -26,7 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, for a result that is read several times or built in a loop."""
+    """Compute the rows once, for a result that is read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -36,7 +37,8 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This costs a little more than `materialize`, but Spark then knows the table's real size.
     Use it for the smaller side of later joins: it is broadcast if it turned out small, without
-    the other side being shuffled first.
+    the other side being shuffled first. Use it in loops of joins too, where a checkpoint would
+    carry along a size estimate that is squared on every pass.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
@@ -46,6 +48,17 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize` the rows and evaluate aggregates over them in the same pass."""
+    return _measured(materialize, rows, measures)
+
+
+def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`stage` the rows and evaluate aggregates over them in the same pass."""
+    return _measured(stage, rows, measures)
+
+
+def _measured(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict]:
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    return keep(rows.observe(observation, *aggregates)), observation.get

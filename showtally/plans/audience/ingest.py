@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from showtally.functions import dates
 from showtally.operators.concurrency import side_by_side
 from showtally.plans.audience.plays import attach_titles, is_started, qualified_plays
-from showtally.sources.store import Partitioning, Store, Version
+from showtally.sources.store import Draft, Partitioning, Store, Version
 
 LOG_TABLE = "watch_log"
 QUARANTINE_TABLE = "quarantine"
@@ -49,12 +49,11 @@ def ingest_summary(ingested: Version) -> DataFrame:
     )
 
 
-def merge_load(plays: DataFrame, load: int, store: Store) -> Version:
+def merge_load(plays: DataFrame, load: int, draft: Draft) -> None:
     """Merge the titled plays of one load into the stored viewers, in one shuffle.
 
     Every stored figure is a minimum or a maximum, so merging a load again changes nothing.
     """
-    draft = store.draft()
     arrived = plays.selectExpr(
         "title",
         "user_no",
@@ -74,8 +73,6 @@ def merge_load(plays: DataFrame, load: int, store: Store) -> Version:
         )
     )
     draft.replace(VIEWERS_TABLE, merged)
-    draft.notes["merged_loads"] = sorted({*draft.notes.get("merged_loads", []), load})
-    return draft.publish()
 
 
 def merge_new_loads(
@@ -87,14 +84,22 @@ def merge_new_loads(
 ) -> DataFrame:
     """Merge, in turn, each load that the store has not taken in yet; returns the stored viewers.
 
-    Load n, from 1, holds the rows whose `loaded_at` lies from the previous end up to just
-    before the n-th. Give None as the last end only for a log that has stopped growing.
+    A load holds the rows whose `loaded_at` lies from the previous load's end up to just before
+    its own. The store remembers the last end, so a later run need name only the new ones. An end
+    of None takes all remaining rows and leaves the load open, to be merged again next time.
     """
-    merged = store.current().notes.get("merged_loads", [])
-    for load, (start, end) in enumerate(zip([None, *load_ends], load_ends), start=1):
-        if load in merged:
-            continue
-        rows = log if start is None else log.where(F.col("loaded_at") >= start)
-        rows = rows if end is None else rows.where(F.col("loaded_at") < end)
-        merge_load(attach_titles(qualified_plays(rows), redirects, content), load, store)
+    for end in load_ends:
+        draft = store.draft()
+        load = draft.notes.get("closed_loads", 0) + 1
+        rows = log
+        if load > 1:
+            start = datetime.fromisoformat(draft.notes["closed_until"])
+            if end is not None and end <= start:
+                continue
+            rows = rows.where(F.col("loaded_at") >= start)
+        if end is not None:
+            rows = rows.where(F.col("loaded_at") < end)
+            draft.notes.update(closed_loads=load, closed_until=end.isoformat())
+        merge_load(attach_titles(qualified_plays(rows), redirects, content), load, draft)
+        draft.publish()
     return store.read(VIEWERS_TABLE)

@@ -30,7 +30,8 @@ class Audiences:
         """Reduce titled plays to the audiences of at least `floor` users."""
         viewers = materialize(plays.selectExpr("title", "user_no AS member").distinct())
         sizes = viewers.groupBy("title").agg(F.count("*").alias("total_uv"))
-        titles = stage(number_rows(sizes.where(F.col("total_uv") >= floor), ["title"], name="set_id"))
+        large_enough = sizes.where(F.col("total_uv") >= floor)
+        titles = stage(number_rows(large_enough, ["title"], name="set_id"))
         return cls(titles, viewers.join(titles, "title").drop("title"))
 
     def with_titles(self, pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.functions import dates
@@ -58,24 +58,40 @@ def qualified_plays(
     offset_hours: int = dates.UTC_OFFSET_HOURS,
 ) -> DataFrame:
     """The plays of the window, or of all dates, with their `epoch_hour` and local time."""
-    if window is not None:
-        log = log.where(is_within(window, offset_hours))
-    counts = is_play_type() & F.isnotnull("user_no") & is_started()
-    hour = dates.epoch_hour("utc_time")
-    return log.where(counts & dates.is_hour_stamp("utc_time")).select(
-        "user_no",
-        "media_code",
-        own_code(),
-        hour.alias("epoch_hour"),
-        dates.local_date(hour, offset_hours).alias("local_date"),
-        dates.local_hour(hour, offset_hours).alias("local_hour"),
-        "loaded_at",
+    plays = log.where(is_play_type() & F.isnotnull("user_no") & is_started())
+    if window is None:
+        valid = plays.where(dates.is_hour_stamp("utc_time"))
+        timed = valid.withColumns(_time_columns(dates.epoch_hour("utc_time"), offset_hours))
+    else:
+        # Looking a stamp up among the window's few hours is cheaper than checking and parsing it.
+        hours = F.broadcast(_hours_of(log.sparkSession, window, offset_hours))
+        timed = plays.where(is_within(window, offset_hours)).join(hours, "utc_time")
+    return timed.select(
+        "user_no", "media_code", own_code(), "epoch_hour", "local_date", "local_hour", "loaded_at"
+    )
+
+
+def _time_columns(hour: Column, offset_hours: int) -> dict[str, Column]:
+    return {
+        "epoch_hour": hour,
+        "local_date": dates.local_date(hour, offset_hours),
+        "local_hour": dates.local_hour(hour, offset_hours),
+    }
+
+
+def _hours_of(spark: SparkSession, window: ReportWindow, offset_hours: int) -> DataFrame:
+    """One row for each of the window's hours, with its stamp: 24 a day, whatever the log's size."""
+    first = dates.first_hour(window.start, offset_hours)
+    hour = F.col("id").cast("int")
+    return spark.range(first, first + 24 * window.size, numPartitions=1).withColumns(
+        {"utc_time": dates.hour_stamp(hour), **_time_columns(hour, offset_hours)}
     )
 
 
 def redirect_targets(redirects: DataFrame) -> DataFrame:
     """Distinct (`media_code`, `target`). A null target stands for the play's own code."""
-    return redirects.selectExpr("media_code_from AS media_code", "media_code_to AS target").distinct()
+    renamed = redirects.selectExpr("media_code_from AS media_code", "media_code_to AS target")
+    return renamed.distinct()
 
 
 def resolve_codes(

@@ -20,7 +20,9 @@ class _Gain(NamedTuple):
     title: str
 
 
-def reach_plan(plays: DataFrame, steps: int = 10, shortlist_size: int = SHORTLIST_SIZE) -> DataFrame:
+def reach_plan(
+    plays: DataFrame, steps: int = 10, shortlist_size: int = SHORTLIST_SIZE
+) -> DataFrame:
     """Pick, `steps` times, the title that adds most viewers who are not yet reached.
 
     This is the exact greedy plan, without a pass over all viewers for every step. A title's
@@ -45,7 +47,9 @@ def reach_plan(plays: DataFrame, steps: int = 10, shortlist_size: int = SHORTLIS
     return _describe(picks, viewers)
 
 
-def _pick_from(shortlist: list[str], unreached: DataFrame, to_beat: _Gain, steps: int) -> list[_Gain]:
+def _pick_from(
+    shortlist: list[str], unreached: DataFrame, to_beat: _Gain, steps: int
+) -> list[_Gain]:
     """Greedy picks among the shortlist, made on the number of users per combination of titles."""
     place = look_up("title", {title: place for place, title in enumerate(shortlist)})
     combinations = (

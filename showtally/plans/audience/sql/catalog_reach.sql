@@ -2,7 +2,9 @@
 -- uses: title_views, padding
 SELECT site_id, count(DISTINCT title) AS matched_titles, count(DISTINCT user_no) AS uv
 FROM (
-    SELECT site_id, trim(title, (FROM padding)) AS trimmed FROM catalog_target WHERE status = 'onair'
+    SELECT site_id, trim(title, (FROM padding)) AS trimmed
+    FROM catalog_target
+    WHERE status = 'onair'
 )
 LEFT JOIN (
     SELECT DISTINCT title, user_no, trim(title, (FROM padding)) AS trimmed FROM title_views

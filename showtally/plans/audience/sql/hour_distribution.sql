@@ -1,9 +1,9 @@
--- uses: title_views
+-- uses: title_views, title_unique_viewers
 WITH hours AS (
     SELECT title, local_hour, count(DISTINCT user_no) AS uv,
         sum(uv) OVER (PARTITION BY title)::BIGINT AS total,
         (2000 * uv + total) // (2 * total) / 10 AS share
-    FROM (SELECT title, unnest(range(24)) AS local_hour FROM (SELECT DISTINCT title FROM title_views))
+    FROM (SELECT title, unnest(range(24)) AS local_hour FROM title_unique_viewers)
     LEFT JOIN title_views USING (title, local_hour)
     GROUP BY title, local_hour
 )

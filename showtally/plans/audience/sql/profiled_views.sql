@@ -6,6 +6,7 @@ SELECT title_views.*,
     date_sub('year', birth, local_date) AS years,
     CASE WHEN years >= 0 THEN least(greatest(years // 10, 1), 6) * 10 END AS decade,
     coalesce(decade || if(decade = 60, '대 이상', '대'), '기타') AS age_group,
-    CASE WHEN user_profile.gender IN ('F', 'M') THEN lower(user_profile.gender) || decade END AS cell
+    CASE WHEN user_profile.gender IN ('F', 'M') THEN lower(user_profile.gender) || decade END
+        AS cell
 FROM title_views
 LEFT JOIN user_profile ON title_views.user_no = user_profile.user_no

@@ -63,13 +63,13 @@ def viewing_frequency(plays: DataFrame, window: ReportWindow) -> DataFrame:
 
 def weekly_retention(plays: DataFrame) -> DataFrame:
     """Of the viewers who first watched a title in one week, those who watched in each later one."""
-    weeks = F.collect_set(dates.week_start("local_date")).alias("weeks")
     weeks_later = F.expr("int(datediff(week, cohort_week) div 7) AS weeks_later")
     # Everyone in a cohort watched in its first week, so its largest count is its size.
     cohort_size = F.max("uv").over(Window.partitionBy("title", "cohort_week"))
     return (
-        title_viewers(plays, weeks)
-        .selectExpr("title", "array_min(weeks) AS cohort_week", "explode(weeks) AS week")
+        plays.select("title", "user_no", dates.week_start("local_date").alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_no", "title")))
         .groupBy("title", "cohort_week", weeks_later)
         .agg(F.count("*").alias("uv"))
         .withColumn("cohort_uv", cohort_size)

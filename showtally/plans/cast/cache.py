@@ -90,13 +90,17 @@ def save_cache(cache: DataFrame, store: Store) -> str:
     return folder
 
 
-def load_cache(spark: SparkSession, *paths: str) -> DataFrame:
-    """The entries of JSON caches. A missing one is empty; of two entries a resolved one wins."""
-    parts = [read_json_map(spark, path, "person_name", "image_url") for path in paths]
-    entries = reduce(DataFrame.unionByName, parts)
+def merge_caches(*caches: DataFrame) -> DataFrame:
+    """One entry per name in any of the caches; a resolved one wins over an unresolved one."""
+    entries = reduce(DataFrame.union, [one.select("person_name", "image_url") for one in caches])
     return entries.groupBy("person_name").agg(F.max("image_url").alias("image_url"))
 
 
+def load_cache(spark: SparkSession, *paths: str) -> DataFrame:
+    """The merged entries of JSON caches. A missing one counts as empty."""
+    return merge_caches(*[read_json_map(spark, path, "person_name", "image_url") for path in paths])
+
+
 def saved_cache(store: Store, initial: DataFrame) -> DataFrame:
     """The cache that was last saved in the store, or `initial` before the first save."""
     version = store.current()

@@ -20,17 +20,18 @@ HAND_PICKED_FOLDER = "hand_picked"
 
 def current_lineups(tables: Tables) -> DataFrame:
     """The raw rows of each site's newest lineup, accepted or not."""
-    return tables["lineup_rows"].join(newest_per_site(tables["feed_pushes"]), "push_id", "left_semi")
+    newest = newest_per_site(tables["feed_pushes"])
+    return tables["lineup_rows"].join(newest, "push_id", "left_semi")
 
 
-def _reported_casts(tables: Tables, window: ReportWindow) -> DataFrame:
+def reported_casts(tables: Tables, window: ReportWindow) -> DataFrame:
     """The audience report's `title` and `cast_info`, without the work for its other columns."""
     reported = demographic_shares(titled_plays(tables, window), tables["user_profile"], window)
     return title_metadata(tables["content_meta"]).join(reported.select("title"), "title")
 
 
 def _needed_names(tables: Tables, window: ReportWindow) -> DataFrame:
-    return names.on_air_cast(current_lineups(tables), _reported_casts(tables, window))
+    return names.on_air_cast(current_lineups(tables), reported_casts(tables, window))
 
 
 def onair_cast(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
@@ -60,7 +61,7 @@ def cast_image_refresh(
     tables, store = Tables(spark, data_dir), Store.at(spark, output)
     refresh = cache.refresh_cache(
         current_lineups(tables),
-        _reported_casts(tables, window),
+        reported_casts(tables, window),
         cache.saved_cache(store, tables.or_empty("image_cache")),
         search.recorded_search(tables["person_search"]),
         store,

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ class LineupFeed(Feed):
         self.poster_hosts = poster_hosts
         self.platform_labels = platform_labels
 
-    def cleaned_cells(self) -> dict[str, Column]:
+    @cached_property
+    def _cleaned_cells(self) -> dict[str, Column]:
         """The key and the typed fields of an entry, as expressions over its raw cells."""
         code = program_code("poster_url")
         return {
@@ -82,7 +84,7 @@ class LineupFeed(Feed):
         }
 
     def entries(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~is_blank("title")).withColumns(self.cleaned_cells())
+        return rows.where(~is_blank("title")).withColumns(self._cleaned_cells)
 
     def records(self, rows: DataFrame) -> DataFrame:
         return number_lines(self.entries(rows), "push_id", "line_no", "sort_order")

@@ -48,5 +48,6 @@ def code_families(redirects: DataFrame, content: DataFrame) -> DataFrame:
         codes.join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
         .join(sizes, "root", "left")
-        .selectExpr("node AS media_code", "root AS family", "coalesce(family_size, 1) AS family_size")
+        .fillna(1, "family_size")
+        .selectExpr("node AS media_code", "root AS family", "family_size")
     )

@@ -11,6 +11,11 @@ _PACKAGE = Path(__file__).parent.parent
 _USES = "-- uses:"
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return {path.stem for path in _PACKAGE.glob("**/sql/*.sql")}
+
+
 def definition(name: str) -> str:
     """A self-contained statement over the input tables that computes the named result."""
     return self_contained(_source(name))

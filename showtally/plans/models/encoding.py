@@ -28,32 +28,33 @@ def training_value(value: Column) -> Column:
     return F.when(F.col("role") == TRAIN, value.cast("double"))
 
 
-def trait_scores(traits: DataFrame, subject: str, kinds: Sequence[str], shrink: float) -> DataFrame:
+def trait_scores(
+    traits: DataFrame, subject: str, kinds: Sequence[str], mean: float | None, shrink: float
+) -> DataFrame:
     """One score per subject and kind of trait.
 
-    `traits` has one row per subject, `kind` and `trait`, with the number of `times` that the
-    subject has it and the subject's `residual`: its training value less their mean, or null.
+    `traits` has a row for each time that a subject shows a `trait` of some `kind`, with the
+    subject's training `target` or null. `mean` is the mean target of the training subjects.
 
-    A training subject's own residual is left out of the effects that it is scored on. Otherwise
-    rare traits would give its label away, and the final model would trust them too much.
+    A row's own target is left out of the effect that it is scored on. Otherwise rare traits
+    would give its label away, and the final model would trust them too much.
     """
     effects = stage(
         traits.groupBy("kind", "trait").agg(
-            F.sum("residual").alias("total"), F.count("residual").alias("subjects")
+            F.sum("target").alias("total"), F.count("target").alias("known")
         )
     )
-    others_total = F.expr("coalesce(total, 0) - coalesce(residual, 0)")
-    others = F.expr("subjects - int(residual IS NOT NULL)")
-    weighted = traits.join(effects, ["kind", "trait"]).withColumn(
-        "effect", F.col("times") * others_total / (others + shrink)
-    )
+    others = F.expr("known - int(target IS NOT NULL)")
+    others_total = F.expr("coalesce(total, 0) - coalesce(target, 0)")
+    effect = (others_total - others * (mean or 0.0)) / (others + shrink)
 
     def score(kind: str) -> Column:
         # Between a sum and a mean: more traits give more certainty, but they are correlated.
-        effect, times = (F.when(F.col("kind") == kind, F.col(name)) for name in ("effect", "times"))
-        return (F.sum(effect) / F.sqrt(F.sum(times))).alias(f"{kind}_score")
+        of_kind = F.when(F.col("kind") == kind, F.col("effect"))
+        return F.try_divide(F.sum(of_kind), F.sqrt(F.count(of_kind))).alias(f"{kind}_score")
 
-    return weighted.groupBy(subject).agg(*map(score, kinds))
+    scored = traits.join(effects, ["kind", "trait"]).withColumn("effect", effect)
+    return scored.groupBy(subject).agg(*map(score, kinds))
 
 
 def with_features(subjects: DataFrame, scores: DataFrame, subject: str) -> DataFrame:

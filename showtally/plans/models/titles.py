@@ -63,15 +63,14 @@ def predict_female_share(shares: DataFrame, content: DataFrame) -> DataFrame:
         .withColumn("target", training_value(F.col("female_share"))),
         mean=F.avg("target"),
     )
-    residual = (F.col("target") - F.lit(training["mean"])).alias("residual")
     traits = materialize(
         works.select("title", or_empty("genre").alias("trait"), F.lit("genre").alias("kind"))
         .union(title_tags(content).withColumn("kind", F.lit("tag")))
         .union(title_cast(content).withColumn("kind", F.lit("cast")))
         .distinct()
-        .join(titles.select("title", residual, F.lit(1).alias("times")), "title")
+        .join(titles.select("title", "target"), "title")
     )
-    scores = trait_scores(traits, "title", ("genre", "tag", "cast"), SHRINK)
+    scores = trait_scores(traits, "title", ("genre", "tag", "cast"), training["mean"], SHRINK)
     return predict_amount(with_features(titles, scores, "title"), 0, 100).selectExpr(
         "title", "role", "female_share", "prediction AS predicted_share"
     )

@@ -32,37 +32,29 @@ def _viewer_features(
 ) -> DataFrame:
     """Every user with a play: their label, `role`, training `target` and `features`."""
     viewers = materialize(
-        plays.groupBy("user_no", "title").agg(F.bit_or(bit(F.col("local_hour"))).alias("hours"))
-    )
-    users, measured = materialize_measured(
-        viewers.groupBy("user_no")
-        .agg(F.bit_or("hours").alias("hours"))
+        plays.groupBy("user_no", "title")
+        .agg(F.bit_or(bit(F.col("local_hour"))).alias("hours"))
         .join(labels, "user_no", "left")
         .withColumn("role", role(label, "user_no", "unknown"))
-        .withColumn("target", training_value(target)),
+        .withColumn("target", training_value(target))
+    )
+    users, training = materialize_measured(
+        viewers.groupBy("user_no", label, "role", "target").agg(F.bit_or("hours").alias("hours")),
         mean=F.avg("target"),
     )
-    residual = (F.col("target") - F.lit(measured["mean"])).alias("residual")
-
     of_title = (
         titled_works(content)
-        .selectExpr("title", "stack(2, 'title', xxhash64(title), 'genre', xxhash64(genre))")
-        .toDF("title", "kind", "trait")
+        .selectExpr("title", "stack(2, 'title', title, 'genre', nvl(genre, '')) AS (kind, trait)")
         .distinct()
     )
-    watched = (
-        viewers.join(of_title, "title")
-        .join(users.select("user_no", residual), "user_no")
-        .groupBy("user_no", "residual", "kind", "trait")
-        .agg(F.count("*").alias("times"))
-    )
+    watched = viewers.join(of_title, "title").select("user_no", "target", "kind", "trait")
     hours = (
         users.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .where(has_bit("hours", F.col("hour")))
-        .select("user_no", residual, F.lit("hour"), "hour", F.lit(1))
+        .selectExpr("user_no", "target", "'hour'", "string(hour)")
     )
-    traits = materialize(watched.union(hours))
-    scores = trait_scores(traits, "user_no", ("title", "genre", "hour"), SHRINK)
+    kinds = ("title", "genre", "hour")
+    scores = trait_scores(watched.union(hours), "user_no", kinds, training["mean"], SHRINK)
     return with_features(users, scores, "user_no")
 
 
@@ -71,7 +63,8 @@ def predict_gender(plays: DataFrame, profiles: DataFrame, content: DataFrame) ->
     labels = _agreed(profiles, "gender").where(F.col("gender").isin(*GENDERS))
     labels = labels.withColumnRenamed("gender", "label")
     users = _viewer_features(plays, content, labels, "label", F.col("label") == "F")
-    return predict_probability(users).selectExpr("user_no", "label", "role", "prediction AS p_female")
+    predicted = predict_probability(users)
+    return predicted.selectExpr("user_no", "label", "role", "prediction AS p_female")
 
 
 def predict_age(plays: DataFrame, profiles: DataFrame, content: DataFrame, on: date) -> DataFrame:

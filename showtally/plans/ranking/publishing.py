@@ -1,12 +1,10 @@
-"""Getting rankings out: from the log into a collection, and from a plan to an outside system."""
+"""Syncing the top titles computed from the log straight into a ranking collection."""
 
-from collections.abc import Callable
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.operators.delivery import Connection, DeliveryLimits, deliver
 from showtally.operators.lineage import stage
 from showtally.plans.ranking.records import RANKING
 from showtally.plans.sync.diff import SyncPlan
@@ -34,17 +32,3 @@ def sync_top_titles(top: DataFrame, as_of: date, store: Store, site_id: int = 0)
     """Validate a day's `top_titles` and mirror them, rewriting only the slots that changed."""
     push, rows = as_push(top, as_of, site_id)
     return sync_checked(RANKING, check_pushes(RANKING, push, rows), rows, store, SyncOptions())
-
-
-def deliver_changes(
-    plan: SyncPlan, connect: Callable[[], Connection], limits: DeliveryLimits = DeliveryLimits()
-) -> DataFrame:
-    """Send a plan's changes to an outside collection; returns the calls made.
-
-    A call has one `site_id`, one `operation` ('upsert' or 'delete') and its `rows`. Each row has
-    the `slug`, the `item_id` if the item exists, and for an upsert the `record`, in which a null
-    sticky field means "leave as it is".
-    """
-    operation = F.nvl2("record", F.lit("upsert"), F.lit("delete")).alias("operation")
-    changes = plan.changes().select("site_id", operation, "slug", "item_id", "record")
-    return deliver(changes, ["site_id", "operation"], "slug", connect, limits)

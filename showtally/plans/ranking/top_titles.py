@@ -61,7 +61,9 @@ def top_titles(
         .selectExpr("title", "posexplode(counts) AS (segment, uv)")
         .where("uv > 0")
     )
-    genre = F.struct(or_empty("genre").alias("main_genre"), or_empty("sub_genres").alias("sub_genre"))
+    genre = F.struct(
+        or_empty("genre").alias("main_genre"), or_empty("sub_genres").alias("sub_genre")
+    )
     genres = titled_works(content).groupBy("title").agg(F.min(genre).alias("genre"))
     return (
         _rank_within_segments(counts, "uv", limit)

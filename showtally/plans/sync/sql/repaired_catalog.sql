@@ -1,7 +1,8 @@
 -- The catalog collections after a forced sync. New items have a null id here.
 -- uses: catalog_push_check, newest_pushes, catalog_records
 WITH synced AS (
-    FROM newest_pushes SEMI JOIN (FROM catalog_push_check WHERE verdict = 'accepted') USING (push_id)
+    FROM newest_pushes
+    SEMI JOIN (FROM catalog_push_check WHERE verdict = 'accepted') USING (push_id)
 )
 SELECT site_id, slug, item_id,
     record.* EXCLUDE (push_id, line_no, slug) REPLACE (

@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column operation triples plan-building time.
+    # Recording the Python call site of every column operation doubles plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync or micro-batch has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where neither the cluster nor the caller has chosen a value.
@@ -15,8 +17,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One channel can hold a third of the log: split its join even if that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Shipping the code tables to the executors spares the log two shuffles.
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # This limit applies to sizes measured at run time, so it can safely exceed the static one.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
 }
 
 

@@ -62,12 +62,13 @@ def stream_hourly_viewers(
     plays = qualified_plays(log)
     timely = is_timely(lateness_hours)
     titled = attach_titles(plays.where(timely), redirects, content, join_stream)
+    new_views = _first_sightings(titled, lateness_hours)
 
     def set_aside(batch: DataFrame, draft: Draft) -> None:
         draft.append(UNTIMELY, batch)
 
     return [
-        start_stream(_first_sightings(titled, lateness_hours), store, _add_to_counts, every, "update"),
+        start_stream(new_views, store, _add_to_counts, every, output_mode="update"),
         start_stream(plays.where(~timely), store.child(UNTIMELY), set_aside, every),
     ]
 

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from showtally.sources.schemas import TABLES
 from showtally.sources.store import Draft, Store
 
+FILES_PER_BATCH = 1000
+
 BatchStep = Callable[[DataFrame, Draft], None]
 """Writes the effect of one micro-batch into a draft."""
 
 
 def read_landing(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, in an input table's schema."""
     reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
