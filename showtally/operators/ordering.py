@@ -47,17 +47,14 @@ def number_rows(
 
     group = Window.partitionBy(*[f"_piece.{column}" for column in within])
     rows_through = F.sum("_rows").over(group.orderBy("_piece._block"))
-    sizes = [F.sum("_rows").over(group).alias(size_name)] if size_name else []
     shifts = (
         placed.groupBy("_piece")
         .agg(F.count("*").alias("_rows"), F.max("_index").alias("_last"))
-        .select("_piece", (rows_through - F.col("_last")).alias("_shift"), *sizes)
-    )
-    return (
-        placed.join(shifts, "_piece")
-        .withColumn(name, F.col("_index") + F.col("_shift"))
-        .drop("_piece", "_block", "_index", "_shift")
+        .withColumns({"_shift": rows_through - F.col("_last"), "_size": F.sum("_rows").over(group)})
     )
+    position = (F.col("_index") + F.col("_shift")).alias(name)
+    size = [F.col("_size").alias(size_name)] if size_name else []
+    return placed.join(shifts, "_piece").select(*rows.columns, position, *size)
 
 
 def number_lines(

@@ -25,10 +25,10 @@ def audience_clusters(shares: DataFrame, count: int = AUDIENCE_TYPES, seed: int
 
     `cluster_no` is 0 for the largest cluster; `distance` is a title's from its cluster's mean.
     """
-    points, measured = materialize_measured(
-        shares.select("title", F.array(*SHARE_COLUMNS).alias("point")), titles=F.count("*")
-    )
-    if not measured["titles"]:
+    points = materialize(shares.select("title", F.array(*SHARE_COLUMNS).alias("point")))
+    # K-means cannot make more clusters than there are different points, nor fewer than two.
+    count = points.select("point").distinct().limit(count).count()
+    if count < 2:
         return points.selectExpr("title", "0 AS cluster_no", "0D AS distance")
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     model = KMeans(k=count, seed=seed, predictionCol="cluster", tol=0.05).fit(vectors)

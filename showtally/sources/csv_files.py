@@ -14,6 +14,7 @@ from showtally.operators.lineage import materialize_measured, stage
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -74,7 +75,7 @@ class CsvFiles:
         faulty = (
             self.files.withColumn("missing", self.layout.missing_from("header"))
             .where(F.size("missing") > 0)
-            .select("file", "missing", F.transform("header", header_name))
+            .select("file", "missing", F.transform(F.array_compact("header"), header_name))
             .orderBy("file")
             .first()
         )
