@@ -56,7 +56,7 @@ def sync(spark: SparkSession, options: Namespace) -> None:
     """Sync a feed whenever a push arrives."""
     feed, tables = FEEDS_BY_NAME[options.feed], Tables(spark, options.data)
     pushes, store = _arriving(spark, options, "feed_pushes"), feed_store(spark, feed, options)
-    await_all(stream_sync(feed, pushes, tables, store, options.every, options.buckets))
+    await_all(stream_sync(pushes, feed, tables, store, options.every, options.buckets))
 
 
 def portraits(spark: SparkSession, options: Namespace) -> None:

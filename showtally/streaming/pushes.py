@@ -19,8 +19,8 @@ _APPLIED_SCHEMA = "site_id long, applied struct<pushed_at: timestamp, push_id: l
 
 
 def stream_sync(
-    feed: Feed,
     pushes: DataFrame,
+    feed: Feed,
     tables: Tables,
     store: Store,
     every: str | None = None,

@@ -8,6 +8,7 @@ import pytest
 from showtally.session import build_session
 from showtally.sources.store import Store
 from tests.awkward_tables import awkward_tables
+from tests.overlapping import OverlappingRunner
 from tests.support import write_tables
 
 # Tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
@@ -51,6 +52,22 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def folders(small_dir, medium_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"small": small_dir, "medium": medium_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def overlapping_tests(request):
+    runner = OverlappingRunner(request)
+    request.config.pluginmanager.register(runner)
+    if not request.config.getoption("usepdb"):
+        for item in request.session.items:
+            runner.start(item)
+    yield
+    runner.stop()
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

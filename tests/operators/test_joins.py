@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showtally.operators.joins import join_stream, per_key
-from tests.support import bag, final_plan, frame, settings
+from tests.support import bag, final_plan, frame, session_with
 
 SPLIT_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -13,11 +13,10 @@ SPLIT_SMALL_SKEW = {
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
-    ids = spark.range(0, 40_000, numPartitions=8)
+    ids = session_with(spark, SPLIT_SMALL_SKEW).range(0, 40_000, numPartitions=8)
     rows = ids.selectExpr("id", "if(id % 20 = 0, id, -1) AS key")
-    with settings(spark, SPLIT_SMALL_SKEW):
-        joined = rows.join(per_key(rows, ["key"], F.min("id").alias("least")), "key")
-        assert "SortMergeJoin(skew=true)" in final_plan(joined.selectExpr("sum(id - least)"))
+    joined = rows.join(per_key(rows, ["key"], F.min("id").alias("least")), "key")
+    assert "SortMergeJoin(skew=true)" in final_plan(joined.selectExpr("sum(id - least)"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

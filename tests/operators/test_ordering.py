@@ -4,7 +4,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from showtally.operators.ordering import number_lines, number_rows, standings, top_rows
-from tests.support import bag, final_plan, frame, settings
+from tests.support import bag, final_plan, frame, session_with
 
 KEEP_ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -17,10 +17,9 @@ def test_numbers_run_on_across_partitions_for_a_hot_and_a_null_group(spark):
         keys = sorted((key for name, key in rows if name == group), reverse=True)
         expected.update((group, key, place, len(keys)) for place, key in enumerate(keys, 1))
 
-    table = frame(spark, "name string, key int", rows)
-    with settings(spark, KEEP_ALL_PARTITIONS):
-        assert bag(number_rows(table, [F.desc("key")], ["name"], size_name="size")) == expected
-        assert bag(number_rows(table, ["key"])) == Counter((*row, row[1] + 1) for row in rows)
+    table = frame(session_with(spark, KEEP_ALL_PARTITIONS), "name string, key int", rows)
+    assert bag(number_rows(table, [F.desc("key")], ["name"], size_name="size")) == expected
+    assert bag(number_rows(table, ["key"])) == Counter((*row, row[1] + 1) for row in rows)
 
 
 def test_line_numbers_close_gaps_across_blocks(spark):

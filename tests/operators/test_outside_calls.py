@@ -14,25 +14,25 @@ from tests.support import bag, frame
 
 
 def test_the_rate_limit_holds_over_all_workers(spark):
-    names = frame(spark, "name string", [(f"n{number}",) for number in range(30)])
-    limits = CallLimits(calls=7, seconds=0.5, max_workers=3)
+    names = frame(spark, "name string", [(f"n{number}",) for number in range(20)])
+    limits = CallLimits(calls=7, seconds=3, max_workers=3)
     answers = call_for_each(names, "name", lambda request: (200, str(time.time())), limits)
     times = sorted(float(row.response) for row in answers.collect())
-    assert len(times) == 30
-    assert min(later - earlier for earlier, later in zip(times, times[7:])) > 0.45
+    assert len(times) == 20
+    assert min(later - earlier for earlier, later in zip(times, times[7:])) > 0.9 * limits.seconds
 
 
 def test_errors_and_timeouts_fail_only_their_own_call(spark):
     def lookup(request):
         if request["name"] == "slow":
-            time.sleep(5)
+            time.sleep(30)
         if request["name"] == "broken":
             # The key is made up for the test; it must not show up in the result.
             raise ConnectionError("refused: ?api_key=made-up")
         return 200, request["name"]
 
     names = frame(spark, "name string", [("slow",), ("broken",), ("fine",)])
-    answers = call_for_each(names, "name", lookup, CallLimits(1000, timeout=0.5, max_workers=1))
+    answers = call_for_each(names, "name", lookup, CallLimits(1000, timeout=3, max_workers=1))
     assert set(bag(answers)) == {
         ("slow", None, None, "TimeoutError"),
         ("broken", None, None, "ConnectionError"),

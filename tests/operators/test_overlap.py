@@ -19,21 +19,26 @@ def _sets() -> dict[int, set[int]]:
 SETS = _sets()
 SHARED = {(one, other): len(SETS[one] & SETS[other]) for one, other in permutations(SETS, 2)}
 
+with_all_some_or_no_heavy_members = pytest.mark.parametrize("max_sets", [0, 4, 100])
 
-@pytest.fixture(scope="module", params=[0, 4, 100], ids=["all_heavy", "some_heavy", "none_heavy"])
-def overlaps(request, spark) -> SetOverlaps:
+
+def _overlaps(spark, max_sets: int) -> SetOverlaps:
     rows = [(key, member) for key, members in SETS.items() for member in members]
-    return SetOverlaps(frame(spark, "set_id long, member long", rows), max_sets=request.param)
+    return SetOverlaps(frame(spark, "set_id long, member long", rows), max_sets)
 
 
-def test_all_pairs_over_a_floor_are_found(spark, overlaps):
+@with_all_some_or_no_heavy_members
+def test_all_pairs_over_a_floor_are_found(spark, max_sets):
+    overlaps = _overlaps(spark, max_sets)
     floors = {key: 1 + key % 6 for key in SETS}
     expected = [(*pair, shared) for pair, shared in SHARED.items() if shared >= floors[pair[0]]]
     found = overlaps.at_least(frame(spark, "set_id long, floor long", list(floors.items())))
     assert bag(found) == Counter(expected)
 
 
-def test_top_partners_are_exact(spark, overlaps):
+@with_all_some_or_no_heavy_members
+def test_top_partners_are_exact(spark, max_sets):
+    overlaps = _overlaps(spark, max_sets)
     weights = {key: [1.0, 0.5, 0.25][key % 3] for key in SETS}
     expected = Counter()
     for key in SETS:

@@ -138,9 +138,9 @@ def test_merging_resumes_with_the_first_unmerged_load(spark, tmp_path, store):
     assert merge("again", [in_merged_load, late], [None]) == expected
 
 
-@pytest.mark.parametrize(("folder", "shortlist_size"), [("small_dir", 32), ("awkward_dir", 2)])
-def test_the_reach_plan_is_the_plain_greedy_one(spark, request, folder, shortlist_size):
-    data = request.getfixturevalue(folder)
+@pytest.mark.parametrize(("folder", "shortlist_size"), [("small", 32), ("awkward", 2)])
+def test_the_reach_plan_is_the_plain_greedy_one(spark, folders, folder, shortlist_size):
+    data = folders[folder]
     audiences = {}
     for title, user in bag(run_sql(definition("title_views"), data), "title", "user_no"):
         audiences.setdefault(title, set()).add(user)

@@ -1,7 +1,5 @@
 """Every query with an exact result must agree with its statement in plain SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from showtally.cli.inspection import named_queries
@@ -11,25 +9,8 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
 
 
-@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected queries' results. On data this small they run best several at a time."""
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-
-    def run(name: str):
-        return QUERIES[name](spark, data_dir).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.parametrize("folder", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_agrees_with_its_definition(name, data_dir, results):
-    assert_same_rows(results[name].result(), run_sql(definition(name), data_dir))
+def test_query_agrees_with_its_definition(spark, folders, name, folder):
+    data_dir = folders[folder]
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(definition(name), data_dir))

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 from showtally.plans.audience import estimates, overlap, queries
 from showtally.plans.definitions import definition
 from showtally.plans.ranking.queries import approx_segment_top_titles
-from tests.support import bag, run_sql
+from tests.support import bag, frame, run_sql
 
-
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+on_usual_and_awkward_data = pytest.mark.parametrize("folder", ["medium", "awkward"])
 
 
 def _by_key(rows, *columns: str) -> dict:
@@ -26,13 +23,17 @@ def _close_to(exact: dict):
     return pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_trailing_viewers_from_stored_sketches(spark, data_dir):
+@on_usual_and_awkward_data
+def test_trailing_viewers_from_stored_sketches(spark, folders, folder):
+    data_dir = folders[folder]
     exact = run_sql(definition("trailing_viewers_backfill"), data_dir)
     estimated = _by_key(queries.approx_trailing_viewers(spark, data_dir))
     assert estimated == _close_to(_by_key(exact, "as_of", "title", "total_uv"))
 
 
-def test_catalog_reach(spark, data_dir):
+@on_usual_and_awkward_data
+def test_catalog_reach(spark, folders, folder):
+    data_dir = folders[folder]
     exact = _by_key(run_sql(definition("catalog_reach"), data_dir))
     assert _by_key(queries.approx_catalog_reach(spark, data_dir)) == _close_to(exact)
 
@@ -44,7 +45,9 @@ def test_sketches_stay_small_and_accurate_for_large_audiences(spark):
     assert size < 9000 and users == pytest.approx(300_000, rel=0.04)
 
 
-def test_segment_top_titles(spark, data_dir):
+@on_usual_and_awkward_data
+def test_segment_top_titles(spark, folders, folder):
+    data_dir = folders[folder]
     exact = _by_key(run_sql(definition("segment_title_viewers"), data_dir))
     exact_top = run_sql(definition("segment_top_titles"), data_dir)
     top = approx_segment_top_titles(spark, data_dir).toArrow()
@@ -54,7 +57,9 @@ def test_segment_top_titles(spark, data_dir):
     assert by_rank == _close_to(_by_key(exact_top, "gender", "age", "rank_no", "uv"))
 
 
-def test_viewing_quantiles(spark, data_dir):
+@on_usual_and_awkward_data
+def test_viewing_quantiles(spark, folders, folder):
+    data_dir = folders[folder]
     hours = {}
     views = bag(run_sql(definition("title_views"), data_dir), "title", "user_no")
     for (title, _), count in views.items():
@@ -70,7 +75,9 @@ def test_viewing_quantiles(spark, data_dir):
             assert (values <= row[name]).mean() >= share - 0.01
 
 
-def test_small_audiences_are_compared_exactly(spark, data_dir):
+@on_usual_and_awkward_data
+def test_small_audiences_are_compared_exactly(spark, folders, folder):
+    data_dir = folders[folder]
     pairs = bag(run_sql(definition("title_pairs"), data_dir), "title", "other_title", "jaccard")
     expected = Counter(pair for pair in pairs if pair[0] < pair[1] and pair[2] >= 0.1)
     assert expected and bag(queries.approx_similar_audiences(spark, data_dir)) == expected

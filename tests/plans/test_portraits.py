@@ -9,26 +9,18 @@ import pytest
 from showtally.operators.lookup import CallLimits
 from showtally.plans.cast import cache
 from showtally.plans.cast.search import IMAGE_BASE_URL, live_search
-from showtally.sources.store import Draft
+from showtally.sources.store import Store
 from tests.support import bag, frame
 
 FAST = CallLimits(calls=1000, seconds=1, max_workers=2)
 
 
-@pytest.fixture
-def call_log(tmp_path):
-    folder = tmp_path / "calls"
-    folder.mkdir()
-    return folder
-
-
-@pytest.fixture
-def lookup(call_log):
+def _logging_lookup(call_log):
     """Has a portrait for everyone except 'Faceless', and fails for 'Broken'."""
 
     def search(request):
         name = request["person_name"]
-        (call_log / uuid.uuid4().hex).write_text(name)
+        (call_log / f"{uuid.uuid4().hex}.call").write_text(name)
         if name == "Broken" or f"query={name}&" not in request["request_url"]:
             raise ConnectionError(name)
         path = None if name == "Faceless" else f"/{name}.jpg"
@@ -37,11 +29,21 @@ def lookup(call_log):
     return search
 
 
+class StoppingStore(Store):
+    """Ends the job when it starts on its second instalment."""
+
+    def draft(self):
+        if self.current().number:
+            raise InterruptedError
+        return super().draft()
+
+
 def _calls(call_log) -> Counter:
-    return Counter(path.read_text() for path in call_log.iterdir())
+    return Counter(path.read_text() for path in call_log.glob("*.call"))
 
 
-def test_a_second_refresh_retries_only_the_unresolved_names(spark, store, lookup, call_log):
+def test_a_second_refresh_retries_only_the_unresolved_names(spark, store, tmp_path):
+    lookup = _logging_lookup(tmp_path)
     lineup = frame(spark, "title string, status string", [("A ", "OnAir"), ("B", "soon")])
     casts = [(" A", "Ann, Cached|Broken"), ("A", "Ann,Faceless"), ("B", "Unneeded")]
     report = frame(spark, "title string, cast_info string", casts)
@@ -54,7 +56,7 @@ def test_a_second_refresh_retries_only_the_unresolved_names(spark, store, lookup
     first, second = refresh(), refresh()
     assert [first.counts[name] for name in ("needed", "pending", "resolved_after")] == [4, 3, 2]
     assert set(bag(first.entries.where("failed"), "person_name")) == {("Broken",)}
-    assert _calls(call_log) == {"Ann": 1, "Broken": 2, "Faceless": 2}
+    assert _calls(tmp_path) == {"Ann": 1, "Broken": 2, "Faceless": 2}
     for run in (first, second):
         assert dict(cache.load_cache(spark, run.folder).collect()) == {
             "Ann": f"{IMAGE_BASE_URL}/Ann.jpg",
@@ -65,23 +67,16 @@ def test_a_second_refresh_retries_only_the_unresolved_names(spark, store, lookup
         }
 
 
-def test_a_stopped_backfill_resumes_without_repeating_calls(
-    spark, store, lookup, call_log, monkeypatch
-):
+def test_a_stopped_backfill_resumes_without_repeating_calls(spark, store, tmp_path):
+    lookup = _logging_lookup(tmp_path)
     people = [f"P{number}" for number in range(12)]
     names = frame(spark, "person_name string", [(name,) for name in [*people, "Cached"]])
     known = frame(spark, "image_cache", [("Cached", "kept")])
-    publish = Draft.publish
-
-    def publish_and_stop(draft):
-        publish(draft)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Draft, "publish", publish_and_stop)
-        cache.backfill_portraits(names, known, lookup, store, FAST, save_every_seconds=0.005)
-    assert 0 < len(_calls(call_log)) < len(people)
+    doomed = StoppingStore(spark, store.root)
+    with pytest.raises(InterruptedError):
+        cache.backfill_portraits(names, known, lookup, doomed, FAST, save_every_seconds=0.005)
+    assert 0 < len(_calls(tmp_path)) < len(people)
 
     answers = cache.backfill_portraits(names, known, lookup, store, FAST)
     assert bag(answers) == Counter((name, f"{IMAGE_BASE_URL}/{name}.jpg", False) for name in people)
-    assert _calls(call_log) == Counter(people)
+    assert _calls(tmp_path) == Counter(people)

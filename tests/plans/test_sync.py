@@ -35,15 +35,15 @@ POSTER = "https://img.primary.example/art.jpg"
 @pytest.mark.parametrize(
     ("query", "feed", "statement", "folder"),
     [
-        (queries.catalog_sync, LINEUP, "synced_catalog", "medium_dir"),
-        (queries.catalog_sync, LINEUP, "synced_catalog", "awkward_dir"),
-        (queries.catalog_sync_forced, LINEUP, "repaired_catalog", "medium_dir"),
-        (queries.ranking_sync, RANKING, "synced_ranking", "medium_dir"),
-        (queries.ranking_sync, RANKING, "synced_ranking", "awkward_dir"),
+        (queries.catalog_sync, LINEUP, "synced_catalog", "medium"),
+        (queries.catalog_sync, LINEUP, "synced_catalog", "awkward"),
+        (queries.catalog_sync_forced, LINEUP, "repaired_catalog", "medium"),
+        (queries.ranking_sync, RANKING, "synced_ranking", "medium"),
+        (queries.ranking_sync, RANKING, "synced_ranking", "awkward"),
     ],
 )
-def test_collections_agree_with_their_definition(spark, request, query, feed, statement, folder):
-    data = request.getfixturevalue(folder)
+def test_collections_agree_with_their_definition(spark, folders, query, feed, statement, folder):
+    data = folders[folder]
     items = query(spark, data)
     ids = bag(items, "item_id")
     assert set(ids.values()) == {1} and (None,) not in ids
@@ -53,17 +53,12 @@ def test_collections_agree_with_their_definition(spark, request, query, feed, st
     assert_same_rows(without_new_ids.drop("old_id"), run_sql(definition(statement), data))
 
 
-@pytest.fixture
-def sync(spark, store):
-    """Syncs one lineup per site into the store, and returns the run's plan."""
-
-    def run(files: dict[int, list], **options):
-        pushes = frame(spark, "feed_pushes", [push(site, site, 1) for site in files])
-        rows = [row for site, entries in files.items() for row in lines(site, *entries)]
-        lineup = frame(spark, "lineup_rows", rows)
-        return sync_feed(LINEUP, pushes, lineup, store, SyncOptions(**options))
-
-    return run
+def _sync(store, files: dict[int, list], **options):
+    """Sync one lineup per site into the store, and return the run's plan."""
+    pushes = frame(store.spark, "feed_pushes", [push(site, site, 1) for site in files])
+    rows = [row for site, entries in files.items() for row in lines(site, *entries)]
+    lineup = frame(store.spark, "lineup_rows", rows)
+    return sync_feed(LINEUP, pushes, lineup, store, SyncOptions(**options))
 
 
 def _items(store, *columns: str) -> set:
@@ -76,21 +71,22 @@ def _edit_by_hand(store, change) -> None:
     draft.publish()
 
 
-def test_an_unchanged_sync_rewrites_no_items_and_only_stamps_the_time(sync, store):
-    sync({1: ["A"]}, now=march(1))
+def test_an_unchanged_sync_rewrites_no_items_and_only_stamps_the_time(spark, store):
+    _sync(store, {1: ["A"]}, now=march(1))
     before = store.current().paths(ITEMS)
-    plan = sync({1: ["A"]}, now=march(2))
+    plan = _sync(store, {1: ["A"]}, now=march(2))
     assert not plan.sites.first().has_changes
     assert store.current().paths(ITEMS) == before
     assert set(bag(store.read(STATE), "slug", "last_sync")) == {("t-a", march(2))}
 
 
-def test_one_site_changes_without_touching_the_others(sync, store):
+def test_one_site_changes_without_touching_the_others(spark, store):
     first = {"title": "A", "episodes": "8", "poster_url": POSTER, "special_url": "u", "genre": "G"}
-    sync({site: [first, "B"] for site in range(12)})
+    _sync(store, {site: [first, "B"] for site in range(12)})
     before, ids = set(store.current().paths(ITEMS)), _items(store, "item_id")
 
-    plan = sync({1: ["A"], 2: [" "], 3: ["A B", "a-b"], 4: [{"title": "A", "status": "ended"}]})
+    ended = {"title": "A", "status": "ended"}
+    plan = _sync(store, {1: ["A"], 2: [" "], 3: ["A B", "a-b"], 4: [ended]})
     reasons = {(2, "empty"), (3, "duplicate_slug"), (4, "unknown_label")}
     assert set(bag(plan.rejections(), "site_id", "verdict")) == reasons
     assert len(before - set(store.current().paths(ITEMS))) == 1
@@ -100,36 +96,36 @@ def test_one_site_changes_without_touching_the_others(sync, store):
     assert (kept.episodes, kept.poster, kept.special_url, kept.genre) == (8, POSTER, None, "")
 
 
-def test_hand_edits_survive_until_a_forced_sync(sync, store):
-    sync({1: ["A"]})
+def test_hand_edits_survive_until_a_forced_sync(spark, store):
+    _sync(store, {1: ["A"]})
     stray = {"slug": F.lit("stray"), "item_id": F.lit("by-hand")}
     _edit_by_hand(store, lambda items: items.withColumn("title", F.lit("edited")))
     _edit_by_hand(store, lambda items: items.union(items.withColumns(stray)))
-    sync({1: ["A"]})
+    _sync(store, {1: ["A"]})
     assert _items(store, "slug", "title") == {("t-a", "edited"), ("stray", "edited")}
-    sync({1: ["A"]}, force=True)
+    _sync(store, {1: ["A"]}, force=True)
     assert _items(store, "slug", "title") == {("t-a", "A")}
 
 
-def test_neither_a_dry_run_nor_a_failed_delivery_uses_up_the_changes(sync, store):
+def test_neither_a_dry_run_nor_a_failed_delivery_uses_up_the_changes(spark, store):
     def refuse(plan):
         raise ConnectionError("receiver is down")
 
-    assert sync({1: ["A"]}, dry_run=True).sites.first().inserts == 1
+    assert _sync(store, {1: ["A"]}, dry_run=True).sites.first().inserts == 1
     assert not Path(store.root).exists()
     with pytest.raises(ConnectionError):
-        sync({1: ["A"]}, before_publish=refuse)
+        _sync(store, {1: ["A"]}, before_publish=refuse)
     assert store.current().number == 0
-    assert sync({1: ["A"]}).sites.first().inserts == 1
+    assert _sync(store, {1: ["A"]}).sites.first().inserts == 1
 
 
-def test_damaged_state_leads_to_a_full_upsert(sync, store):
-    sync({1: ["A", "B"]})
+def test_damaged_state_leads_to_a_full_upsert(spark, store):
+    _sync(store, {1: ["A", "B"]})
     (folder,) = store.current().paths(STATE)
     for path in Path(folder).glob("*.parquet"):
         # Deliberately corrupt, for the test.
         path.write_text("this is not Parquet")
-    assert sync({1: ["A", "B"]}).sites.first().updates == 2
+    assert _sync(store, {1: ["A", "B"]}).sites.first().updates == 2
     assert store.read(STATE).count() == 2
 
 

@@ -37,34 +37,31 @@ from tests.support import (
 AWKWARD = awkward_tables()
 
 
-@pytest.fixture
-def run(spark, tmp_path, store):
-    """Feeds batches of a table's rows to the queries that `start` makes from the stream."""
-    landing = tmp_path / "landing"
+def _run(store, table: str, batches: list[list[dict]], start, *arguments) -> None:
+    """Feed batches of a table's rows to `start(stream, *arguments, store)`, with a crash."""
+    landing = Path(store.root).with_name("landing")
     landing.mkdir()
 
-    def feed(table: str, batches: list[list[dict]], start) -> None:
-        def land(number: int) -> None:
-            path = landing / f"{number}.parquet"
-            pq.write_table(arrow_table(TABLES[table], batches[number]), path)
-            os.utime(path, (march(20).timestamp() + number,) * 2)
+    def land(number: int) -> None:
+        path = landing / f"{number}.parquet"
+        pq.write_table(arrow_table(TABLES[table], batches[number]), path)
+        os.utime(path, (march(20).timestamp() + number,) * 2)
 
-        def catch_up() -> None:
-            started = start(read_landing(spark, str(landing), table, files_per_batch=1))
-            await_all(*started if isinstance(started, list) else [started])
+    def catch_up() -> None:
+        stream = read_landing(store.spark, str(landing), table, files_per_batch=1)
+        started = start(stream, *arguments, store)
+        await_all(*started if isinstance(started, list) else [started])
 
-        land(0)
-        catch_up()
-        # As if the job had died after publishing a batch, but before Spark noted it as done.
-        for commits in Path(store.root).glob("**/_checkpoint/commits"):
-            last = max(commits.glob("[0-9]*")).name
-            for path in (commits / last, commits / f".{last}.crc"):
-                path.unlink()
-        for number in range(1, len(batches)):
-            land(number)
-        catch_up()
-
-    return feed
+    land(0)
+    catch_up()
+    # As if the job had died after publishing a batch, but before Spark noted it as done.
+    for commits in Path(store.root).glob("**/_checkpoint/commits"):
+        last = max(commits.glob("[0-9]*")).name
+        for path in (commits / last, commits / f".{last}.crc"):
+            path.unlink()
+    for number in range(1, len(batches)):
+        land(number)
+    catch_up()
 
 
 def _thirds(rows: list[dict]) -> list[list[dict]]:
@@ -72,22 +69,22 @@ def _thirds(rows: list[dict]) -> list[list[dict]]:
     return [rows[:size], rows[size:-size], rows[-size:]]
 
 
-def test_views_are_appended_once_and_bad_stamps_quarantined(spark, awkward_dir, store, run):
+def test_views_are_appended_once_and_bad_stamps_quarantined(spark, awkward_dir, store):
     tables = Tables(spark, awkward_dir)
     lookups = tables["code_redirect"], tables["content_meta"]
     log = sorted(AWKWARD["watch_log"], key=lambda row: row["loaded_at"])
-    run("watch_log", _thirds(log), lambda stream: views.stream_views(stream, *lookups, store))
+    _run(store, "watch_log", _thirds(log), views.stream_views, *lookups)
 
     assert_same_rows(views.read_views(store), run_sql(definition("all_views"), awkward_dir))
     malformed = Counter((row["utc_time"],) for row in log if row["utc_time"] in BAD_STAMPS)
     assert bag(store.read(QUARANTINE_TABLE), "utc_time") == malformed
 
 
-def test_shares_equal_the_batch_result_in_any_order(spark, awkward_dir, store, run):
+def test_shares_equal_the_batch_result_in_any_order(spark, awkward_dir, store):
     tables = Tables(spark, awkward_dir)
     lookups = tables["code_redirect"], tables["content_meta"], tables["user_profile"]
     log = Random(5).sample(AWKWARD["watch_log"], len(AWKWARD["watch_log"]))
-    run("watch_log", _thirds(log), lambda rows: shares.stream_shares(rows, *lookups, WINDOW, store))
+    _run(store, "watch_log", _thirds(log), shares.stream_shares, *lookups, WINDOW)
 
     expected = run_sql(definition("demographic_shares"), awkward_dir)
     assert_same_rows(shares.read_shares(store), expected)
@@ -95,7 +92,7 @@ def test_shares_equal_the_batch_result_in_any_order(spark, awkward_dir, store, r
         shares.stream_shares(tables["watch_log"], *lookups, WINDOW.shifted(1), store)
 
 
-def test_hourly_viewers_take_plays_up_to_three_days_late(spark, store, run):
+def test_hourly_viewers_take_plays_up_to_three_days_late(spark, store):
     redirects = frame(spark, "code_redirect", [("old", "a")])
     content = frame(spark, "content_meta", [movie("a")])
     batches = [
@@ -103,8 +100,7 @@ def test_hourly_viewers_take_plays_up_to_three_days_late(spark, store, run):
         [play(1, "old", march(1), delay_hours=30), play(1, "a", march(4), delay_hours=0)],
         [play(2, "a", march(1), delay_hours=72), play(3, "a", march(1), delay_hours=72.01)],
     ]
-    lookups = redirects, content
-    run("watch_log", batches, lambda log: hourly.stream_hourly_viewers(log, *lookups, store))
+    _run(store, "watch_log", batches, hourly.stream_hourly_viewers, redirects, content)
 
     counts = [("a", date(2026, 3, 1), 9, 2), ("a", date(2026, 3, 4), 9, 1)]
     assert bag(hourly.read_hourly_viewers(store)) == Counter(counts)
@@ -112,7 +108,7 @@ def test_hourly_viewers_take_plays_up_to_three_days_late(spark, store, run):
     assert bag(set_aside, "user_no") == Counter([(3,), (9,)])
 
 
-def test_a_late_play_unites_two_sessions_across_midnight(store, run):
+def test_a_late_play_unites_two_sessions_across_midnight(spark, store):
     def watched(user: int, *hours: int, delay_hours: float = 1) -> list[dict]:
         return [play(user, "any", march(1, hour), delay_hours) for hour in hours]
 
@@ -121,7 +117,7 @@ def test_a_late_play_unites_two_sessions_across_midnight(store, run):
         watched(1, 15, delay_hours=40),
         watched(2, 1, delay_hours=80) + watched(1, 100),
     ]
-    run("watch_log", batches, lambda log: sessions.stream_sessions(log, store))
+    _run(store, "watch_log", batches, sessions.stream_sessions)
     assert sorted(bag(sessions.read_sessions(store)).elements()) == [
         (1, date(2026, 3, 1), 22, 4),
         (1, date(2026, 3, 5), 13, 1),
@@ -130,27 +126,27 @@ def test_a_late_play_unites_two_sessions_across_midnight(store, run):
     ]
 
 
-def test_stale_repeated_and_rejected_pushes_change_nothing(spark, tmp_path, store, run):
+def test_stale_repeated_and_rejected_pushes_change_nothing(spark, tmp_path, store):
     rows = lines(1, "Stale") + lines(2, "Dropped", "Kept") + lines(3, "Kept", "New") + lines(4, " ")
     tables = Tables(spark, write_tables(tmp_path / "data", lineup_rows=rows))
     batches = [[push(2, 7, 2)], [push(4, 7, 4), push(3, 7, 3), push(3, 7, 3)], [push(1, 7, 1)]]
-    run("feed_pushes", batches, lambda stream: pushes.stream_sync(LINEUP, stream, tables, store))
+    _run(store, "feed_pushes", batches, pushes.stream_sync, LINEUP, tables)
 
     assert set(bag(read_items(LINEUP, store), "title", "sort_order")) == {("Kept", 1), ("New", 2)}
     assert bag(store.read(pushes.REJECTED_TABLE), "push_id", "verdict") == Counter([(4, "empty")])
 
 
-def test_rankings_end_at_each_sites_newest_accepted_push(spark, awkward_dir, store, run):
+def test_rankings_end_at_each_sites_newest_accepted_push(spark, awkward_dir, store):
     tables = Tables(spark, awkward_dir)
     batches = _thirds(AWKWARD["feed_pushes"])
-    run("feed_pushes", batches, lambda stream: pushes.stream_sync(RANKING, stream, tables, store))
+    _run(store, "feed_pushes", batches, pushes.stream_sync, RANKING, tables)
 
     newest = self_contained("-- uses: accepted_rankings\nFROM accepted_rankings WHERE recency = 1")
     shown = "site_id", "slug", "title", "gender", "age", "rank_no"
     assert bag(read_items(RANKING, store), *shown) == bag(run_sql(newest, awkward_dir), *shown)
 
 
-def test_a_name_with_a_portrait_is_never_looked_up_again(spark, store, run):
+def test_a_name_with_a_portrait_is_never_looked_up_again(spark, store):
     asked = Counter()
 
     def resolve(names):
@@ -160,7 +156,7 @@ def test_a_name_with_a_portrait_is_never_looked_up_again(spark, store, run):
     cache = frame(spark, "image_cache", [("Cached", "kept"), ("Faceless", ""), ("Other", "")])
     on_air = {"status": "ONAIR", "cast_names": "Ann, Cached|Faceless"}
     batches = [lines(1, on_air), lines(2, on_air, {"status": " onair", "cast_names": "Padded"})]
-    run("lineup_rows", batches, lambda new: portraits.stream_portraits(new, cache, resolve, store))
+    _run(store, "lineup_rows", batches, portraits.stream_portraits, cache, resolve)
 
     assert asked == {"Ann": 1, "Faceless": 2}
     stored = dict(store.read(portraits.CACHE_TABLE).collect())

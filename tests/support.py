@@ -1,8 +1,7 @@
 """Building small inputs, and comparing results with SQL."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -69,17 +68,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert not surplus and not lacking, f"surplus: {surplus[:3]}\nlacking: {lacking[:3]}"
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A separate session with other settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -52,8 +52,9 @@ def test_top_titles_are_exported_as_a_ranking_file(command):
     assert (first["gender"], first["age"], first["rank"]) == ("F", "", "1")
 
 
-def test_the_daily_sync_reports_failing_sites_and_exits_with_an_error(spark, awkward_dir, store):
+def test_the_daily_sync_reports_failing_sites(spark, awkward_dir, store, capsys):
     assert main(["daily-sync", "--data", awkward_dir, "--output", store.root]) == 1
+    assert "unknown_label" in capsys.readouterr().out
     (folder,) = store.current().paths(FAILURE_REPORT)
     reported = {(int(row["site_id"]), row["feed"], row["reason"]) for row in _csv_rows(folder)}
     log = bag(run_sql(definition("daily_site_sync"), awkward_dir), "site_id", "feed", "verdict")
