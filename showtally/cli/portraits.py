@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from showtally.cli.arguments import add_job, add_window, function, window_of
 from showtally.operators.lookup import CallLimits
-from showtally.plans.audience.titles import title_cast
 from showtally.plans.cast import cache, queries
+from showtally.plans.cast.names import whole_cast
 from showtally.plans.cast.search import Resolver, live_search, recorded_search
 from showtally.plans.catalog.records import read_lineup_csv
 from showtally.sources.csv_files import CsvLayout, read_csv_files
@@ -50,7 +50,7 @@ def refresh_portraits(spark: SparkSession, options: Namespace) -> None:
 def backfill_portraits(spark: SparkSession, options: Namespace) -> None:
     """Look up the whole catalog's cast, resuming an earlier run, and print the cache's folder."""
     tables, store = Tables(spark, options.data), Store(spark, options.output)
-    names = title_cast(tables["content_meta"]).select("person_name").distinct()
+    names = whole_cast(tables["content_meta"])
     known = cache.saved_cache(store, tables.or_empty("image_cache"))
     answers = cache.backfill_portraits(names, known, options.lookup, store, _limits(options))
     print(cache.save_cache(cache.merge_caches(known, answers), store))

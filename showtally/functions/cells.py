@@ -4,21 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import ISO_DATE
-from showtally.functions.text import clean_text
+from showtally.functions.text import clean_text, fold
 
 # Spellings of "yes" in a flag cell, and the word for "month" in a month label such as 7월.
 TRUE_WORDS = ("1", "true", "y", "yes")
 MONTH_SUFFIX = "월"
 
 
-def header_name(cell: Column | str) -> Column:
-    """The column name that a header cell stands for: trimmed and lower-cased."""
-    return F.lower(clean_text(cell))
-
-
 def as_bool(cell: Column | str) -> Column:
     """True for one of `TRUE_WORDS` in any case and with any padding; never null."""
-    return F.lower(clean_text(cell)).isin(*TRUE_WORDS)
+    return fold(cell).isin(*TRUE_WORDS)
 
 
 def strict_int(cell: Column | str) -> Column:

@@ -38,6 +38,11 @@ def clean_text(text: Column | str) -> Column:
     return trim(or_empty(text))
 
 
+def fold(text: Column | str) -> Column:
+    """The trimmed, lower-cased text, never null: equal for spellings that differ only in these."""
+    return F.lower(clean_text(text))
+
+
 def blank_to_null(text: Column | str) -> Column:
     """The trimmed text, or null if nothing is left."""
     return empty_to_null(trim(text))

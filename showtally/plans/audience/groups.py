@@ -7,8 +7,9 @@ groups in 64-user words rather than play by play.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.functions.text import trim
+from showtally.functions.text import fold, trim
 from showtally.operators import bitmaps
+from showtally.operators.joins import per_key
 from showtally.operators.lineage import materialize, stage
 from showtally.operators.ordering import standings
 from showtally.plans.audience.plays import unique_viewers
@@ -39,14 +40,18 @@ def tag_audience(audiences: DataFrame, profiles: DataFrame, content: DataFrame)
     return watched.groupBy("tag").agg(F.count("*").alias("title_count")).join(viewers, "tag")
 
 
+def _most_watched() -> Column:
+    """Aggregate: `best`, the `title` with most viewers (the first by name) and its `negated_uv`."""
+    return F.min(F.struct((-F.col("total_uv")).alias("negated_uv"), "title")).alias("best")
+
+
 def cast_audience(audiences: DataFrame, content: DataFrame) -> DataFrame:
     """Each cast member's watched titles, distinct viewers over all of them, and top title."""
     audiences = materialize(audiences)
     credits = stage(title_cast(content).join(unique_viewers(audiences, "title"), "title"))
-    best = F.min(F.struct((-F.col("total_uv")).alias("negated_uv"), "title"))
     people = stage(
         credits.groupBy("person_name")
-        .agg(F.count("*").alias("title_count"), best.alias("best"))
+        .agg(F.count("*").alias("title_count"), _most_watched())
         .selectExpr("*", "best.title AS top_title", "-best.negated_uv AS top_uv")
     )
     # Someone with a single title has that title's audience, so only the others need a union.
@@ -57,6 +62,24 @@ def cast_audience(audiences: DataFrame, content: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(audiences: DataFrame) -> DataFrame:
+    """Watched titles that differ only in case or padding, and so split one audience.
+
+    Each gets its own `total_uv`, the most watched spelling as `main_title`, and the `merged_uv`
+    that the report would show if the content table spelled them alike.
+    """
+    audiences = materialize(audiences.withColumn("folded", fold("title")))
+    sizes = stage(unique_viewers(audiences, "folded", "title"))
+    families = per_key(sizes, ["folded"], F.count("*").alias("spellings"), _most_watched())
+    split = families.where("spellings > 1").selectExpr("folded", "best.title AS main_title")
+    merged = (
+        bitmaps.unite(audiences.join(split, "folded"), split.columns)
+        .groupBy(*split.columns)
+        .agg(bitmaps.member_count().alias("merged_uv"))
+    )
+    return sizes.join(merged, "folded").drop("folded")
+
+
 def lineup_audience(plays: DataFrame, entries: DataFrame) -> DataFrame:
     """Add `total_uv` and `site_rank` to lineup entries, matching titles after trimming."""
     trimmed = trim("title").alias("trimmed")

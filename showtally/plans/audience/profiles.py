@@ -58,16 +58,19 @@ def cell_labels(cell: Column | str) -> list[Column]:
 
 
 def profile_spans(profiles: DataFrame, window: ReportWindow) -> DataFrame:
-    """(`user_no`, `gender`, `decade`, `since`, `until`), with both dates included."""
-    start, end = F.lit(window.start), F.lit(window.as_of)
+    """(`user_no`, `gender`, `decade`, `until`, `since`).
+
+    A span runs either from the window's start `until` a date, or `since` a date to its end.
+    """
+    start, end, never = F.lit(window.start), F.lit(window.as_of), F.lit(None).cast("date")
     at_start, at_end = F.col("at_start"), F.col("at_end")
     turn = decade_entry_date("birth", at_end)
 
-    def span(decade: Column, since: Column, until: Column) -> Column:
-        return F.struct(decade.alias("decade"), since.alias("since"), until.alias("until"))
+    def span(decade: Column, until: Column = never, since: Column = never) -> Column:
+        return F.struct(decade.alias("decade"), until.alias("until"), since.alias("since"))
 
-    spans = F.when(F.equal_null(at_start, at_end), F.array(span(at_end, start, end))).otherwise(
-        F.array(span(at_start, start, F.date_sub(turn, 1)), span(at_end, turn, end))
+    spans = F.when(F.equal_null(at_start, at_end), F.array(span(at_end, until=end))).otherwise(
+        F.array(span(at_start, until=F.date_sub(turn, 1)), span(at_end, since=turn))
     )
     aged = profiles.withColumns(
         {
@@ -79,6 +82,27 @@ def profile_spans(profiles: DataFrame, window: ReportWindow) -> DataFrame:
     return aged.select("user_no", "gender", F.inline(spans))
 
 
+def _spans_per_user(profiles: DataFrame, window: ReportWindow, segmenter: Segmenter) -> DataFrame:
+    """Each user's `spans`: at most one per segment, however many profile rows they have."""
+    segment = segmenter(F.col("gender"), F.col("decade")).alias("segment")
+    gathered = per_key(
+        profile_spans(profiles, window).select("user_no", segment, "until", "since"),
+        ["user_no"],
+        F.collect_set(F.struct("segment", "until", "since")).alias("spans"),
+    )
+
+    def widest(segment: Column) -> Column:
+        own = F.filter("spans", lambda span: span["segment"] == segment)
+        return F.struct(
+            segment.alias("segment"),
+            F.array_max(own["until"]).alias("until"),
+            F.array_min(own["since"]).alias("since"),
+        )
+
+    merged = F.when(F.size("spans") > 1, F.transform(F.array_distinct("spans.segment"), widest))
+    return gathered.withColumn("spans", F.coalesce(merged, "spans"))
+
+
 def attach_segments(
     viewing: DataFrame, profiles: DataFrame, window: ReportWindow, segmenter: Segmenter
 ) -> DataFrame:
@@ -87,13 +111,8 @@ def attach_segments(
     `viewing` has `user_no`, and a `first_date` and `last_date` inside the window. Its rows are
     neither dropped nor repeated, so counting rows counts viewers.
     """
-    segment = segmenter(F.col("gender"), F.col("decade")).alias("segment")
-    spans_of_user = per_key(
-        profile_spans(profiles, window),
-        ["user_no"],
-        F.collect_set(F.struct(segment, "since", "until")).alias("spans"),
-    )
-    reached = F.expr("filter(spans, s -> s.since <= last_date AND first_date <= s.until).segment")
+    spans_of_user = _spans_per_user(profiles, window, segmenter)
+    reached = F.expr("filter(spans, s -> first_date <= s.until OR last_date >= s.since).segment")
     without_profile = F.array(segmenter(F.lit(None).cast("string"), F.lit(None).cast("int")))
     added = {
         "has_profile": F.isnotnull("spans"),

@@ -174,6 +174,13 @@ def cast_audience(spark: SparkSession, data_dir: str, window: ReportWindow = WIN
     return groups.cast_audience(audiences, tables["content_meta"])
 
 
+def title_spelling_variants(
+    spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW
+) -> DataFrame:
+    """Titles whose audience the report splits over spellings that differ in case or padding."""
+    return groups.spelling_variants(title_audiences(titled_plays(Tables(spark, data_dir), window)))
+
+
 def lineup_audience(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Current viewers beside every entry of each site's newest accepted lineup."""
     tables = Tables(spark, data_dir)

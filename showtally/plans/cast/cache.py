@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.functions.text import or_empty
+from showtally.functions.text import fold, or_empty
+from showtally.operators.joins import per_key
 from showtally.operators.lineage import materialize, materialize_measured
 from showtally.operators.lookup import CallLimits, Lookup
 from showtally.operators.merge import replace_keys
@@ -48,6 +49,23 @@ def lookup_requests(names: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
+def audit_entries(cache: DataFrame, names: DataFrame) -> DataFrame:
+    """The entries that none of the names uses, which pile up because nothing is evicted.
+
+    `likely_name` is the least of the names that differ from the entry only in case or padding.
+    """
+    folded = fold("person_name").alias("folded")
+    spellings = per_key(
+        names.select(folded, "person_name"), ["folded"], F.min("person_name").alias("likely_name")
+    )
+    return (
+        cache.join(names, "person_name", "left_anti")
+        .select("person_name", is_resolved().alias("resolved"), folded)
+        .join(spellings, "folded", "left")
+        .drop("folded")
+    )
+
+
 def refresh_entries(needed: DataFrame, cache: DataFrame, resolve: Resolver) -> DataFrame:
     """Every cached or needed name with its `image_url` after the lookups and its `old_url`.
 

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.text import clean_text, empty_to_null, split_list
-from showtally.plans.audience.titles import NAME_SEPARATORS, each_name
+from showtally.plans.audience.titles import NAME_SEPARATORS, each_name, title_metadata
 from showtally.plans.catalog.records import ON_AIR
 
 
+def whole_cast(content: DataFrame) -> DataFrame:
+    """The distinct `person_name`s of all titles."""
+    return title_metadata(content).select(each_name("cast_info")).distinct()
+
+
 def marked_on_air(lineup: DataFrame) -> DataFrame:
     """The raw lineup rows whose status cell says on air, in any case but without padding."""
     return lineup.where(F.lower("status") == ON_AIR)

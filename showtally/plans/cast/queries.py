@@ -89,6 +89,13 @@ def image_cache_json(spark: SparkSession, data_dir: str, output: str | None = No
     return cache.load_cache(spark, folder, store.child(HAND_PICKED_FOLDER).root)
 
 
+def image_cache_unused(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cache entries that match no cast member, with the name that was probably meant."""
+    tables = Tables(spark, data_dir)
+    credited = names.whole_cast(tables["content_meta"])
+    return cache.audit_entries(tables.or_empty("image_cache"), credited)
+
+
 def catalog_cast_portraits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cast of every on-air catalog item in billing order, with cached portraits."""
     tables = Tables(spark, data_dir)

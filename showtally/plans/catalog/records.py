@@ -13,10 +13,10 @@ from showtally.functions.text import (
     blank_to_null,
     clean_text,
     decode,
+    fold,
     is_blank,
     or_default,
     or_empty,
-    trim,
 )
 from showtally.functions.urls import allowed_url
 from showtally.operators.ordering import number_lines
@@ -71,7 +71,7 @@ class LineupFeed(Feed):
         return {
             "slug": F.coalesce(code, title_slug("title")),
             "has_code": F.isnotnull(code),
-            "status": F.lower(trim(or_default("status", ON_AIR))),
+            "status": fold(or_default("status", ON_AIR)),
             "premiere": strict_date("premiere"),
             "premiere_month": month_label("premiere"),
             "episodes": strict_int("episodes"),

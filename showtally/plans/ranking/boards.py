@@ -1,4 +1,4 @@
-"""Reading rankings: one segment's list, the moves between pushes, and the holes in a file."""
+"""Reading rankings: one segment's list, the moves between pushes, and the flaws in a file."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from showtally.plans.ranking.records import (
     RANKING,
     RANKS_PER_SEGMENT,
 )
+from showtally.plans.sync.diff import ITEM_KEY, SyncPlan
 from showtally.plans.sync.pushes import accepted_pushes, newest_per_site
 
 
@@ -50,6 +51,16 @@ def moves(pushes: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def inherited_genres(plan: SyncPlan, items: DataFrame) -> DataFrame:
+    """Slots that the plan gives a new title without a genre, so they keep the old title's genre."""
+    without_genre = plan.keys.where("record IS NOT NULL AND record.genre IS NULL")
+    return (
+        without_genre.join(items.where("genre <> ''"), ITEM_KEY)
+        .where(~F.equal_null("record.title", "title"))
+        .selectExpr(*ITEM_KEY, "record.title", "title AS previous_title", "genre")
+    )
+
+
 def slot_gaps(pushes: DataFrame, rows: DataFrame) -> DataFrame:
     """How well each site's newest file, accepted or not, fills each of the 21 segments."""
     newest = stage(newest_per_site(pushes).select("push_id", "site_id"))

@@ -11,6 +11,7 @@ from showtally.plans.ranking.records import RANKING, segment_counts
 from showtally.plans.sync.diff import ITEM_KEY
 from showtally.plans.sync.job import read_items
 from showtally.plans.sync.pushes import check_pushes
+from showtally.plans.sync.queries import plan_feed
 from showtally.sources.store import Store
 from showtally.sources.tables import Tables
 
@@ -56,6 +57,12 @@ def ranking_slot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.slot_gaps(tables["feed_pushes"], tables["ranking_rows"])
 
 
+def ranking_inherited_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slots in which the next sync would show a new title under the previous title's genre."""
+    tables = Tables(spark, data_dir)
+    return boards.inherited_genres(plan_feed(RANKING, tables), tables["ranking_target"])
+
+
 def segment_top_titles(
     spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW, output: str | None = None
 ) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showtally.functions.cells import header_name
-from showtally.functions.text import or_empty
+from showtally.functions.text import fold, or_empty
 from showtally.operators.lineage import materialize_measured, stage
 
 _DIALECT = {
@@ -42,12 +41,12 @@ class CsvLayout:
 
     def missing_from(self, header: Column | str) -> Column:
         """The required names that an array of header cells lacks; a null header lacks all."""
-        names = F.coalesce(F.transform(header, header_name), F.array())
+        names = F.coalesce(F.transform(header, fold), F.array())
         return F.array_except(F.array(*map(F.lit, self.required)), names)
 
     def places_in(self, header: Column | str) -> Column:
         """Where each column stands in a header, counted from 0; -1 if it is absent."""
-        names = F.transform(header, header_name)
+        names = F.transform(header, fold)
 
         def place(column: str) -> Column:
             own = F.array_position(names, column)
@@ -75,7 +74,7 @@ class CsvFiles:
         faulty = (
             self.files.withColumn("missing", self.layout.missing_from("header"))
             .where(F.size("missing") > 0)
-            .select("file", "missing", F.transform(F.array_compact("header"), header_name))
+            .select("file", "missing", F.transform(F.array_compact("header"), fold))
             .orderBy("file")
             .first()
         )

@@ -11,7 +11,7 @@ from tests.support import evaluate
 CASES = [
     (text.blank_to_null, {" a b\t": "a b", " \n": None, None: None}),
     (text.is_blank, {None: True, "\N{NO-BREAK SPACE}": True, "\N{ZERO WIDTH SPACE}": False}),
-    (cells.header_name, {"\N{ZERO WIDTH NO-BREAK SPACE} Poster_URL ": "poster_url", None: ""}),
+    (text.fold, {"\N{ZERO WIDTH NO-BREAK SPACE} Poster_URL ": "poster_url", None: ""}),
     (cells.as_bool, {" YES ": True, "1": True, "y": True, "2": False, "": False, None: False}),
     (
         cells.strict_int,
