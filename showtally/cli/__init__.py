@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 import showtally
-from showtally.cli import audience, inspection, portraits, streams, sync
+from showtally.cli import audience, portraits, results, streams, sync
 from showtally.session import build_session
 
 
@@ -13,7 +13,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="showtally", description=showtally.__doc__)
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for group in (audience, sync, portraits, streams, inspection):
+    for group in (audience, sync, portraits, streams, results):
         group.add_commands(commands)
     return parser
 

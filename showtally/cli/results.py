@@ -1,4 +1,4 @@
-"""Commands for looking at results: any query by name, and what a job has published."""
+"""Commands for results: running any query by name, and tending what a job has published."""
 
 import inspect
 from argparse import Namespace
@@ -49,6 +49,13 @@ def published(spark: SparkSession, options: Namespace) -> None:
             print(name, path, sep="\t")
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a table that a stream appends to. Stop the stream first."""
+    draft = Store(spark, options.folder).draft()
+    draft.compact(options.table)
+    draft.publish()
+
+
 def add_commands(commands) -> None:
     """Register this module's commands."""
     parser = add_command(commands, "query", query)
@@ -58,3 +65,7 @@ def add_commands(commands) -> None:
     add_window(parser)
 
     add_command(commands, "published", published).add_argument("folder")
+
+    parser = add_command(commands, "compact", compact)
+    parser.add_argument("folder")
+    parser.add_argument("table")

@@ -196,6 +196,21 @@ class Draft:
         kept = sorted(set(entry.folders) - set(entry.folders_of(partitions)))
         self._write(name, rows, partitions.partitioning, kept)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many small appends into few, well-sized files.
+
+        Tables partitioned by a derived value are only ever replaced, so they are left as they are.
+        """
+        entry = self.base.entries[name]
+        column = entry.partitioned_by
+        if entry.schema is None:
+            raise ValueError(f"{name} is an export, not a table")
+        rows = self.base.read(name)
+        if column is None:
+            self.replace(name, rows.hint("rebalance"))
+        elif column in rows.columns:
+            self.replace(name, rows, Partitioning.by_date(column))
+
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table as a copy-on-write copy of Parquet data that lies elsewhere."""
         self._entries[name] = _Entry(schema=schema.jsonValue(), adopted_path=path)

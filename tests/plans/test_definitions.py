@@ -2,7 +2,7 @@
 
 import pytest
 
-from showtally.cli.inspection import named_queries
+from showtally.cli.results import named_queries
 from showtally.plans.definitions import defined_names, definition
 from tests.support import assert_same_rows, run_sql
 

@@ -55,6 +55,20 @@ def test_replacing_partitions_keeps_the_others_and_can_empty_one(spark, store):
     assert bag(draft.publish().read("days")) == Counter([(DAYS[0], "old"), (DAYS[1], "new")])
 
 
+def test_compaction_keeps_the_rows_in_one_folder_per_partition(spark, store):
+    rows = frame(spark, "day date, value int", [(day, 1) for day in DAYS])
+    draft = store.draft()
+    for _ in range(2):
+        draft.append("days", rows, Partitioning.by_date("day"))
+    before = draft.publish()
+
+    draft = store.draft()
+    draft.compact("days")
+    after = draft.publish()
+    assert (len(before.paths("days")), len(after.paths("days"))) == (6, 3)
+    assert bag(after.read("days")) == bag(rows) + bag(rows)
+
+
 def test_a_change_of_bucket_count_loses_no_rows(spark, store):
     draft = store.draft()
     draft.replace("numbers", spark.range(50), Partitioning.by_hash("id", 2))
