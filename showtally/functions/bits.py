@@ -27,9 +27,9 @@ def or_all(masks: Column | str) -> Column:
     return F.aggregate(masks, F.lit(0).cast("long"), lambda union, mask: union.bitwiseOR(mask))
 
 
-def count_per_bit(mask: Column | str, size: int) -> Column:
-    """Aggregate: for each of the first `size` bits, the number of rows that have it set."""
-    return F.array(*[F.sum(F.getbit(mask, F.lit(position))) for position in range(size)])
+def count_per_bit(mask: str, size: int) -> Column:
+    """Aggregate: for each of a column's first `size` bits, the number of rows that have it set."""
+    return F.array(*[F.expr(f"sum(getbit({mask}, {position}))") for position in range(size)])
 
 
 @dataclass(frozen=True)
@@ -60,9 +60,10 @@ class BitSet:
     def has_any(self, first: int, last: int) -> Column:
         """Whether the set holds a position from `first` to `last`, both included."""
         wanted = (1 << (last + 1)) - (1 << first)
-        found = F.lit(False)
-        for start, word in self._words.items():
-            if mask := (wanted >> start) % (1 << WORD_BITS):
-                signed = int.from_bytes(mask.to_bytes(8, "big"), "big", signed=True)
-                found = found | (F.col(word).bitwiseAND(signed) != 0)
-        return found
+        masks = {word: (wanted >> start) % (1 << WORD_BITS) for start, word in self._words.items()}
+        tests = [f"({word} & {_as_signed(mask)}) <> 0" for word, mask in masks.items() if mask]
+        return F.expr(" OR ".join(tests))
+
+
+def _as_signed(word: int) -> int:
+    return word - (1 << WORD_BITS) if word >> (WORD_BITS - 1) else word

@@ -31,7 +31,7 @@ def epoch_hour(stamp: Column | str) -> Column:
 
 def hour_stamp(hour: Column) -> Column:
     """The stamp of an epoch hour."""
-    return F.format_string("%s-%02d", local_date(hour, 0).cast("string"), local_hour(hour, 0))
+    return F.concat_ws("-", local_date(hour, 0).cast("string"), F.lpad(local_hour(hour, 0), 2, "0"))
 
 
 def hour_start(hour: Column) -> Column:

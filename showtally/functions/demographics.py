@@ -1,6 +1,8 @@
 """Ages, age groups and audience size bands."""
 
+from calendar import monthrange
 from collections.abc import Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,15 +26,32 @@ def age_years(birth: Column | str, on: Column | str) -> Column:
     return (F.months_between(on, birth, False) / 12).cast("int")
 
 
-def age_decade(age: Column) -> Column:
-    """The key into `AGE_GROUPS`: 10 up to age 19, 60 from age 60, null for a negative age."""
-    return F.when(age >= 0, F.least(F.greatest(age - age % 10, F.lit(10)), F.lit(60)))
+def age_decade(birth: Column, on: date) -> Column:
+    """The key into `AGE_GROUPS` on a date: 10 up to age 19, 60 from age 60.
+
+    Agrees with `age_years`, and is null where that is null or negative. It only compares the
+    birth with constant dates, which is several times faster.
+    """
+    oldest_first = sorted(AGE_GROUPS, reverse=True)
+    return F.coalesce(*[F.when(birth <= _latest_birth(key, on), key) for key in oldest_first])
+
+
+def _latest_birth(decade: int, on: date) -> date:
+    """The last birth date of those who have reached the age decade on a date."""
+    youngest = decade == min(AGE_GROUPS)
+    year = on.year + 1 if youngest else on.year - decade
+    month_end = date(year, on.month, monthrange(year, on.month)[1])
+    same_day = month_end.replace(day=min(on.day, month_end.day))
+    if youngest:
+        return same_day - timedelta(days=1)
+    # By the last day of February, every February birthday has passed, the 29th included.
+    return month_end if (on + timedelta(days=1)).day == 1 else same_day
 
 
 def decade_entry_date(birth: Column | str, decade: Column) -> Column:
     """The first day on which someone born on `birth` falls in the given age decade."""
     turns_zero = F.date_add(F.add_months(birth, -12), 1)
-    return F.when(decade == 10, turns_zero).otherwise(F.add_months(birth, decade * 12))
+    return F.when(decade == min(AGE_GROUPS), turns_zero).otherwise(F.add_months(birth, decade * 12))
 
 
 def age_group(decade: Column | str) -> Column:

@@ -1,4 +1,9 @@
-"""Joins in which one key may hold a large part of the rows."""
+"""Joins in which one key may hold a large part of the rows.
+
+Adaptive execution splits the hot keys of a join that is too large to broadcast, but only if both
+sides come straight from a shuffle, and only if no later step counts on the join's partitioning.
+`per_key` sees to the first condition and `join_hot_key` to the second.
+"""
 
 from collections.abc import Sequence
 
@@ -14,14 +19,22 @@ STREAM_JOIN_SALTS = 32
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by `keys`, for joining back to rows that may be skewed on those keys.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle, which an
-    aggregate that is already partitioned by the join key does not. Grouping by a struct of the
-    keys hides that partitioning, at the price of shuffling the aggregated rows once more.
+    A plain aggregate is already partitioned by its keys, and would enter the join unshuffled.
+    Grouping by a struct of the keys hides that, at the price of shuffling the few result rows.
     """
     grouped = rows.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates)
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
+def join_hot_key(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a key that may be hot, ahead of a step that groups by that key and more.
+
+    That step would reuse the join's partitioning and get all rows of the hot key in one task.
+    Passing the key through an expression that changes nothing makes it shuffle by its own keys.
+    """
+    return rows.join(table, key, how).withColumn(key, F.greatest(key, key))
+
+
 def join_stream(
     stream: DataFrame,
     table: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from showtally.functions.text import fold, trim
 from showtally.operators import bitmaps
-from showtally.operators.joins import per_key
+from showtally.operators.joins import join_hot_key, per_key
 from showtally.operators.lineage import materialize, stage
 from showtally.operators.ordering import standings
 from showtally.plans.audience.plays import unique_viewers
@@ -73,7 +73,7 @@ def spelling_variants(audiences: DataFrame) -> DataFrame:
     families = per_key(sizes, ["folded"], F.count("*").alias("spellings"), _most_watched())
     split = families.where("spellings > 1").selectExpr("folded", "best.title AS main_title")
     merged = (
-        bitmaps.unite(audiences.join(split, "folded"), split.columns)
+        bitmaps.unite(join_hot_key(audiences, split, "folded"), split.columns)
         .groupBy(*split.columns)
         .agg(bitmaps.member_count().alias("merged_uv"))
     )
@@ -84,10 +84,9 @@ def lineup_audience(plays: DataFrame, entries: DataFrame) -> DataFrame:
     """Add `total_uv` and `site_rank` to lineup entries, matching titles after trimming."""
     trimmed = trim("title").alias("trimmed")
     audiences = bitmaps.pack(plays.select(trimmed, "user_no"), ["trimmed"], "user_no")
+    sizes = per_key(audiences, ["trimmed"], bitmaps.member_count().alias("total_uv"))
     measured = materialize(
-        entries.select("*", trimmed)
-        .join(unique_viewers(audiences, "trimmed"), "trimmed", "left")
-        .fillna(0, "total_uv")
+        entries.select("*", trimmed).join(sizes, "trimmed", "left").fillna(0, "total_uv")
     )
     ranked = measured.join(standings(measured, "total_uv", ["site_id"]), ["site_id", "total_uv"])
     return ranked.select(*entries.columns, "total_uv", (F.col("above") + 1).alias("site_rank"))

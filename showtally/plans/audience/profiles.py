@@ -18,9 +18,9 @@ from showtally.functions.demographics import (
     UNKNOWN_GENDER,
     age_decade,
     age_group,
-    age_years,
     decade_entry_date,
 )
+from showtally.functions.text import look_up
 from showtally.operators.joins import per_key
 from showtally.plans.audience.window import ReportWindow
 
@@ -42,10 +42,9 @@ def labelled_segment(gender: Column, decade: Column) -> Column:
 
 def cell_mask(gender: Column, decade: Column) -> Column:
     """A `Segmenter` that gives the bit of one of `CELLS`, `OTHER_KNOWN_BIT`, or no bit."""
-    cell = F.array_position(
-        F.lit([f"{name}{start}" for name, start in CELLS]), F.concat(gender, decade)
-    ).cast("int")
-    position = F.when(cell > 0, cell - 1).otherwise(OTHER_KNOWN_BIT)
+    first_cells = {name: place * len(AGE_GROUPS) for place, name in enumerate(GENDERS)}
+    cell = look_up(gender, first_cells) + (decade / 10).cast("int") - 1
+    position = F.coalesce(cell, F.lit(OTHER_KNOWN_BIT))
     return F.when((gender != UNKNOWN_GENDER) & decade.isNotNull(), bit(position)).otherwise(0)
 
 
@@ -57,73 +56,90 @@ def cell_labels(cell: Column | str) -> list[Column]:
     ]
 
 
-def profile_spans(profiles: DataFrame, window: ReportWindow) -> DataFrame:
-    """(`user_no`, `gender`, `decade`, `until`, `since`).
+def attach_segments(
+    viewing: DataFrame, profiles: DataFrame, window: ReportWindow, segmenter: Segmenter
+) -> DataFrame:
+    """Add the distinct `segments` that each row's user was in when watching.
 
-    A span runs either from the window's start `until` a date, or `since` a date to its end.
+    `viewing` has `user_no`, and a `first_date` and `last_date` inside the window. Its rows are
+    neither dropped nor repeated, so counting rows counts viewers.
     """
-    start, end, never = F.lit(window.start), F.lit(window.as_of), F.lit(None).cast("date")
-    at_start, at_end = F.col("at_start"), F.col("at_end")
-    turn = decade_entry_date("birth", at_end)
+    spans = _gather_per_user(_spans(profiles, window, segmenter))
+    segments = F.coalesce(_segments_reached(), F.array(_without_profile(segmenter)))
+    return viewing.join(spans, "user_no", "left").withColumn("segments", segments).drop("spans")
 
-    def span(decade: Column, until: Column = never, since: Column = never) -> Column:
-        return F.struct(decade.alias("decade"), until.alias("until"), since.alias("since"))
 
-    spans = F.when(F.equal_null(at_start, at_end), F.array(span(at_end, until=end))).otherwise(
-        F.array(span(at_start, until=F.date_sub(turn, 1)), span(at_end, since=turn))
+def attach_mask(
+    viewers: DataFrame, profiles: DataFrame, window: ReportWindow, segmenter: Segmenter = cell_mask
+) -> DataFrame:
+    """Like `attach_segments` for a segmenter that gives bits: adds `mask` and `has_profile`.
+
+    Nearly all spans last the whole window, and those fold into one number per user. Only the few
+    users who change age group need their spans kept apart.
+    """
+    spans = _spans(profiles, window, segmenter)
+    lasts = F.equal_null("until", F.lit(window.as_of))
+    steady = spans.groupBy("user_no").agg(
+        F.bit_or(F.when(lasts, F.col("segment")).otherwise(0)).alias("steady")
     )
-    aged = profiles.withColumns(
-        {
-            "gender": F.coalesce("gender", F.lit(UNKNOWN_GENDER)),
-            "at_start": age_decade(age_years("birth", start)),
-            "at_end": age_decade(age_years("birth", end)),
-        }
+    throughout = F.coalesce("steady", _without_profile(segmenter))
+    for_a_time = F.coalesce(or_all(_segments_reached()), F.lit(0))
+    return (
+        viewers.join(steady, "user_no", "left")
+        .join(_gather_per_user(spans.where(~lasts)), "user_no", "left")
+        .withColumn("mask", throughout.bitwiseOR(for_a_time))
+        .withColumn("has_profile", F.isnotnull("steady"))
+        .drop("steady", "spans")
     )
-    return aged.select("user_no", "gender", F.inline(spans))
 
 
-def _spans_per_user(profiles: DataFrame, window: ReportWindow, segmenter: Segmenter) -> DataFrame:
-    """Each user's `spans`: at most one per segment, however many profile rows they have."""
-    segment = segmenter(F.col("gender"), F.col("decade")).alias("segment")
-    gathered = per_key(
-        profile_spans(profiles, window).select("user_no", segment, "until", "since"),
-        ["user_no"],
-        F.collect_set(F.struct("segment", "until", "since")).alias("spans"),
-    )
+def _without_profile(segmenter: Segmenter) -> Column:
+    return segmenter(F.lit(None).cast("string"), F.lit(None).cast("int"))
 
-    def widest(segment: Column) -> Column:
-        own = F.filter("spans", lambda span: span["segment"] == segment)
-        return F.struct(
-            segment.alias("segment"),
-            F.array_max(own["until"]).alias("until"),
-            F.array_min(own["since"]).alias("since"),
-        )
 
-    merged = F.when(F.size("spans") > 1, F.transform(F.array_distinct("spans.segment"), widest))
-    return gathered.withColumn("spans", F.coalesce(merged, "spans"))
+def _spans(profiles: DataFrame, window: ReportWindow, segmenter: Segmenter) -> DataFrame:
+    """(`user_no`, `segment`, `until`, `since`).
 
+    A span runs either from the window's start `until` a date, or `since` a date to its end.
+    """
+    birth = F.col("birth")
+    aged = profiles.select(
+        "user_no",
+        birth,
+        F.coalesce("gender", F.lit(UNKNOWN_GENDER)).alias("gender"),
+        age_decade(birth, window.start).alias("at_start"),
+        age_decade(birth, window.as_of).alias("at_end"),
+        F.lit(window.as_of).alias("as_of"),
+    )
+    one_or_two = """inline(if(
+        at_start <=> at_end,
+        array(named_struct('decade', at_end, 'until', as_of, 'since', date(NULL))),
+        array(
+            named_struct('decade', at_start, 'until', turn - 1, 'since', date(NULL)),
+            named_struct('decade', at_end, 'until', date(NULL), 'since', turn)
+        )
+    ))"""
+    segment = segmenter(F.col("gender"), F.col("decade")).alias("segment")
+    return (
+        aged.withColumn("turn", decade_entry_date(birth, F.col("at_end")))
+        .selectExpr("user_no", "gender", one_or_two)
+        .select("user_no", segment, "until", "since")
+    )
 
-def attach_segments(
-    viewing: DataFrame, profiles: DataFrame, window: ReportWindow, segmenter: Segmenter
-) -> DataFrame:
-    """Add `has_profile` and the distinct `segments` that each row's user was in when watching.
 
-    `viewing` has `user_no`, and a `first_date` and `last_date` inside the window. Its rows are
-    neither dropped nor repeated, so counting rows counts viewers.
-    """
-    spans_of_user = _spans_per_user(profiles, window, segmenter)
-    reached = F.expr("filter(spans, s -> first_date <= s.until OR last_date >= s.since).segment")
-    without_profile = F.array(segmenter(F.lit(None).cast("string"), F.lit(None).cast("int")))
-    added = {
-        "has_profile": F.isnotnull("spans"),
-        "segments": F.coalesce(F.array_distinct(reached), without_profile),
-    }
-    return viewing.join(spans_of_user, "user_no", "left").withColumns(added).drop("spans")
+def _gather_per_user(spans: DataFrame) -> DataFrame:
+    """Each user's `spans`: at most one per segment, however many profile rows they have."""
+    widest_per_segment = """if(size(spans) = 1, spans, transform(
+        array_distinct(spans.segment),
+        own -> named_struct(
+            'segment', own,
+            'until', array_max(filter(spans, s -> s.segment = own).until),
+            'since', array_min(filter(spans, s -> s.segment = own).since)
+        )
+    )) AS spans"""
+    distinct = F.collect_set(F.struct("segment", "until", "since")).alias("spans")
+    return per_key(spans, ["user_no"], distinct).selectExpr("user_no", widest_per_segment)
 
 
-def attach_mask(
-    viewing: DataFrame, profiles: DataFrame, window: ReportWindow, segmenter: Segmenter = cell_mask
-) -> DataFrame:
-    """`attach_segments` for a segmenter that gives bit masks: adds their union as `mask`."""
-    segmented = attach_segments(viewing, profiles, window, segmenter)
-    return segmented.withColumn("mask", or_all("segments")).drop("segments")
+def _segments_reached() -> Column:
+    return F.expr("filter(spans, s -> first_date <= s.until OR last_date >= s.since).segment")

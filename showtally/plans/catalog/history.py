@@ -12,6 +12,7 @@ from showtally.functions.text import trim
 from showtally.operators.lineage import materialize
 from showtally.plans.catalog.records import LINEUP
 from showtally.plans.sync.diff import ITEM_KEY
+from showtally.plans.sync.pushes import rows_of
 
 
 def _in_push_order(*further_keys: str) -> WindowSpec:
@@ -39,7 +40,7 @@ def replay(history: DataFrame, rows: DataFrame) -> DataFrame:
         for name in LINEUP.sticky
     ]
     stays = (
-        LINEUP.entries(rows.join(history, "push_id"))
+        LINEUP.entries(rows_of(history, rows))
         .withColumn("run", _run_id())
         .groupBy(*ITEM_KEY, "run")
         .agg(
@@ -48,7 +49,7 @@ def replay(history: DataFrame, rows: DataFrame) -> DataFrame:
             *remembered,
         )
     )
-    newest = LINEUP.records(rows.join(history.where("push_no = last_push_no"), "push_id"))
+    newest = LINEUP.records(rows_of(history.where("push_no = last_push_no"), rows))
     return (
         newest.drop(*LINEUP.sticky)
         .join(stays, [*ITEM_KEY, "push_no"])
@@ -60,7 +61,7 @@ def status_periods(history: DataFrame, rows: DataFrame) -> DataFrame:
     """The periods in which each entry kept one status. An open period has no `valid_to`."""
     ends = history.selectExpr("site_id", "push_no - 1 AS final_push_no", "pushed_at AS valid_to")
     return (
-        LINEUP.entries(rows.join(history, "push_id"))
+        LINEUP.entries(rows_of(history, rows))
         .withColumn("run", _run_id("status"))
         .groupBy(*ITEM_KEY, "status", "run")
         .agg(
@@ -82,7 +83,7 @@ def field_changes(history: DataFrame, rows: DataFrame) -> DataFrame:
     names = LINEUP.fields.names
     values = F.array(*[F.expr(f"string({name})") for name in names])
     return (
-        LINEUP.records(rows.join(history, "push_id"))
+        LINEUP.records(rows_of(history, rows))
         .select(*ITEM_KEY, "push_id", "push_no", values.alias("new"))
         .withColumns({"old": F.lag("new").over(_in_push_order()), "kept": _in_adjacent_push(-1)})
         .where("kept")
@@ -102,7 +103,7 @@ def field_changes(history: DataFrame, rows: DataFrame) -> DataFrame:
 def key_changes(history: DataFrame, rows: DataFrame) -> DataFrame:
     """Slugs that a push dropped, paired with slugs that it added under the same trimmed title."""
     turnover = materialize(
-        LINEUP.entries(rows.join(history, "push_id"))
+        LINEUP.entries(rows_of(history, rows))
         .select(
             *ITEM_KEY,
             "push_id",

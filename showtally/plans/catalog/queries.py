@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showtally.operators.joins import join_hot_key
 from showtally.plans.catalog import audit, display, history
 from showtally.plans.catalog.records import LINEUP
 from showtally.plans.sync import pushes
@@ -15,7 +16,7 @@ REPLAYED_TABLE = "replayed_items"
 def _stamped_rows(tables: Tables) -> DataFrame:
     """All lineup rows with their push's data stamp, which is '' for an unknown push."""
     stamps = tables["feed_pushes"].select("push_id", pushes.data_stamp())
-    return tables["lineup_rows"].join(stamps, "push_id", "left").fillna("", "updated_at")
+    return join_hot_key(tables["lineup_rows"], stamps, "push_id", "left").fillna("", "updated_at")
 
 
 def _history_and_rows(tables: Tables) -> tuple[DataFrame, DataFrame]:

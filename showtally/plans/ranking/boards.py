@@ -15,7 +15,7 @@ from showtally.plans.ranking.records import (
     RANKS_PER_SEGMENT,
 )
 from showtally.plans.sync.diff import ITEM_KEY, SyncPlan
-from showtally.plans.sync.pushes import accepted_pushes, newest_per_site
+from showtally.plans.sync.pushes import accepted_pushes, newest_per_site, rows_of
 
 
 def leaderboard(
@@ -44,7 +44,7 @@ def moves(pushes: DataFrame, rows: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return (
-        RANKING.entries(rows.join(compared, "push_id"))
+        RANKING.entries(rows_of(compared, rows))
         .groupBy("site_id", "gender", "age", "title")
         .agg(best_rank(1).alias("rank_no"), best_rank(2).alias("previous_rank"))
         .withColumn("movement", movement)
@@ -66,7 +66,7 @@ def slot_gaps(pushes: DataFrame, rows: DataFrame) -> DataFrame:
     newest = stage(newest_per_site(pushes).select("push_id", "site_id"))
     in_range = F.col("rank_no").between(1, RANKS_PER_SEGMENT)
     found = (
-        RANKING.entries(rows.join(newest, "push_id"))
+        RANKING.entries(rows_of(newest, rows))
         .groupBy("site_id", "gender", "age")
         .agg(
             F.bit_or(F.when(in_range, bit(F.col("rank_no") - 1))).alias("ranks"),

@@ -7,12 +7,12 @@ Each viewer gets a mask with one bit for every segment that they are in, the "al
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.functions.bits import count_per_bit, has_bit
+from showtally.functions.bits import count_per_bit, has_bit, or_all
 from showtally.functions.text import look_up, or_empty
 from showtally.operators.ordering import top_rows
 from showtally.plans.audience.estimates import estimated_users, user_sketch
 from showtally.plans.audience.plays import title_viewers
-from showtally.plans.audience.profiles import attach_mask
+from showtally.plans.audience.profiles import attach_mask, attach_segments
 from showtally.plans.audience.titles import titled_works
 from showtally.plans.audience.window import ReportWindow
 from showtally.plans.ranking.records import ALL_AGES, ALL_GENDERS, RANKS_PER_SEGMENT, SEGMENTS
@@ -78,8 +78,8 @@ def estimated_top_titles(
     """The top titles by `approx_uv`. Sketches replace the shuffle of every title and user pair."""
     dated = plays.withColumns({"first_date": F.col("local_date"), "last_date": F.col("local_date")})
     counts = (
-        attach_mask(dated, profiles, window, _segment_mask)
-        .groupBy("title", "mask")
+        attach_segments(dated, profiles, window, _segment_mask)
+        .groupBy("title", or_all("segments").alias("mask"))
         .agg(user_sketch())
         .withColumn("segment", F.explode(F.lit(list(range(len(SEGMENTS))))))
         .where(has_bit("mask", F.col("segment")))

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.text import empty_to_null
+from showtally.operators.joins import join_hot_key
 from showtally.operators.lineage import materialize, stage
 from showtally.plans.sync.feed import Feed
-from showtally.plans.sync.pushes import is_accepted
+from showtally.plans.sync.pushes import is_accepted, rows_of
 from showtally.sources.schemas import TEXT
 
 ITEM_KEY = ["site_id", "slug"]
@@ -61,7 +62,7 @@ class SyncPlan:
 def accepted_records(feed: Feed, checks: DataFrame, rows: DataFrame) -> DataFrame:
     """The hashed records of the checked pushes that are accepted, with their `site_id`."""
     accepted = checks.where(is_accepted()).select("push_id", "site_id", "updated_at")
-    return feed.hashed_records(rows.join(accepted, "push_id"))
+    return feed.hashed_records(rows_of(accepted, rows))
 
 
 def _as_written(feed: Feed) -> Column:
@@ -91,10 +92,11 @@ def plan_sync(
     saved = state.where(
         (F.col("feed") == feed.name) & (F.col("schema_version") == feed.schema_version)
     )
+    hashes_and_ids = saved.select(*ITEM_KEY, "row_hash").unionByName(
+        items.select(*ITEM_KEY, "item_id"), allowMissingColumns=True
+    )
     known = (
-        saved.select(*ITEM_KEY, "row_hash")
-        .unionByName(items.select(*ITEM_KEY, "item_id"), allowMissingColumns=True)
-        .join(checks.where(is_accepted()), "site_id", "left_semi")
+        join_hot_key(hashes_and_ids, checks.where(is_accepted()).select("site_id"), "site_id")
         .groupBy(*ITEM_KEY)
         .agg(F.min("row_hash").alias("saved_hash"), F.min("item_id").alias("item_id"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.text import or_empty
-from showtally.operators.joins import per_key
+from showtally.operators.joins import join_hot_key, per_key
 from showtally.operators.lineage import stage
 from showtally.operators.ordering import number_rows, top_rows
 from showtally.plans.sync.feed import Feed
@@ -44,6 +44,11 @@ def newest_per_site(pushes: DataFrame, count: int = 1) -> DataFrame:
     return top_rows(pushes, ["site_id"], [F.desc("pushed_at"), F.desc("push_id")], count, "recency")
 
 
+def rows_of(pushes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The file rows that belong to the pushes, each with its push's columns."""
+    return join_hot_key(rows, pushes, "push_id")
+
+
 def check_pushes(feed: Feed, pushes: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each push its `verdict` for the feed, and the counts behind it.
 
@@ -79,7 +84,7 @@ def check_pushes(feed: Feed, pushes: DataFrame, rows: DataFrame) -> DataFrame:
 def check_newest(feed: Feed, pushes: DataFrame, rows: DataFrame) -> DataFrame:
     """Check each site's newest push, without cleaning the rows of any other."""
     newest = newest_per_site(pushes)
-    return check_pushes(feed, newest, rows.join(newest, "push_id", "left_semi"))
+    return check_pushes(feed, newest, rows_of(newest.select("push_id"), rows))
 
 
 def accepted_pushes(feed: Feed, pushes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def failure_streaks(checks: DataFrame) -> DataFrame:
     last_good = per_key(checks.where(is_accepted()), ["site_id"], F.max(push_order()).alias("good"))
     failing = F.isnull("good") | (push_order() > F.col("good"))
     return (
-        checks.join(last_good, "site_id", "left")
+        join_hot_key(checks, last_good, "site_id", "left")
         .groupBy("site_id")
         .agg(
             F.count_if(failing).alias("failed_pushes"),

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. No job infers a schema."""
+"""Declared schemas of the input tables."""
 
 from pyspark.sql.types import (
     ArrayType,

@@ -188,7 +188,11 @@ class Draft:
 
     def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Add rows to a table of the same layout."""
-        self._write(name, rows, partitioning, kept=self._entries.get(name, _Entry()).folders)
+        column = partitioning.name if partitioning else None
+        entry = self._entries.get(name, _Entry(partitioned_by=column))
+        if entry.adopted_path or entry.partitioned_by != column:
+            raise ValueError(f"{name} is laid out differently, and can only be replaced")
+        self._write(name, rows, partitioning, entry.folders)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Partitions) -> None:
         """Make `rows` the content of these partitions, and leave the others as they are."""

@@ -8,7 +8,13 @@ from showtally.operators.concurrency import side_by_side
 from showtally.operators.lineage import stage
 from showtally.plans.sync.feed import Feed
 from showtally.plans.sync.job import SyncOptions, draft_sync
-from showtally.plans.sync.pushes import check_pushes, is_accepted, newest_per_site, push_order
+from showtally.plans.sync.pushes import (
+    check_pushes,
+    is_accepted,
+    newest_per_site,
+    push_order,
+    rows_of,
+)
 from showtally.sources.store import Draft, Store
 from showtally.sources.tables import Tables
 from showtally.streaming.runner import start_stream
@@ -37,7 +43,7 @@ def stream_sync(
     def step(batch: DataFrame, draft: Draft) -> None:
         arrived = batch.dropDuplicates(["push_id"])
         rows = tables[feed.rows_table]
-        checks = stage(check_pushes(feed, arrived, rows.join(batch, "push_id", "left_semi")))
+        checks = stage(check_pushes(feed, arrived, rows_of(arrived.select("push_id"), rows)))
         accepted = checks.where(is_accepted())
         applied = draft.base.read(APPLIED_TABLE, _APPLIED_SCHEMA)
         due = (

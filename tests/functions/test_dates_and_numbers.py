@@ -1,5 +1,6 @@
 from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from showtally.functions import dates, demographics
@@ -36,20 +37,26 @@ def test_age_counts_completed_years(spark):
 
 
 def test_age_groups(spark):
-    group = demographics.age_group(demographics.age_decade(F.col("x")))
-    expected = {0: "10대", 19: "10대", 20: "20대", 59: "50대", 126: "60대 이상", -1: "기타", None: "기타"}
-    assert evaluate(spark, group, list(expected), "int") == list(expected.values())
-
-
-def test_a_decade_is_entered_on_the_day_that_the_age_says(spark):
-    def decade_on(day):
-        return demographics.age_decade(demographics.age_years("x", day))
-
-    births = [date(1995, 1, 1) + timedelta(days=day) for day in range(4 * 366)]
-    for decade in (20, 30):
-        entry = demographics.decade_entry_date("x", F.lit(decade))
-        around = F.array(decade_on(F.date_sub(entry, 1)), decade_on(entry))
-        assert evaluate(spark, around, births, "date") == [[decade - 10, decade]] * len(births)
+    group = demographics.age_group(demographics.age_decade(F.col("x"), date(2026, 3, 1)))
+    expected = {0: "10대", 19: "10대", 20: "20대", 59: "50대", 126: "60대 이상", -1: "기타"}
+    births = [date(2026 - age, 3, 1) for age in expected]
+    assert evaluate(spark, group, [*births, None], "date") == [*expected.values(), "기타"]
+
+
+@pytest.mark.parametrize("day", ["2026-03-01", "2024-02-28", "2024-02-29", "2027-02-28"])
+def test_decades_agree_with_ages_and_entry_dates_around_leap_days(spark, day):
+    on = date.fromisoformat(day)
+    births = spark.range(-5000, 22_000).select(F.date_from_unix_date("id").alias("birth"))
+    decade = demographics.age_decade(F.col("birth"), on)
+    rows = births.select(
+        demographics.age_years("birth", F.lit(on)),
+        decade,
+        demographics.age_decade(F.col("birth"), on - timedelta(days=1)),
+        demographics.decade_entry_date("birth", decade),
+    )
+    for age, today, yesterday, entered in rows.collect():
+        assert today == (None if age < 0 else min(max(age // 10, 1), 6) * 10)
+        assert (today != yesterday) == (entered == on)
 
 
 def test_size_bands_include_their_lower_edge(spark):

@@ -2,13 +2,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from showtally.operators.joins import join_stream, per_key
+from showtally.plans.catalog.records import LINEUP
+from showtally.plans.sync.pushes import rows_of
 from tests.support import bag, final_plan, frame, session_with
 
+# Spark's size limits, scaled down until a few thousand rows behave like a huge table.
 SPLIT_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -19,6 +24,19 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     assert "SortMergeJoin(skew=true)" in final_plan(joined.selectExpr("sum(id - least)"))
 
 
+def test_one_huge_file_is_cleaned_and_numbered_by_many_tasks(spark):
+    session = session_with(spark, SPLIT_SMALL_SKEW)
+    cells = [f"string(id) AS {name}" for name in LINEUP.layout.columns]
+    rows = session.range(0, 100_000, numPartitions=8).selectExpr(
+        "if(id % 50 = 0, id % 999, 7) AS push_id", "id AS line_no", *cells
+    )
+    pushes = session.range(999).selectExpr("id AS push_id")
+    records = LINEUP.records(rows_of(pushes, rows))
+    per_task = records.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("sort_order"))
+    assert "SortMergeJoin(skew=true)" in final_plan(per_task)
+    assert max(count for _, count, _ in per_task.collect()) < 50_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_table_over_the_limit_is_salted_instead_of_broadcast(spark, how):
     rows = spark.range(200).selectExpr("id", "nullif(id % 4, 3) AS key")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showtally.functions.text import WHITESPACE
 from showtally.plans.catalog.records import LINEUP
 from showtally.plans.definitions import definition
 from showtally.plans.ranking.queries import ranking_refresh_from_views
@@ -188,3 +189,26 @@ def test_the_second_days_ranking_rewrites_only_the_slots_that_changed(spark, tmp
         ("mf-all-02", "c", "Old", "update"),
         ("mf-all-04", "e", None, "insert"),
     }
+
+
+def test_two_days_of_top_titles_end_as_a_slot_by_slot_replay_would(spark, medium_dir):
+    def slots_of(statement: str) -> dict[str, tuple]:
+        return {
+            f"{row['gender'].lower()}-{row['age'] or 'all'}-{row['rank_no']:02d}": (
+                row["title"],
+                " · ".join(filter(None, (row["main_genre"], row["sub_genre"]))),
+            )
+            for row in run_sql(statement, medium_dir).to_pylist()
+            if row["title"].strip(WHITESPACE)
+        }
+
+    today = definition("segment_top_titles")
+    first = slots_of(today.replace("02-15", "02-14").replace("03-15", "03-14"))
+    expected = set()
+    for slug, (title, genre) in slots_of(today).items():
+        old = first.get(slug)
+        action = "insert" if old is None else "unchanged" if old == (title, genre) else "update"
+        expected.add((slug, title, genre or (old and old[1]) or None, action))
+
+    slots = ranking_refresh_from_views(spark, medium_dir)
+    assert set(bag(slots, "slug", "title", "genre", "action")) == expected
