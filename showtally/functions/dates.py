@@ -54,11 +54,6 @@ def local_instant(day: Column | str, hour: int, offset_hours: int = UTC_OFFSET_H
     return hour_start(F.unix_date(day) * 24 + (hour - offset_hours))
 
 
-def iso_weekday(day: Column | str) -> Column:
-    """1 for Monday to 7 for Sunday."""
-    return F.weekday(day) + 1
-
-
 def week_start(day: Column | str) -> Column:
     """The Monday of the date's week."""
     return F.date_sub(day, F.weekday(day))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtally.operators.joins import per_key
-from showtally.operators.lineage import stage, stage_measured
+from showtally.operators.lineage import measure, stage
 
 
 def follow_to_end(steps: DataFrame) -> DataFrame:
@@ -27,9 +27,8 @@ def follow_to_end(steps: DataFrame) -> DataFrame:
                 "ended": F.coalesce("onward.ended", F.lit(True)),
             }
         )
-        walks, counts = stage_measured(
-            extended.drop("onward"), ended=F.count_if("ended"), walks=F.count("*")
-        )
+        walks = stage(extended.drop("onward"))
+        counts = measure(walks, ended=F.count_if("ended"), walks=F.count("*"))
         if counts["ended"] in (ended_before, counts["walks"]):
             break
         ended_before = counts["ended"]
@@ -49,8 +48,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     )
     links = stage(downhill.distinct())
     while True:
-        links, counts = stage_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
-        if not counts["moved"]:
+        links = stage(_small_star(_large_star(links)))
+        if links.where("moved").isEmpty():
             return links.selectExpr("high AS node", "low AS root")
 
 

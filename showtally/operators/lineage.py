@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,19 +45,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize` the rows and evaluate aggregates over them in the same pass."""
-    return _measured(materialize, rows, measures)
+def measure(rows: DataFrame, **aggregates: Column) -> dict:
+    """The values of aggregates over all rows, by name.
 
-
-def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`stage` the rows and evaluate aggregates over them in the same pass."""
-    return _measured(stage, rows, measures)
+    An Observation would save this small job, but it is delivered as a listener event, which a
+    busy cluster may drop; the caller would then wait forever.
+    """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.agg(*named).first().asDict()
 
 
-def _measured(
-    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict[str, Column]
-) -> tuple[DataFrame, dict]:
-    observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    return keep(rows.observe(observation, *aggregates)), observation.get
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize` the rows, and `measure` them."""
+    rows = materialize(rows)
+    return rows, measure(rows, **aggregates)

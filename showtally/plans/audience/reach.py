@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from showtally.functions.bits import bit
 from showtally.functions.shares import array_total
 from showtally.functions.text import look_up
-from showtally.operators.lineage import materialize, materialize_measured
+from showtally.operators.lineage import materialize, measure
 
 SHORTLIST_SIZE = 32
 
@@ -52,7 +52,7 @@ def _pick_from(
 ) -> list[_Gain]:
     """Greedy picks among the shortlist, made on the number of users per combination of titles."""
     place = look_up("title", {title: place for place, title in enumerate(shortlist)})
-    combinations = (
+    combinations = materialize(
         unreached.where(F.col("title").isin(shortlist))
         .groupBy("user_no")
         .agg(F.bit_or(bit(place)).alias("watched"))
@@ -64,8 +64,8 @@ def _pick_from(
     )
     picks = []
     while len(picks) < steps:
-        combinations, measured = materialize_measured(combinations, gains=gain_of_each)
-        best = min(_Gain(-(uv or 0), title) for uv, title in zip(measured["gains"], shortlist))
+        gains = measure(combinations, gains=gain_of_each)["gains"]
+        best = min(_Gain(-(uv or 0), title) for uv, title in zip(gains, shortlist))
         if best >= to_beat:
             break
         picks.append(best)

@@ -46,13 +46,10 @@ class Partitioning:
         """A fixed number of folders, each holding all rows of some keys."""
         return cls(f"{key}_mod_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
-    def values(self, where: Column | bool = True) -> Column:
-        """Aggregate: the values of the partitions that the chosen rows fall in."""
-        return F.collect_set(F.when(F.lit(where), self.value.cast("string")))
-
     def touched_by(self, rows: DataFrame) -> "Partitions":
         """The partitions that the rows fall in."""
-        return Partitions(self, rows.agg(self.values()).first()[0])
+        values = rows.agg(F.collect_set(self.value).cast("array<string>")).first()[0]
+        return Partitions(self, values)
 
 
 @dataclass(frozen=True)

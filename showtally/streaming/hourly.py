@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showtally.functions.dates import hour_start
 from showtally.operators.joins import join_stream
-from showtally.operators.lineage import materialize_measured
+from showtally.operators.lineage import materialize
 from showtally.plans.audience.plays import attach_titles, qualified_plays
-from showtally.sources.store import Draft, Partitioning, Partitions, Store
+from showtally.sources.store import Draft, Partitioning, Store
 from showtally.streaming.lateness import ALLOWED_LATENESS_HOURS, is_timely
 from showtally.streaming.runner import start_stream
 
@@ -36,12 +36,9 @@ def _first_sightings(plays: DataFrame, lateness_hours: int) -> DataFrame:
 
 
 def _add_to_counts(new_views: DataFrame, draft: Draft) -> None:
-    by_date = Partitioning.by_date("local_date")
-    added, found = materialize_measured(
-        new_views.groupBy(*_HOUR_KEY).agg(F.count("*").alias("uv")), dates=by_date.values()
-    )
-    if found["dates"]:
-        touched = Partitions(by_date, found["dates"])
+    added = materialize(new_views.groupBy(*_HOUR_KEY).agg(F.count("*").alias("uv")))
+    touched = Partitioning.by_date("local_date").touched_by(added)
+    if touched.values:
         both = draft.base.read(COUNTS_TABLE, _SCHEMA, only=touched).unionByName(added)
         counts = both.groupBy(*_HOUR_KEY).agg(F.sum("uv").alias("uv"))
         draft.replace_partitions(COUNTS_TABLE, counts, touched)

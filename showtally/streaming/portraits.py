@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from showtally.operators.lineage import materialize_measured
+from showtally.operators.lineage import materialize
 from showtally.operators.merge import replace_keys
 from showtally.plans.audience.titles import each_name
 from showtally.plans.cast.cache import pending_names
 from showtally.plans.cast.names import marked_on_air
 from showtally.plans.cast.search import Resolver
-from showtally.sources.store import Draft, Partitioning, Partitions, Store
+from showtally.sources.store import Draft, Partitioning, Store
 from showtally.streaming.runner import start_stream
 
 CACHE_TABLE = "portraits"
@@ -31,11 +31,9 @@ def stream_portraits(
 
     def step(batch: DataFrame, draft: Draft) -> None:
         pending = pending_names(batch.distinct(), draft.base.read(CACHE_TABLE))
-        answers, found = materialize_measured(
-            resolve(pending).select("person_name", "image_url"), buckets=by_name.values()
-        )
-        if found["buckets"]:
-            touched = Partitions(by_name, found["buckets"])
+        answers = materialize(resolve(pending).select("person_name", "image_url"))
+        touched = by_name.touched_by(answers)
+        if touched.values:
             stored = draft.base.read(CACHE_TABLE, only=touched)
             merged = replace_keys(stored, answers, ["person_name"])
             draft.replace_partitions(CACHE_TABLE, merged, touched)

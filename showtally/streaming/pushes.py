@@ -1,27 +1,28 @@
 """Syncing a feed whenever a push arrives."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showtally.operators.concurrency import side_by_side
 from showtally.operators.lineage import stage
 from showtally.plans.sync.feed import Feed
-from showtally.plans.sync.job import SyncOptions, draft_sync
-from showtally.plans.sync.pushes import (
-    check_pushes,
-    is_accepted,
-    newest_per_site,
-    push_order,
-    rows_of,
-)
+from showtally.plans.sync.job import SyncOptions, draft_sync, newer_than_applied
+from showtally.plans.sync.pushes import check_pushes, is_accepted, newest_per_site, rows_of
 from showtally.sources.store import Draft, Store
 from showtally.sources.tables import Tables
 from showtally.streaming.runner import start_stream
 
 REJECTED_TABLE = "rejected_pushes"
-APPLIED_TABLE = "applied_pushes"
-_APPLIED_SCHEMA = "site_id long, applied struct<pushed_at: timestamp, push_id: long>"
+_MAX_LISTED_PUSHES = 2000
+
+
+def _rows_named_by(pushes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of a batch's pushes. The ids of a usual, small batch prune the scan of the rows."""
+    ids = pushes.select("push_id")
+    listed = [str(row.push_id) for row in ids.take(_MAX_LISTED_PUSHES + 1)]
+    if 0 < len(listed) <= _MAX_LISTED_PUSHES:
+        return rows.where(f"push_id IN ({', '.join(listed)})")
+    return rows_of(ids, rows)
 
 
 def stream_sync(
@@ -42,25 +43,12 @@ def stream_sync(
 
     def step(batch: DataFrame, draft: Draft) -> None:
         arrived = batch.dropDuplicates(["push_id"])
-        rows = tables[feed.rows_table]
-        checks = stage(check_pushes(feed, arrived, rows_of(arrived.select("push_id"), rows)))
-        accepted = checks.where(is_accepted())
-        applied = draft.base.read(APPLIED_TABLE, _APPLIED_SCHEMA)
-        due = (
-            newest_per_site(accepted)
-            .join(applied, "site_id", "left")
-            .where(F.isnull("applied") | (push_order() > F.col("applied")))
-            .select(*checks.columns)
-        )
-        applied_now = (
-            applied.union(accepted.select("site_id", push_order()))
-            .groupBy("site_id")
-            .agg(F.max("applied").alias("applied"))
-        )
+        rows = _rows_named_by(arrived, tables[feed.rows_table])
+        checks = stage(check_pushes(feed, arrived, rows))
+        due = newer_than_applied(newest_per_site(checks.where(is_accepted())), draft.base)
         side_by_side(
             store.spark,
             lambda: draft_sync(feed, due, rows, draft, options),
-            lambda: draft.replace(APPLIED_TABLE, applied_now),
             lambda: draft.append(REJECTED_TABLE, checks.where(~is_accepted())),
         )
 

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showtally.functions.dates import is_hour_stamp
 from showtally.operators.concurrency import side_by_side
-from showtally.operators.lineage import materialize_measured
+from showtally.operators.lineage import materialize
 from showtally.plans.audience.ingest import QUARANTINE_TABLE
 from showtally.plans.audience.plays import attach_titles, qualified_plays
-from showtally.sources.store import Draft, Partitioning, Partitions, Store
+from showtally.sources.store import Draft, Partitioning, Store
 from showtally.streaming.runner import start_stream
 
 VIEWS_TABLE = "views"
@@ -28,13 +28,12 @@ def stream_views(
     by_date = Partitioning.by_date("local_date")
 
     def append_views(batch: DataFrame, draft: Draft) -> None:
-        views, found = materialize_measured(
+        views = materialize(
             attach_titles(qualified_plays(batch), redirects, content)
             .groupBy(*_VIEW_KEY)
-            .agg(F.min("loaded_at").alias("first_loaded_at")),
-            dates=by_date.values(),
+            .agg(F.min("loaded_at").alias("first_loaded_at"))
         )
-        seen = draft.base.read(VIEWS_TABLE, _SCHEMA, only=Partitions(by_date, found["dates"]))
+        seen = draft.base.read(VIEWS_TABLE, _SCHEMA, only=by_date.touched_by(views))
         draft.append(VIEWS_TABLE, views.join(seen, _VIEW_KEY, "left_anti"), by_date)
 
     def step(batch: DataFrame, draft: Draft) -> None:

@@ -19,11 +19,11 @@ def test_only_real_hours_in_the_exact_format_are_stamps(spark):
 def test_local_time_is_nine_hours_ahead_on_both_sides_of_1970(spark):
     hour = dates.epoch_hour("x")
     day = dates.local_date(hour)
-    parts = F.struct(day, dates.local_hour(hour), dates.iso_weekday(day), dates.hour_stamp(hour))
+    parts = F.struct(day, dates.local_hour(hour), dates.week_start(day), dates.hour_stamp(hour))
     assert evaluate(spark, parts, ["2024-01-07-14", "2024-01-07-15", "1969-12-31-14"]) == [
-        (date(2024, 1, 7), 23, 7, "2024-01-07-14"),
-        (date(2024, 1, 8), 0, 1, "2024-01-07-15"),
-        (date(1969, 12, 31), 23, 3, "1969-12-31-14"),
+        (date(2024, 1, 7), 23, date(2024, 1, 1), "2024-01-07-14"),
+        (date(2024, 1, 8), 0, date(2024, 1, 8), "2024-01-07-15"),
+        (date(1969, 12, 31), 23, date(1969, 12, 29), "1969-12-31-14"),
     ]
     assert dates.first_stamp(date(2024, 1, 8)) == "2024-01-07-15"
     assert dates.first_stamp(date(2024, 1, 8), offset_hours=-5) == "2024-01-08-05"
