@@ -78,7 +78,8 @@ def _call(lookup: Lookup, request: Mapping[str, Any], timeout: float) -> tuple:
     def run() -> None:
         try:
             status, body = lookup(request)
-            outcome.put((status, body, None))
+            # An answer of the wrong type must fail this call only, not the whole batch.
+            outcome.put((pa.scalar(status, pa.int32()), pa.scalar(body, pa.string()), None))
         except Exception as error:
             # Only the type is kept, because the message of an HTTP error may quote a credential.
             outcome.put((None, None, type(error).__name__))

@@ -54,7 +54,8 @@ def stream_hourly_viewers(
 ) -> list[StreamingQuery]:
     """Count the timely plays of a log that arrives in `loaded_at` order.
 
-    A second query keeps the other plays in the child store `untimely_plays`.
+    A second query keeps the other plays in the child store `untimely_plays`. The order matters:
+    a file landed days after later ones is behind the watermark, and its plays are not counted.
     """
     plays = qualified_plays(log)
     timely = is_timely(lateness_hours)

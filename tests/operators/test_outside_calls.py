@@ -29,13 +29,14 @@ def test_errors_and_timeouts_fail_only_their_own_call(spark):
         if request["name"] == "broken":
             # The key is made up for the test; it must not show up in the result.
             raise ConnectionError("refused: ?api_key=made-up")
-        return 200, request["name"]
+        return 200, {"not": "text"} if request["name"] == "garbled" else request["name"]
 
-    names = frame(spark, "name string", [("slow",), ("broken",), ("fine",)])
+    names = frame(spark, "name string", [("slow",), ("broken",), ("garbled",), ("fine",)])
     answers = call_for_each(names, "name", lookup, CallLimits(1000, timeout=3, max_workers=1))
     assert set(bag(answers)) == {
         ("slow", None, None, "TimeoutError"),
         ("broken", None, None, "ConnectionError"),
+        ("garbled", None, None, "ArrowTypeError"),
         ("fine", 200, "fine", None),
     }
 
