@@ -28,7 +28,8 @@ def feed_store(spark: SparkSession, feed: Feed, options: Namespace) -> Store:
 def sync(spark: SparkSession, options: Namespace) -> int:
     """Mirror each site's newest push of one feed into its collection.
 
-    Exits with status 1 if any site was rejected; the other sites are synced all the same.
+    Exits with status 1 if any site was rejected; the other sites are synced all the same. Every
+    site's verdict and counts are published as the table `last_run`.
     """
     feed, tables = FEEDS_BY_NAME[options.feed], Tables(spark, options.data)
     if options.csv:

@@ -23,9 +23,10 @@ _PAIR = ["set_id", "other_id"]
 
 
 class SetOverlaps:
-    """Overlaps of the sets given by distinct (`set_id`, `member`) rows, which are read thrice."""
+    """Overlaps of the sets given by distinct (`set_id`, `member`) rows."""
 
     def __init__(self, memberships: DataFrame, max_sets: int = MAX_SETS_OF_LIGHT_MEMBER):
+        memberships = materialize(memberships.select("set_id", "member"))
         degrees = memberships.groupBy("member").count()
         heavy_members = stage(degrees.where(F.col("count") > max_sets).select("member"))
         self._heavy = stage(memberships.join(heavy_members, "member", "left_semi"))

@@ -48,7 +48,7 @@ def _jaccard(shared: Column) -> Column:
 
 def top_overlaps(audiences: Audiences, limit: int = 10) -> DataFrame:
     """For each title, the `limit` others that share most of its viewers, counted exactly."""
-    overlaps = SetOverlaps(audiences.memberships.select("set_id", "member"))
+    overlaps = SetOverlaps(audiences.memberships)
     pairs = overlaps.top(limit, audiences.titles.withColumn("weight", F.lit(1)))
     return audiences.with_titles(pairs).select(
         "title",
@@ -71,7 +71,7 @@ def similar_audiences(
     users estimates the overlap. Audiences within `sample_size` are compared exactly.
     """
     draw = F.pmod(F.xxhash64("member"), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    sketches = audiences.memberships.where(draw * F.col("total_uv") < sample_size).drop("total_uv")
+    sketches = audiences.memberships.where(draw * F.col("total_uv") < sample_size)
     sampled = stage(sketches.groupBy("set_id").agg(F.count("*").alias("sampled")))
     floors = sampled.select("set_id", F.floor(F.col("sampled") * threshold).alias("floor"))
     shared = F.least(F.col("shared") * F.col("total_uv") / F.col("sampled"), "other_uv")

@@ -85,7 +85,7 @@ def substitutes(audiences: Audiences, limit: int = 5) -> DataFrame:
     """
     smallest = audiences.titles.agg(F.min("total_uv")).first()[0] or 1
     weights = audiences.titles.withColumn("weight", F.sqrt(smallest / F.col("total_uv")))
-    neighbours = SetOverlaps(audiences.memberships.select("set_id", "member")).top(limit, weights)
+    neighbours = SetOverlaps(audiences.memberships).top(limit, weights)
     # Titles without a shared viewer all score 0, so the first few by name fill any free places.
     fillers = audiences.titles.select(
         "set_id", F.explode(F.sequence(F.lit(1), F.lit(limit + 1))), F.lit(0)

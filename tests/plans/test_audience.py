@@ -12,6 +12,7 @@ from showtally.plans.audience.queries import WINDOW, titled_plays
 from showtally.plans.audience.window import ReportWindow
 from showtally.plans.definitions import definition
 from showtally.sources.tables import Tables
+from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_same_rows,
     bag,
@@ -83,6 +84,12 @@ def test_shares_take_one_pruned_scan_of_the_log_and_no_python(spark, small_dir):
     assert "Python" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_repeating_and_reordering_input_rows_changes_nothing(spark, awkward_dir, tmp_path):
+    doubled = {name: rows[::-1] + rows for name, rows in awkward_tables().items()}
+    rows = queries.audience_report(spark, write_tables(tmp_path, **doubled))
+    assert_same_rows(rows, run_sql(definition("audience_report"), awkward_dir))
+
+
 def test_a_window_of_ten_years_or_more_is_refused():
     with pytest.raises(ValueError, match="looks back"):
         ReportWindow(date(2026, 3, 15), days=4000)

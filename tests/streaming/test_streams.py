@@ -14,7 +14,7 @@ from showtally.plans.audience.queries import WINDOW
 from showtally.plans.catalog.records import LINEUP
 from showtally.plans.definitions import definition, self_contained
 from showtally.plans.ranking.records import RANKING
-from showtally.plans.sync.job import read_items
+from showtally.plans.sync.job import read_items, sync_feed
 from showtally.sources.schemas import TABLES
 from showtally.sources.tables import Tables
 from showtally.streaming import hourly, portraits, pushes, sessions, shares, views
@@ -136,6 +136,15 @@ def test_stale_repeated_and_rejected_pushes_change_nothing(spark, tmp_path, stor
     assert bag(store.read(pushes.REJECTED_TABLE), "push_id", "verdict") == Counter([(4, "empty")])
 
 
+def test_a_stream_does_not_undo_what_the_daily_sync_has_applied(spark, tmp_path, store):
+    older, newer = push(1, 7, 1), push(2, 7, 2)
+    rows = lines(1, "Old") + lines(2, "New")
+    tables = Tables(spark, write_tables(tmp_path / "data", lineup_rows=rows, feed_pushes=[newer]))
+    sync_feed(LINEUP, tables["feed_pushes"], tables["lineup_rows"], store)
+    _run(store, "feed_pushes", [[older]], pushes.stream_sync, LINEUP, tables)
+    assert set(bag(read_items(LINEUP, store), "title")) == {("New",)}
+
+
 def test_rankings_end_at_each_sites_newest_accepted_push(spark, awkward_dir, store):
     tables = Tables(spark, awkward_dir)
     batches = _thirds(AWKWARD["feed_pushes"])
