@@ -1,5 +1,5 @@
 """The domain logic, one package per subject.
 
 In each package, `queries.py` wires the logic to a data folder as functions of
-(spark, data_dir), and `sql/` states the same results in plain SQL for the tests to compare with.
+(spark, data_dir), and `sql/` states the exact results in plain SQL for the tests to compare with.
 """

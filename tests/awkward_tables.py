@@ -29,8 +29,10 @@ TITLES = [
 ]
 NAMES = ["Ann", "ann", "B*b ~ Jr.", "-", "김 민", 'O"Neil', "A&B=C", *(f"P{n}" for n in range(22))]
 BAD_STAMPS = [None, "", "2026-02-30-01", "2026-03-01-24", "2026-03-01-05\n", "2026-3-1-5", "n/a"]
+REMOTE_STAMPS = ["0001-01-01-00", "1582-10-10-01", "1969-12-31-10", "9999-12-30-23"]
 BIRTHS = [
     None,
+    date(1, 1, 1),
     date(1900, 1, 1),
     date(1996, 2, 29),
     date(2006, 2, 15),
@@ -43,7 +45,9 @@ BIRTHS = [
     date(2026, 3, 1),
     date(2027, 2, 28),
     date(2027, 3, 16),
+    date(9999, 12, 31),
 ]
+PREMIERES = [" 2026-05-11", "2026-02-30", "0001-01-01", "0000-01-01", "07월", "123월", "soon", None]
 RESPONSES = [
     '{"results": [{"profile_path": "\\/a.jpg"}, 7]}',
     ' {"results": [{"known_for": [{"profile_path": "/no.jpg"}], "profile_path": "/b/c.jpg"}]}\n',
@@ -113,7 +117,7 @@ def _watch_log(random: Random) -> list[dict]:
             log_type_cnt=random.choice([{"01": 2**62}] * 20 + [None, {}, {"01": 0}, {"01": None}]),
         )
         if random.random() < 0.03:
-            row["utc_time"] = random.choice([*BAD_STAMPS, "1969-12-31-10", "2037-06-01-12"])
+            row["utc_time"] = random.choice(BAD_STAMPS + REMOTE_STAMPS)
         rows.append(row)
     return rows + random.sample(rows, 200)
 
@@ -189,7 +193,7 @@ def _lineup(random: Random, push_id: int) -> list[dict]:
             "title": TITLES[number],
             "status": random.choice(["onair", "ONAIR", "", None, " Soon "] * 12 + [" "]),
             "cast_names": random.choice([None, "", "Ann, ann|Ann", f"P1,,{WIDE_SPACE}P2 , -"]),
-            "premiere": random.choice([" 2026-05-11", "2026-02-30", "07월", "123월", "soon", None]),
+            "premiere": random.choice(PREMIERES),
             "episodes": random.choice([f"{NBSP}012", "3", "-1", "2147483648", "１２", "", None]),
             "poster_url": random.choice(posters),
             "synopsis": random.choice([None, 'a\t"b"\\\r\n/\N{LINE SEPARATOR}']),
