@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.operators.lineage import materialize_measured
+from showtally.operators.lineage import materialize, measure
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 STREAM_JOIN_SALTS = 32
+_ROW_OVERHEAD_BYTES = 32
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -35,6 +36,17 @@ def join_hot_key(rows: DataFrame, table: DataFrame, key: str, how: str = "inner"
     return rows.join(table, key, how).withColumn(key, F.greatest(key, key))
 
 
+def fits_broadcast(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the rows take at most `limit` bytes. This reads them, so pass a stored table."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return (measure(table, size=F.sum(row_bytes))["size"] or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if it measures within `limit`; else its joins shuffle."""
+    return F.broadcast(table) if fits_broadcast(table, limit) else table
+
+
 def join_stream(
     stream: DataFrame,
     table: DataFrame,
@@ -50,9 +62,8 @@ def join_stream(
     table is measured once: within `broadcast_limit` bytes it is broadcast; beyond that it is
     repeated `salts` times and the stream's rows are spread over the copies.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    table, measured = materialize_measured(table, size=F.sum(row_bytes))
-    if (measured["size"] or 0) <= broadcast_limit:
+    table = materialize(table)
+    if fits_broadcast(table, broadcast_limit):
         return stream.join(F.broadcast(table), key, how)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     spread = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(salts)))

@@ -32,14 +32,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str, staging_path: str) -> None:
-        """Make a new file appear with its whole content, by renaming it from `staging_path`."""
-        staging = Location(self._spark, staging_path)._path
-        stream = self._system.create(staging, False)
+    def create(self, content: bytes) -> None:
+        """Write a new file. It is an error if there already is one."""
+        stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, text: str, staging_path: str) -> None:
+        """Make a new file appear with its whole content, by renaming it from `staging_path`."""
+        staging = Location(self._spark, staging_path)
+        staging.create(text.encode())
         self._system.mkdirs(self._path.getParent())
-        if self.exists() or not self._system.rename(staging, self._path):
+        if self.exists() or not self._system.rename(staging._path, self._path):
             raise FileExistsError(self._text)
