@@ -32,12 +32,26 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), text.isNull(), text).alias("row_key")
 
 
+def first_document() -> Column:
+    """Orders rows of `doc_id` and `row_key` by id, with null ids last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves this remainder. False for a null id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it.
+
+    A named column would not do: the optimizer inlines it into filters and lambdas, where a whole
+    text would be split again for each of its words.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def map_slices(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
@@ -88,6 +102,13 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose `row_key` is not in the stored table."""
+    key = unused_name(docs, "row_key")
+    listed = broadcast_if_small(unwanted.select(F.col("row_key").alias(key)))
+    return docs.join(listed, row_key() == F.col(key), "left_anti")
+
+
 def once_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """Keep only one of the rows with each `row_key` in the stored table `repeated`."""
     if repeated.isEmpty():

@@ -5,14 +5,14 @@ is judged by itself, so nothing is shuffled and repeated rows get the same verdi
 an empty one: all its counts and ratios are 0. The work is O(n log n) in the length of a text.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.llm.documents import whole_text
+from showtally.llm.documents import let, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -96,7 +96,7 @@ def verdict(
         failed = F.array_compact(names.cast("array<string>"))
         return F.struct(counts.alias("counts"), failed.alias("failed_rules"))
 
-    return _let(_counts(text, stop_words), judge)
+    return let(_counts(text, stop_words), judge)
 
 
 def assess(
@@ -115,15 +115,6 @@ def keep_good(
     return docs.where(F.size(verdict(whole_text(), rules, stop_words)["failed_rules"]) == 0)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it.
-
-    A named column would not do: the optimizer inlines it into filters and lambdas, where a whole
-    text would be split again for each of its words.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
     def is_stop_word(word: Column) -> Column:
         return F.lower(F.rtrim(word, F.lit(".,;:!?"))).isin(sorted(stop_words))
@@ -138,7 +129,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _let(_three_word_windows(words), _words_in_repeated_windows),
+            "n_repeat_words": let(_three_word_windows(words), _words_in_repeated_windows),
             "n_lines": F.size(lines),
             "n_stop_words": F.size(F.filter(words, is_stop_word)),
             "n_upper_words": F.size(F.filter(words, is_upper)),
@@ -147,7 +138,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(F.struct(words.alias("words"), lines.alias("lines")), count)
+    return let(F.struct(words.alias("words"), lines.alias("lines")), count)
 
 
 def _three_word_windows(words: Column) -> Column:
@@ -172,4 +163,4 @@ def _words_in_repeated_windows(windows: Column) -> Column:
 
     repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     ordered = F.sort_array(F.transform(windows, with_start))
-    return F.when(repeats, _let(ordered, covered)).otherwise(0)
+    return F.when(repeats, let(ordered, covered)).otherwise(0)
