@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.llm import encoding, language, quality
+from showtally.llm import encoding, language, quality, toxicity
 from showtally.llm.bpe import Vocabulary, tokenizer_file
+from showtally.llm.decontamination import flag_contaminated
 from showtally.llm.documents import in_fold
+from showtally.llm.jaccard import similar_groups
+from showtally.llm.language_model import score_documents
+from showtally.llm.lines import drop_duplicate_lines
 from showtally.llm.token_counts import count_tokens
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 ENCODING_VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 512
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -41,6 +46,29 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.75 on five-word shingles."""
+    return similar_groups(read_table(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, and how many those are."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return drop_duplicate_lines(docs, count_as="n_removed_lines")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which one most completely."""
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(docs, benchmark).selectExpr(
+        "doc_id",
+        "contaminated",
+        "size(matches) AS n_items",
+        "coalesce(get(matches, 0).containment, 0) AS containment",
+        "get(matches, 0).item_id AS best_item",
+    )
+
+
 def encoding_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -54,3 +82,20 @@ def encoding_digests(
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the `held_out` third."""
+    docs, held_out = read_table(spark, data_dir), in_fold(3, 1)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs, model)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    details = scored.columns[2:]
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *details)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of all but the `held_out` seventh."""
+    held_out = in_fold(7, 2)
+    scored = score_documents(read_table(spark, data_dir), training=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
