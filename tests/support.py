@@ -44,8 +44,8 @@ def write_tables(folder: Path, **tables: Sequence[dict | tuple]) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the data folder's tables as views."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(statement).to_arrow_table()
 
 
@@ -53,10 +53,13 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     """The rows as a multiset of tuples, with floats cut to nine decimals."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     values = zip(*(table[name].to_pylist() for name in columns or table.column_names))
-    return Counter(
-        tuple(round(value, 9) if isinstance(value, float) else value for value in row)
-        for row in values
-    )
+    return Counter(map(_comparable, values))
+
+
+def _comparable(value):
+    if isinstance(value, list | tuple):
+        return tuple(map(_comparable, value))
+    return round(value, 9) if isinstance(value, float) else value
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
