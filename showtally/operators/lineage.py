@@ -4,10 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from showtally.sources.files import Location
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +36,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a result that is read several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    rows = rows.checkpoint()
+    if (made := _made_in_block.get(None)) is not None:
+        made.append(rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return rows
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -45,10 +52,24 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
+    _made_in_block.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_released(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `materialize` and `stage` made within it."""
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            Location(spark, folder).remove()
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark drops each query's shuffle files as soon as the query has ended.

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation doubles plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One sync or micro-batch has more generated classes than the default cache holds.

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -20,6 +21,16 @@ class Location:
         """The names of the folder's entries, sorted."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The paths of the files and folders that this path matches as a glob pattern."""
+        jvm = self._spark._jvm
+        found = self._system.globStatus(self._path)
+        if not found:
+            return []
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        # One call fetches them all, where iterating would take several for each.
+        return getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
     def entry_count(self) -> int:
         """The number of entries, 0 for a missing folder. Far cheaper than fetching `names`."""
         return len(self._system.listStatus(self._path)) if self.exists() else 0
@@ -47,3 +58,13 @@ class Location:
         self._system.mkdirs(self._path.getParent())
         if self.exists() or not self._system.rename(staging._path, self._path):
             raise FileExistsError(self._text)
+
+    def remove(self) -> None:
+        """Remove the file or folder. Only for a path that the caller itself has just created."""
+        self._system.delete(self._path, True)
+
+
+def list_paths(spark: SparkSession, pattern: str) -> DataFrame:
+    """The column `file`, with every path that matches, empty files and folders included."""
+    paths = pa.array(Location(spark, pattern).matches(), pa.string())
+    return spark.createDataFrame(pa.table({"file": paths}))

@@ -121,6 +121,16 @@ SYNC_STATE = struct(
     site_id=LONG, feed=TEXT, slug=TEXT, row_hash=TEXT, schema_version=TEXT, last_sync=INSTANT
 )
 
+FEED_FOLDERS = struct(
+    folder_id=LONG,
+    site_id=LONG,
+    pushed_at=INSTANT,
+    lineup_csv=TEXT,
+    settings_csv=TEXT,
+    ranking_csv=TEXT,
+)
+EDITED_REPORT = struct(line_no=LONG, title=TEXT, branded=TEXT, cast_info=TEXT)
+
 IMAGE_CACHE = struct(person_name=TEXT, image_url=TEXT)
 PERSON_SEARCH = struct(person_name=TEXT, http_status=INT, response=TEXT)
 
@@ -137,4 +147,6 @@ TABLES = {
     "sync_state": SYNC_STATE,
     "image_cache": IMAGE_CACHE,
     "person_search": PERSON_SEARCH,
+    "feed_folders": FEED_FOLDERS,
+    "edited_report": EDITED_REPORT,
 }

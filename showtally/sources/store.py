@@ -7,14 +7,14 @@ the folders making up each table:
     <root>/items/run=2-5f1c.../site_id_mod_8=3/part-....parquet
 
 Readers go through the newest manifest, so they never see half a run, and a run that stops
-leaves only unlisted folders behind. Nothing is overwritten or deleted. A store expects one
-writer at a time.
+leaves only unlisted folders behind. Nothing is overwritten, and without a `Retention` nothing is
+deleted. A store expects one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,11 @@ from pyspark.sql.types import StructType
 
 from showtally.operators.lineage import scratch_folder
 from showtally.sources.files import Location
+from showtally.sources.retention import Retention
 from showtally.sources.tables import empty_table
 
+APPENDS_PER_MERGE = 8
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another run published first. Nothing of this run is visible; run it again."""
@@ -56,8 +59,8 @@ class Partitioning:
 class Partitions:
     """Some partitions of a table.
 
-    For a table that is laid out differently they stand for all of it, on reading and on
-    replacing alike. So a job that reads, merges and replaces also converts the layout.
+    For a table that is laid out differently, any partition stands for all of it, on reading and
+    on replacing alike. So a job that reads, merges and replaces also converts the layout.
     """
 
     partitioning: Partitioning
@@ -72,13 +75,24 @@ class _Entry:
     schema: dict | None = None
     partitioned_by: str | None = None
     adopted_path: str | None = None
+    appends: int = 0
 
     def folders_of(self, partitions: Partitions | None) -> list[str]:
-        if partitions is None or partitions.partitioning.name != self.partitioned_by:
+        if partitions is None:
             return self.folders
+        if partitions.partitioning.name != self.partitioned_by:
+            return self.folders if partitions.values else []
         wanted = {f"{self.partitioned_by}={value}" for value in partitions.values}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in wanted]
 
+    def folders_to_merge(self) -> list[str]:
+        """Those that the next append absorbs, as a counter's carry absorbs its lower digits."""
+        appends, absorbed = self.appends + 1, 0
+        while appends % APPENDS_PER_MERGE == 0:
+            appends, absorbed = appends // APPENDS_PER_MERGE, absorbed + APPENDS_PER_MERGE - 1
+        runs = list(dict.fromkeys(folder.split("/")[1] for folder in reversed(self.folders)))
+        return [folder for folder in self.folders if folder.split("/")[1] in runs[:absorbed]]
+
 
 @dataclass(frozen=True)
 class Store:
@@ -86,6 +100,8 @@ class Store:
 
     spark: SparkSession
     root: str
+    retention: Retention | None = None
+    initial: dict[str, _Entry] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Store":
@@ -94,14 +110,22 @@ class Store:
 
     def child(self, name: str) -> "Store":
         """A store in a subfolder, with versions of its own."""
-        return Store(self.spark, f"{self.root}/{name}")
+        return Store(self.spark, f"{self.root}/{name}", self.retention)
+
+    def adopting(self, name: str, path: str, schema: StructType) -> "Store":
+        """The store, with a copy-on-write table of Parquet data that lies elsewhere in version 0.
+
+        This writes nothing, and has no effect once a version has been published.
+        """
+        entry = _Entry(schema=schema.jsonValue(), adopted_path=path)
+        return replace(self, initial={**self.initial, name: entry})
 
     def current(self) -> "Version":
-        """The newest published version; version 0, without tables, if there is none."""
+        """The newest published version; version 0, with only adopted tables, if there is none."""
         versions = Location(self.spark, f"{self.root}/_versions")
         number = versions.entry_count()
         if number == 0:
-            return Version(self, 0, {}, {})
+            return Version(self, 0, self.initial, {})
         # Versions count up from 1, so their number is the newest unless old ones were cleared out.
         if self.manifest(number + 1).exists() or not self.manifest(number).exists():
             number = int(versions.names()[-1].removesuffix(".json"))
@@ -111,7 +135,11 @@ class Store:
 
     def manifest(self, number: int) -> Location:
         """The file whose appearance publishes a version."""
-        return Location(self.spark, f"{self.root}/_versions/{number:010d}.json")
+        return Location(self.spark, self.manifest_path(number))
+
+    def manifest_path(self, number: int) -> str:
+        """Where a version's manifest lies."""
+        return f"{self.root}/_versions/{number:010d}.json"
 
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
         """A table of the current version."""
@@ -137,6 +165,8 @@ class Version:
     def paths(self, name: str, only: Partitions | None = None) -> list[str]:
         """The folders that hold a table or an export."""
         entry = self.entries[name]
+        if only is not None and not only.values:
+            return []
         if entry.adopted_path:
             return [entry.adopted_path]
         return [f"{self.store.root}/{folder}" for folder in entry.folders_of(only)]
@@ -178,18 +208,42 @@ class Draft:
         self.notes = dict(base.notes)
         self._entries = dict(base.entries)
         self._spark, self._root = base.store.spark, base.store.root
+        self._created: list[str] = []
 
     def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
         """Make `rows` the whole table."""
         self._write(name, rows, partitioning, kept=[])
 
-    def append(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
-        """Add rows to a table of the same layout."""
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partitioning: Partitioning | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+    ) -> None:
+        """Add rows to a table of the same layout.
+
+        Every eighth append is written together with the seven before it, every 64th with the 63
+        before it, and so on. Both the number of folders and the times that a row is rewritten
+        thus grow with the logarithm of the appends. `combine` may reduce the merged rows.
+        """
         column = partitioning.name if partitioning else None
         entry = self._entries.get(name, _Entry(partitioned_by=column))
         if entry.adopted_path or entry.partitioned_by != column:
             raise ValueError(f"{name} is laid out differently, and can only be replaced")
-        self._write(name, rows, partitioning, entry.folders)
+        merged = entry.folders_to_merge()
+        if merged:
+            recent = replace(self.base, entries={name: replace(entry, folders=merged)})
+            rows = combine(recent.read(name).unionByName(rows))
+        self._write(name, rows, partitioning, entry.folders[: len(entry.folders) - len(merged)])
+        self._entries[name] = replace(self._entries[name], appends=entry.appends + 1)
+
+    def drop_partitions(self, name: str, partitions: Partitions) -> None:
+        """Take partitions out of a table of that layout, without writing anything."""
+        entry = self._entries[name]
+        dropped = set(entry.folders_of(partitions))
+        kept = [folder for folder in entry.folders if folder not in dropped]
+        self._entries[name] = replace(entry, folders=kept)
 
     def replace_partitions(self, name: str, rows: DataFrame, partitions: Partitions) -> None:
         """Make `rows` the content of these partitions, and leave the others as they are."""
@@ -212,10 +266,6 @@ class Draft:
         elif column in rows.columns:
             self.replace(name, rows, Partitioning.by_date(column))
 
-    def adopt(self, name: str, path: str, schema: StructType) -> None:
-        """Start a table as a copy-on-write copy of Parquet data that lies elsewhere."""
-        self._entries[name] = _Entry(schema=schema.jsonValue(), adopted_path=path)
-
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Let `write` fill a new folder with files of any format, and return that folder."""
         folder = self._new_folder(name)
@@ -237,10 +287,17 @@ class Draft:
             version.store.manifest(version.number).create_text(manifest, staging_path)
         except FileExistsError as error:
             raise ConcurrentPublishError(f"{error} was published by another run") from error
+        if retention := version.store.retention:
+            own = version.store.manifest_path(version.number)
+            retention.created(self._root, [own, *(f"{self._root}/{one}" for one in self._created)])
+            needed = [path for name in version.entries for path in version.paths(name)]
+            retention.published(self._spark, self._root, [own, *needed])
         return version
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/run={self.base.number + 1}-{uuid.uuid4().hex}"
+        folder = f"{name}/run={self.base.number + 1}-{uuid.uuid4().hex}"
+        self._created.append(folder)
+        return folder
 
     def _write(
         self, name: str, rows: DataFrame, partitioning: Partitioning | None, kept: list[str]
@@ -257,4 +314,5 @@ class Draft:
         laid_out.write.partitionBy(column).parquet(path)
         children = Location(self._spark, path).names()
         written = [f"{folder}/{child}" for child in children if child.startswith(f"{column}=")]
+        self._created.extend(written)
         self._entries[name] = _Entry([*kept, *written], rows.schema.jsonValue(), column)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from showtally.operators.lineage import scratch_released
 from showtally.sources.schemas import TABLES
 from showtally.sources.store import Draft, Store
 
@@ -23,33 +24,27 @@ def read_landing(
 
 
 def start_stream(
-    stream: DataFrame,
-    store: Store,
-    step: BatchStep,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, step: BatchStep, every: str | None = None
 ) -> StreamingQuery:
     """Run `step` on each batch: `every` so often, or without it until the stream has caught up.
 
     A batch's number is published together with its writes. If Spark repeats the batch after a
     stop, it is recognized and skipped. The checkpoint lies inside the store, so that the two
-    always belong to the same stream.
+    always belong to the same stream. A batch's intermediate results are removed when it ends.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
         if batch_id <= draft.notes.get("batch_id", -1):
-            # Stateful operators save their state only when the batch is evaluated.
-            batch.write.format("noop").mode("append").save()
             return
-        step(batch, draft)
+        with scratch_released(store.spark):
+            step(batch, draft)
         draft.notes["batch_id"] = batch_id
         draft.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_checkpoint")
         .trigger(**trigger)
         .start()

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from showtally.plans.cast.queries import image_cache_json
 from showtally.sources.store import ConcurrentPublishError, Partitioning, Partitions
 from showtally.sources.tables import Tables
 from tests.support import bag, frame
@@ -82,8 +83,23 @@ def test_a_change_of_bucket_count_loses_no_rows(spark, store):
     assert 0 < version.read("numbers", only=one_of_four).count() < 25
 
 
-def test_a_missing_or_corrupt_optional_table_is_empty(spark, tmp_path):
+def test_a_missing_table_is_empty_and_a_damaged_one_only_if_that_is_harmless(spark, tmp_path):
     # Deliberately corrupt, for the test.
     (tmp_path / "sync_state.parquet").write_text("this is not Parquet")
     tables = Tables(spark, str(tmp_path))
-    assert tables.or_empty("sync_state").collect() == tables.or_empty("image_cache").collect() == []
+    assert tables.or_empty("sync_state", skip_damaged=True).collect() == []
+    assert tables.or_empty("image_cache").collect() == []
+    (tmp_path / "image_cache.parquet").write_text("this is not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        image_cache_json(spark, str(tmp_path))
+
+
+def test_appends_merge_by_eights_and_lose_no_row(spark, store):
+    folders = []
+    for number in range(18):
+        draft = store.draft()
+        draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        folders.append(draft.publish().paths("numbers"))
+    assert list(map(len, folders)) == [*range(1, 8), *range(1, 9), *range(2, 5)]
+    assert folders[-1][0] == folders[7][0]
+    assert bag(store.read("numbers")) == bag(spark.range(18))
