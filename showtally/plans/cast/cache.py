@@ -16,11 +16,10 @@ from showtally.functions.text import fold, or_empty
 from showtally.operators.joins import per_key
 from showtally.operators.lineage import materialize, materialize_measured
 from showtally.operators.lookup import CallLimits, Lookup
-from showtally.operators.merge import replace_keys
 from showtally.plans.cast.names import on_air_cast
 from showtally.plans.cast.search import Resolver, live_search, request_url
 from showtally.sources.json_maps import read_json_map, write_json_map
-from showtally.sources.store import Store
+from showtally.sources.store import Partitioning, Partitions, Store
 
 CACHE_EXPORT = "image_cache"
 ANSWERS_TABLE = "answers"
@@ -157,22 +156,30 @@ def backfill_portraits(
 ) -> DataFrame:
     """Look up all pending names within the rate limit, and return all stored answers.
 
-    At a real service's rate this can take days, so the answers are published in instalments.
-    A resumed run skips the names whose portrait is already stored.
+    At a real service's rate this can take days, so the names are split into instalments, and the
+    answers to each are appended. A resumed run skips the names whose portrait is already stored.
     """
     still_open, counts = materialize_measured(
-        pending_names(pending_names(names, cache), store.read(ANSWERS_TABLE, ANSWERS_SCHEMA)),
-        names=F.count("*"),
+        pending_names(pending_names(names, cache), read_answers(store)), names=F.count("*")
     )
     seconds_needed = counts["names"] * limits.seconds / limits.calls
     instalments = math.ceil(seconds_needed / save_every_seconds)
+    by_name = Partitioning.by_hash("person_name", max(instalments, 1))
+    queue = Store.at(store.spark).draft()
+    queue.replace("names", still_open, by_name)
     resolve = live_search(lookup, limits)
     for instalment in range(instalments):
         draft = store.draft()
-        due = F.pmod(F.xxhash64("person_name"), F.lit(instalments)) == instalment
-        answers = materialize(resolve(still_open.where(due)))
-        stored = draft.base.read(ANSWERS_TABLE, ANSWERS_SCHEMA)
-        draft.replace(ANSWERS_TABLE, replace_keys(stored, answers, ["person_name"]))
+        due = queue.preview().read("names", only=Partitions(by_name, [instalment]))
+        answers = materialize(resolve(due))
+        draft.append(ANSWERS_TABLE, answers.withColumn("version", F.lit(draft.base.number + 1)))
         draft.publish()
         logger.info("portrait backfill: saved instalment %d of %d", instalment + 1, instalments)
-    return store.read(ANSWERS_TABLE, ANSWERS_SCHEMA)
+    return read_answers(store)
+
+
+def read_answers(store: Store) -> DataFrame:
+    """The latest answer that a backfill has stored for each name."""
+    answers = store.read(ANSWERS_TABLE, f"{ANSWERS_SCHEMA}, version int")
+    latest = F.max_by(F.struct("image_url", "failed"), F.expr("nvl(version, 0)")).alias("latest")
+    return answers.groupBy("person_name").agg(latest).select("person_name", "latest.*")

@@ -32,9 +32,12 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def or_empty(self, name: str) -> DataFrame:
-        """Read a table that only saves work, such as a cache: missing or corrupt means no rows."""
+    def or_empty(self, name: str, skip_damaged: bool = False) -> DataFrame:
+        """Read a table that need not exist yet.
+
+        A damaged file fails the job, unless `skip_damaged` says that losing its rows is harmless.
+        """
         if not self.has(name):
             return empty_table(self.spark, TABLES[name])
-        reader = self.spark.read.schema(TABLES[name]).option("ignoreCorruptFiles", True)
+        reader = self.spark.read.schema(TABLES[name]).option("ignoreCorruptFiles", skip_damaged)
         return reader.parquet(self.path(name))

@@ -76,7 +76,9 @@ def test_a_stopped_backfill_resumes_without_repeating_calls(spark, store, tmp_pa
     with pytest.raises(InterruptedError):
         cache.backfill_portraits(names, known, lookup, doomed, FAST, save_every_seconds=0.005)
     assert 0 < len(_calls(tmp_path)) < len(people)
+    (first_instalment,) = store.current().paths(cache.ANSWERS_TABLE)
 
     answers = cache.backfill_portraits(names, known, lookup, store, FAST)
+    assert store.current().paths(cache.ANSWERS_TABLE)[0] == first_instalment
     assert bag(answers) == Counter((name, f"{IMAGE_BASE_URL}/{name}.jpg", False) for name in people)
     assert _calls(tmp_path) == Counter(people)
