@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.operators.lineage import materialize, measure
+from showtally.functions.bits import WORD_BITS, bit
+from showtally.operators.lineage import measure, stage
 
 BROADCAST_LIMIT_BYTES = 64 << 20
-STREAM_JOIN_SALTS = 32
 _ROW_OVERHEAD_BYTES = 32
+_FILTER_WORDS = 1 << 20
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -47,24 +48,44 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) ->
     return F.broadcast(table) if fits_broadcast(table, limit) else table
 
 
-def join_stream(
-    stream: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-    salts: int = STREAM_JOIN_SALTS,
+def maybe_matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All the rows whose keys are in `table` and few others, without shuffling the rows.
+
+    The table's keys are hashed into a bit map of at most a million words, which is broadcast. A
+    huge table only lets more rows through. The keys must have the same types on both sides.
+    """
+    return _screen(rows, table, keys, "left_semi")
+
+
+def _screen(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 8), F.lit(_FILTER_WORDS))
+    own_bit = bit(F.pmod(hashed, F.lit(WORD_BITS)).cast("int"))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(own_bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(own_bit) != 0)
+    return rows.join(F.broadcast(words), is_set, how)
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str, limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
-    """Inner- or left-join a stream to a table as it stands now.
+    """Inner- or left-join very many rows to a lookup table, shuffling as few of them as can be.
 
-    Stateful streams run without adaptive execution, so nothing would split a hot key. The
-    table is measured once: within `broadcast_limit` bytes it is broadcast; beyond that it is
-    repeated `salts` times and the stream's rows are spread over the copies.
+    A table that Spark would not broadcast by its own estimate is measured, and broadcast within
+    `limit` bytes. Beyond that, only the rows that may have a match go through the shuffle.
     """
-    table = materialize(table)
-    if fits_broadcast(table, broadcast_limit):
-        return stream.join(F.broadcast(table), key, how)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    spread = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(salts)))
-    return spread.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    if _broadcast_by_estimate(table):
+        return rows.join(table, key, how)
+    table = stage(table)
+    if fits_broadcast(table, limit):
+        return rows.join(F.broadcast(table), key, how)
+    joined = maybe_matching(rows, table, [key]).join(table, key, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(_screen(rows, table, [key], "left_anti"), allowMissingColumns=True)
+
+
+def _broadcast_by_estimate(table: DataFrame) -> bool:
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()

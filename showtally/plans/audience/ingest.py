@@ -50,9 +50,10 @@ def ingest_summary(ingested: Version) -> DataFrame:
 
 
 def merge_load(plays: DataFrame, load: int, draft: Draft) -> None:
-    """Merge the titled plays of one load into the stored viewers, in one shuffle.
+    """Append the viewers of one load's titled plays, at a cost that follows the load's size.
 
-    Every stored figure is a minimum or a maximum, so merging a load again changes nothing.
+    Every stored figure is a minimum or a maximum. So a viewer's rows can be merged at any time, by
+    `read_viewers` or when the store compacts its appends, and a repeated load changes nothing.
     """
     arrived = plays.selectExpr(
         "title",
@@ -62,17 +63,21 @@ def merge_load(plays: DataFrame, load: int, draft: Draft) -> None:
         f"{load:d} AS first_load",
         f"{load:d} AS last_load",
     )
-    merged = (
-        arrived.unionByName(draft.base.read(VIEWERS_TABLE, if_absent=arrived.schema))
-        .groupBy("title", "user_no")
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-        )
+    draft.append(VIEWERS_TABLE, _per_viewer(arrived), combine=_per_viewer)
+
+
+def read_viewers(store: Store) -> DataFrame:
+    """One row for each stored viewer."""
+    return _per_viewer(store.read(VIEWERS_TABLE))
+
+
+def _per_viewer(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("title", "user_no").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
     )
-    draft.replace(VIEWERS_TABLE, merged)
 
 
 def merge_new_loads(
@@ -102,4 +107,4 @@ def merge_new_loads(
             draft.notes.update(closed_loads=load, closed_until=end.isoformat())
         merge_load(attach_titles(qualified_plays(rows), redirects, content), load, draft)
         draft.publish()
-    return store.read(VIEWERS_TABLE)
+    return read_viewers(store)

@@ -5,7 +5,7 @@
 * A *viewer* is a distinct title and user.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from showtally.functions import dates
 from showtally.operators import bitmaps
+from showtally.operators.joins import join_lookup
+from showtally.operators.lineage import stage
 from showtally.plans.audience.titles import code_titles
 from showtally.plans.audience.window import ReportWindow
 
@@ -20,14 +22,6 @@ from showtally.plans.audience.window import ReportWindow
 PLAY_TYPES = ("EPISODE", "MOVIE", "CHANNEL")
 VIEWING_LOG_TYPE = "01"
 
-TableJoin = Callable[[DataFrame, DataFrame, str, str], DataFrame]
-"""Joins log rows to a lookup table: (rows, table, key, how)."""
-
-
-def join_adaptively(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-    """Leave it to Spark, which broadcasts a small table and otherwise splits hot keys."""
-    return rows.join(table, key, how)
-
 
 def is_play_type() -> Column:
     """Whether a log row is of a media type that counts."""
@@ -94,22 +88,18 @@ def redirect_targets(redirects: DataFrame) -> DataFrame:
     return renamed.distinct()
 
 
-def resolve_codes(
-    plays: DataFrame, redirects: DataFrame, join: TableJoin = join_adaptively
-) -> DataFrame:
+def resolve_codes(plays: DataFrame, redirects: DataFrame) -> DataFrame:
     """Add each play's `code`. Redirects match the raw code and are followed for one hop only."""
-    redirected = join(plays, redirect_targets(redirects), "media_code", "left")
+    redirected = join_lookup(plays, redirect_targets(redirects), "media_code", "left")
     return redirected.withColumn("code", F.coalesce("target", "own_code"))
 
 
-def attach_titles(
-    plays: DataFrame, redirects: DataFrame, content: DataFrame, join: TableJoin = join_adaptively
-) -> DataFrame:
+def attach_titles(plays: DataFrame, redirects: DataFrame, content: DataFrame) -> DataFrame:
     """Each play once per `title` that it resolves to; plays without one drop out.
 
     Repeats are left in, so that each figure pays only for the distinct step that it needs.
     """
-    titled = join(resolve_codes(plays, redirects, join), code_titles(content), "code", "inner")
+    titled = join_lookup(resolve_codes(plays, redirects), code_titles(content), "code", "inner")
     return titled.drop("code", "target", "media_code", "own_code")
 
 
@@ -132,6 +122,18 @@ def title_viewers(plays: DataFrame, *aggregates: Column) -> DataFrame:
     return plays.groupBy("title", "user_no").agg(*date_span(), *aggregates)
 
 
+def viewers_by_window(plays: DataFrame, windows: Sequence[ReportWindow]) -> list[DataFrame]:
+    """The `title_viewers` of each of several windows, from one pass over plays that cover them."""
+    spans = []
+    for number, window in enumerate(windows):
+        day = F.when(F.col("local_date").between(window.start, window.as_of), F.col("local_date"))
+        span = F.struct(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        spans.append(span.alias(f"span_{number}"))
+    viewers = stage(plays.groupBy("title", "user_no").agg(*spans))
+    title, user, *names = viewers.columns
+    return [viewers.select(title, user, f"{name}.*").dropna() for name in names]
+
+
 def title_audiences(plays: DataFrame) -> DataFrame:
     """Each title's users as a set in the form of `showtally.operators.bitmaps`."""
     return bitmaps.pack(plays, ["title"], "user_no")

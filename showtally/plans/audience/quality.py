@@ -16,6 +16,8 @@ from showtally.plans.audience.plays import (
 from showtally.plans.audience.titles import is_work, titled_works
 from showtally.plans.audience.window import ReportWindow
 
+_CODES = ("media_code", "own_code")
+
 
 def _fails(test: Column) -> Column:
     return ~F.coalesce(test, F.lit(False))
@@ -32,7 +34,8 @@ def log_funnel(
 ) -> DataFrame:
     """Log rows by media type and by the first rule that stops them, or by how they got through.
 
-    Both lookups are reduced to one row per code, so every log row is counted exactly once.
+    The log is counted by its codes first, so only those counts meet the lookups. Both lookups are
+    reduced to one row per code, so every log row is counted exactly once.
     """
     redirect_facts = per_key(
         redirect_targets(redirects).join(_titled_codes(content, "target"), "target", "left"),
@@ -42,22 +45,23 @@ def log_funnel(
         F.bool_or("titled").alias("target_titled"),
     )
     has_title = F.expr("target_titled OR (titled AND coalesce(keeps_own, true))")
-    outcome = (
+    stopped = (
         F.when(~is_hour_stamp("utc_time"), "bad_stamp")
         .when(~is_within(window), "outside_window")
         .when(_fails(is_play_type()), "other_type")
         .when(_fails(is_started()), "not_started")
         .when(F.isnull("user_no"), "no_user")
-        .when(_fails(has_title), "no_title")
-        .when(F.col("moves"), "redirected")
-        .otherwise("direct")
     )
+    resolved = F.when(_fails(has_title), "no_title").when(F.col("moves"), "redirected")
+    codes = [F.when(F.isnull("stopped"), F.col(name)).alias(name) for name in _CODES]
     return (
-        log.select("*", own_code())
+        log.select("*", own_code(), stopped.alias("stopped"))
+        .groupBy("media_type", "stopped", *codes)
+        .count()
         .join(redirect_facts, "media_code", "left")
         .join(_titled_codes(content, "own_code"), "own_code", "left")
-        .groupBy("media_type", outcome.alias("outcome"))
-        .agg(F.count("*").alias("row_count"))
+        .groupBy("media_type", F.coalesce("stopped", resolved, F.lit("direct")).alias("outcome"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 

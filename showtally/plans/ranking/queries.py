@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showtally.operators.lineage import materialize
+from showtally.plans.audience.plays import title_viewers, viewers_by_window
 from showtally.plans.audience.queries import WINDOW, titled_plays
 from showtally.plans.audience.window import ReportWindow
 from showtally.plans.ranking import boards, top_titles
@@ -16,10 +17,8 @@ from showtally.sources.store import Store
 from showtally.sources.tables import Tables
 
 
-def _top_titles(tables: Tables, window: ReportWindow) -> DataFrame:
-    return top_titles.top_titles(
-        titled_plays(tables, window), tables["user_profile"], tables["content_meta"], window
-    )
+def _top_titles(tables: Tables, viewers: DataFrame, window: ReportWindow) -> DataFrame:
+    return top_titles.top_titles(viewers, tables["user_profile"], tables["content_meta"], window)
 
 
 def ranking_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,8 @@ def segment_top_titles(
     spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW, output: str | None = None
 ) -> DataFrame:
     """The top 50 titles of each segment, which are also exported as a ranking file."""
-    top = materialize(_top_titles(Tables(spark, data_dir), window))
+    tables = Tables(spark, data_dir)
+    top = materialize(_top_titles(tables, title_viewers(titled_plays(tables, window)), window))
     top_titles.export_top_titles(top, Store.at(spark, output))
     return top
 
@@ -75,10 +75,10 @@ def segment_top_titles(
 def approx_segment_top_titles(
     spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW
 ) -> DataFrame:
-    """The top 50 titles of each segment by estimated viewers."""
+    """The top 50 titles of each segment at a glance, without genres or an export."""
     tables = Tables(spark, data_dir)
-    plays = titled_plays(tables, window)
-    return top_titles.estimated_top_titles(plays, tables["user_profile"], window)
+    viewers = title_viewers(titled_plays(tables, window))
+    return top_titles.quick_top_titles(viewers, tables["user_profile"], window)
 
 
 def ranking_refresh_from_views(
@@ -91,7 +91,11 @@ def ranking_refresh_from_views(
     """Sync the top titles of successive days into one collection; shows what the last one did."""
     tables, store = Tables(spark, data_dir), Store.at(spark, output)
     days = [window.shifted(-back) for back in reversed(range(report_dates))]
-    plans = [sync_top_titles(_top_titles(tables, day), day.as_of, store) for day in days]
+    plays = titled_plays(tables, window.widened(report_dates - 1))
+    plans = [
+        sync_top_titles(_top_titles(tables, viewers, day), day.as_of, store)
+        for day, viewers in zip(days, viewers_by_window(plays, days))
+    ]
     return (
         read_items(RANKING, store)
         .join(plans[-1].actions().select(*ITEM_KEY, "action"), ITEM_KEY, "left")

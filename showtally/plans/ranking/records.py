@@ -44,7 +44,6 @@ class RankingFeed(Feed):
     """The ranking file and the ranking collection. A slot keeps its key as its title changes."""
 
     name = "ranking"
-    file_name = "rank.csv"
     rows_table = "ranking_rows"
     target_table = "ranking_target"
     layout = CsvLayout(

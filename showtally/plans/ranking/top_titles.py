@@ -7,12 +7,10 @@ Each viewer gets a mask with one bit for every segment that they are in, the "al
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtally.functions.bits import count_per_bit, has_bit, or_all
+from showtally.functions.bits import count_per_bit
 from showtally.functions.text import look_up, or_empty
 from showtally.operators.ordering import top_rows
-from showtally.plans.audience.estimates import estimated_users, user_sketch
-from showtally.plans.audience.plays import title_viewers
-from showtally.plans.audience.profiles import attach_mask, attach_segments
+from showtally.plans.audience.profiles import attach_mask
 from showtally.plans.audience.titles import titled_works
 from showtally.plans.audience.window import ReportWindow
 from showtally.plans.ranking.records import ALL_AGES, ALL_GENDERS, RANKS_PER_SEGMENT, SEGMENTS
@@ -46,21 +44,25 @@ def _rank_within_segments(counts: DataFrame, measure: str, limit: int) -> DataFr
     )
 
 
+def _segment_counts(viewers: DataFrame, profiles: DataFrame, window: ReportWindow) -> DataFrame:
+    return (
+        attach_mask(viewers, profiles, window, _segment_mask)
+        .groupBy("title")
+        .agg(count_per_bit("mask", len(SEGMENTS)).alias("counts"))
+        .selectExpr("title", "posexplode(counts) AS (segment, uv)")
+        .where("uv > 0")
+    )
+
+
 def top_titles(
-    plays: DataFrame,
+    viewers: DataFrame,
     profiles: DataFrame,
     content: DataFrame,
     window: ReportWindow,
     limit: int = RANKS_PER_SEGMENT,
 ) -> DataFrame:
-    """The titles with most unique viewers in each segment, with their genre and `uv`."""
-    counts = (
-        attach_mask(title_viewers(plays), profiles, window, _segment_mask)
-        .groupBy("title")
-        .agg(count_per_bit("mask", len(SEGMENTS)).alias("counts"))
-        .selectExpr("title", "posexplode(counts) AS (segment, uv)")
-        .where("uv > 0")
-    )
+    """The titles with most of the window's `title_viewers` in each segment, with genre and `uv`."""
+    counts = _segment_counts(viewers, profiles, window)
     genre = F.struct(
         or_empty("genre").alias("main_genre"), or_empty("sub_genres").alias("sub_genre")
     )
@@ -72,20 +74,16 @@ def top_titles(
     )
 
 
-def estimated_top_titles(
-    plays: DataFrame, profiles: DataFrame, window: ReportWindow, limit: int = RANKS_PER_SEGMENT
+def quick_top_titles(
+    viewers: DataFrame, profiles: DataFrame, window: ReportWindow, limit: int = RANKS_PER_SEGMENT
 ) -> DataFrame:
-    """The top titles by `approx_uv`. Sketches replace the shuffle of every title and user pair."""
-    dated = plays.withColumns({"first_date": F.col("local_date"), "last_date": F.col("local_date")})
-    counts = (
-        attach_segments(dated, profiles, window, _segment_mask)
-        .groupBy("title", or_all("segments").alias("mask"))
-        .agg(user_sketch())
-        .withColumn("segment", F.explode(F.lit(list(range(len(SEGMENTS))))))
-        .where(has_bit("mask", F.col("segment")))
-        .groupBy("title", "segment")
-        .agg(estimated_users())
-    )
+    """The lists of `top_titles` without their genres, and with `approx_uv` for `uv`.
+
+    Plays must be reduced to viewers before they meet the profiles, or busy accounts would be
+    shuffled play by play. After that, adding up bits is cheaper than any sketch, so the figures
+    are in fact exact.
+    """
+    counts = _segment_counts(viewers, profiles, window).withColumnRenamed("uv", "approx_uv")
     return _rank_within_segments(counts, "approx_uv", limit)
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from showtally.operators.joins import join_stream, per_key
+from showtally.operators.joins import join_lookup, maybe_matching, per_key
 from showtally.plans.catalog.records import LINEUP
 from showtally.plans.sync.pushes import rows_of
 from tests.support import bag, final_plan, frame, session_with
@@ -38,10 +38,17 @@ def test_one_huge_file_is_cleaned_and_numbered_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_table_over_the_limit_is_salted_instead_of_broadcast(spark, how):
-    rows = spark.range(200).selectExpr("id", "nullif(id % 4, 3) AS key")
-    table = frame(spark, "key long, value string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
-    salted = join_stream(rows, table, "key", how, broadcast_limit=10)
-    assert "Broadcast" not in final_plan(salted)
-    assert "Broadcast" in final_plan(join_stream(rows, table, "key", how))
-    assert bag(salted) == bag(rows.join(table, "key", how))
+def test_a_lookup_is_broadcast_by_its_measured_size_and_only_within_the_limit(spark, how):
+    session = session_with(spark, SPLIT_SMALL_SKEW)
+    rows = session.range(200).selectExpr("id", "nullif(id % 4, 3) AS key")
+    table = frame(session, "key long, value string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
+    shuffled, small = (join_lookup(rows, table, "key", how, limit) for limit in (10, 10_000))
+    assert "SortMergeJoin" in final_plan(shuffled) and "hashpartitioning" not in final_plan(small)
+    assert bag(shuffled) == bag(small) == bag(rows.join(table, "key", how))
+
+
+def test_rows_are_cut_down_to_likely_matches_without_a_shuffle(spark):
+    wanted = spark.range(0, 300_000, 100)
+    found = maybe_matching(spark.range(300_000), wanted, ["id"])
+    assert "hashpartitioning(id" not in final_plan(found)
+    assert bag(wanted) <= bag(found) and found.count() < 3100

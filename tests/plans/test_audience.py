@@ -22,6 +22,7 @@ from tests.support import (
     movie,
     play,
     run_sql,
+    session_with,
     write_tables,
 )
 
@@ -84,6 +85,20 @@ def test_shares_take_one_pruned_scan_of_the_log_and_no_python(spark, small_dir):
     assert "Python" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_plays_are_not_shuffled_by_code_when_sparks_estimate_is_over_its_limit(spark, small_dir):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"})
+    plan = final_plan(queries.title_views(session, small_dir))
+    assert plan.count("Exchange hashpartitioning") == plan.count("hashpartitioning(title") == 1
+
+
+def test_a_small_load_leaves_the_stored_viewers_untouched(spark, tmp_path, store):
+    log = [play(user, "a", march(1)) for user in range(50)] + [play(1, "a", march(6))] * 2
+    data = write_tables(tmp_path / "data", watch_log=log, content_meta=[movie("a")])
+    assert queries.viewer_store_merge(spark, data, [march(5), None], store.root).count() == 50
+    folders = store.current().paths(ingest.VIEWERS_TABLE)
+    assert [spark.read.parquet(folder).count() for folder in folders] == [50, 1]
+
+
 def test_repeating_and_reordering_input_rows_changes_nothing(spark, awkward_dir, tmp_path):
     doubled = {name: rows[::-1] + rows for name, rows in awkward_tables().items()}
     rows = queries.audience_report(spark, write_tables(tmp_path, **doubled))
