@@ -37,7 +37,7 @@ def refresh_portraits(spark: SparkSession, options: Namespace) -> None:
     else:
         lineup = queries.current_lineups(tables)
     if options.report:
-        report = read_csv_files(spark, options.report, _REPORT_LAYOUT).checked_rows()
+        report = read_csv_files(spark, options.report, _REPORT_LAYOUT)
     else:
         report = queries.reported_casts(tables, window_of(options))
     if options.cache:

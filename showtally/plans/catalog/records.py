@@ -43,7 +43,6 @@ class LineupFeed(Feed):
     """
 
     name = "lineup"
-    file_name = "lineup.csv"
     rows_table = "lineup_rows"
     target_table = "catalog_target"
     layout = CsvLayout(
@@ -102,11 +101,11 @@ def with_status(items: DataFrame, status: str) -> DataFrame:
 
 
 def read_lineup_csv(spark: SparkSession, path: str, id_columns: Sequence[str] = ()) -> DataFrame:
-    """The text cells of lineup files; raises `MissingColumnsError` for an unusable header.
+    """The text cells of lineup files; an unusable file is an error, as in `read_csv_files`.
 
     Rows are identified by the integer `id_columns` that the files carry, or without any by
     `file` and `row_no`.
     """
     layout = replace(LINEUP.layout, columns=(*id_columns, *LINEUP_CELLS))
     ids = [F.col(name).try_cast("long").alias(name) for name in id_columns] or ["file", "row_no"]
-    return read_csv_files(spark, path, layout).checked_rows().select(*ids, *LINEUP_CELLS)
+    return read_csv_files(spark, path, layout).select(*ids, *LINEUP_CELLS)

@@ -1,4 +1,8 @@
-"""CSV as spreadsheets write it: a header line, and quotes doubled inside quoted cells."""
+"""CSV as spreadsheets write it: a header line, and quotes doubled inside quoted cells.
+
+Hand-edited files are not given to Spark's CSV reader. It takes one header and one kind of line end
+for all files, and lets a stray quote swallow rows, which a sync would then take for deletions.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -8,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showtally.functions.text import fold, or_empty
-from showtally.operators.lineage import materialize_measured, stage
+from showtally.operators.lineage import materialize
+
+MISSING, MALFORMED, READABLE = "missing", "malformed", "readable"
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -17,7 +23,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FIRST_WIDTH = 32
+
+# Every repetition is possessive, so matching takes linear time and no stack.
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_FILE = rf"\A(?:{_CELL}(?:,|\r?\n))*+{_CELL}\z"
+_NEXT_ROW = rf"\G({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_NEXT_CELL = rf"\G({_CELL}),"
 
 
 class MissingColumnsError(ValueError):
@@ -28,6 +39,10 @@ class MissingColumnsError(ValueError):
         self.missing, self.actual = list(missing), list(actual)
 
 
+class MalformedFileError(ValueError):
+    """A quoted cell of a file never closes, or goes on after its closing quote."""
+
+
 @dataclass(frozen=True)
 class CsvLayout:
     """The columns to take from a kind of file, and the header names that it must have.
@@ -44,86 +59,112 @@ class CsvLayout:
         names = F.coalesce(F.transform(header, fold), F.array())
         return F.array_except(F.array(*map(F.lit, self.required)), names)
 
-    def places_in(self, header: Column | str) -> Column:
-        """Where each column stands in a header, counted from 0; -1 if it is absent."""
-        names = F.transform(header, fold)
+    def places_in(self, names: Column | str, own_names: bool = True) -> Column:
+        """Where each column first stands among folded header names, from 0; -1 if it is absent.
+
+        With `own_names`, a column whose usual heading is absent is also looked for by its name.
+        """
 
         def place(column: str) -> Column:
-            own = F.array_position(names, column)
-            if column not in self.headings:
-                return own
-            return F.coalesce(F.nullifzero(F.array_position(names, self.headings[column])), own)
+            usual = F.array_position(names, self.headings.get(column, column))
+            if not own_names or column not in self.headings:
+                return usual
+            return F.coalesce(F.nullifzero(usual), F.array_position(names, column))
 
         return F.transform(F.array(*map(place, self.columns)), lambda at: (at - 1).cast("int"))
 
 
-@dataclass(frozen=True)
 class CsvFiles:
-    """Files as read by `read_csv_files`.
+    """Whole files, given as the column `text`; the other columns identify them.
 
-    `files` has one row per non-empty file: `file`, `modified_at` and `header`, as typed.
-    `rows` has `file`, `row_no` (from 1, in file order) and the layout's columns.
+    A leading byte order mark is dropped. LF and CRLF both end a row, and empty lines are skipped.
+    A cell that starts with a quote runs to its closing quote and keeps its line breaks exactly.
+    Everything else is literal. Rows may have any number of cells.
     """
 
-    layout: CsvLayout
-    files: DataFrame
-    rows: DataFrame
-
-    def checked_rows(self) -> DataFrame:
-        """The rows, or `MissingColumnsError` for the first file that lacks a required column."""
-        faulty = (
-            self.files.withColumn("missing", self.layout.missing_from("header"))
-            .where(F.size("missing") > 0)
-            .select("file", "missing", F.transform(F.array_compact("header"), fold))
-            .orderBy("file")
-            .first()
+    def __init__(self, texts: DataFrame):
+        self._keys = texts.drop("text").columns
+        text = F.regexp_replace("text", r"\A\x{FEFF}", "")
+        state = F.when(text.isNull(), MISSING).when(text.rlike(_FILE), READABLE)
+        lines = F.array_remove(F.regexp_extract_all(text, F.lit(_NEXT_ROW), 1), "")
+        self._split = materialize(
+            texts.withColumn("state", state.otherwise(MALFORMED))
+            .withColumn("lines", F.when(F.col("state") == READABLE, lines))
+            .withColumn("header", _cells(F.get("lines", 0)))
+            .withColumn("names", F.transform("header", fold))
+            .drop("text")
         )
-        if faulty:
-            raise MissingColumnsError(*faulty)
-        return self.rows
-
-
-def read_csv_files(spark: SparkSession, path: str, layout: CsvLayout, **options) -> CsvFiles:
-    """Read hand-edited files as text, matching the columns of each file by its own header.
 
-    Spark's header option would apply one file's header to all of them. Here header names are
-    trimmed and lower-cased, unknown columns are ignored, and absent or empty cells become ''.
-    Cells may hold line breaks, so the unit of parallelism is the file.
+    def files(self) -> DataFrame:
+        """Each file's `state`, and its `header` as typed if it is readable and has one."""
+        return self._split.select(*self._keys, "state", "header")
+
+    def rows(self, layout: CsvLayout, own_names: bool = True) -> DataFrame:
+        """The readable files' rows, with `row_no` from 1 and the layout's columns.
+
+        Each file is read by its own header, trimmed and lower-cased. Unknown columns and surplus
+        cells are ignored, and absent ones are ''.
+        """
+        placed = self._split.withColumn("places", layout.places_in("names", own_names))
+        numbered = F.posexplode("lines").alias("row_no", "line")
+        lines = placed.select(*self._keys, "places", numbered).where("row_no > 0")
+        cells = [
+            or_empty(F.get("cells", F.get("places", number))).alias(column)
+            for number, column in enumerate(layout.columns)
+        ]
+        # Only finding the row ends takes a file's one task; its rows are spread before the rest.
+        spread = lines.hint("rebalance").withColumn("cells", _cells(F.col("line")))
+        return materialize(spread.select(*self._keys, F.col("row_no").cast("long"), *cells))
+
+    def shapes(self) -> DataFrame:
+        """Each file's `state`, and if readable its columns, rows and rows of another width."""
+        width = F.coalesce(F.array_size("header"), F.lit(0))
+        counts = {
+            "column_count": width,
+            "row_count": F.greatest(F.size("lines") - 1, F.lit(0)).cast("long"),
+            "ragged_rows": F.size(
+                F.filter("lines", lambda line: F.size(_cells(line)) != width)
+            ).cast("long"),
+        }
+        readable = F.col("state") == READABLE
+        shown = (F.when(readable, count).alias(name) for name, count in counts.items())
+        return self._split.select(*self._keys, "state", *shown)
+
+
+def _cells(line: Column) -> Column:
+    def unquote(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    typed = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL), 1)
+    return F.transform(typed, unquote)
+
+
+def read_texts(spark: SparkSession, path: str, **options) -> DataFrame:
+    """`file` and `text` of each file that is not empty. Malformed UTF-8 reads as U+FFFD."""
+    files = spark.read.format("binaryFile").options(**options).load(path)
+    return files.selectExpr("path AS file", "make_valid_utf8(string(content)) AS text")
+
+
+def read_csv_files(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """The `CsvFiles.rows` of hand-edited files, each with its `file`.
+
+    Raises `MalformedFileError` or `MissingColumnsError` for the first file that is unusable.
     """
-    lines = _read_lines(spark, path, options)
-    first_line = F.min(F.struct("index", "modified_at", F.col("cells").alias("header")))
-    files = stage(lines.groupBy("file").agg(first_line.alias("first")).select("file", "first.*"))
-    starts = files.select(
-        "file", F.col("index").alias("start"), layout.places_in("header").alias("places")
+    found = CsvFiles(read_texts(spark, path))
+    faulty = (
+        found.files()
+        .withColumn("missing", layout.missing_from("header"))
+        .where((F.size("missing") > 0) | (F.col("state") == MALFORMED))
+        .withColumn("header", F.transform("header", fold))
+        .orderBy("file")
+        .first()
     )
-    cells = [
-        or_empty(F.get("cells", F.get("places", number))).alias(column)
-        for number, column in enumerate(layout.columns)
-    ]
-    rows = (
-        lines.join(starts, "file")
-        .select("file", (F.col("index") - F.col("start")).alias("row_no"), *cells)
-        .where("row_no > 0")
-    )
-    return CsvFiles(layout, files.drop("index"), rows)
-
-
-def _read_lines(spark: SparkSession, path: str, options: Mapping) -> DataFrame:
-    """Each non-empty line as an array of cells, with an `index` that counts up within its file."""
-    width = _FIRST_WIDTH
-    while True:
-        schema = ", ".join(f"c{number} string" for number in range(width))
-        reader = spark.read.schema(schema).options(multiLine=True, **_DIALECT, **options)
-        numbered = reader.csv(path).selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_modification_time AS modified_at",
-            "monotonically_increasing_id() AS index",
-            "array(*) AS cells",
-        )
-        lines, counts = materialize_measured(numbered, full=F.count(F.get("cells", width - 1)))
-        if not counts["full"]:
-            return lines
-        width *= 4
+    if faulty and faulty.state == MALFORMED:
+        raise MalformedFileError(f"{faulty.file} has a quoted cell that does not end properly")
+    if faulty:
+        raise MissingColumnsError(faulty.file, faulty.missing, faulty.header or [])
+    return found.rows(layout)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -1,11 +1,14 @@
 import csv
 import json
 from collections import Counter
+from random import Random
 
 import pytest
 
 from showtally.sources.csv_files import (
+    CsvFiles,
     CsvLayout,
+    MalformedFileError,
     MissingColumnsError,
     read_csv_files,
     read_exported_csv,
@@ -13,6 +16,7 @@ from showtally.sources.csv_files import (
 )
 from showtally.sources.json_maps import read_json_map, write_json_map
 from tests.awkward_tables import BOM, TITLES
+from tests.plain_csv import plain_rows, plain_shape
 from tests.support import bag, frame
 
 LAYOUT = CsvLayout(("title", "cast_names", "note"), ("title", "cast"), {"cast_names": "cast"})
@@ -28,7 +32,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
-    rows = read_csv_files(spark, str(tmp_path), LAYOUT).checked_rows()
+    rows = read_csv_files(spark, str(tmp_path), LAYOUT)
     assert set(bag(rows, "row_no", *LAYOUT.columns)) == {
         (1, 'x, "y"', "Ann", ""),
         (2, " short", "", ""),
@@ -37,11 +41,39 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     }
 
 
+def test_mixed_line_ends_end_rows_and_quoted_ones_are_kept(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'title,cast\r\n"a\r\nb",1\nc,2\r\n\r\n\nd\re,"3\\"\r\nf"g,4')
+    rows = read_csv_files(spark, str(tmp_path), LAYOUT).orderBy("row_no")
+    expected = [("a\r\nb", "1"), ("c", "2"), ("d\re", "3\\"), ('f"g', "4")]
+    assert list(bag(rows, "title", "cast_names")) == expected
+
+
+def test_any_text_reads_as_it_would_character_by_character(spark):
+    # Deliberately garbled files, made up for the test.
+    random, pieces = Random(1), [*'ab ,,,\n\n\r"\\가', "\r\n", ',"x,\r\n""y",', '\n""\n', BOM]
+    bodies = ["".join(random.choices(pieces, k=random.randrange(14))) for _ in range(600)]
+    huge = '"' + 'long ""cell""\n' * 50_000 + '",z\n' + "x,y\n" * 20_000
+    texts = [None, *bodies, *(f"title,note,title\n{body}" for body in [*bodies, huge])]
+    found = CsvFiles(frame(spark, "id int, text string", list(enumerate(texts))))
+    assert bag(found.shapes()) == Counter((at, *plain_shape(text)) for at, text in enumerate(texts))
+    assert bag(found.rows(LAYOUT).where("id > 600"), "id", "row_no", "title", "note") == Counter(
+        (at, row_no, *[*row, ""][:2])
+        for at, text in enumerate(texts[601:], 601)
+        for row_no, row in enumerate((plain_rows(text) or [])[1:], 1)
+    )
+
+
+def test_a_quote_that_never_closes_fails_the_read(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('title,cast\na,"b\nc,d\n')
+    with pytest.raises(MalformedFileError, match="cut.csv"):
+        read_csv_files(spark, str(tmp_path), LAYOUT)
+
+
 def test_a_missing_column_is_reported_with_the_actual_ones(spark, tmp_path):
     (tmp_path / "good.csv").write_text("title,cast\na,b\n")
     (tmp_path / "bad.csv").write_text("Name, Cast\n")
     with pytest.raises(MissingColumnsError, match="bad.csv") as raised:
-        read_csv_files(spark, str(tmp_path), LAYOUT).checked_rows()
+        read_csv_files(spark, str(tmp_path), LAYOUT)
     assert (raised.value.missing, raised.value.actual) == (["title"], ["name", "cast"])
 
 
