@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showtally.cli.arguments import Command, add_job, add_window, window_of
 from showtally.cli.portraits import add_lookup, resolver_of
-from showtally.cli.sync import FEEDS_BY_NAME, add_buckets, feed_store
+from showtally.cli.sync import FEEDS_BY_NAME, add_destination
+from showtally.plans.sync.job import SyncOptions
+from showtally.plans.sync.queries import FEEDS, opened_store
+from showtally.sources.retention import Retention
 from showtally.sources.store import Store
 from showtally.sources.tables import Tables
+from showtally.streaming.folders import stream_folders
 from showtally.streaming.hourly import stream_hourly_viewers
 from showtally.streaming.portraits import stream_portraits
 from showtally.streaming.pushes import stream_sync
@@ -22,6 +26,11 @@ def _arriving(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
     return read_landing(spark, options.landing, table, options.files_per_batch)
 
 
+def _output(spark: SparkSession, options: Namespace) -> Store:
+    retention = Retention(options.keep_versions) if options.keep_versions else None
+    return Store(spark, options.output, retention)
+
+
 def _log_and_code_tables(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     tables = Tables(spark, options.data)
     return [_arriving(spark, options, "watch_log"), tables["code_redirect"], tables["content_meta"]]
@@ -29,39 +38,50 @@ def _log_and_code_tables(spark: SparkSession, options: Namespace) -> list[DataFr
 
 def views(spark: SparkSession, options: Namespace) -> None:
     """Append the distinct title views of the arriving log."""
-    store = Store(spark, options.output)
+    store = _output(spark, options)
     await_all(stream_views(*_log_and_code_tables(spark, options), store, options.every))
 
 
 def hourly(spark: SparkSession, options: Namespace) -> None:
     """Keep each title's unique viewers per hour current."""
-    store = Store(spark, options.output)
-    await_all(*stream_hourly_viewers(*_log_and_code_tables(spark, options), store, options.every))
+    store = _output(spark, options)
+    await_all(stream_hourly_viewers(*_log_and_code_tables(spark, options), store, options.every))
 
 
 def shares(spark: SparkSession, options: Namespace) -> None:
     """Keep one window's gender and age shares current."""
     inputs = *_log_and_code_tables(spark, options), Tables(spark, options.data)["user_profile"]
-    store = Store(spark, options.output)
+    store = _output(spark, options)
     await_all(stream_shares(*inputs, window_of(options), store, options.every))
 
 
 def sessions(spark: SparkSession, options: Namespace) -> None:
     """Keep each viewer's unbroken runs of viewing hours current."""
     log = _arriving(spark, options, "watch_log")
-    await_all(stream_sessions(log, Store(spark, options.output), options.every))
+    await_all(stream_sessions(log, _output(spark, options), options.every))
 
 
 def sync(spark: SparkSession, options: Namespace) -> None:
     """Sync a feed whenever a push arrives."""
     feed, tables = FEEDS_BY_NAME[options.feed], Tables(spark, options.data)
-    pushes, store = _arriving(spark, options, "feed_pushes"), feed_store(spark, feed, options)
-    await_all(stream_sync(pushes, feed, tables, store, options.every, options.buckets))
+    how = SyncOptions(receiver=options.deliver_to)
+    pushes = _arriving(spark, options, "feed_pushes")
+    store = opened_store(feed, tables, _output(spark, options), how)
+    await_all(stream_sync(pushes, feed, tables, store, options.every, how))
+
+
+def folders(spark: SparkSession, options: Namespace) -> None:
+    """Sync both feeds whenever a folder of CSV files arrives."""
+    tables, store = Tables(spark, options.data), _output(spark, options)
+    how = SyncOptions(receiver=options.deliver_to)
+    stores = {feed: opened_store(feed, tables, store, how) for feed in FEEDS}
+    arriving = _arriving(spark, options, "feed_folders")
+    await_all(stream_folders(arriving, stores, how, store, options.every))
 
 
 def portraits(spark: SparkSession, options: Namespace) -> None:
     """Extend the portrait cache as lineup rows arrive."""
-    tables, store = Tables(spark, options.data), Store(spark, options.output)
+    tables, store = Tables(spark, options.data), _output(spark, options)
     lineup, cache = _arriving(spark, options, "lineup_rows"), tables.or_empty("image_cache")
     resolve = resolver_of(tables, options)
     await_all(stream_portraits(lineup, cache, resolve, store, options.every, options.buckets))
@@ -74,6 +94,9 @@ def _add_stream(streams, run: Command) -> ArgumentParser:
     parser.add_argument(
         "--files-per-batch", type=int, default=FILES_PER_BATCH, help="(default: %(default)s)"
     )
+    parser.add_argument(
+        "--keep-versions", type=int, help="remove what this run wrote for older versions"
+    )
     return parser
 
 
@@ -87,8 +110,9 @@ def add_commands(commands) -> None:
 
     parser = _add_stream(streams, sync)
     parser.add_argument("feed", choices=FEEDS_BY_NAME)
-    add_buckets(parser)
+    add_destination(parser)
+    add_destination(_add_stream(streams, folders))
 
     parser = _add_stream(streams, portraits)
     add_lookup(parser)
-    add_buckets(parser)
+    parser.add_argument("--buckets", type=int, default=8, help="separately rewritten parts")

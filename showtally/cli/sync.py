@@ -1,28 +1,24 @@
 """Commands that keep the sites' collections in step with their pushes."""
 
 from argparse import ArgumentParser, Namespace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showtally.cli.arguments import add_job, function
-from showtally.plans.sync.delivery import deliver_changes
-from showtally.plans.sync.feed import Feed
-from showtally.plans.sync.folders import read_push_folders
-from showtally.plans.sync.job import SyncOptions, migrate_items, open_collections, sync_feed
-from showtally.plans.sync.queries import FEEDS, daily_site_sync
+from showtally.cli.arguments import add_command, add_job, function
+from showtally.plans.sync.folders import check_files, read_folders
+from showtally.plans.sync.job import SyncOptions, migrate_items
+from showtally.plans.sync.queries import FEEDS, daily_site_sync, opened_store, sync_one_feed
 from showtally.sources.store import Store
 from showtally.sources.tables import Tables
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+_CSV_HELP = "read pushes from ROOT/<site>/<time>_<id>/*.csv"
 
 
-def feed_store(spark: SparkSession, feed: Feed, options: Namespace) -> Store:
-    """The feed's store in the output folder. A new one starts from the data folder's tables."""
-    store = Store(spark, options.output).child(feed.name)
-    return open_collections(feed, Tables(spark, options.data), store)
+def _sync_options(options: Namespace) -> SyncOptions:
+    return SyncOptions(options.force, options.dry_run, receiver=options.deliver_to)
 
 
 def sync(spark: SparkSession, options: Namespace) -> int:
@@ -32,13 +28,8 @@ def sync(spark: SparkSession, options: Namespace) -> int:
     site's verdict and counts are published as the table `last_run`.
     """
     feed, tables = FEEDS_BY_NAME[options.feed], Tables(spark, options.data)
-    if options.csv:
-        pushes, rows = read_push_folders(spark, options.csv, feed)
-    else:
-        pushes, rows = tables["feed_pushes"], tables[feed.rows_table]
-    delivery = options.deliver_to and partial(deliver_changes, connect=options.deliver_to)
-    how = SyncOptions(options.force, options.dry_run, options.buckets, before_publish=delivery)
-    plan = sync_feed(feed, pushes, rows, feed_store(spark, feed, options), how)
+    output = Store(spark, options.output)
+    plan = sync_one_feed(feed, tables, output, _sync_options(options), options.csv)
 
     totals = [F.sum(name).alias(name) for name in ("inserts", "updates", "deletes", "unchanged")]
     plan.sites.groupBy("verdict").agg(F.count("*").alias("sites"), *totals).show()
@@ -50,58 +41,65 @@ def daily_sync(spark: SparkSession, options: Namespace) -> int:
 
     Exits with status 1 if any site failed.
     """
-    how = SyncOptions(options.force, options.dry_run, options.buckets)
-    log = daily_site_sync(spark, options.data, how, options.output)
+    log = daily_site_sync(spark, options.data, _sync_options(options), options.output, options.csv)
     log.groupBy("feed", "outcome").count().orderBy("feed", "outcome").show()
     return _show_failures(log.where("outcome = 'failed'"))
 
 
+def check_folders(spark: SparkSession, options: Namespace) -> int:
+    """List the delivered CSV files that are missing, broken by a stray quote or ragged.
+
+    Exits with status 1 if there is any. A settings file may be missing.
+    """
+    files = check_files(read_folders(spark, options.csv))
+    needed = files.where("state <> 'missing' OR file_kind <> 'settings'")
+    return _show_failures(needed.where("state <> 'readable' OR ragged_rows > 0"))
+
+
 def migrate(spark: SparkSession, options: Namespace) -> None:
     """Drop retired columns from a stored collection, and add missing ones."""
     feed = FEEDS_BY_NAME[options.feed]
     drop = feed.retired if options.drop is None else options.drop
     add = StructType.fromDDL(options.add) if options.add else feed.fields
-    print(migrate_items(feed_store(spark, feed, options), drop, add))
+    tables, output = Tables(spark, options.data), Store(spark, options.output)
+    print(migrate_items(opened_store(feed, tables, output, SyncOptions()), drop, add))
 
 
 def _show_failures(failures: DataFrame) -> int:
     if failures.isEmpty():
         return 0
-    failures.orderBy("site_id").show(truncate=False)
+    failures.orderBy(failures.columns[0]).show(truncate=False)
     return 1
 
 
-def add_buckets(parser: ArgumentParser) -> None:
-    """The option that sets how finely a keyed table is cut."""
+def add_destination(parser: ArgumentParser) -> None:
+    """The option that says where the collections live."""
     parser.add_argument(
-        "--buckets",
-        type=int,
-        default=SyncOptions.buckets,
-        help="separately rewritten parts of the stored table (default: %(default)s)",
+        "--deliver-to",
+        type=function,
+        metavar="MODULE:FUNCTION",
+        help="sync outside collections, through the connections that this function opens",
     )
 
 
 def _add_sync_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--csv", metavar="ROOT", help=_CSV_HELP)
     parser.add_argument("--force", action="store_true", help="rewrite unchanged records too")
     parser.add_argument("--dry-run", action="store_true", help="only count the changes")
-    add_buckets(parser)
+    add_destination(parser)
 
 
 def add_commands(commands) -> None:
     """Register this module's commands."""
     parser = add_job(commands, "sync", sync)
     parser.add_argument("feed", choices=FEEDS_BY_NAME)
-    parser.add_argument("--csv", metavar="ROOT", help="read pushes from ROOT/<site>/<push>/*.csv")
-    parser.add_argument(
-        "--deliver-to",
-        type=function,
-        metavar="MODULE:FUNCTION",
-        help="also send the changes through the connections that this function opens",
-    )
     _add_sync_options(parser)
 
     _add_sync_options(add_job(commands, "daily-sync", daily_sync))
 
+    parser = add_command(commands, "check-files", check_folders)
+    parser.add_argument("csv", metavar="ROOT", help=_CSV_HELP)
+
     parser = add_job(commands, "migrate", migrate)
     parser.add_argument("feed", choices=FEEDS_BY_NAME)
     parser.add_argument("--drop", nargs="*", help="columns to drop (default: the retired ones)")

@@ -15,7 +15,7 @@ from showtally.functions.text import empty_to_null
 from showtally.operators.joins import join_hot_key
 from showtally.operators.lineage import materialize, stage
 from showtally.plans.sync.feed import Feed
-from showtally.plans.sync.pushes import is_accepted, rows_of
+from showtally.plans.sync.pushes import UNDELIVERED, has_failed, is_accepted, rows_of
 from showtally.sources.schemas import TEXT
 
 ITEM_KEY = ["site_id", "slug"]
@@ -29,7 +29,8 @@ class SyncPlan:
     its `row_hash`, `saved_hash` and `item_id`, and its `record` if that must be written.
 
     `sites` has a row for each checked push, with the counts `inserts`, `updates`, `deletes`,
-    `unchanged` and `left_source`, and whether the site `has_changes` to publish.
+    `unchanged` and `left_source`, and whether the site `has_changes` to publish. After a delivery
+    it also has the `error` of each undelivered site.
     """
 
     feed: Feed
@@ -54,9 +55,13 @@ class SyncPlan:
 
     def rejections(self) -> DataFrame:
         """The sites that are left as they are, with the reason and the counts behind it."""
-        return self.sites.where(~is_accepted()).select(
-            "site_id", "push_id", "verdict", "missing_columns", "surplus_slugs", "bad_labels"
-        )
+        details = ("missing_columns", "surplus_slugs", "bad_labels", "error")
+        known = [name for name in details if name in self.sites.columns]
+        return self.sites.where(has_failed()).select("site_id", "push_id", "verdict", *known)
+
+    def undelivered(self) -> DataFrame:
+        """The `push_id` of each sound push that the receiver failed to take."""
+        return self.sites.where(F.col("verdict") == UNDELIVERED).select("push_id")
 
 
 def accepted_records(feed: Feed, checks: DataFrame, rows: DataFrame) -> DataFrame:
@@ -77,39 +82,39 @@ def _as_written(feed: Feed) -> Column:
     )
 
 
-def plan_sync(
-    feed: Feed,
-    checks: DataFrame,
-    rows: DataFrame,
-    items: DataFrame,
-    state: DataFrame,
-    force: bool = False,
-) -> SyncPlan:
-    """Compare the checked pushes, one per site, with the saved state and the collection.
+def compare_hashes(
+    feed: Feed, checks: DataFrame, rows: DataFrame, state: DataFrame, force: bool = False
+) -> DataFrame:
+    """Compare the checked pushes, one per site, with the saved state; no collection is read.
 
-    Only accepted pushes take part. Their slugs are unique, so the join has no hot key.
+    Each slug has its `row_hash` and `saved_hash`, and its `record` if that must be written. Only
+    accepted pushes take part. Their slugs are unique, so the join has no hot key.
     """
-    saved = state.where(
-        (F.col("feed") == feed.name) & (F.col("schema_version") == feed.schema_version)
-    )
-    hashes_and_ids = saved.select(*ITEM_KEY, "row_hash").unionByName(
-        items.select(*ITEM_KEY, "item_id"), allowMissingColumns=True
-    )
-    known = (
-        join_hot_key(hashes_and_ids, checks.where(is_accepted()).select("site_id"), "site_id")
-        .groupBy(*ITEM_KEY)
-        .agg(F.min("row_hash").alias("saved_hash"), F.min("item_id").alias("item_id"))
-    )
+    current = (F.col("feed") == feed.name) & (F.col("schema_version") == feed.schema_version)
+    saved = _of_accepted(state.where(current), checks, F.min("row_hash").alias("saved_hash"))
     must_write = F.isnotnull("row_hash") & (F.lit(force) | ~F.equal_null("row_hash", "saved_hash"))
     record = F.when(must_write, _as_written(feed)).alias("record")
-    keys = materialize(
-        accepted_records(feed, checks, rows)
-        .join(known, ITEM_KEY, "full")
-        .select(*ITEM_KEY, "row_hash", "saved_hash", "item_id", record)
-    )
+    compared = accepted_records(feed, checks, rows).join(saved, ITEM_KEY, "full")
+    return materialize(compared.select(*ITEM_KEY, "row_hash", "saved_hash", record))
+
+
+def differences(compared: DataFrame) -> DataFrame:
+    """The `site_id` of each compared slug that must be written or has left its file."""
+    return compared.where("record IS NOT NULL OR row_hash IS NULL").select("site_id")
+
+
+def plan_sync(feed: Feed, checks: DataFrame, compared: DataFrame, items: DataFrame) -> SyncPlan:
+    """Complete a comparison with the items' ids. Only sites with `differences` need theirs."""
+    ids = _of_accepted(items, checks, F.min("item_id").alias("item_id"))
+    keys = compared.join(ids, ITEM_KEY, "full")
     return SyncPlan(feed, keys, stage(_summarize(checks, keys)))
 
 
+def _of_accepted(rows: DataFrame, checks: DataFrame, value: Column) -> DataFrame:
+    accepted = checks.where(is_accepted()).select("site_id")
+    return join_hot_key(rows, accepted, "site_id").groupBy(*ITEM_KEY).agg(value)
+
+
 def _summarize(checks: DataFrame, keys: DataFrame) -> DataFrame:
     conditions = {
         "inserts": "record IS NOT NULL AND item_id IS NULL",

@@ -18,7 +18,6 @@ class Feed(ABC):
     """
 
     name: str
-    file_name: str
     rows_table: str
     target_table: str
     layout: CsvLayout

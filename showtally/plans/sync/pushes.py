@@ -12,9 +12,13 @@ from showtally.operators.joins import join_hot_key, per_key
 from showtally.operators.lineage import stage
 from showtally.operators.ordering import number_rows, top_rows
 from showtally.plans.sync.feed import Feed
+from showtally.sources.csv_files import READABLE
 
 ACCEPTED = "accepted"
 
+# The verdicts that a sync gives a sound push: a newer one is in place, or the receiver failed.
+OUTDATED, UNDELIVERED = "outdated", "undelivered"
+
 
 def push_order() -> Column:
     """A value that is greater for the newer of two pushes."""
@@ -26,6 +30,11 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
+def has_failed() -> Column:
+    """Whether a push needs someone's attention."""
+    return ~F.col("verdict").isin(ACCEPTED, OUTDATED)
+
+
 def data_stamp() -> Column:
     """A push's `updated_at` setting, or ''. Of repeated lines the last wins, even if empty."""
     lines = F.filter("settings", lambda line: line["setting_key"] == "updated_at")
@@ -53,7 +62,10 @@ def check_pushes(feed: Feed, pushes: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each push its `verdict` for the feed, and the counts behind it.
 
     A file without records is rejected because mirroring it would wipe the site's collection.
+    Pushes that come from files have a `file_state`, which is the verdict unless it is readable.
     """
+    if "file_state" not in pushes.columns:
+        pushes = pushes.withColumn("file_state", F.lit(READABLE))
     counts = (
         feed.entries(rows)
         .groupBy("push_id")
@@ -65,19 +77,20 @@ def check_pushes(feed: Feed, pushes: DataFrame, rows: DataFrame) -> DataFrame:
     )
     missing = F.array_join(feed.layout.missing_from(feed.header_column), ",")
     verdict = (
-        F.when(F.col("missing_columns") != "", "missing_columns")
+        F.when(F.col("file_state") != READABLE, F.col("file_state"))
+        .when(F.col("missing_columns") != "", "missing_columns")
         .when(F.col("record_count") == 0, "empty")
         .when(F.col("surplus_slugs") > 0, "duplicate_slug")
         .when(F.col("bad_labels") > 0, "unknown_label")
         .otherwise(ACCEPTED)
     )
+    described = "push_id", "site_id", "pushed_at", "file_state", data_stamp()
     return (
-        pushes.select(
-            "push_id", "site_id", "pushed_at", data_stamp(), missing.alias("missing_columns")
-        )
+        pushes.select(*described, missing.alias("missing_columns"))
         .join(counts, "push_id", "left")
         .fillna(0, counts.columns[1:])
         .withColumn("verdict", verdict)
+        .drop("file_state")
     )
 
 

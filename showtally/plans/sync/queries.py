@@ -1,4 +1,8 @@
-"""The syncs over a data folder. Without an `output` folder they work on a scratch copy."""
+"""The syncs over a data folder.
+
+Without an `output` folder they work on a scratch copy. With `csv`, the pushes are the folders under
+that path (see `folders`) and not the data folder's tables.
+"""
 
 from collections.abc import Callable
 from datetime import UTC, datetime
@@ -11,11 +15,25 @@ from showtally.operators.concurrency import side_by_side
 from showtally.operators.lineage import stage
 from showtally.plans.catalog.records import LINEUP
 from showtally.plans.ranking.records import RANKING
-from showtally.plans.sync.daily import sync_all
-from showtally.plans.sync.diff import SyncPlan, accepted_records, next_state, plan_sync
+from showtally.plans.sync.daily import PushSource, sync_all
+from showtally.plans.sync.diff import (
+    SyncPlan,
+    accepted_records,
+    compare_hashes,
+    next_state,
+    plan_sync,
+)
 from showtally.plans.sync.drill import recovery_drill
 from showtally.plans.sync.feed import Feed
-from showtally.plans.sync.job import STATE, SyncOptions, open_collections, read_items, sync_feed
+from showtally.plans.sync.folders import as_pushes, read_folders
+from showtally.plans.sync.job import (
+    STATE,
+    SyncOptions,
+    feed_store,
+    open_collections,
+    read_items,
+    sync_feed,
+)
 from showtally.plans.sync.pushes import check_newest, is_accepted
 from showtally.sources.store import Store
 from showtally.sources.tables import Tables
@@ -29,12 +47,39 @@ def plan_feed(feed: Feed, tables: Tables) -> SyncPlan:
     """What a sync of the feed would do to the data folder's collection."""
     rows = tables[feed.rows_table]
     checks = stage(check_newest(feed, tables["feed_pushes"], rows))
-    return plan_sync(feed, checks, rows, tables[feed.target_table], tables.or_empty("sync_state"))
+    state = tables.or_empty("sync_state", skip_damaged=True)
+    compared = compare_hashes(feed, checks, rows, state)
+    return plan_sync(feed, checks, compared, tables[feed.target_table])
+
+
+def push_source(tables: Tables, csv: str | None = None, newest_only: bool = False) -> PushSource:
+    """The pushes in the folders under `csv`, or without it those in the data folder's tables."""
+    if csv:
+        return partial(as_pushes, read_folders(tables.spark, csv, newest_only))
+    return lambda feed: (tables["feed_pushes"], tables[feed.rows_table])
+
 
+def opened_store(feed: Feed, tables: Tables, output: Store, options: SyncOptions) -> Store:
+    """The feed's store in the output folder. A new one starts from the data folder's tables."""
+    return open_collections(feed, tables, feed_store(feed, output, options))
 
-def _sync(feed: Feed, tables: Tables, store: Store, options: SyncOptions) -> SyncPlan:
-    open_collections(feed, tables, store)
-    return sync_feed(feed, tables["feed_pushes"], tables[feed.rows_table], store, options)
+
+def sync_one_feed(
+    feed: Feed, tables: Tables, output: Store, options: SyncOptions, csv: str | None = None
+) -> SyncPlan:
+    """Sync each site's newest push from the `push_source` into the `opened_store`."""
+    pushes, rows = push_source(tables, csv, newest_only=True)(feed)
+    return sync_feed(feed, pushes, rows, opened_store(feed, tables, output, options), options)
+
+
+def _synced_items(
+    feed: Feed, tables: Tables, options: SyncOptions, output: str | None, csv: str | None
+) -> DataFrame:
+    store = Store.at(tables.spark, output)
+    sync_one_feed(feed, tables, store, options, csv)
+    if options.dry_run:
+        return read_items(feed, opened_store(feed, tables, store, options))
+    return read_items(feed, feed_store(feed, store, options))
 
 
 def _over_feeds(spark: SparkSession, query: Callable[[Feed], DataFrame]) -> DataFrame:
@@ -47,11 +92,10 @@ def catalog_sync(
     data_dir: str,
     options: SyncOptions = SyncOptions(),
     output: str | None = None,
+    csv: str | None = None,
 ) -> DataFrame:
     """Mirror each site's newest lineup into its catalog collection; returns the collections."""
-    store = Store.at(spark, output).child(LINEUP.name)
-    _sync(LINEUP, Tables(spark, data_dir), store, options)
-    return read_items(LINEUP, store)
+    return _synced_items(LINEUP, Tables(spark, data_dir), options, output, csv)
 
 
 def catalog_sync_forced(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,11 +108,10 @@ def ranking_sync(
     data_dir: str,
     options: SyncOptions = SyncOptions(),
     output: str | None = None,
+    csv: str | None = None,
 ) -> DataFrame:
     """Mirror each site's newest ranking into its ranking collection; returns the collections."""
-    store = Store.at(spark, output).child(RANKING.name)
-    _sync(RANKING, Tables(spark, data_dir), store, options)
-    return read_items(RANKING, store)
+    return _synced_items(RANKING, Tables(spark, data_dir), options, output, csv)
 
 
 def daily_site_sync(
@@ -76,13 +119,12 @@ def daily_site_sync(
     data_dir: str,
     options: SyncOptions = SyncOptions(),
     output: str | None = None,
+    csv: str | None = None,
 ) -> DataFrame:
     """Run both syncs, and log which sites published, were unchanged, or keep failing."""
     tables, store = Tables(spark, data_dir), Store.at(spark, output)
-    for feed in FEEDS:
-        open_collections(feed, tables, store.child(feed.name))
-    rows_by_feed = {feed: tables[feed.rows_table] for feed in FEEDS}
-    return sync_all(tables["feed_pushes"], rows_by_feed, store, options)
+    stores = {feed: opened_store(feed, tables, store, options) for feed in FEEDS}
+    return sync_all(push_source(tables, csv), stores, store, options)
 
 
 def sync_dry_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,7 +132,7 @@ def sync_dry_run(spark: SparkSession, data_dir: str, output: str | None = None)
     tables, store = Tables(spark, data_dir), Store.at(spark, output)
 
     def preview(feed: Feed) -> DataFrame:
-        plan = _sync(feed, tables, store.child(feed.name), SyncOptions(dry_run=True))
+        plan = sync_one_feed(feed, tables, store, SyncOptions(dry_run=True))
         return plan.sites.where(is_accepted()).select(
             "site_id",
             F.lit(feed.name).alias("feed"),
@@ -120,7 +162,7 @@ def sync_state_save(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
     def check(feed: Feed) -> DataFrame:
         return stage(check_newest(feed, tables["feed_pushes"], tables[feed.rows_table]))
 
-    state = tables.or_empty("sync_state")
+    state = tables.or_empty("sync_state", skip_damaged=True)
     for feed, checks in zip(FEEDS, side_by_side(spark, *[partial(check, feed) for feed in FEEDS])):
         records = accepted_records(feed, checks, tables[feed.rows_table])
         state = next_state(feed, state, checks, records, now)

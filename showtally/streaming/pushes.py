@@ -4,25 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from showtally.operators.concurrency import side_by_side
+from showtally.operators.joins import maybe_matching
 from showtally.operators.lineage import stage
 from showtally.plans.sync.feed import Feed
-from showtally.plans.sync.job import SyncOptions, draft_sync, newer_than_applied
-from showtally.plans.sync.pushes import check_pushes, is_accepted, newest_per_site, rows_of
+from showtally.plans.sync.job import SyncOptions, draft_sync
+from showtally.plans.sync.pushes import check_pushes, is_accepted, newest_per_site
 from showtally.sources.store import Draft, Store
 from showtally.sources.tables import Tables
 from showtally.streaming.runner import start_stream
 
 REJECTED_TABLE = "rejected_pushes"
-_MAX_LISTED_PUSHES = 2000
+UNDELIVERED_TABLE = "undelivered_pushes"
 
 
-def _rows_named_by(pushes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of a batch's pushes. The ids of a usual, small batch prune the scan of the rows."""
-    ids = pushes.select("push_id")
-    listed = [str(row.push_id) for row in ids.take(_MAX_LISTED_PUSHES + 1)]
-    if 0 < len(listed) <= _MAX_LISTED_PUSHES:
-        return rows.where(f"push_id IN ({', '.join(listed)})")
-    return rows_of(ids, rows)
+def with_undelivered(batch: DataFrame, key: str, draft: Draft) -> DataFrame:
+    """A batch's pushes and those that an earlier batch failed to deliver, each once."""
+    return batch.unionByName(draft.base.read(UNDELIVERED_TABLE, batch.schema)).dropDuplicates([key])
 
 
 def stream_sync(
@@ -31,25 +28,27 @@ def stream_sync(
     tables: Tables,
     store: Store,
     every: str | None = None,
-    buckets: int = SyncOptions.buckets,
+    options: SyncOptions = SyncOptions(),
 ) -> StreamingQuery:
     """Mirror each site's newest accepted push, and record the rejected ones.
 
     What streams is the pushes, not their rows: a batch of rows may be part of a file, and
     mirroring part of a file would delete the rest. A push must arrive after all its rows are in
     `tables`. It is ignored if a newer one has been applied, so arrival order does not matter.
+    One that a receiver failed to take is offered again with the next batch.
     """
-    options = SyncOptions(buckets=buckets)
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        arrived = batch.dropDuplicates(["push_id"])
-        rows = _rows_named_by(arrived, tables[feed.rows_table])
+        arrived = stage(with_undelivered(batch, "push_id", draft))
+        rows = maybe_matching(tables[feed.rows_table], arrived, ["push_id"])
         checks = stage(check_pushes(feed, arrived, rows))
-        due = newer_than_applied(newest_per_site(checks.where(is_accepted())), draft.base)
-        side_by_side(
+        due = newest_per_site(checks.where(is_accepted()))
+        plan, _ = side_by_side(
             store.spark,
             lambda: draft_sync(feed, due, rows, draft, options),
             lambda: draft.append(REJECTED_TABLE, checks.where(~is_accepted())),
         )
+        if options.receiver:
+            draft.replace(UNDELIVERED_TABLE, arrived.join(plan.undelivered(), "push_id", "semi"))
 
     return start_stream(pushes, store, step, every)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showtally.functions.text import WHITESPACE
-from showtally.plans.catalog.records import LINEUP
+from showtally.plans.catalog.records import LINEUP, read_lineup_csv
 from showtally.plans.definitions import definition
 from showtally.plans.ranking.queries import ranking_refresh_from_views
 from showtally.plans.ranking.records import RANKING
-from showtally.plans.sync import queries
-from showtally.plans.sync.folders import read_push_folders
-from showtally.plans.sync.job import ITEMS, STATE, SyncOptions, migrate_items, read_items, sync_feed
+from showtally.plans.sync import job, queries
+from showtally.plans.sync.folders import as_pushes, read_folders
+from showtally.plans.sync.job import ITEMS, STATE, migrate_items, read_items, sync_feed
 from showtally.sources.tables import Tables
 from tests.support import (
     assert_same_rows,
@@ -27,10 +27,12 @@ from tests.support import (
     play,
     push,
     run_sql,
+    sync_lineups,
     write_tables,
 )
 
 POSTER = "https://img.primary.example/art.jpg"
+HEADER = " Status ,TITLE,genre,poster_url,cast\n"
 
 
 @pytest.mark.parametrize(
@@ -54,14 +56,6 @@ def test_collections_agree_with_their_definition(spark, folders, query, feed, st
     assert_same_rows(without_new_ids.drop("old_id"), run_sql(definition(statement), data))
 
 
-def _sync(store, files: dict[int, list], **options):
-    """Sync one lineup per site into the store, and return the run's plan."""
-    pushes = frame(store.spark, "feed_pushes", [push(site, site, 1) for site in files])
-    rows = [row for site, entries in files.items() for row in lines(site, *entries)]
-    lineup = frame(store.spark, "lineup_rows", rows)
-    return sync_feed(LINEUP, pushes, lineup, store, SyncOptions(**options))
-
-
 def _items(store, *columns: str) -> set:
     return set(bag(read_items(LINEUP, store), *columns))
 
@@ -72,22 +66,44 @@ def _edit_by_hand(store, change) -> None:
     draft.publish()
 
 
-def test_an_unchanged_sync_rewrites_no_items_and_only_stamps_the_time(spark, store):
-    _sync(store, {1: ["A"]}, now=march(1))
-    before = store.current().paths(ITEMS)
-    plan = _sync(store, {1: ["A"]}, now=march(2))
+def test_an_unchanged_sync_reads_no_items_and_only_stamps_the_time(spark, store):
+    sync_lineups(store, {1: ["A"]}, now=march(1))
+    before = store.current()
+    for path in Path(*before.paths(ITEMS)).glob("*.parquet"):
+        # Deliberately corrupt, so that reading the items would fail the test.
+        path.write_text("this is not Parquet")
+    plan = sync_lineups(store, {1: ["A"]}, now=march(2))
     assert not plan.sites.first().has_changes
-    assert store.current().paths(ITEMS) == before
-    assert set(bag(store.read(STATE), "slug", "last_sync")) == {("t-a", march(2))}
+    after = store.current()
+    assert (after.paths(ITEMS), after.paths(STATE)) == (before.paths(ITEMS), before.paths(STATE))
+    assert job.collection_version(after) == job.collection_version(before) == 1
+    assert set(bag(job.read_state(LINEUP, store), "slug", "last_sync")) == {("t-a", march(2))}
+
+
+def test_an_older_push_is_applied_over_a_newer_one_only_by_force(spark, store):
+    sync_lineups(store, {1: ["New"]}, day=2)
+    plan = sync_lineups(store, {1: ["Old"]}, day=1)
+    assert plan.sites.first().verdict == "outdated" and plan.rejections().isEmpty()
+    assert _items(store, "title") == {("New",)}
+    sync_lineups(store, {1: ["Old"]}, day=1, force=True)
+    assert _items(store, "title") == {("Old",)}
+
+
+def test_the_buckets_grow_with_the_records(spark, store):
+    sync_lineups(store, {site: ["A"] for site in range(4)}, records_per_bucket=1)
+    assert "site_id_mod_8=" in store.current().paths(ITEMS)[0]
+    sync_lineups(store, {site: ["A"] for site in range(4, 12)}, records_per_bucket=1)
+    assert all("site_id_mod_32=" in path for path in store.current().paths(ITEMS))
+    assert len(_items(store, "site_id")) == store.read(STATE).count() == 12
 
 
 def test_one_site_changes_without_touching_the_others(spark, store):
     first = {"title": "A", "episodes": "8", "poster_url": POSTER, "special_url": "u", "genre": "G"}
-    _sync(store, {site: [first, "B"] for site in range(12)})
+    sync_lineups(store, {site: [first, "B"] for site in range(12)})
     before, ids = set(store.current().paths(ITEMS)), _items(store, "item_id")
 
     ended = {"title": "A", "status": "ended"}
-    plan = _sync(store, {1: ["A"], 2: [" "], 3: ["A B", "a-b"], 4: [ended]})
+    plan = sync_lineups(store, {1: ["A"], 2: [" "], 3: ["A B", "a-b"], 4: [ended]})
     reasons = {(2, "empty"), (3, "duplicate_slug"), (4, "unknown_label")}
     assert set(bag(plan.rejections(), "site_id", "verdict")) == reasons
     assert len(before - set(store.current().paths(ITEMS))) == 1
@@ -98,35 +114,34 @@ def test_one_site_changes_without_touching_the_others(spark, store):
 
 
 def test_hand_edits_survive_until_a_forced_sync(spark, store):
-    _sync(store, {1: ["A"]})
+    sync_lineups(store, {1: ["A"]})
     stray = {"slug": F.lit("stray"), "item_id": F.lit("by-hand")}
     _edit_by_hand(store, lambda items: items.withColumn("title", F.lit("edited")))
     _edit_by_hand(store, lambda items: items.union(items.withColumns(stray)))
-    _sync(store, {1: ["A"]})
+    sync_lineups(store, {1: ["A"]})
     assert _items(store, "slug", "title") == {("t-a", "edited"), ("stray", "edited")}
-    _sync(store, {1: ["A"]}, force=True)
+    sync_lineups(store, {1: ["A"]}, force=True)
     assert _items(store, "slug", "title") == {("t-a", "A")}
 
 
-def test_neither_a_dry_run_nor_a_failed_delivery_uses_up_the_changes(spark, store):
-    def refuse(plan):
-        raise ConnectionError("receiver is down")
+def test_a_dry_run_creates_nothing_and_uses_up_no_change(spark, tmp_path, store):
+    def folder(name: str) -> str:
+        pushed = {"feed_pushes": [push(1, 1, 1)], "lineup_rows": lines(1, "A")}
+        return write_tables(tmp_path / name, catalog_target=[(name, 1, "t-a")], **pushed)
 
-    assert _sync(store, {1: ["A"]}, dry_run=True).sites.first().inserts == 1
+    assert queries.sync_dry_run(spark, folder("previewed"), store.root).first().updates == 1
     assert not Path(store.root).exists()
-    with pytest.raises(ConnectionError):
-        _sync(store, {1: ["A"]}, before_publish=refuse)
-    assert store.current().number == 0
-    assert _sync(store, {1: ["A"]}).sites.first().inserts == 1
+    items = queries.catalog_sync(spark, folder("real"), output=store.root)
+    assert set(bag(items, "item_id", "title")) == {("real", "A")}
 
 
 def test_damaged_state_leads_to_a_full_upsert(spark, store):
-    _sync(store, {1: ["A", "B"]})
+    sync_lineups(store, {1: ["A", "B"]})
     (folder,) = store.current().paths(STATE)
     for path in Path(folder).glob("*.parquet"):
         # Deliberately corrupt, for the test.
         path.write_text("this is not Parquet")
-    assert _sync(store, {1: ["A", "B"]}).sites.first().updates == 2
+    assert sync_lineups(store, {1: ["A", "B"]}).sites.first().updates == 2
     assert store.read(STATE).count() == 2
 
 
@@ -144,21 +159,23 @@ def test_migration_goes_by_name_and_writes_only_once(spark, store):
     assert bag(store.read(ITEMS)) == Counter([("8", "n", None)])
 
 
+def _lay_out(root: Path, files: dict[str, str]) -> str:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode())
+    return str(root)
+
+
 def test_pushes_can_arrive_as_csv_folders(spark, tmp_path, store):
-    header = " Status ,TITLE,genre,poster_url,cast\n"
     files = {
-        "1/10/lineup.csv": f"{header},Old,,,\n",
-        "1/11/lineup.csv": f'{header}soon,New,,,"Ann, Bo"\n,,,,\n,Second,,,\n',
+        "1/10/lineup.csv": f"{HEADER},Old,,,\n",
+        "1/11/lineup.csv": f'{HEADER}soon,New,,,"Ann, Bo"\n,,,,\n,Second,,,\n',
         "1/11/meta.csv": "key,value\nupdated_at,first\nupdated_at,last\n",
         "2/20/lineup.csv": "title\nNo status\n",
         "3/30/rank.csv": "gender,age,rank,title,main_genre\nF,20,3위,Top,Drama\n",
     }
-    root = tmp_path / "pushes"
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_text(content, encoding="utf-8")
-
-    plan = sync_feed(LINEUP, *read_push_folders(spark, str(root), LINEUP), store)
+    folders = read_folders(spark, _lay_out(tmp_path / "pushes", files))
+    plan = sync_feed(LINEUP, *as_pushes(folders, LINEUP), store)
     assert _items(store, "title", "status", "cast_names", "sort_order", "updated_at") == {
         ("New", "soon", "Ann, Bo", 1, "last"),
         ("Second", "onair", "", 2, "last"),
@@ -167,11 +184,35 @@ def test_pushes_can_arrive_as_csv_folders(spark, tmp_path, store):
         (2, "status,genre,poster_url"),
         (3, "status,title,genre,poster_url"),
     }
-    pushes, rows = read_push_folders(spark, str(root / "3"), RANKING)
+    pushes, rows = as_pushes(folders.where("site_id = 3"), RANKING)
     assert pushes.first().settings is None
     assert set(bag(RANKING.entries(rows), "push_id", "slug", "genre")) == {(30, "f-20-03", "Drama")}
 
 
+def test_a_broken_newest_folder_is_rejected_and_deletes_nothing(spark, tmp_path, store):
+    good = f"{HEADER},A,,,\n,B,,,\n,C,,,\n"
+    sync_lineups(store, dict.fromkeys((1, 2, 3), ["A", "B", "C"]))
+    # Deliberately broken. The older folders have greater ids and are written later.
+    files = {
+        "1/20260303T000000Z_1/lineup.csv": good.replace(",A,,,", ',A,,,"Ann'),
+        "2/20260303T000000.500000Z_2/lineup.csv": "",
+        **{f"{site}/20260302T000000Z_9{site}/lineup.csv": f"{HEADER},Old" for site in (1, 2, 3)},
+    }
+    root = _lay_out(tmp_path / "pushes", files)
+    Path(root, "3/20260303T000000Z_3").mkdir()
+    plan = sync_feed(LINEUP, *as_pushes(read_folders(spark, root, newest_only=True), LINEUP), store)
+    reasons = {(1, "malformed"), (2, "missing_columns"), (3, "missing")}
+    assert set(bag(plan.rejections(), "push_id", "verdict")) == reasons
+    assert len(_items(store, "site_id", "title")) == 9
+
+
+def test_a_lineup_file_is_read_past_any_number_of_blank_columns(spark, tmp_path):
+    blank = "," * 300
+    root = _lay_out(tmp_path, {"a.csv": f"{HEADER.strip()}{blank}synopsis\n,A,,,{blank}far\n"})
+    rows = read_lineup_csv(spark, root)
+    assert set(bag(rows, "title", "synopsis", "rating")) == {("A", "far", "")}
+
+
 def test_the_second_days_ranking_rewrites_only_the_slots_that_changed(spark, tmp_path):
     first_day_only = {"utc_time": "2026-02-14-01"}
     log = [play(user, "a", march(1)) for user in range(10, 15)]

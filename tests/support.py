@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from showtally.plans.catalog.records import LINEUP
+from showtally.plans.sync.diff import SyncPlan
+from showtally.plans.sync.job import SyncOptions, sync_feed
 from showtally.sources.schemas import TABLES
+from showtally.sources.store import Store
 
 
 def arrow_table(schema: StructType, rows: Sequence[dict | tuple]) -> pa.Table:
@@ -129,3 +133,11 @@ def lines(push_id: int, *rows: dict | str) -> list[dict]:
     """The rows of one pushed file. A plain text stands for a row with only that title."""
     cells = [{"title": row} if isinstance(row, str) else row for row in rows]
     return [{"push_id": push_id, "line_no": 3 * line, **row} for line, row in enumerate(cells, 1)]
+
+
+def sync_lineups(store: Store, files: dict[int, list], day: int = 1, **options) -> SyncPlan:
+    """Sync one lineup per site, pushed on the given day, and return the run's plan."""
+    pushes = frame(store.spark, "feed_pushes", [push(site, site, day) for site in files])
+    rows = [row for site, entries in files.items() for row in lines(site, *entries)]
+    lineup = frame(store.spark, "lineup_rows", rows)
+    return sync_feed(LINEUP, pushes, lineup, store, SyncOptions(**options))

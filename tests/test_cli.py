@@ -61,11 +61,22 @@ def test_the_daily_sync_reports_failing_sites(spark, awkward_dir, store, capsys)
     assert reported == {row for row in log if row[2] != "accepted"}
 
 
-def test_a_dry_run_leaves_the_retired_columns_for_the_migration(command):
+def test_a_dry_run_leaves_the_retired_columns_for_the_migration(command, store):
     assert "accepted" in command("sync", "ranking", "--dry-run")
+    assert not Path(store.root).exists()
     assert command("migrate", "ranking") == "dropped ['old_content'], added []"
 
 
+def test_a_ragged_file_is_listed_before_any_sync(spark, tmp_path, capsys):
+    folder = tmp_path / "7" / "20260301T050000Z_42"
+    folder.mkdir(parents=True)
+    (folder / "rank.csv").write_text("rank,title\n1,A\n")
+    (folder / "lineup.csv").write_text("title,cast\nA,Ann, Bo\n")
+    assert main(["check-files", str(tmp_path)]) == 1
+    listed = capsys.readouterr().out
+    assert "lineup" in listed and "ranking" not in listed and "settings" not in listed
+
+
 def test_any_query_can_be_published_and_found_again(command, store, capsys):
     folder = command("query", "title_tags")
     main(["published", store.root])
