@@ -1,49 +1,31 @@
-"""Exact unique viewers per title and hour, kept current under a watermark."""
+"""Exact unique viewers per title and hour, kept current as the log arrives.
+
+The views already counted are a stored table, not streaming state in the executors' memory. It is
+kept by date, and a date is forgotten once the log has moved on by `remembered_days`.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showtally.functions.dates import hour_start
-from showtally.operators.joins import join_stream
+from showtally.operators.concurrency import side_by_side
+from showtally.operators.joins import maybe_matching
 from showtally.operators.lineage import materialize
-from showtally.plans.audience.plays import attach_titles, qualified_plays
-from showtally.sources.store import Draft, Partitioning, Store
+from showtally.plans.audience.plays import attach_titles, distinct_views, qualified_plays
+from showtally.sources.store import Draft, Partitioning, Partitions, Store
 from showtally.streaming.lateness import ALLOWED_LATENESS_HOURS, is_timely
 from showtally.streaming.runner import start_stream
 
 COUNTS_TABLE = "hourly_viewers"
 UNTIMELY = "untimely_plays"
+REMEMBERED_DAYS = 10
+_COUNTED_TABLE = "counted_views"
 _HOUR_KEY = ["title", "local_date", "local_hour"]
 _SCHEMA = "title string, local_date date, local_hour int, uv long"
 
 
-def _first_sightings(plays: DataFrame, lateness_hours: int) -> DataFrame:
-    """Each view, in the batch that first has it. Needs the update output mode.
-
-    Unlike dropDuplicates, an aggregation merges the copies of a row before the shuffle, so a
-    flood of them cannot overload one task. Within a stream the current timestamp is that of the
-    batch, and a view is new while all its plays share one.
-    """
-    return (
-        plays.withColumns({"hour": hour_start(F.col("epoch_hour")), "batch": F.current_timestamp()})
-        # Spark drops rows at the watermark too, while a play at the very limit is still timely.
-        .withWatermark("hour", f"{lateness_hours + 1} hours")
-        .groupBy(*_HOUR_KEY, "hour", "user_no")
-        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
-        .where("is_new")
-    )
-
-
-def _add_to_counts(new_views: DataFrame, draft: Draft) -> None:
-    added = materialize(new_views.groupBy(*_HOUR_KEY).agg(F.count("*").alias("uv")))
-    touched = Partitioning.by_date("local_date").touched_by(added)
-    if touched.values:
-        both = draft.base.read(COUNTS_TABLE, _SCHEMA, only=touched).unionByName(added)
-        counts = both.groupBy(*_HOUR_KEY).agg(F.sum("uv").alias("uv"))
-        draft.replace_partitions(COUNTS_TABLE, counts, touched)
-
-
 def stream_hourly_viewers(
     log: DataFrame,
     redirects: DataFrame,
@@ -51,24 +33,53 @@ def stream_hourly_viewers(
     store: Store,
     every: str | None = None,
     lateness_hours: int = ALLOWED_LATENESS_HOURS,
-) -> list[StreamingQuery]:
-    """Count the timely plays of a log that arrives in `loaded_at` order.
+    remembered_days: int = REMEMBERED_DAYS,
+) -> StreamingQuery:
+    """Count the timely plays, and keep all the others in the table `untimely_plays`.
 
-    A second query keeps the other plays in the child store `untimely_plays`. The order matters:
-    a file landed days after later ones is behind the watermark, and its plays are not counted.
+    Files may land out of order. A play that was loaded in time but lands after its date has been
+    forgotten is set aside too, with `loaded_in_time` true, so no play goes unaccounted for.
     """
-    plays = qualified_plays(log)
-    timely = is_timely(lateness_hours)
-    titled = attach_titles(plays.where(timely), redirects, content, join_stream)
-    new_views = _first_sightings(titled, lateness_hours)
+    if 24 * remembered_days < lateness_hours:
+        raise ValueError("dates must be remembered for as long as plays may be late")
+
+    def step(batch: DataFrame, draft: Draft) -> None:
+        horizon = draft.notes.get("remembered_from")
+        in_time = F.coalesce(is_timely(lateness_hours), F.lit(False))
+        plays = materialize(qualified_plays(batch).withColumn("loaded_in_time", in_time))
+        remembered = F.col("local_date") >= horizon if horizon else F.lit(True)
+        counts = F.col("loaded_in_time") & remembered
+        views = distinct_views(attach_titles(plays.where(counts), redirects, content))
+        side_by_side(
+            store.spark,
+            lambda: _count_new(materialize(views), draft, remembered_days),
+            lambda: draft.append(UNTIMELY, plays.where(~counts)),
+        )
 
-    def set_aside(batch: DataFrame, draft: Draft) -> None:
-        draft.append(UNTIMELY, batch)
+    return start_stream(log, store, step, every)
+
+
+def _count_new(views: DataFrame, draft: Draft, remembered_days: int) -> None:
+    by_date = Partitioning.by_date("local_date")
+    touched = by_date.touched_by(views)
+    if not touched.values:
+        return
+    counted = draft.base.read(_COUNTED_TABLE, views.schema, only=touched)
+    counted = maybe_matching(counted, views, views.columns)
+    new = materialize(views.join(counted, views.columns, "left_anti"))
+    added = new.select(*_HOUR_KEY, F.lit(1).alias("uv"))
+    both = draft.base.read(COUNTS_TABLE, _SCHEMA, only=touched).unionByName(added)
+    counts = both.groupBy(*_HOUR_KEY).agg(F.sum("uv").alias("uv"))
+    side_by_side(
+        views.sparkSession,
+        lambda: draft.replace_partitions(COUNTS_TABLE, counts, touched),
+        lambda: draft.append(_COUNTED_TABLE, new, by_date),
+    )
 
-    return [
-        start_stream(new_views, store, _add_to_counts, every, output_mode="update"),
-        start_stream(plays.where(~timely), store.child(UNTIMELY), set_aside, every),
-    ]
+    stored = draft.preview().partition_values(_COUNTED_TABLE)
+    horizon = str(date.fromisoformat(max(stored)) - timedelta(days=remembered_days))
+    draft.drop_partitions(_COUNTED_TABLE, Partitions(by_date, [d for d in stored if d < horizon]))
+    draft.notes["remembered_from"] = horizon
 
 
 def read_hourly_viewers(store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showtally.functions.bits import count_per_bit
 from showtally.operators.concurrency import side_by_side
+from showtally.operators.joins import maybe_matching
 from showtally.operators.lineage import materialize
 from showtally.plans.audience.plays import attach_titles, qualified_plays, title_viewers
 from showtally.plans.audience.profiles import CELLS, attach_mask
@@ -24,11 +25,7 @@ _COUNTS_SCHEMA = "title string, total_uv long, known_uv long, cell_uv array<long
 
 def _not_yet_counted(viewers: DataFrame, counted: DataFrame) -> DataFrame:
     """The viewers who are `new` or reached further cells, with only those cells in `mask`."""
-    before = (
-        counted.join(viewers, _VIEWER_KEY, "left_semi")
-        .groupBy(*_VIEWER_KEY)
-        .agg(F.bit_or("mask").alias("before"))
-    )
+    before = counted.groupBy(*_VIEWER_KEY).agg(F.bit_or("mask").alias("before"))
     return (
         viewers.join(before, _VIEWER_KEY, "left")
         .selectExpr(*_VIEWER_KEY, "mask & ~coalesce(before, 0) AS mask", "before IS NULL AS new")
@@ -67,14 +64,17 @@ def stream_shares(
     """Keep the window's demographic shares exact for a log that arrives in any order.
 
     The store remembers in which cells each viewer has been counted. A batch adds only what is
-    new to the per-title counts, and earlier log rows are never read again.
+    new to the per-title counts, and earlier log rows are never read again. Profiles and counted
+    viewers are cut down to the batch's own before they are aggregated or shuffled.
     """
 
     def step(batch: DataFrame, draft: Draft) -> None:
         plays = attach_titles(qualified_plays(batch, window), redirects, content)
-        viewers = attach_mask(title_viewers(plays), profiles, window).select(*_VIEWER_KEY, "mask")
+        viewers = materialize(title_viewers(plays))
+        masked = attach_mask(viewers, maybe_matching(profiles, viewers, ["user_no"]), window)
         counted = draft.base.read(_COUNTED_TABLE, _COUNTED_SCHEMA)
-        additions = materialize(_not_yet_counted(materialize(viewers), counted))
+        counted = maybe_matching(counted, viewers, _VIEWER_KEY)
+        additions = materialize(_not_yet_counted(masked, counted))
 
         def update_shares() -> None:
             counts = draft.base.read(_COUNTS_TABLE, _COUNTS_SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showtally.functions.dates import is_hour_stamp
 from showtally.operators.concurrency import side_by_side
+from showtally.operators.joins import maybe_matching
 from showtally.operators.lineage import materialize
 from showtally.plans.audience.ingest import QUARANTINE_TABLE
 from showtally.plans.audience.plays import attach_titles, qualified_plays
@@ -23,7 +24,8 @@ def stream_views(
     """Append each view when it is first seen, and quarantine rows with a malformed stamp.
 
     No row is too late, so no watermark could ever clear a streaming state of seen views. The
-    stored table serves as that state, and a batch reads only the dates that it has views of.
+    stored table serves as that state. A batch reads only the dates that it has views of, and of
+    those shuffles hardly more than the views that it repeats.
     """
     by_date = Partitioning.by_date("local_date")
 
@@ -34,6 +36,7 @@ def stream_views(
             .agg(F.min("loaded_at").alias("first_loaded_at"))
         )
         seen = draft.base.read(VIEWS_TABLE, _SCHEMA, only=by_date.touched_by(views))
+        seen = maybe_matching(seen, views, _VIEW_KEY)
         draft.append(VIEWS_TABLE, views.join(seen, _VIEW_KEY, "left_anti"), by_date)
 
     def step(batch: DataFrame, draft: Draft) -> None:

@@ -2,24 +2,31 @@
 
 import os
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
+from showtally.operators.lineage import materialize, stage
 from showtally.plans.audience.ingest import QUARANTINE_TABLE
 from showtally.plans.audience.queries import WINDOW
 from showtally.plans.catalog.records import LINEUP
 from showtally.plans.definitions import definition, self_contained
 from showtally.plans.ranking.records import RANKING
-from showtally.plans.sync.job import read_items, sync_feed
+from showtally.plans.sync.job import SyncOptions, read_items, sync_feed
+from showtally.sources.retention import Retention
 from showtally.sources.schemas import TABLES
+from showtally.sources.store import Partitioning
 from showtally.sources.tables import Tables
 from showtally.streaming import hourly, portraits, pushes, sessions, shares, views
-from showtally.streaming.runner import await_all, read_landing
+from showtally.streaming.folders import stream_folders
+from showtally.streaming.runner import await_all, read_landing, start_stream
 from tests.awkward_tables import BAD_STAMPS, awkward_tables
+from tests.receiver import FolderReceiver
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -49,8 +56,7 @@ def _run(store, table: str, batches: list[list[dict]], start, *arguments) -> Non
 
     def catch_up() -> None:
         stream = read_landing(store.spark, str(landing), table, files_per_batch=1)
-        started = start(stream, *arguments, store)
-        await_all(*started if isinstance(started, list) else [started])
+        await_all(start(stream, *arguments, store))
 
     land(0)
     catch_up()
@@ -104,10 +110,72 @@ def test_hourly_viewers_take_plays_up_to_three_days_late(spark, store):
 
     counts = [("a", date(2026, 3, 1), 9, 2), ("a", date(2026, 3, 4), 9, 1)]
     assert bag(hourly.read_hourly_viewers(store)) == Counter(counts)
-    set_aside = store.child(hourly.UNTIMELY).read(hourly.UNTIMELY)
+    set_aside = store.read(hourly.UNTIMELY)
     assert bag(set_aside, "user_no") == Counter([(3,), (9,)])
 
 
+def test_a_file_that_lands_out_of_order_is_counted_or_set_aside(spark, store):
+    lookups = frame(spark, "code_redirect", []), frame(spark, "content_meta", [movie("a")])
+    batches = [
+        [play(1, "a", march(day)) for day in (1, 14, 20)],
+        [play(user, "a", march(day)) for day in (1, 14) for user in (1, 2)],
+    ]
+    _run(store, "watch_log", batches, hourly.stream_hourly_viewers, *lookups)
+    counts = hourly.read_hourly_viewers(store).selectExpr("day(local_date)", "uv")
+    assert dict(counts.collect()) == {1: 1, 14: 2, 20: 1}
+    set_aside = bag(store.read(hourly.UNTIMELY), "user_no", "local_date", "loaded_in_time")
+    assert set_aside == Counter((user, date(2026, 3, 1), True) for user in (1, 2))
+
+
+def test_folders_reach_the_receiver_in_any_order_and_after_a_failure(spark, tmp_path, store):
+    def folder(folder_id: int, site_id: int, *titles: str) -> tuple:
+        lineup = "\n".join(["title,status,genre,poster_url", *titles])
+        return folder_id, site_id, march(folder_id), lineup
+
+    receiver = FolderReceiver(tmp_path)
+    receivers = iter([replace(receiver, refused=((8, "publish"),)), receiver])
+
+    def start(arriving, output):
+        options = SyncOptions(receiver=next(receivers))
+        return stream_folders(arriving, {LINEUP: output.child("lineup")}, options, output)
+
+    batches = [
+        [folder(2, 7, "Dropped", "Kept"), folder(5, 8, "Delayed")],
+        [folder(4, 7, '"cut off'), folder(3, 7, "Kept", "New")],
+        [folder(1, 7, "Stale")],
+    ]
+    _run(store, "feed_folders", batches, start)
+    kept, new = receiver.items(7)
+    assert (kept["item_id"], kept["sort_order"], new["title"]) == ("own-1", 1, "New")
+    assert [item["title"] for item in receiver.items(8)] == ["Delayed"]
+    assert bag(store.read(pushes.REJECTED_TABLE), "push_id", "verdict") == {(4, "malformed"): 1}
+    assert store.read(pushes.UNDELIVERED_TABLE).isEmpty()
+
+
+def test_a_long_running_stream_levels_off_and_removes_only_what_it_wrote(spark, tmp_path, store):
+    given, landing = str(tmp_path / "given"), tmp_path / "landing"
+    spark.range(3).write.parquet(given)
+    landing.mkdir()
+    for number in range(20):
+        pq.write_table(arrow_table(TABLES["image_cache"], [(str(number),)]), landing / f"{number}")
+    store = replace(store, retention=Retention(2)).adopting("latest", given, spark.range(0).schema)
+    folder_counts, scratch, previous = [], [], []
+
+    def step(batch, draft):
+        staged = stage(materialize(batch))
+        draft.append("all", staged, Partitioning.by_hash("person_name", 2))
+        draft.replace("latest", staged)
+        scratch.extend(staged.inputFiles())
+        previous.append(draft.base)
+        folder_counts.append(len(list(Path(store.root).glob("*/run=*"))))
+
+    await_all(start_stream(read_landing(spark, str(landing), "image_cache", 1), store, step))
+    assert max(folder_counts) <= 13 and len(list(Path(store.root).glob("_versions/*.json"))) == 2
+    assert not any(Path(urlparse(file).path).exists() for file in scratch)
+    assert (store.read("all").count(), previous[-1].read("all").count()) == (20, 19)
+    assert spark.read.parquet(given).count() == 3
+
+
 def test_a_late_play_unites_two_sessions_across_midnight(spark, store):
     def watched(user: int, *hours: int, delay_hours: float = 1) -> list[dict]:
         return [play(user, "any", march(1, hour), delay_hours) for hour in hours]
