@@ -1,4 +1,4 @@
-"""Exact intersection sizes among many sets, such as the audiences of all titles.
+"""Each set's best partners by exact intersection size, among many sets such as titles' audiences.
 
 Pairing up the sets of each member costs the square of that member's number of sets, and one
 shared account can be in every audience. So members are split in two:
@@ -6,13 +6,17 @@ shared account can be in every audience. So members are split in two:
 * A *light* member is in at most `max_sets` sets. Its pairs are counted directly, which keeps
   that work linear in the input.
 * A *heavy* member is never paired up. It is added to the counts of only those pairs that can
-  still make the result. Where a set has so many heavy members that they alone could carry a
-  pair into the result, that set's pairs are found through them by an ordinary join.
+  still make the result.
+
+Two sets may share heavy members and nothing else. Take the rarest of those members: all of its
+sets that have the same commoner members as the partner share at least as much, so only the first
+few of them by weight, their *leaders*, can make the result. An account that is in every set thus
+offers one set of leaders, not every set.
 
 Every member counts and every figure is exact; `max_sets` affects only the cost.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.operators.lineage import materialize, stage
@@ -23,60 +27,70 @@ _PAIR = ["set_id", "other_id"]
 
 
 class SetOverlaps:
-    """Overlaps of the sets given by distinct (`set_id`, `member`) rows."""
+    """Overlaps of the sets given by distinct (`set_id`, `member`) rows, which are read thrice."""
 
     def __init__(self, memberships: DataFrame, max_sets: int = MAX_SETS_OF_LIGHT_MEMBER):
-        memberships = materialize(memberships.select("set_id", "member"))
-        degrees = memberships.groupBy("member").count()
-        heavy_members = stage(degrees.where(F.col("count") > max_sets).select("member"))
-        self._heavy = stage(memberships.join(heavy_members, "member", "left_semi"))
+        memberships = memberships.select("set_id", "member")
+        degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
+        heavy_members = stage(degrees.where(F.col("degree") > max_sets))
+        self._heavy = stage(memberships.join(heavy_members, "member"))
         self._light_pairs = _count_pairs(memberships.join(heavy_members, "member", "left_anti"))
 
-    def at_least(self, floors: DataFrame) -> DataFrame:
-        """(`set_id`, `other_id`, `shared`) for the pairs that share at least the set's `floor`."""
+    def top(self, limit: int, weights: DataFrame) -> DataFrame:
+        """Each set's `limit` best partners among those that share a member with it.
+
+        `weights` gives every `set_id` a `weight` above 0 and up to 1. Partners are ranked by
+        `score`, which is `shared` times the partner's weight, then by id.
+        """
+        return _best(self._completed(materialize(self.contenders(limit, weights))), weights, limit)
+
+    def contenders(self, limit: int, weights: DataFrame) -> DataFrame:
+        """The pairs that can be among the `top`, with the light members that they have `shared`."""
+        # The exact scores of any `limit` partners bound those of the true best ones.
+        guesses = self._completed(materialize(_best(self._light_pairs, weights, limit)))
+        worst = F.when(F.count("*") == limit, F.min("score")).alias("floor")
+        floors = _scored(guesses, weights).groupBy("set_id").agg(worst)
         heavy_counts = self._heavy.groupBy("set_id").agg(F.count("*").alias("heavy"))
-        limits = stage(floors.join(heavy_counts, "set_id", "left").fillna(0, "heavy"))
-        heavy_suffice = F.col("heavy") >= F.col("floor")
+        bounds = stage(floors.join(heavy_counts, "set_id", "full").fillna(0))
 
-        within_reach = materialize(
-            self._light_pairs.join(limits, "set_id").where("shared + heavy >= floor")
-        )
         through_heavy = (
-            self._heavy.join(limits.where(heavy_suffice), "set_id")
-            .join(self._heavy.withColumnRenamed("set_id", "other_id"), "member")
+            self._heavy.join(bounds.where("heavy >= floor"), "set_id", "left_semi")
+            .join(self._leaders(limit, weights), "member")
             .where("set_id <> other_id")
+            .select(*_PAIR, F.lit(0).alias("shared"))
+        )
+        return (
+            _scored(self._light_pairs.union(through_heavy), weights)
+            .join(bounds, "set_id")
+            .where("(shared + heavy) * weight >= floor")
+            .groupBy(*_PAIR)
+            .agg(F.max("shared").alias("shared"))
         )
-        heavy_shared = self._heavy_members_of(within_reach.where(~heavy_suffice))
-        keys = [*_PAIR, "floor"]
-        totals = _add_members(within_reach, [heavy_shared, through_heavy], keys)
-        return totals.where("shared >= floor").drop("floor")
 
-    def top(self, limit: int, weights: DataFrame) -> DataFrame:
-        """Each set's `limit` best partners among those that share a member with it.
+    def _leaders(self, limit: int, weights: DataFrame) -> DataFrame:
+        """`member` and `other_id`. One more than `limit`, since a set is not its own partner."""
+        commonest_first = Window.partitionBy("set_id").orderBy(F.desc("degree"), "member")
+        commoner = F.bit_xor(F.xxhash64("member")).over(commonest_first)
+        grouped = self._heavy.withColumn("commoner", commoner).join(weights, "set_id")
+        leaders = top_rows(grouped, ["member", "commoner"], [F.desc("weight"), "set_id"], limit + 1)
+        return leaders.selectExpr("member", "set_id AS other_id")
 
-        `weights` gives every `set_id` a `weight` above 0 and up to 1. Partners are ranked by
-        `score`, which is `shared` times the partner's weight, then by id.
-        """
-        partner_weights = weights.select(F.col("set_id").alias("other_id"), "weight")
-
-        def best(pairs: DataFrame) -> DataFrame:
-            scored = pairs.join(partner_weights, "other_id").select(
-                *_PAIR, "shared", (F.col("shared") * F.col("weight")).alias("score")
-            )
-            return top_rows(scored, ["set_id"], [F.desc("score"), "other_id"], limit)
-
-        # The exact scores of any `limit` partners bound what the true best ones must share.
-        guesses = stage(best(self._light_pairs))
-        exact = _add_members(guesses, [self._heavy_members_of(guesses)], _PAIR)
-        worst = F.when(F.count("*") == limit, F.min("score"))
-        bounds = best(exact).groupBy("set_id").agg(worst.alias("floor"))
-        floors = weights.select("set_id").join(bounds, "set_id", "left").fillna(1, "floor")
-        return best(self.at_least(floors))
-
-    def _heavy_members_of(self, pairs: DataFrame) -> DataFrame:
-        """The pairs, repeated once for each heavy member that both sets have."""
+    def _completed(self, pairs: DataFrame) -> DataFrame:
+        """Add to each pair's `shared` the heavy members that both sets have."""
         of_other = self._heavy.withColumnRenamed("set_id", "other_id")
-        return pairs.join(self._heavy, "set_id").join(of_other, ["other_id", "member"], "left_semi")
+        both = pairs.join(self._heavy, "set_id").join(of_other, ["other_id", "member"], "left_semi")
+        parts = pairs.select(*_PAIR, "shared").union(both.select(*_PAIR, F.lit(1)))
+        return parts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _scored(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    weighted = pairs.join(weights.selectExpr("set_id AS other_id", "weight"), "other_id")
+    return weighted.withColumn("score", F.col("shared") * F.col("weight"))
+
+
+def _best(pairs: DataFrame, weights: DataFrame, limit: int) -> DataFrame:
+    scored = _scored(pairs, weights).select(*_PAIR, "shared", "score")
+    return top_rows(scored, ["set_id"], [F.desc("score"), "other_id"], limit)
 
 
 def _count_pairs(light: DataFrame) -> DataFrame:
@@ -90,11 +104,3 @@ def _count_pairs(light: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("shared"))
     )
     return counted.selectExpr("stack(2, low, high, high, low) AS (set_id, other_id)", "shared")
-
-
-def _add_members(counted: DataFrame, members: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Add 1 to a pair's `shared` for each of its rows in `members`."""
-    parts = counted.select(*keys, "shared")
-    for rows in members:
-        parts = parts.union(rows.select(*keys, F.lit(1)))
-    return parts.groupBy(*keys).agg(F.sum("shared").alias("shared"))

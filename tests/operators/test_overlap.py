@@ -27,24 +27,26 @@ def _overlaps(spark, max_sets: int) -> SetOverlaps:
     return SetOverlaps(frame(spark, "set_id long, member long", rows), max_sets)
 
 
-@with_all_some_or_no_heavy_members
-def test_all_pairs_over_a_floor_are_found(spark, max_sets):
-    overlaps = _overlaps(spark, max_sets)
-    floors = {key: 1 + key % 6 for key in SETS}
-    expected = [(*pair, shared) for pair, shared in SHARED.items() if shared >= floors[pair[0]]]
-    found = overlaps.at_least(frame(spark, "set_id long, floor long", list(floors.items())))
-    assert bag(found) == Counter(expected)
+def test_an_account_that_is_in_every_set_adds_only_linear_work(spark):
+    def contenders(sets: int) -> int:
+        ids = spark.range(sets).selectExpr("id AS set_id", "1 AS weight")
+        # Each set has its own member, the one account, and one of several lesser heavy ones.
+        members = "explode(array(set_id, -1, -2 - set_id div 10)) AS member"
+        return SetOverlaps(ids.selectExpr("set_id", members), 4).contenders(3, ids).count()
+
+    assert contenders(1000) <= 2.05 * contenders(500) <= 2.05 * 500 * 8
 
 
+@pytest.mark.parametrize("limit", [1, 3, 30])
 @with_all_some_or_no_heavy_members
-def test_top_partners_are_exact(spark, max_sets):
+def test_top_partners_are_exact(spark, max_sets, limit):
     overlaps = _overlaps(spark, max_sets)
     weights = {key: [1.0, 0.5, 0.25][key % 3] for key in SETS}
     expected = Counter()
     for key in SETS:
         partners = [other for other in SETS if SHARED.get((key, other))]
         best = sorted(partners, key=lambda other: (-SHARED[key, other] * weights[other], other))
-        expected.update((key, one, SHARED[key, one], at) for at, one in enumerate(best[:3], 1))
+        expected.update((key, one, SHARED[key, one], at) for at, one in enumerate(best[:limit], 1))
 
-    top = overlaps.top(3, frame(spark, "set_id long, weight double", list(weights.items())))
+    top = overlaps.top(limit, frame(spark, "set_id long, weight double", list(weights.items())))
     assert bag(top, "set_id", "other_id", "shared", "position") == expected
