@@ -1,8 +1,13 @@
 """Forecasting each title's daily viewers for the coming week.
 
 Every title gets its own Poisson regression on a level, a trend and seven weekday effects, fitted
-from its first watched day on. Priors pull the trend towards none and the weekdays towards those
-of the whole service, so a small title borrows what its own few viewers cannot tell.
+to all its history from its first watched day on. Priors pull the trend towards none and the
+weekdays towards those of the whole service, so a small title borrows what its own few viewers
+cannot tell. A forecast is capped at twice the title's best day.
+
+A day's weight halves every three weeks. It is also lower if the whole service had unusually few
+viewers then: the log hardly covers such a day, so a title's zero says little. Days without any
+view, as between a stray old stamp and the real log, are not in the series at all.
 """
 
 import sys
@@ -13,8 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtally.operators.lineage import materialize_measured
-from showtally.plans.audience.trends import viewers_with_days
+from showtally.operators import bitmaps
+from showtally.operators.lineage import materialize
 from showtally.plans.audience.window import ReportWindow
 
 # Task code travels with the job, so executors need no installed copy of this package.
@@ -24,20 +29,30 @@ WEEK = 7
 # Prior standard deviations, on the log scale: level, trend per week, and each weekday.
 _PRIOR_SPREAD = np.array([10.0, 0.2, *[0.3] * WEEK])
 _HALF_LIFE_DAYS = 21
+# The trend is level before this, as an exponential cannot be followed back for years.
+_TREND_WEEKS = 13
 _NEWTON_STEPS = 12
+_CELLS_AT_ONCE = 1 << 20
 
 
-def forecast_week(history: np.ndarray, weekday_prior: np.ndarray) -> np.ndarray:
-    """The next seven values of each row of daily counts.
+def forecast_week(
+    history: np.ndarray,
+    weekday_prior: np.ndarray,
+    days: np.ndarray | None = None,
+    coverage: np.ndarray | float = 1.0,
+) -> np.ndarray:
+    """The values on days 0 to 6 of each row of daily counts.
 
-    `weekday_prior[d % 7]` is the log effect expected on the day in column d.
+    `days` are the columns' ascending, negative day numbers; by default they run up to -1.
+    `weekday_prior[d % 7]` is the log effect expected on day d, and `coverage` weighs each day.
     """
-    known = history.shape[1]
-    day = np.arange(known + WEEK)
-    design = np.column_stack([np.ones(len(day)), (day - known) / WEEK, np.eye(WEEK)[day % WEEK]])
-    past = design[:known]
-    released = history.cumsum(axis=1) > 0
-    weight = released * 0.5 ** ((known - 1 - day[:known]) / _HALF_LIFE_DAYS)
+    days = np.arange(-history.shape[1], 0) if days is None else days
+    day = np.append(days, np.arange(WEEK))
+    trend = np.maximum(day / WEEK, -_TREND_WEEKS)
+    design = np.column_stack([np.ones(len(day)), trend, np.eye(WEEK)[day % WEEK]])
+    past = design[:-WEEK]
+    released = (history * coverage).cumsum(axis=1) >= 0.5
+    weight = released * coverage * 0.5 ** (-(days + 1) / _HALF_LIFE_DAYS)
 
     prior = np.tile([0.0, 0.0, *weekday_prior], (len(history), 1))
     prior[:, 0] = np.log(((weight * history).sum(axis=1) + 0.5) / (weight.sum(axis=1) + 0.5))
@@ -52,44 +67,60 @@ def forecast_week(history: np.ndarray, weekday_prior: np.ndarray) -> np.ndarray:
 
     # An exponential fitted to a few steep days must not run away.
     ceiling = 2 * history.max(axis=1, keepdims=True)
-    return np.minimum(np.exp(effects @ design[known:].T), ceiling)
+    return np.minimum(np.exp(effects @ design[-WEEK:].T), ceiling)
 
 
-def forecast_daily_viewers(plays: DataFrame, history: ReportWindow, floor: int) -> DataFrame:
-    """`forecast_uv` for the week after `history`, for titles with `floor` viewers in it.
+def forecast_daily_viewers(plays: DataFrame, recent: ReportWindow, floor: int) -> DataFrame:
+    """`forecast_uv` for the week after `recent`, for titles with `floor` viewers in that window.
 
-    `plays` may extend into that week. Those give only `actual_uv`, which with `week_before_uv`
-    lets the forecast be judged.
+    All `plays` up to the window's end are history, however old. Those of the week after give only
+    `actual_uv`, which with `week_before_uv` lets the forecast be judged.
     """
-    if history.size < WEEK:
-        raise ValueError("a forecast needs at least a week of history")
-    covered = history.shifted(WEEK).widened(WEEK)
-    viewers, days = viewers_with_days(plays, covered)
-    daily = [F.count_if(days.has_any(day, day)) for day in range(covered.size)]
-    last_week = range(history.size - WEEK, history.size)
-    series, measured = materialize_measured(
-        viewers.groupBy("title")
-        .agg(
-            F.array(*daily).alias("daily"),
-            F.count_if(days.has_any(0, history.days)).alias("total_uv"),
-        )
-        .where(F.col("total_uv") >= floor),
-        # Averaging logs keeps the release day of one hit from passing for everyone's habit.
-        levels=F.array(*[F.avg(F.log(F.get("daily", day) + 0.5)) for day in last_week]),
+    day = F.datediff("local_date", F.lit(recent.as_of)) - 1
+    # A play within the window counts once for its day, and once under a null day for the window.
+    in_window = day.between(-recent.size, -1)
+    periods = F.when(in_window, F.array(day, F.lit(None))).otherwise(F.array(day))
+    dated = plays.where(day < WEEK).withColumn("day", F.explode(periods))
+    audiences = bitmaps.pack(dated, ["title", "day"], "user_no")
+    counts = materialize(audiences.groupBy("title", "day").agg(bitmaps.member_count().alias("uv")))
+    large = counts.where(F.col("day").isNull() & (F.col("uv") >= floor)).select("title")
+    series = (
+        counts.dropna()
+        .join(large, "title", "left_semi")
+        .groupBy("title")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "uv"))).alias("daily"))
     )
-    levels = np.roll([level or 0.0 for level in measured["levels"]], last_week.start)
-    weekday_prior = levels - levels.mean()
+    days, coverage, weekday_prior = _service_habits(counts.where("day < 0"))
 
     @F.pandas_udf("array<double>")
-    def forecast(histories: pd.Series) -> pd.Series:
-        return pd.Series(list(forecast_week(np.stack(histories).astype(float), weekday_prior)))
-
-    ahead = F.posexplode(forecast(F.slice("daily", 1, history.size))).alias("ahead", "forecast_uv")
-    day = F.col("ahead") + history.size
-    return series.select("title", "daily", ahead).select(
+    def forecast(own_days: pd.Series, own_counts: pd.Series) -> pd.Series:
+        weeks, step = [], _CELLS_AT_ONCE // len(days) + 1
+        for start in range(0, len(own_days), step):
+            titles = list(zip(own_days[start : start + step], own_counts[start : start + step]))
+            history = np.zeros((len(titles), len(days)))
+            for row, (on, uv) in zip(history, titles):
+                row[np.searchsorted(days, on[on < 0])] = uv[on < 0]
+            weeks += list(forecast_week(history, weekday_prior, days, coverage))
+        return pd.Series(weeks)
+
+    week = forecast(F.map_keys("daily"), F.map_values("daily"))
+    return series.select("*", F.posexplode(week).alias("ahead", "forecast_uv")).select(
         "title",
-        F.date_add(F.lit(history.start), day).alias("local_date"),
-        F.get("daily", day).alias("actual_uv"),
-        F.get("daily", day - WEEK).alias("week_before_uv"),
+        F.date_add(F.lit(recent.as_of), F.col("ahead") + 1).alias("local_date"),
+        F.expr("coalesce(try_element_at(daily, ahead), 0) AS actual_uv"),
+        F.expr(f"coalesce(try_element_at(daily, ahead - {WEEK}), 0) AS week_before_uv"),
         "forecast_uv",
     )
+
+
+def _service_habits(history: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The days that have views, their coverage, and the last week's weekday effects.
+
+    One row for each day comes to the driver, so the calendar bounds it and not the log.
+    """
+    # Adding up roots keeps the release day of one hit from passing for everyone's habit.
+    by_day = history.groupBy("day").agg((F.sum(F.sqrt("uv")) ** 2).alias("level"))
+    levels = by_day.toArrow().to_pandas().set_index("day")["level"].sort_index()
+    last_week = np.log(levels.reindex(range(-WEEK, 0), fill_value=0).to_numpy() + 0.5)
+    coverage = np.minimum(levels.to_numpy() / (np.exp(last_week.mean()) / 4), 1)
+    return levels.index.to_numpy(), coverage, last_week - last_week.mean()

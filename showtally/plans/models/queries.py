@@ -54,6 +54,6 @@ def similar_titles_model(
 def daily_viewers_forecast(
     spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW
 ) -> DataFrame:
-    """Daily viewers in the week up to the as-of date, as forecast from the window before it."""
-    plays = titled_plays(Tables(spark, data_dir), window.widened(forecast.WEEK))
+    """Daily viewers in the week up to the as-of date, as forecast from all days before it."""
+    plays = titled_plays(Tables(spark, data_dir), None)
     return forecast.forecast_daily_viewers(plays, window.shifted(-forecast.WEEK), SHARE_FLOOR)

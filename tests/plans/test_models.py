@@ -117,11 +117,29 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, me
     assert len(daily) and (daily.daily_uv == daily.actual_uv).all()
 
     history = WINDOW.shifted(-7)
-    past_only = titled_plays(Tables(spark, medium_dir), history)
+    past_only = titled_plays(Tables(spark, medium_dir), None).where("local_date <= '2026-03-08'")
     shown = "title", "local_date", "forecast_uv"
     assert bag(forecast.forecast_daily_viewers(past_only, history, 30), *shown) == bag(rows, *shown)
 
 
+def test_views_before_the_title_window_move_the_forecast_and_stray_old_ones_do_not(spark):
+    recent = WINDOW.shifted(-7)
+
+    def next_week(*earlier: tuple[int, int, int]) -> float:
+        spans = frame(spark, "first int, last int, users int", [(0, 28, 40), *earlier])
+        days = spans.withColumn("back", F.explode(F.sequence("first", "last")))
+        plays = days.select(
+            F.lit("a").alias("title"),
+            F.date_sub(F.lit(recent.as_of), "back").alias("local_date"),
+            F.expr("explode(sequence(1L, users)) AS user_no"),
+        )
+        return forecast.forecast_daily_viewers(plays, recent, 30).toPandas().forecast_uv.mean()
+
+    assert next_week() == pytest.approx(40, rel=0.01)
+    assert next_week((29, 50, 200)) < 30
+    assert next_week((700_000, 700_000, 1)) == pytest.approx(40, rel=0.01)
+
+
 def test_a_series_is_continued_from_its_release_with_its_weekly_peak():
     pattern = np.array([100, 100, 100, 300, 100, 100, 100.0])
     steady, released_late = np.tile(pattern, 4), np.concatenate([np.zeros(14), pattern, pattern])
