@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from showtally.cli.arguments import add_job, add_window, instant, window_of
 from showtally.plans.audience import queries
+from showtally.plans.audience.edits import read_edited_report
 from showtally.plans.audience.report import PUBLISHING_FLOOR, export_report
 from showtally.plans.ranking import queries as ranking
 from showtally.plans.ranking import top_titles
@@ -15,7 +16,10 @@ from showtally.sources.tables import Tables
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Export the per-title audience report as CSV, and print its folder."""
-    rows = queries.build_report(Tables(spark, options.data), window_of(options), options.floor)
+    tables, edited = Tables(spark, options.data), None
+    if options.edits_from:
+        edited = read_edited_report(spark, options.edits_from)
+    rows = queries.build_report(tables, window_of(options), options.floor, edited)
     print(export_report(rows, Store(spark, options.output)))
 
 
@@ -57,6 +61,9 @@ def add_commands(commands) -> None:
     parser.add_argument(
         "--floor", type=int, default=PUBLISHING_FLOOR, help="least viewers (default: %(default)s)"
     )
+    parser.add_argument(
+        "--edits-from", metavar="CSV", help="an earlier export whose flags and roles to carry over"
+    )
 
     add_window(add_job(commands, "top-titles", export_top_titles))
     add_window(add_job(commands, "refresh-ranking", refresh_ranking))

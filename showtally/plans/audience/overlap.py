@@ -9,10 +9,6 @@ from showtally.operators.lineage import materialize, stage
 from showtally.operators.ordering import number_rows
 from showtally.operators.overlap import SetOverlaps
 
-# With about 2,048 sampled viewers a title, a similarity has a standard error under 0.015.
-SAMPLED_VIEWERS = 2048
-_HASH_RANGE = 1 << 53
-
 
 @dataclass(frozen=True)
 class Audiences:
@@ -57,31 +53,3 @@ def top_overlaps(audiences: Audiences, limit: int = 10) -> DataFrame:
         F.col("shared").alias("shared_uv"),
         _jaccard(F.col("shared")).alias("jaccard"),
     )
-
-
-def similar_audiences(
-    audiences: Audiences, threshold: float = 0.1, sample_size: int = SAMPLED_VIEWERS
-) -> DataFrame:
-    """Pairs of titles whose audiences have an estimated Jaccard similarity of `threshold` or more.
-
-    Each audience is sketched by its users whose hash falls below a bound that leaves about
-    `sample_size` of them, so the cost of a title does not grow with its audience. All titles
-    use one hash, and the larger title of a pair has the lower bound. So each of its sampled
-    users who also watched the smaller title is in that one's sketch, and the share of such
-    users estimates the overlap. Audiences within `sample_size` are compared exactly.
-    """
-    draw = F.pmod(F.xxhash64("member"), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    sketches = audiences.memberships.where(draw * F.col("total_uv") < sample_size)
-    sampled = stage(sketches.groupBy("set_id").agg(F.count("*").alias("sampled")))
-    floors = sampled.select("set_id", F.floor(F.col("sampled") * threshold).alias("floor"))
-    shared = F.least(F.col("shared") * F.col("total_uv") / F.col("sampled"), "other_uv")
-    return (
-        audiences.with_titles(SetOverlaps(sketches).at_least(floors).join(sampled, "set_id"))
-        .where("(total_uv, set_id) > (other_uv, other_id)")
-        .select(
-            F.least("title", "other_title").alias("title_a"),
-            F.greatest("title", "other_title").alias("title_b"),
-            _jaccard(shared).alias("approx_similarity"),
-        )
-        .where(F.col("approx_similarity") >= threshold)
-    )

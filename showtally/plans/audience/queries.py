@@ -17,9 +17,11 @@ from showtally.plans.audience import (
     reach,
     report,
     segments,
+    similarity,
     titles,
     trends,
 )
+from showtally.plans.audience.edits import read_edited_report
 from showtally.plans.audience.plays import (
     attach_titles,
     distinct_views,
@@ -44,11 +46,12 @@ def titled_plays(tables: Tables, window: ReportWindow | None) -> DataFrame:
     return attach_titles(plays, tables["code_redirect"], tables["content_meta"])
 
 
-def build_report(tables: Tables, window: ReportWindow, floor: int) -> DataFrame:
+def build_report(
+    tables: Tables, window: ReportWindow, floor: int, edited: DataFrame | None = None
+) -> DataFrame:
     """The audience report of a data folder."""
-    return report.audience_report(
-        titled_plays(tables, window), tables["user_profile"], tables["content_meta"], window, floor
-    )
+    inputs = titled_plays(tables, window), tables["user_profile"], tables["content_meta"]
+    return report.audience_report(*inputs, window, floor, edited=edited)
 
 
 def audience_report(
@@ -64,6 +67,24 @@ def audience_report(
     return report.read_report(spark, folder)
 
 
+def report_edit_carryover(
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportWindow = WINDOW,
+    floor: int = SHARE_FLOOR,
+    output: str | None = None,
+    edited_csv: str | None = None,
+) -> DataFrame:
+    """Export the report with the branded flags and cast roles typed into an earlier one.
+
+    That is the CSV export at `edited_csv`, or without one the table `edited_report`.
+    """
+    tables = Tables(spark, data_dir)
+    edited = read_edited_report(spark, edited_csv) if edited_csv else tables["edited_report"]
+    rows = build_report(tables, window, floor, edited)
+    return report.read_report(spark, report.export_report(rows, Store.at(spark, output)))
+
+
 def title_views(spark: SparkSession, data_dir: str, window: ReportWindow = WINDOW) -> DataFrame:
     """Every distinct title, user, local date and local hour in the window."""
     return distinct_views(titled_plays(Tables(spark, data_dir), window))
@@ -289,7 +310,7 @@ def approx_similar_audiences(
 ) -> DataFrame:
     """Pairs of titles that are watched by largely the same people."""
     plays = titled_plays(Tables(spark, data_dir), window)
-    return overlap.similar_audiences(overlap.Audiences.of(plays, SHARE_FLOOR))
+    return similarity.similar_audiences(plays, SHARE_FLOOR)
 
 
 def approx_trailing_viewers(

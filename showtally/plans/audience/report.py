@@ -16,6 +16,7 @@ from showtally.functions.shares import array_total, distribution_text, percent
 from showtally.functions.text import or_empty
 from showtally.operators.lineage import materialize
 from showtally.operators.ordering import number_rows, standings
+from showtally.plans.audience.edits import carry_over
 from showtally.plans.audience.plays import title_audiences, title_viewers, unique_viewers
 from showtally.plans.audience.profiles import CELLS, attach_mask
 from showtally.plans.audience.titles import title_metadata
@@ -151,11 +152,12 @@ def audience_report(
     window: ReportWindow,
     floor: int = PUBLISHING_FLOOR,
     bands: Mapping[int, str] = SIZE_BANDS,
+    edited: DataFrame | None = None,
 ) -> DataFrame:
     """The report for the window's titled plays, the most watched title first.
 
     A title with several descriptions gets a row for each, all with the same figures. `branded`
-    is always 0, for editors to fill in.
+    is 0, for editors to fill in, unless an `edited` earlier report is given to carry over.
     """
     viewers = title_viewers(plays, _hours_watched(), _weekdays_watched())
     counts = (
@@ -171,13 +173,15 @@ def audience_report(
         "band": size_band(F.col("total_uv"), bands),
         "branded": F.lit(0),
     }
-    return (
+    rows = (
         figures.join(reach_scores(figures), "total_uv")
         .join(title_metadata(content), "title")
         .withColumns(labels)
-        .orderBy(F.desc("total_uv"), "title", "genre", "sub_genres", "cast_info")
-        .select(*REPORT_COLUMNS)
     )
+    if edited is not None:
+        rows = carry_over(materialize(rows), edited)
+    in_order = rows.orderBy(F.desc("total_uv"), "title", "genre", "sub_genres", "cast_info")
+    return in_order.select(*REPORT_COLUMNS)
 
 
 def export_report(report: DataFrame, store: Store) -> str:

@@ -1,12 +1,10 @@
 """Estimates against exact counts."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from showtally.plans.audience import estimates, overlap, queries
+from showtally.plans.audience import estimates, queries, similarity
 from showtally.plans.definitions import definition
 from showtally.plans.ranking.queries import approx_segment_top_titles
 from tests.support import bag, frame, run_sql
@@ -76,17 +74,33 @@ def test_viewing_quantiles(spark, folders, folder):
 
 
 @on_usual_and_awkward_data
-def test_small_audiences_are_compared_exactly(spark, folders, folder):
+def test_similar_audiences_are_found_and_closely_estimated(spark, folders, folder):
     data_dir = folders[folder]
-    pairs = bag(run_sql(definition("title_pairs"), data_dir), "title", "other_title", "jaccard")
-    expected = Counter(pair for pair in pairs if pair[0] < pair[1] and pair[2] >= 0.1)
-    assert expected and bag(queries.approx_similar_audiences(spark, data_dir)) == expected
+    pairs = _by_key(run_sql(definition("title_pairs"), data_dir), "title", "other_title", "jaccard")
+    found = _by_key(queries.approx_similar_audiences(spark, data_dir))
+    assert found == pytest.approx({pair: pairs[pair] for pair in found}, abs=0.045)
+    wanted = [pair for pair in pairs if pair[0] < pair[1] and pairs[pair] >= 0.15]
+    missed = [pairs[pair] for pair in wanted if pair not in found]
+    assert wanted and len(missed) <= 0.04 * len(wanted) and max(missed, default=0) < 0.3
+
+
+def test_an_account_that_watches_everything_pairs_up_no_titles(spark):
+    user_no = "if(id % 40 = 0, -1, id) AS user_no"
+    plays = spark.range(500 * 40).selectExpr("string(id div 40) AS title", user_no)
+    assert similarity.candidate_pairs(similarity.audience_sketches(plays, 30)).isEmpty()
+
+
+def test_the_floor_holds_although_users_share_bins(spark):
+    users = spark.range(59 * 300).selectExpr("id AS user_no", "id % 59 < 30 AS enough")
+    plays = users.withColumn("title", F.expr("concat(enough, user_no div 59)"))
+    kept = similarity.audience_sketches(plays, 30).select(F.col("title").startswith("true"))
+    assert bag(kept) == {(True,): 300}
 
 
-def test_large_audiences_are_compared_by_their_samples(spark):
+def test_large_audiences_are_compared_by_sketches_of_the_same_size(spark):
     spans = [("a", 1, 40_000), ("b", 1, 38_000), ("c", 30_001, 40_000), ("d", 39_700, 90_000)]
     plays = frame(spark, "title string, first long, last long", spans).selectExpr(
         "title", "explode(sequence(first, last)) AS user_no"
     )
-    found = _by_key(overlap.similar_audiences(overlap.Audiences.of(plays, floor=30)))
+    found = _by_key(similarity.similar_audiences(plays, floor=30))
     assert found == pytest.approx({("a", "b"): 0.95, ("a", "c"): 0.25, ("b", "c"): 0.2}, abs=0.04)
