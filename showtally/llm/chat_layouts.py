@@ -139,7 +139,7 @@ def canonical_turns(
 
     Columns that complete no layout are ignored, and a table without any layout is an error. Null
     roles and texts become empty, and repeated records give repeated turns. No record is lost: one
-    that has no turn, or fits no single layout of a merged table, gives one row with a null `layout`.
+    that has no turn, or fits no single layout of a merged table, gives a row with a null `layout`.
     """
     available = set(field_paths(records.schema))
     usable = [layout for layout in layouts if layout.required <= available]

@@ -28,7 +28,7 @@ WITH texts AS (
     WINDOW along AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS repeated
-    FROM (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+    FROM (FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1),
         range(3) AS steps(step)
     GROUP BY doc_id
 ), counts AS (
@@ -39,8 +39,10 @@ WITH texts AS (
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(repeated, 0) AS n_repeat_words,
         len(lines) AS n_lines,
-        len([w FOR w IN words IF lower(rtrim(w, '.,;:!?')) IN {sorted(STOP_WORDS)}]) AS n_stop_words,
-        len([w FOR w IN words IF regexp_full_match(w, '\p{{Lu}}\p{{Lu}}\P{{Ll}}*')]) AS n_upper_words
+        len([w FOR w IN words IF lower(rtrim(w, '.,;:!?')) IN {sorted(STOP_WORDS)}])
+            AS n_stop_words,
+        len([w FOR w IN words IF regexp_full_match(w, '\p{{Lu}}\p{{Lu}}\P{{Ll}}*')])
+            AS n_upper_words
     FROM (
         SELECT *, [l FOR l IN string_split(text, chr(10)) IF len({_WORDS.format("l")}) > 0] AS lines
         FROM texts

@@ -72,7 +72,7 @@ class FuzzyLexicon:
         return self._state(reached, swaps)
 
     def _state(self, reached: list[tuple[int, int]], swaps: set) -> int:
-        """The number of the state, which also has the nodes reached by skipping a term's letters."""
+        """The state's number. It also has the nodes reached by skipping a term's letters."""
         fewest = {}
         while reached:
             node, edits = reached.pop()

@@ -96,7 +96,7 @@ def count_corpus(docs: DataFrame, role: Column, order: int) -> CountedCorpus:
 def token_counts(
     block: pa.StructScalar, totals: Totals, order: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 1: the count of the n-gram that ends at each token, and of its context."""
+    """For each order from 1: the counts of the n-gram that ends at each token and its context."""
     replies = block["replies"].values
     counts, _ = _unpack_counts(replies.field("small"), replies.field("large"))
     starts, contexts = text_offsets(block)[:-1], totals.tokens

@@ -41,7 +41,7 @@ _SYLLABLES = [first + second for first in "bdfgklmnprstvz" for second in "aeiou"
 def words(random: Random, count: int) -> list[str]:
     """Invented words, with a stop word now and then."""
     invented = ("".join(random.choices(_SYLLABLES, k=random.randint(2, 3))) for _ in range(count))
-    return [word if place % 6 else random.choice(["the", "of"]) for place, word in enumerate(invented)]
+    return [word if at % 6 else random.choice(["the", "of"]) for at, word in enumerate(invented)]
 
 
 def prose(random: Random, count: int) -> str:

@@ -48,7 +48,7 @@ def _messages(role: str, text: str, *turns: tuple) -> list[dict]:
             ([{"role": "tool", "content": [{"text": "x"}, {}, {"text": "y"}]}, None],),
             [(0, "tool", "x\ny"), (1, "", "")],
         ),
-        ("turn_rows", "turn int, role string, text string", (None, "gpt", None), [(None, "gpt", "")]),
+        ("turn_rows", "turn int, role string, text string", (None, "gpt"), [(None, "gpt", "")]),
     ],
 )
 def test_the_fingerprint_of_a_schema_selects_its_layout(spark, layout, schema, record, turns):
@@ -132,7 +132,7 @@ def test_no_turns_give_no_conversations(spark):
     assert chat.conversation_digests(parts).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("<a>", "\n", "</a>"), ("ab", "bc", "xy"), ("##", "<s>", "<e>")])
+@pytest.mark.parametrize("markers", [("ab", "\n", "xy"), ("ab", "bc", "xy"), ("##", "ab", "xy")])
 def test_markers_that_could_not_be_told_apart_are_refused(markers):
     with pytest.raises(ValueError, match="control string"):
         chat.Template(*markers)

@@ -17,9 +17,8 @@ class PlainModel:
 
     def __init__(self, texts: list, order: int, vocabulary: int | None = None):
         self.order = order
-        self.grams = Counter(
-            gram[skipped:] for text in texts for gram in self.steps(text) for skipped in range(order)
-        )
+        steps = (step for text in texts for step in self.steps(text))
+        self.grams = Counter(step[skipped:] for step in steps for skipped in range(order))
         self.contexts = Counter(gram[:-1] for gram in self.grams.elements())
         self.vocabulary = vocabulary or sum(len(gram) == 1 for gram in self.grams)
 

@@ -62,7 +62,7 @@ def _altered_file(tmp_path, **changes):
 
 def test_a_vocabulary_string_whose_merges_go_another_way_is_no_shortcut(spark, tmp_path):
     tokens = [*byte_alphabet(), "bc", "ab", "abc"]
-    model = {"vocab": dict(zip(tokens, range(259))), "merges": [["b", "c"], ["a", "b"], ["ab", "c"]]}
+    model = {"vocab": dict(zip(tokens, range(259))), "merges": ["b c", "a b", "ab c"]}
     vocabulary = Vocabulary(_altered_file(tmp_path, model=model))
     assert whole_tokens(vocabulary) == set(tokens) - {"abc"}
     assert count_tokens(documents(spark, [(1, "abc")]), vocabulary).first().n_tokens == 2

@@ -72,7 +72,7 @@ def test_labels_teach_terms_and_innocent_neighbours_but_copies_teach_nothing(spa
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_path):
-    labels = dict(queries.read_table(spark, medium_dir, "labels").select("doc_id", "toxic").collect())
+    labels = dict(bag(queries.read_table(spark, medium_dir, "labels"), "doc_id", "toxic").keys())
     scores = queries.toxicity_scores(spark, medium_dir).toArrow()
     tested = [row for row in scores.to_pylist() if row["held_out"] and row["doc_id"] in labels]
     assert sum(row["predicted"] == labels[row["doc_id"]] for row in tested) >= 0.92 * len(tested)
