@@ -3,6 +3,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from showtally.llm.__main__ import main
 from showtally.llm.queries import ENCODING_VOCABULARY
 from tests.llm.corpus import (
     CLASHING_NAMES,
@@ -54,3 +55,9 @@ def test_the_length_follows_a_shortened_text_and_an_emptied_document_goes(spark,
     rows = [(1, "a\nb", None, None, 3), (2, "b\ncé", None, None, 4), (3, "a\n\nb"), (4, "")]
     result = corpus_pipeline.dedup_lines(spark, documents(spark, rows), str(tmp_path))
     assert set(bag(result, "doc_id", "n_chars")) == {(1, 3), (2, 2), (4, None)}
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, tmp_path, capsys):
+    folder = write_corpus(tmp_path, documents=[(1, "too short")])
+    main(["quality_verdicts", "--data", folder])
+    assert "too_short" in capsys.readouterr().out
