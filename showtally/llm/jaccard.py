@@ -30,11 +30,17 @@ from showtally.llm.documents import (
     whole_text,
     without,
 )
-from showtally.llm.linking import at_both_ends, compare_texts, connected_groups, with_root
+from showtally.llm.linking import (
+    at_both_ends,
+    compare_texts,
+    connected_groups,
+    pairs_across_groups,
+    with_root,
+)
 from showtally.llm.parity import BAND_BITS, Sketches, sketch_sets
 from showtally.llm.ragged import as_lists, owners, sums
 from showtally.llm.texts import mix, shingle_hash_sets, shingle_set, to_list
-from showtally.operators.joins import broadcast_if_small, per_key
+from showtally.operators.joins import maybe_matching, per_key
 from showtally.operators.lineage import measure, shuffles_released, stage
 
 
@@ -120,13 +126,15 @@ def _entries(docs: DataFrame, rule: _Similarity) -> DataFrame:
 def _roots(docs: DataFrame, entries: DataFrame, rule: _Similarity) -> DataFrame:
     """The components of the nodes. Only the candidates' sketches and texts are read again."""
     members = stage(_members(docs, entries, rule))
-    candidates = broadcast_if_small(stage(members.select("node").distinct()))
-    sketches = stage(entries.join(candidates, "node").dropDuplicates(["node", "band"]))
+    sketches = stage(maybe_matching(entries, members, ["node"]).dropDuplicates(["node", "band"]))
     texts = texts_for(docs, sketches.where("at_home").select("row_key", "node"))
     texts = stage(texts.select("node", "text").dropDuplicates(["node"]))
     sketches = sketches.select("node", "n_shingles", "band", "at_home", "sketch")
-    verify, prune = partial(_verify, rule, sketches, texts), partial(_prune, rule, texts)
-    return connected_groups(members, verify, prune)
+    verify, refine = partial(_verify, rule, sketches, texts), partial(_refine, rule, texts)
+    in_reach = "least(reach, seeker.reach) >= need + seeker.need"
+    return connected_groups(
+        members, verify, lambda unsettled: verify(pairs_across_groups(unsettled, in_reach)), refine
+    )
 
 
 def _members(docs: DataFrame, entries: DataFrame, rule: _Similarity) -> DataFrame:
@@ -140,15 +148,21 @@ def _members(docs: DataFrame, entries: DataFrame, rule: _Similarity) -> DataFram
 
     key_count = measure(entries, keys=F.sum("n_keys"))["keys"] or 0
     shared = shared_keys(docs.select(whole_text()), keys_of, key_count)
-    shared = shared.withColumn("band", F.pmod("key", F.lit(1 << BAND_BITS)))
-    allowances = entries.select("node", "band", "n_keys", "spare").distinct()
-    commonest = Window.partitionBy("node", "band").orderBy(F.desc("bucket_size"), "key")
-    whole = commonest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = shared.join(allowances, ["node", "band"]).select(
+    allowances = per_key(
+        entries,
+        ["node"],
+        F.min("band").alias("home"),
+        F.expr("max(if(at_home, n_keys, 0)) AS home_keys"),
+        F.expr("array(max(if(at_home, spare, 0)), max(if(at_home, 0, spare))) AS spare"),
+    )
+    away = (F.pmod("key", F.lit(1 << BAND_BITS)) - F.col("home")).cast("int")
+    typicality = F.sum(F.log("bucket_size") * (1 - away)).over(Window.partitionBy("node"))
+    commonest = Window.partitionBy("node", away).orderBy(F.desc("bucket_size"), "key")
+    ranked = shared.join(allowances, "node").select(
         "key",
         "node",
-        (F.sum(F.log("bucket_size")).over(whole) / F.col("n_keys")).alias("weight"),
-        (F.dense_rank().over(commonest) > F.col("spare")).alias("needed"),
+        (typicality / F.col("home_keys")).alias("weight"),
+        (F.dense_rank().over(commonest) > F.get("spare", away)).alias("needed"),
     )
     return ranked.where("needed").drop("needed")
 
@@ -169,25 +183,30 @@ def _verify(rule: _Similarity, sketches: DataFrame, texts: DataFrame, pairs: Dat
     )
 
 
-def _prune(rule: _Similarity, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Empty the buckets of documents that share a long passage and are still not similar.
+def _refine(rule: _Similarity, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Buckets of single shingles, for the candidates that their pivots did not settle.
 
-    A node has no more in common with one of another group than the number of its shingles that
-    occur outside its own group at all, and a link needs t / (1 + t) * (|A| + |B|) in common.
+    A document that is just short of similar to a large group shares blocks with all its members.
+    With shingles ordered by rarity, two sets have in common at most the `reach` from their first
+    common one on. A link takes the sum of their `need`s, t / (1 + t) of each size, which rules such
+    pairs out (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
     """
 
     def shingles_of(batch: pa.RecordBatch) -> tuple:
         hashes, offsets = shingle_hash_sets(batch["text"], rule.width)
         row = owners(offsets)
-        return batch["node"].take(row), batch["root"].take(row), hashes.view(np.int64)
-
-    nodes = texts.join(members.select("node", "root").distinct(), "node")
-    shingles = stage(map_slices(nodes, shingles_of, "node long, root long, shingle long"))
-    spread = per_key(shingles, ["shingle"], (F.min("root") != F.max("root")).alias("spread"))
-    counts = F.count("*").alias("n_shingles"), F.count_if("spread").alias("n_spread")
-    reach = stage(shingles.join(spread, "shingle").groupBy("node").agg(*counts))
-    members = members.join(reach, "node")
-    smallest = per_key(members, ["key"], F.min("n_shingles").alias("smallest"))
+        return hashes.view(np.int64), batch["node"].take(row), np.diff(offsets)[row]
+
+    unsettled = maybe_matching(texts, nodes, ["node"])
+    shingles = stage(map_slices(unsettled, shingles_of, "key long, node long, size long"))
+    tallies = F.count("*").alias("holders"), F.min("size").alias("smallest")
+    shared = shingles.join(per_key(shingles, ["key"], *tallies).where("holders > 1"), "key")
+    rarest_last = Window.partitionBy("node").orderBy(F.desc("holders"), "key")
     share = rule.threshold / (1 + rule.threshold)
-    enough = f"n_spread * {share.denominator} >= (n_shingles + smallest) * {share.numerator}"
-    return members.join(smallest, "key").where(enough).select("key", "node")
+    partner = F.greatest("smallest", F.floor(F.col("size") * float(rule.threshold)))
+    reach = F.row_number().over(rarest_last).cast("long") * share.denominator
+    return (
+        shared.withColumn("reach", reach)
+        .where(F.col("reach") >= (F.col("size") + partner) * share.numerator)
+        .select("key", "node", "reach", (F.col("size") * share.numerator).alias("need"))
+    )

@@ -31,7 +31,7 @@ from showtally.llm.documents import (
     whole_text,
 )
 from showtally.llm.edit_distance import within_edits
-from showtally.llm.linking import compare_texts, connected_groups, with_root
+from showtally.llm.linking import compare_texts, connected_groups, pairs_across_groups, with_root
 from showtally.llm.ragged import as_binary, from_binary, offsets_of, owners, run_starts
 from showtally.llm.simhash import BLOCKS, block_keys
 from showtally.llm.texts import hash_strings, to_list
@@ -121,8 +121,8 @@ def _roots(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     texts = docs.select(row_key(), whole_text()).select("row_key", numbered)
     texts = texts.join(places, ["row_key", "line_no"]).select("node", "text")
     texts = stage(texts.dropDuplicates(["node"]))
-    are_similar = partial(_are_similar, similarity)
-    return connected_groups(members, lambda pairs: compare_texts(pairs, texts, are_similar))
+    verify = partial(compare_texts, texts=texts, are_linked=partial(_are_similar, similarity))
+    return connected_groups(members, verify, lambda rest: verify(pairs_across_groups(rest)))
 
 
 def _are_similar(similarity: float, left: pa.Array, right: pa.Array) -> np.ndarray:

@@ -5,8 +5,8 @@ cannot change the groups, so it is never formed:
 
 1. Each node is verified against one pivot, the most typical node of its buckets. This connects a
    group of copies with as many checks as it has members.
-2. Buckets whose members are now all connected are settled. While the others hold many pairs, and
-   their number keeps halving, new pivots are drawn.
+2. Buckets whose members are now all connected are settled. While the others have many members
+   outside their major group, and their pairs keep halving, new pivots are drawn.
 3. Every pair that still spans two groups in a bucket is verified, so no link is lost.
 """
 
@@ -15,61 +15,65 @@ from dataclasses import dataclass
 from math import inf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.documents import map_slices
-from showtally.operators.graph import component_roots
+from showtally.operators.graph import component_roots, follow_to_end
 from showtally.operators.joins import per_key
 from showtally.operators.lineage import measure, stage
 from showtally.sources.tables import empty_table
 
-# With no more pairs than this for each open bucket entry, another round of pivots does not pay.
-_FEW_PAIRS_PER_MEMBER = 8
-_TILE_MEMBERS = 256
+# With no more pairs of outsiders than this for each open bucket entry, new pivots do not pay.
+_FEW_PAIRS_PER_MEMBER = 16
+_MEMBERS_PER_JOIN = 1024
+_PAIR = ["source", "target", "source_root", "target_root"]
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class _OpenBuckets:
-    """Members of buckets that span several groups, with each bucket's `size` and `major` group."""
+    """Members of buckets that span groups, with each bucket's `size`, `major` and `outsiders`."""
 
     members: DataFrame
     member_count: int
-    pair_count: float
+    outsider_pairs: float
 
-    @property
-    def crowded(self) -> bool:
-        return self.pair_count > _FEW_PAIRS_PER_MEMBER * self.member_count
 
+def connected_groups(
+    members: DataFrame, verify: Step, verify_open: Step, refine: Step | None = None
+) -> DataFrame:
+    """`node` and `root` for all nodes of a group but one, which is their root.
 
-def connected_groups(members: DataFrame, verify: Step, prune: Step | None = None) -> DataFrame:
-    """`node` and `root` for every node that is connected to a lesser one; `root` is the least.
-
-    `members` is a stored table of `key`, `node` and `weight`; heavy nodes are the first pivots.
-    `verify` keeps the linked pairs among `source` and `target`. `prune` may drop those members
-    that it can prove unlinked to all of the bucket's members with another `root`.
+    `members` is a stored table of `key`, `node` and the node's `weight`; heavy nodes are the first
+    pivots. `verify` keeps the pairs whose `source` and `target` are linked. `verify_open` does the
+    last step, given the members of the open buckets; see `pairs_across_groups`.
+    `refine` may first give finer buckets for the `node`s that are still open.
     """
     roots = empty_table(members.sparkSession, "node long, root long")
     members, pairs_before = members.withColumn("root", F.col("node")), inf
     while True:
-        roots = _joined_up(roots, verify(_pivot_pairs(members)))
-        unsettled = _open_buckets(members, roots)
-        if unsettled.crowded and prune:
-            unsettled = _open_buckets(stage(prune(stage(unsettled.members))), roots)
-        if not unsettled.crowded or unsettled.pair_count > pairs_before / 2:
+        # Links lead to heavier groups, so they form trees.
+        links = _between_roots(verify(_pivot_pairs(members))).dropDuplicates(["source"])
+        roots = _regrouped(roots, follow_to_end(links).select("source", "target"))
+        unsettled = _open_buckets(members.select("key", "node"), roots)
+        if refine and unsettled.member_count:
+            unsettled = _open_buckets(stage(refine(unsettled.members.select("node"))), roots)
+        if not unsettled.member_count:
+            return roots
+        few = _FEW_PAIRS_PER_MEMBER * unsettled.member_count
+        if not few < unsettled.outsider_pairs <= pairs_before / 2:
             break
-        pairs_before = unsettled.pair_count
-        drawn = F.xxhash64("node", F.lit(pairs_before))
+        pairs_before = unsettled.outsider_pairs
+        drawn = F.xxhash64("root", F.lit(pairs_before))
         members = stage(unsettled.members.withColumn("weight", drawn))
-    if not unsettled.member_count:
-        return roots
-    return _joined_up(roots, verify(_pairs_across_groups(stage(unsettled.members))))
+    links = _between_roots(verify_open(unsettled.members))
+    return _regrouped(roots, component_roots(links))
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add the `root` of each row's `node`, which is the node itself if it has no lesser one."""
+    """Add the `root` of each row's `node`, which may be the node itself."""
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
@@ -87,55 +91,65 @@ def compare_texts(
     """The pairs that pass a test of the `text` that each `node` has in `texts`."""
 
     def keep_linked(batch: pa.RecordBatch) -> list:
-        linked = are_linked(batch["left"], batch["right"])
-        return batch.select(["source", "target"]).filter(linked).columns
+        return batch.select(_PAIR).filter(are_linked(batch["left"], batch["right"])).columns
+
+    with_texts = at_both_ends(pairs.select(_PAIR), texts).selectExpr(
+        *_PAIR, "left.text AS left", "right.text AS right"
+    )
+    return map_slices(with_texts, keep_linked, ", ".join(f"{name} long" for name in _PAIR))
+
 
-    with_texts = at_both_ends(pairs.select("source", "target"), texts).selectExpr(
-        "source", "target", "left.text AS left", "right.text AS right"
+def pairs_across_groups(members: DataFrame, plausible: str = "true") -> DataFrame:
+    """The distinct pairs of an outsider, the `seeker`, and a member of another group.
+
+    `plausible` is a further condition on the two. A large bucket is joined in several tasks.
+    """
+    tiles = F.ceil(F.col("size") / _MEMBERS_PER_JOIN)
+    seeker, tile = F.struct("*").alias("seeker"), _every_tile(tiles).alias("tile")
+    return (
+        members.withColumn("tile", F.pmod("node", tiles))
+        .join(members.where("root <> major").select("key", seeker, tile), ["key", "tile"])
+        .where(f"(root = major OR root < seeker.root) AND {plausible}")
+        .select("seeker.node", "node", "seeker.root", "root")
+        .toDF(*_PAIR)
+        .distinct()
     )
-    return map_slices(with_texts, keep_linked, "source long, target long")
 
 
-def _joined_up(roots: DataFrame, links: DataFrame) -> DataFrame:
-    links = stage(links.select("source", "target"))
-    return roots if links.isEmpty() else component_roots(links.union(roots))
+def _between_roots(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("source_root AS source", "target_root AS target")
+
+
+def _regrouped(roots: DataFrame, moves: DataFrame) -> DataFrame:
+    """Apply pairs of a former root and its new one."""
+    moves = moves.toDF("node", "root")
+    return stage(moves.union(with_root(roots.toDF("member", "node"), moves).drop("node")))
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    pivots = per_key(members, ["key"], F.max(F.struct("weight", "node", "root")).alias("pivot"))
+    pivots = per_key(members, ["key"], F.max(F.struct("weight", "root", "node")).alias("pivot"))
     apart = members.join(pivots, "key").where("root <> pivot.root")
-    best = apart.groupBy(F.struct("node").alias("member")).agg(F.max("pivot").alias("pivot"))
-    return best.selectExpr("member.node AS source", "pivot.node AS target")
+    best = per_key(apart, ["node", "root"], F.max("pivot").alias("pivot"))
+    return best.select("node", "pivot.node", "root", "pivot.root").toDF(*_PAIR)
 
 
 def _open_buckets(members: DataFrame, roots: DataFrame) -> _OpenBuckets:
-    members = with_root(members.select("key", "node"), roots)
-    count = F.col("count").cast("double")
+    members = with_root(members, roots)
     buckets = (
         members.groupBy("key", "root")
         .count()
         .groupBy("key")
         .agg(
-            F.count("*").alias("groups"),
             F.sum("count").alias("size"),
             F.max_by("root", "count").alias("major"),
-            ((F.sum(count) ** 2 - F.sum(count**2)) / 2).alias("pairs"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
-    buckets = stage(buckets.where("groups > 1"))
-    totals = measure(buckets, size=F.sum("size"), pairs=F.sum("pairs"))
-    members = members.join(buckets.select("key", "size", "major"), "key")
+    buckets = stage(buckets.where("outsiders > 0"))
+    totals = measure(buckets, size=F.sum("size"), pairs=F.sum(F.col("outsiders") ** 2 / 2))
+    members = members.join(buckets, "key")
     return _OpenBuckets(members, totals["size"] or 0, totals["pairs"] or 0)
 
 
-def _pairs_across_groups(members: DataFrame) -> DataFrame:
-    """Only members outside a bucket's major group look for partners, tile by tile."""
-    tiles = F.ceil(F.col("size") / _TILE_MEMBERS)
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
-    seekers = members.where("root <> major").select(
-        "key", every_tile.alias("tile"), F.struct("node", "root").alias("seeker")
-    )
-    tiled = members.withColumn("tile", F.pmod("node", tiles))
-    pairs = tiled.join(seekers, ["key", "tile"]).where("root = major OR root < seeker.root")
-    ends = F.sort_array(F.array("node", "seeker.node")).alias("ends")
-    return pairs.select(ends).distinct().selectExpr("ends[0] AS source", "ends[1] AS target")
+def _every_tile(tiles: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))

@@ -5,12 +5,16 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from showtally.llm.buckets import shared_keys
-from showtally.llm.linking import connected_groups
+from showtally.llm.linking import connected_groups, pairs_across_groups
 from showtally.operators.lineage import stage
 from tests.llm.corpus import components
 from tests.support import bag, frame
 
 
+def _groups(members, verify):
+    return connected_groups(members, verify, lambda rest: verify(pairs_across_groups(rest)))
+
+
 def test_keys_are_shared_within_and_across_tasks_but_not_by_copies_of_one_node(spark):
     def keys_of(batch):
         nodes = np.unique(batch["id"].to_numpy() % 100).astype(np.uint64)
@@ -25,13 +29,14 @@ def test_every_link_within_a_bucket_counts_even_if_no_pivot_has_one(spark):
     random = Random(8)
     buckets = [random.sample(range(600), size) for size in (2, 2, 3, 9, 40, 300)]
     rows = [(key, node, 0.0) for key, nodes in enumerate(buckets) for node in nodes]
-    roots = connected_groups(
+    roots = _groups(
         frame(spark, "key long, node long, weight double", rows),
         lambda pairs: pairs.where("abs(source - target) = 7"),
     )
     links = [(a, b) for nodes in buckets for a, b in combinations(nodes, 2) if abs(a - b) == 7]
-    groups = components(range(600), links).items()
-    assert dict(roots.collect()) == {node: min(all) for node, all in groups if node > min(all)}
+    found = dict(roots.collect())
+    assert components(range(600), found.items()) == components(range(600), links)
+    assert found.keys().isdisjoint(found.values())
 
 
 def test_a_huge_group_behind_a_misleading_pivot_takes_few_checks_for_each_member(spark):
@@ -43,6 +48,6 @@ def test_a_huge_group_behind_a_misleading_pivot_takes_few_checks_for_each_member
         return pairs.where("source > 0 AND target > 0")
 
     members = spark.range(5000).selectExpr("0L AS key", "id AS node", "-double(id) AS weight")
-    roots = connected_groups(members, verify)
-    assert tuple(roots.agg(F.count("*"), F.max("root")).first()) == (4998, 1)
+    roots = _groups(members, verify)
+    assert tuple(roots.agg(F.count("*"), F.count_distinct("root")).first()) == (4998, 1)
     assert sum(checks) <= 3 * 5000
