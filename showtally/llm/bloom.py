@@ -25,7 +25,7 @@ class BloomFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, key_count: int) -> "BloomFilter":
-        """The filter of the column `key`. Only its words are brought to the driver."""
+        """The filter of the column `key`. Only its words leave the executors."""
         log_bits = min(((key_count + 1) * _BITS_PER_KEY).bit_length(), MAX_LOG_BITS)
 
         def bits_of(batch: pa.RecordBatch) -> tuple:
