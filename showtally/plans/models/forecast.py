@@ -116,7 +116,7 @@ def forecast_daily_viewers(plays: DataFrame, recent: ReportWindow, floor: int) -
 def _service_habits(history: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The days that have views, their coverage, and the last week's weekday effects.
 
-    One row for each day comes to the driver, so the calendar bounds it and not the log.
+    One row is collected for each day, so the calendar bounds them and not the log.
     """
     # Adding up roots keeps the release day of one hit from passing for everyone's habit.
     by_day = history.groupBy("day").agg((F.sum(F.sqrt("uv")) ** 2).alias("level"))
