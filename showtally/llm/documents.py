@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from showtally.llm.ragged import offsets_of, run_offsets
+from showtally.llm.ragged import offsets_of, run_offsets, sums
 from showtally.operators.joins import broadcast_if_small
 
 SLICE_BYTES = 4 << 20
@@ -83,9 +83,10 @@ def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 def _cell_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_primitive(column.type):
-        return np.full(len(column), 8)
+        return np.broadcast_to(8, len(column))
     if pa.types.is_list(column.type):
-        return 8 * pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
+        lengths = pc.list_value_length(column).fill_null(0).to_numpy()
+        return sums(_cell_bytes(column.flatten()), offsets_of(lengths))
     return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
 
 

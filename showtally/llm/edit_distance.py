@@ -8,26 +8,42 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from showtally.llm.ragged import offsets_of
+from showtally.llm.ragged import offsets_of, run_offsets
 
 _UNREACHED = -(1 << 40)
-_COMPARISONS_AT_ONCE = 1 << 20
+_COMPARISONS_AT_ONCE = 1 << 18
 
 
-def within_edits(left: Sequence[str], right: Sequence[str], limits: np.ndarray) -> np.ndarray:
-    """Whether each pair is at most its limit apart, in insertions, deletions and substitutions."""
-    (one, one_start, one_size), (other, other_start, other_size) = _codes(left, 1), _codes(right, 2)
-    within = np.maximum(one_size, other_size) <= limits
-    pairs = np.flatnonzero(~within & (np.abs(other_size - one_size) <= limits))
+def within_edits(
+    texts: Sequence[str], left: np.ndarray, right: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Whether the texts at each pair of positions are at most that pair's limit apart."""
+    lengths = np.fromiter(map(len, texts), np.int64)
+    starts = offsets_of(lengths + 1)
+    # Each text ends with a mark, which differs between the two sides so that it never matches.
+    codes = np.tile(np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.int32), (2, 1))
+    codes[:, starts[1:] - 1] = [[-1], [-2]]
+
+    within = np.maximum(lengths[left], lengths[right]) <= limits
+    undecided = np.flatnonzero(~within & (np.abs(lengths[left] - lengths[right]) <= limits))
+    bounds = run_offsets(np.cumsum(2 * limits[undecided] + 1) // _COMPARISONS_AT_ONCE)
+    for pairs in np.split(undecided, bounds[1:-1]):
+        ends = np.array([left[pairs], right[pairs]])[:, :, None]
+        within[pairs] = _reach_the_end(codes, starts[ends], lengths[ends], limits[pairs])
+    return within
+
+
+def _reach_the_end(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, limits: np.ndarray):
+    within, pairs = np.zeros(len(limits), bool), np.arange(len(limits))
     # For each pair and diagonal: how far into the left text the edits so far can get.
     reach, edits = np.zeros((len(pairs), 1), np.int64), 0
     while len(pairs):
         diagonal = np.arange(-edits, edits + 1)
-        size, goal = one_size[pairs, None], other_size[pairs, None] - one_size[pairs, None]
+        size, goal = sizes[0, pairs], sizes[1, pairs] - sizes[0, pairs]
         reach = np.minimum(reach, size + np.minimum(goal - diagonal, 0))
         inside = reach >= np.maximum(-diagonal, 0)
-        here, there = one_start[pairs, None] + reach, other_start[pairs, None] + reach + diagonal
-        reach[inside] += _common_runs(one, other, here[inside], there[inside])
+        here, there = starts[0, pairs] + reach, starts[1, pairs] + reach + diagonal
+        reach[inside] += _common_runs(*codes, here[inside], there[inside])
         reach[~inside] = _UNREACHED
         within[pairs] = ((diagonal == goal) & (reach == size)).any(axis=1)
         going = ~within[pairs] & (edits < limits[pairs])
@@ -37,15 +53,6 @@ def within_edits(left: Sequence[str], right: Sequence[str], limits: np.ndarray)
     return within
 
 
-def _codes(texts: Sequence[str], side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code points, starts and lengths. Each text ends with a mark that the other side lacks."""
-    lengths = np.fromiter(map(len, texts), np.int64)
-    offsets = offsets_of(lengths + 1)
-    codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.int32).copy()
-    codes[offsets[1:] - 1] = -side
-    return codes, offsets[:-1], lengths
-
-
 def _common_runs(one: np.ndarray, other: np.ndarray, here: np.ndarray, there: np.ndarray):
     """How many code points agree from each pair of places on, compared in growing strides."""
     runs = (one[here] == other[there]).astype(np.int64)

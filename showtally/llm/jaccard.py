@@ -55,10 +55,14 @@ class _Similarity:
         nodes = mix(sums(hashes, offsets))
         return nodes, np.diff(offsets), sketch_sets(hashes, offsets, self.threshold)
 
-    def links(self, left: str, right: str) -> bool:
-        one, other = shingle_set(left, self.width), shingle_set(right, self.width)
-        common = len(one & other)
-        return common >= self.threshold * (len(one) + len(other) - common)
+    def links(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> list[bool]:
+        """Whether each pair of texts is similar, by the shingles themselves."""
+        texts, linked = to_list(texts), []
+        for pair in zip(left, right):
+            one, other = (shingle_set(texts[end], self.width) for end in pair)
+            common = len(one & other)
+            linked.append(common >= self.threshold * (len(one) + len(other) - common))
+        return linked
 
 
 def similar_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -178,9 +182,7 @@ def _verify(rule: _Similarity, sketches: DataFrame, texts: DataFrame, pairs: Dat
         .where("left.band = right.band AND (left.at_home OR right.at_home)")
         .where(distance * share.denominator <= sizes * share.numerator)
     )
-    return compare_texts(
-        close, texts, lambda left, right: list(map(rule.links, to_list(left), to_list(right)))
-    )
+    return compare_texts(close, texts, rule.links)
 
 
 def _refine(rule: _Similarity, texts: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -31,13 +31,22 @@ from showtally.llm.documents import (
     whole_text,
 )
 from showtally.llm.edit_distance import within_edits
-from showtally.llm.linking import compare_texts, connected_groups, pairs_across_groups, with_root
+from showtally.llm.linking import (
+    compare_in_tiles,
+    compare_texts,
+    connected_groups,
+    pairs_across_groups,
+    with_root,
+)
 from showtally.llm.ragged import as_binary, from_binary, offsets_of, owners, run_starts
 from showtally.llm.simhash import BLOCKS, block_keys
 from showtally.llm.texts import hash_strings, to_list
-from showtally.operators.joins import broadcast_if_small
+from showtally.operators.joins import broadcast_if_small, maybe_matching
 from showtally.operators.lineage import shuffles_released, stage
 
+# Up to this size, listing a bucket's pairs is cheaper: one that several have is compared once.
+_SMALL_BUCKET = 16
+
 _SPACED_OUT = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
@@ -114,22 +123,27 @@ def _roots(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     weight = F.sum(F.log("bucket_size")).over(Window.partitionBy("node"))
     members = stage(shared.select("key", "node", weight.alias("weight")))
 
-    candidates = broadcast_if_small(stage(members.select("node").distinct()))
-    places = lines.join(candidates, "node").select("node", "row_key", "line_no")
-    places = broadcast_if_small(stage(places.dropDuplicates(["node"])))
+    places = maybe_matching(lines.select("node", "row_key", "line_no"), members, ["node"])
+    places, place = stage(places.dropDuplicates(["node"])), ["row_key", "line_no"]
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
     texts = docs.select(row_key(), whole_text()).select("row_key", numbered)
-    texts = texts.join(places, ["row_key", "line_no"]).select("node", "text")
+    texts = maybe_matching(texts, places, place).join(places, place).select("node", "text")
     texts = stage(texts.dropDuplicates(["node"]))
-    verify = partial(compare_texts, texts=texts, are_linked=partial(_are_similar, similarity))
-    return connected_groups(members, verify, lambda rest: verify(pairs_across_groups(rest)))
+    test = {"texts": texts, "are_linked": partial(_are_similar, similarity)}
+
+    def verify_open(unsettled: DataFrame) -> DataFrame:
+        unsettled, small = stage(unsettled), F.col("size") <= _SMALL_BUCKET
+        linked = compare_texts(pairs_across_groups(unsettled.where(small)), **test)
+        return linked.union(compare_in_tiles(unsettled.where(~small), **test))
+
+    return connected_groups(members, partial(compare_texts, **test), verify_open)
 
 
-def _are_similar(similarity: float, left: pa.Array, right: pa.Array) -> np.ndarray:
-    left, right = normalise(left), normalise(right)
-    longer = np.maximum(pc.utf8_length(left), pc.utf8_length(right))
-    limits = np.floor(np.round(longer * (1 - similarity), 6))
-    return within_edits(to_list(left), to_list(right), limits)
+def _are_similar(similarity: float, lines: pa.Array, left: np.ndarray, right: np.ndarray):
+    lines = normalise(lines)
+    lengths = pc.utf8_length(lines).to_numpy()
+    limits = np.round(np.maximum(lengths[left], lengths[right]) * (1 - similarity), 6)
+    return within_edits(to_list(lines), left, right, limits.astype(np.int64))
 
 
 def _surplus_lines(lines: DataFrame, roots: DataFrame) -> DataFrame:

@@ -14,11 +14,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.documents import map_slices
+from showtally.llm.ragged import spans
 from showtally.operators.graph import component_roots, follow_to_end
 from showtally.operators.joins import per_key
 from showtally.operators.lineage import measure, stage
@@ -27,10 +29,16 @@ from showtally.sources.tables import empty_table
 # With no more pairs of outsiders than this for each open bucket entry, new pivots do not pay.
 _FEW_PAIRS_PER_MEMBER = 16
 _MEMBERS_PER_JOIN = 1024
+_TEXTS_PER_TILE = 64
+_TILE_SLICE_BYTES = 256 << 10
 _PAIR = ["source", "target", "source_root", "target_root"]
+_PAIR_SCHEMA = ", ".join(f"{name} long" for name in _PAIR)
 
 Step = Callable[[DataFrame], DataFrame]
 
+TextTest = Callable[[pa.Array, np.ndarray, np.ndarray], Sequence[bool]]
+"""Whether each pair is linked, given some texts and the positions of the pairs' ends among them."""
+
 
 @dataclass(frozen=True)
 class _OpenBuckets:
@@ -48,8 +56,8 @@ def connected_groups(
 
     `members` is a stored table of `key`, `node` and the node's `weight`; heavy nodes are the first
     pivots. `verify` keeps the pairs whose `source` and `target` are linked. `verify_open` does the
-    last step, given the members of the open buckets; see `pairs_across_groups`.
-    `refine` may first give finer buckets for the `node`s that are still open.
+    last step, given the members of the open buckets; see `pairs_across_groups` and
+    `compare_in_tiles`. `refine` may first give finer buckets for the `node`s that are still open.
     """
     roots = empty_table(members.sparkSession, "node long, root long")
     members, pairs_before = members.withColumn("root", F.col("node")), inf
@@ -85,18 +93,18 @@ def at_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs
 
 
-def compare_texts(
-    pairs: DataFrame, texts: DataFrame, are_linked: Callable[[pa.Array, pa.Array], Sequence[bool]]
-) -> DataFrame:
+def compare_texts(pairs: DataFrame, texts: DataFrame, are_linked: TextTest) -> DataFrame:
     """The pairs that pass a test of the `text` that each `node` has in `texts`."""
 
     def keep_linked(batch: pa.RecordBatch) -> list:
-        return batch.select(_PAIR).filter(are_linked(batch["left"], batch["right"])).columns
+        both = pa.concat_arrays([batch["left"], batch["right"]]).dictionary_encode()
+        linked = are_linked(both.dictionary, *np.split(both.indices.to_numpy(), 2))
+        return batch.select(_PAIR).filter(linked).columns
 
     with_texts = at_both_ends(pairs.select(_PAIR), texts).selectExpr(
         *_PAIR, "left.text AS left", "right.text AS right"
     )
-    return map_slices(with_texts, keep_linked, ", ".join(f"{name} long" for name in _PAIR))
+    return map_slices(with_texts, keep_linked, _PAIR_SCHEMA)
 
 
 def pairs_across_groups(members: DataFrame, plausible: str = "true") -> DataFrame:
@@ -116,6 +124,45 @@ def pairs_across_groups(members: DataFrame, plausible: str = "true") -> DataFram
     )
 
 
+def compare_in_tiles(members: DataFrame, texts: DataFrame, are_linked: TextTest) -> DataFrame:
+    """The linked `pairs_across_groups`, without shuffling two texts for each pair.
+
+    A bucket's outsiders and members are cut into tiles, and each meeting of two tiles is one row.
+    Every pair is still compared.
+    """
+
+    def compare(batch: pa.RecordBatch) -> list:
+        def both(name: str) -> pa.Array:
+            return pa.concat_arrays([batch[f"{side}_{name}"].flatten() for side in sides])
+
+        row = batch["seekers_node"].value_parent_indices().to_numpy()
+        bounds = batch["others_node"].offsets.to_numpy()
+        partners = np.diff(bounds)[row]
+        one = np.repeat(np.arange(len(row)), partners)
+        other = spans(len(row) + bounds[row] - bounds[0], partners)
+        node, root = both("node").to_numpy(), both("root").to_numpy()
+        across = (root[other] == batch["major"].to_numpy()[row[one]]) | (root[other] < root[one])
+        ends = np.array([one[across], other[across]])
+        ends = ends[:, are_linked(both("text"), *ends)]
+        return [*node[ends], *root[ends]]
+
+    def tiles(side: str, other_side: str, condition: str) -> DataFrame:
+        own, others = (F.ceil(F.col(sides[name]) / _TEXTS_PER_TILE) for name in (side, other_side))
+        lists = (F.col("tile")[name].alias(f"{side}_{name}") for name in ("node", "root", "text"))
+        return (
+            members.where(condition)
+            .join(texts, "node")
+            .groupBy("key", "major", F.pmod("node", own).alias(side), others.alias("meetings"))
+            .agg(F.collect_list(F.struct("node", "root", "text")).alias("tile"))
+            .select("key", "major", side, _every_tile(F.col("meetings")).alias(other_side), *lists)
+        )
+
+    sides = {"seekers": "outsiders", "others": "size"}
+    seekers = tiles("seekers", "others", "root <> major")
+    meetings = seekers.join(tiles("others", "seekers", "true"), ["key", "major", *sides])
+    return map_slices(meetings, compare, _PAIR_SCHEMA, _TILE_SLICE_BYTES)
+
+
 def _between_roots(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("source_root AS source", "target_root AS target")
 

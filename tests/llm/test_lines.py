@@ -17,6 +17,10 @@ from tests.support import bag
 _SHORT_TEXTS = st.text("ab\0é\U0001f600", max_size=12)
 
 
+def _within(left: list[str], right: list[str], limits: np.ndarray) -> np.ndarray:
+    return within_edits([*left, *right], *np.split(np.arange(2 * len(left)), 2), limits)
+
+
 def _key_sets(lines: list[str]) -> list[set]:
     keys, offsets = block_keys(pa.array(lines), 0.9)
     return [set(part) for part in np.split(keys, offsets[1:-1])]
@@ -27,14 +31,14 @@ def _key_sets(lines: list[str]) -> list[set]:
 def test_bounded_distance_agrees_with_the_full_table(pairs):
     left, right, limits = zip(*pairs)
     expected = [edit_distance(one, other) <= limit for one, other, limit in pairs]
-    assert within_edits(left, right, np.array(limits)).tolist() == expected
+    assert _within(left, right, np.array(limits)).tolist() == expected
 
 
 def test_a_very_long_pair_is_measured_exactly():
     line = prose(Random(9), 100_000)
     other = "#".join(line[at : at + 1999] for at in range(0, len(line), 2000)) + "#"
     limits = other.count("#") + np.array([-1, 0])
-    assert within_edits([line] * 2, [other] * 2, limits).tolist() == [False, True]
+    assert _within([line] * 2, [other] * 2, limits).tolist() == [False, True]
 
 
 @settings(deadline=None)
@@ -49,7 +53,7 @@ def test_nine_in_ten_similar_lines_share_a_block_and_unrelated_ones_do_not():
     lines = [prose(random, random.choice([8, 15, 30, 60, 120, 400])) for _ in range(1500)]
     copies = [edited(random, line, random.randint(1, 1 + line.count(" ") // 14)) for line in lines]
     limits = np.array([max(map(len, pair)) // 10 for pair in zip(lines, copies)])
-    similar = within_edits(lines, copies, limits)
+    similar = _within(lines, copies, limits)
     keys = _key_sets(lines)
     found = np.array([bool(one & other) for one, other in zip(keys, _key_sets(copies))])
     assert similar.sum() > 1000 and found[similar].mean() >= 0.9
@@ -63,15 +67,14 @@ def test_the_first_line_of_each_connected_group_stays(spark):
         for _ in range(10):
             lines += [line, edited(random, line, 2)]
             line = line[:5] + random.choice("xyz") + line[6:] + random.choice(["", "s"])
+    template = prose(random, 30)
+    lines += [edited(random, template, random.randint(1, 5)) for _ in range(400)]
     lines = [line for line in random.sample(lines, len(lines)) if line]
     keys = _key_sets(lines)
-    links = (
-        (i, j)
-        for (i, one), (j, other) in combinations(enumerate(lines), 2)
-        if one == other
-        or keys[i] & keys[j]
-        and within_edits([one], [other], np.array([max(len(one), len(other)) // 10]))[0]
-    )
+    pairs = combinations(range(len(lines)), 2)
+    pairs = np.array([(i, j) for i, j in pairs if lines[i] == lines[j] or keys[i] & keys[j]])
+    limits = np.array(list(map(len, lines)))[pairs].max(axis=1) // 10
+    links = pairs[within_edits(lines, *pairs.T, limits)].tolist()
     groups = components(range(len(lines)), links)
     places = {start: range(start, min(start + 7, len(lines))) for start in range(0, len(lines), 7)}
     rows = [(doc_id, "\n".join(lines[at] for at in own)) for doc_id, own in places.items()]
