@@ -42,17 +42,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute the rows once, as a Parquet table.
 
     This costs a little more than `materialize`, but Spark then knows the table's real size.
     Use it for the smaller side of later joins: it is broadcast if it turned out small, without
     the other side being shuffled first. Use it in loops of joins too, where a checkpoint would
     carry along a size estimate that is squared on every pass.
+
+    A `lasting` table is a result of the enclosing `scratch_released` block, and outlives it.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
-    _made_in_block.get([]).append(folder)
+    if not lasting:
+        _made_in_block.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -87,6 +90,13 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, "false")
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """A block of many steps that leaves neither shuffle files nor intermediate tables behind."""
+    with shuffles_released(spark), scratch_released(spark):
+        yield
+
+
 def measure(rows: DataFrame, **aggregates: Column) -> dict:
     """The values of aggregates over all rows, by name.
 
