@@ -28,7 +28,7 @@ from showtally.llm.documents import id_and_text, map_slices, row_key, whole_text
 from showtally.llm.ragged import as_lists, offsets_of, owners, spans
 from showtally.llm.texts import mix, shingle_hash_sets, shingle_hashes, shingle_set, to_list
 from showtally.operators.joins import per_key
-from showtally.operators.lineage import measure, shuffles_released, stage
+from showtally.operators.lineage import measure, stage, working_space
 
 # Small slices stay in the processor's cache through the many hash functions.
 _SLICE_BYTES = 1 << 20
@@ -82,18 +82,18 @@ def drop_contaminated(
 def _search(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> tuple[DataFrame, ...]:
     """Stored tables of all the rows, and of `row_key`, `item_id` and `containment`."""
     items = benchmark.select("item_id", whole_text()).withColumn("item", F.xxhash64("text"))
-    with shuffles_released(docs.sparkSession):
+    with working_space(docs.sparkSession):
         texts = stage(items.select("item", "text").distinct())
         index = stage(_index(texts, rule))
         sizes = measure(index, keys=F.count("*"), windows=F.collect_set("window"))
         known = BloomFilter.of(index.select("key"), sizes["keys"])
-        probes = stage(_probes(docs, rule, sizes["windows"], known))
+        probes = stage(_probes(docs, rule, sizes["windows"], known), lasting=True)
         suspects = probes.where("text IS NOT NULL")
         hits = suspects.select("row_key", F.explode("keys").alias("key")).join(index, "key")
         candidates = stage(hits.select("row_key", "item").distinct()).join(texts, "item")
         contained = _verify(candidates, suspects.select("row_key", "text").distinct(), rule)
         matches = contained.join(items.select("item", "item_id").distinct(), "item")
-        return probes, stage(matches.drop("item"))
+        return probes, stage(matches.drop("item"), lasting=True)
 
 
 def _index(texts: DataFrame, rule: Containment) -> DataFrame:

@@ -80,7 +80,7 @@ reachable(doc_id, reached) AS (
     SELECT doc_id, target FROM reachable JOIN links ON reached = source
 )
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reachable.doc_id) AS n_shingles,
-    min(reached) AS component_id, count(*) - 1 AS n_linked
+    min(reached) AS component_id, count(*) AS component_size
 FROM reachable
 GROUP BY doc_id
 """

@@ -23,7 +23,7 @@ from showtally.llm.frequent import most_frequent
 from showtally.llm.ragged import as_lists, offsets_of, sums, take
 from showtally.llm.texts import to_list
 from showtally.llm.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
-from showtally.operators.lineage import scratch_folder, shuffles_released
+from showtally.operators.lineage import scratch_folder, working_space
 from showtally.sources.files import Location
 
 _ENCODED = "doc_id long, n_tokens long, ids array<int>"
@@ -48,7 +48,7 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 10
     counted = map_slices(texts, count, "word string, count long", _COUNTING_SLICE_BYTES)
     short = counted.where(F.octet_length("word") <= MAX_WORD_BYTES)
     counts = short.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
-    with shuffles_released(docs.sparkSession):
+    with working_space(docs.sparkSession):
         frequent = most_frequent(counts, max_words).select("word")
         entries = map_slices(frequent, with_ids, "word string, ids array<long>").toArrow()
     content = compile_transducer(zip(entries["word"].to_pylist(), entries["ids"].to_pylist()))

@@ -41,7 +41,7 @@ from showtally.llm.parity import BAND_BITS, Sketches, sketch_sets
 from showtally.llm.ragged import as_lists, owners, sums
 from showtally.llm.texts import mix, shingle_hash_sets, shingle_set, to_list
 from showtally.operators.joins import maybe_matching, per_key
-from showtally.operators.lineage import measure, shuffles_released, stage
+from showtally.operators.lineage import measure, stage, working_space
 
 
 @dataclass(frozen=True)
@@ -66,14 +66,14 @@ class _Similarity:
 
 
 def similar_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """`doc_id`, `n_shingles`, `component_id` and `n_linked` for every row.
+    """`doc_id`, `n_shingles`, `component_id` and `component_size` for every row.
 
     Rows are linked if their Jaccard similarity is `threshold` or more. `component_id` is the least
-    id reachable by links, and `n_linked` the number of other rows that are. A row with a null or
-    repeated id takes part like any other; only a component without any id has a null one.
+    id reachable by links. A row with a null or repeated id takes part like any other; only a
+    component without any id has a null one.
     """
     return _grouped(docs, threshold, width).selectExpr(
-        "doc_id", "n_shingles", "first.doc_id AS component_id", "group_size - 1 AS n_linked"
+        "doc_id", "n_shingles", "first.doc_id AS component_id", "group_size AS component_size"
     )
 
 
@@ -93,10 +93,11 @@ def _grouped(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     if not 0.5 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0.5 and at most 1, and width at least 1")
     rule = _Similarity(Fraction(threshold).limit_denominator(10_000), width)
-    with shuffles_released(docs.sparkSession):
+    with working_space(docs.sparkSession):
         entries = stage(_entries(docs, rule))
-        roots = _roots(docs, entries, rule)
-    own = entries.where("at_home").select("doc_id", "row_key", "n_shingles", "node")
+        roots = stage(_roots(docs, entries, rule), lasting=True)
+        own = entries.where("at_home").select("doc_id", "row_key", "n_shingles", "node")
+        own = stage(own, lasting=True)
     rows = with_root(own.where("n_shingles > 0"), roots)
     first, size = F.min(first_document()).alias("first"), F.count("*").alias("group_size")
     alone = {"first": first_document(), "group_size": F.lit(1)}

@@ -42,7 +42,7 @@ from showtally.llm.ragged import as_binary, from_binary, offsets_of, owners, run
 from showtally.llm.simhash import BLOCKS, block_keys
 from showtally.llm.texts import hash_strings, to_list
 from showtally.operators.joins import broadcast_if_small, maybe_matching
-from showtally.operators.lineage import shuffles_released, stage
+from showtally.operators.lineage import stage, working_space
 
 # Up to this size, listing a bucket's pairs is cheaper: one that several have is compared once.
 _SMALL_BUCKET = 16
@@ -71,12 +71,12 @@ def drop_duplicate_lines(
     """
     if not 0.5 < similarity <= 1:
         raise ValueError("similarity must be above 0.5 and at most 1")
-    with shuffles_released(docs.sparkSession):
+    with working_space(docs.sparkSession):
         occurrences = stage(_occurrences(docs, similarity))
         lines = occurrences.where("node IS NOT NULL")
-        surplus = stage(_surplus_lines(lines, _roots(docs, lines, similarity)))
+        surplus = stage(_surplus_lines(lines, _roots(docs, lines, similarity)), lasting=True)
         copies = occurrences.where("line_no = 0").groupBy("row_key").count()
-        docs = once_each(docs, stage(copies.where("count > 1")))
+        docs = once_each(docs, stage(copies.where("count > 1"), lasting=True))
 
     name = unused_name(docs, "surplus")
     surplus = broadcast_if_small(surplus.select(F.struct("row_key", "line_nos").alias(name)))

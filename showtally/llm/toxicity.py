@@ -24,7 +24,7 @@ from showtally.llm.ragged import owners
 from showtally.llm.texts import GOLDEN
 from showtally.llm.toxic_hits import Context, Tokens, context_scores, find_hits, tokens_of
 from showtally.operators.joins import broadcast_if_small
-from showtally.operators.lineage import shuffles_released, stage
+from showtally.operators.lineage import stage, working_space
 
 # Common insults in English, German, French and Spanish, one language to a line.
 SEED_TERMS = frozenset(
@@ -74,7 +74,7 @@ def train(
     labels, about that many are drawn by hash. The lexicon has at most `max_terms` terms.
     """
     toxic = (F.max(F.col("toxic").cast("int")) > 0).alias("toxic")
-    with shuffles_released(docs.sparkSession):
+    with working_space(docs.sparkSession):
         marks = stage(labels.groupBy("doc_id").agg(toxic).dropna())
         drawn = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(marks.count() or 1)) < max_rows)
         labelled = stage(id_and_text(docs).join(broadcast_if_small(drawn), "doc_id").drop("doc_id"))

@@ -23,7 +23,7 @@ def _plain_groups(texts: list, threshold: Fraction, width: int) -> Counter:
         if one and len(one & other) >= threshold * len(one | other)
     )
     groups = components(range(len(texts)), links)
-    return Counter((i, len(sets[i]), min(group), len(group) - 1) for i, group in groups.items())
+    return Counter((i, len(sets[i]), min(group), len(group)) for i, group in groups.items())
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(11, 20), Fraction(9, 10)])
