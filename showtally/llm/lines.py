@@ -41,11 +41,12 @@ from showtally.llm.linking import (
 from showtally.llm.ragged import as_binary, from_binary, offsets_of, owners, run_starts
 from showtally.llm.simhash import BLOCKS, block_keys
 from showtally.llm.texts import hash_strings, to_list
-from showtally.operators.joins import broadcast_if_small, maybe_matching
+from showtally.operators.joins import broadcast_if_small, maybe_matching, per_key
 from showtally.operators.lineage import stage, working_space
 
 # Up to this size, listing a bucket's pairs is cheaper: one that several have is compared once.
 _SMALL_BUCKET = 16
+_SLICE_BYTES = 1 << 20
 
 _SPACED_OUT = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
@@ -109,7 +110,7 @@ def _occurrences(docs: DataFrame, similarity: float) -> DataFrame:
         )
 
     schema = "doc_id long, row_key long, line_no int, node long, keys binary"
-    return map_slices(id_and_text(docs, row_key()), describe, schema)
+    return map_slices(id_and_text(docs, row_key()), describe, schema, _SLICE_BYTES)
 
 
 def _roots(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -125,10 +126,10 @@ def _roots(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
 
     places = maybe_matching(lines.select("node", "row_key", "line_no"), members, ["node"])
     places, place = stage(places.dropDuplicates(["node"])), ["row_key", "line_no"]
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    texts = docs.select(row_key(), whole_text()).select("row_key", numbered)
-    texts = maybe_matching(texts, places, place).join(places, place).select("node", "text")
-    texts = stage(texts.dropDuplicates(["node"]))
+    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "text")
+    holders = maybe_matching(docs.select(row_key(), "text"), places, ["row_key"])
+    texts = maybe_matching(holders.select("row_key", numbered), places, place).join(places, place)
+    texts = stage(texts.select("node", "text").dropDuplicates(["node"]))
     test = {"texts": texts, "are_linked": partial(_are_similar, similarity)}
 
     def verify_open(unsettled: DataFrame) -> DataFrame:
@@ -148,11 +149,12 @@ def _are_similar(similarity: float, lines: pa.Array, left: np.ndarray, right: np
 
 def _surplus_lines(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """`row_key` and `line_nos` of the documents that have lines to lose."""
-    place = F.struct(first_document(), "line_no").alias("place")
-    lines = with_root(lines, broadcast_if_small(roots)).select("root", "row_key", "line_no", place)
-    groups = lines.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    firsts = broadcast_if_small(stage(groups.where("size > 1").drop("size")))
-    surplus = lines.join(firsts, "root").where("place <> first")
+    repeated = lines.groupBy("node").count().where("count > 1").select("node")
+    grouped = repeated.union(roots.select(F.explode(F.array("node", "root"))))
+    place = F.struct(first_document(), "line_no")
+    lines = stage(with_root(maybe_matching(lines.drop("keys"), grouped, ["node"]), roots))
+    firsts = per_key(lines, ["root"], F.min(place).alias("first"))
+    surplus = lines.join(firsts, "root").where(place != F.col("first"))
     return surplus.groupBy("row_key").agg(F.collect_set("line_no").alias("line_nos"))
 
 

@@ -59,11 +59,14 @@ def _votes(lines: pa.Array, gram_bytes: int) -> np.ndarray:
         line = np.flatnonzero(draws > draw)
         data, offsets = from_binary(padded.take(line))
         windows = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=1)
-        hashes = (windows & np.uint64((1 << 8 * gram_bytes) - 1) ^ salt) * GOLDEN
-        hashes ^= hashes >> 32
+        hashes = windows & np.uint64((1 << 8 * gram_bytes) - 1)
+        low, high = hashes.view("<u4").reshape(-1, 2).T
+        hashes ^= salt
         hashes *= GOLDEN
-        chance = (np.minimum(draws[line] - draw, 1) * 2**32).astype(np.uint64)
-        drawn = np.flatnonzero(hashes >> 32 < np.repeat(chance, np.diff(offsets)))
+        low ^= high
+        hashes *= GOLDEN
+        chance = (np.minimum(draws[line] - draw, 1) * 2**32 - 1).astype(np.uint32)
+        drawn = np.flatnonzero(high <= np.repeat(chance, np.diff(offsets)))
         voter = mix(hashes[drawn])
         first_block = np.repeat(line * BLOCKS, np.diff(np.searchsorted(drawn, offsets)))
         votes.append(first_block.view(np.uint64) + voter % BLOCKS << 32 | voter >> 32)
