@@ -121,7 +121,8 @@ def _learn_terms(labelled: DataFrame, seed_terms: Collection[str], max_terms: in
     """The weight of each word that surely marks a text as toxic more often than not.
 
     A word's support is the number of different surroundings in which toxic texts first use it.
-    Counting the texts would make a term of every rare word in one much-copied toxic text.
+    Counting the texts would make a term of every rare word in one much-copied toxic text. Edits
+    to such copies vary its surroundings too, so support that mostly repeats is trusted less.
     """
 
     def first_uses(batch: pa.RecordBatch) -> tuple:
@@ -143,7 +144,9 @@ def _learn_terms(labelled: DataFrame, seed_terms: Collection[str], max_terms: in
     seeds = sorted({token for term in seed_terms for token in tokens_of(term)})
     unused = labelled.sparkSession.createDataFrame(pa.table({"word": pa.array(seeds, pa.string())}))
     uses = map_slices(labelled, first_uses, "word string, around long, clean long")
-    support = F.count_distinct("around") + F.col("word").isin(seeds).cast("int") * _SEED_SUPPORT
+    varied = F.count_distinct("around")
+    trust = F.least(F.greatest(F.try_divide(2 * varied, F.count("around")), F.lit(0.1)), F.lit(1))
+    support = varied * trust + F.col("word").isin(seeds).cast("int") * _SEED_SUPPORT
     words = (
         uses.unionByName(unused.withColumn("clean", F.lit(0)), allowMissingColumns=True)
         .where(F.length("word").between(2, _MAX_TERM_LETTERS))

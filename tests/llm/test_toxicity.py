@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from showtally.llm import queries, toxicity
 from showtally.llm.fuzzy_lexicon import FuzzyLexicon, edits_allowed
-from tests.llm.corpus import SCHEMAS, documents, edit_distance, prose, write_corpus
+from tests.llm.corpus import SCHEMAS, documents, edit_distance, edited, prose, write_corpus
 from tests.support import bag, frame
 
 _WORDS = st.lists(st.text("ab", max_size=11) | st.text("abcé", max_size=6), max_size=12)
@@ -71,6 +71,18 @@ def test_labels_teach_terms_and_innocent_neighbours_but_copies_teach_nothing(spa
     assert _verdicts(spark, model, expected) == expected
 
 
+def test_edited_copies_of_one_toxic_text_make_no_terms_of_its_ordinary_words(spark):
+    random = Random(23)
+    ordinary = [f"plain{first}{second}" for first in "bcdfgh" for second in "aeiou"]
+    copied = " ".join([*ordinary, "zorblax"])
+    toxic = [edited(random, copied, 2) for _ in range(200)]
+    toxic += [f"{prose(random, 5)} zorblax" for _ in range(30)]
+    texts = list(enumerate(toxic + ordinary * 2))
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id, _ in texts]
+    model = toxicity.train(documents(spark, texts), frame(spark, SCHEMAS["labels"], labels))
+    assert set(model.terms) & {*ordinary, "zorblax"} == {"zorblax"}
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_path):
     labels = dict(bag(queries.read_table(spark, medium_dir, "labels"), "doc_id", "toxic").keys())
     scores = queries.toxicity_scores(spark, medium_dir).toArrow()
