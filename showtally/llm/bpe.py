@@ -21,6 +21,7 @@ from showtally.llm.texts import Words, to_list
 
 # Pre-tokens up to this length are merged side by side, at a cost that is quadratic in the length.
 _SHORT_SYMBOLS = 48
+_WORDS_AT_ONCE = 4096
 
 # The white space beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -139,9 +140,13 @@ class Vocabulary:
 
     def encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of each word, and their offsets."""
-        pieces, piece_offsets = self.pre_tokenize(words)
-        ids, id_offsets = self.merge(pieces)
-        return ids, id_offsets[piece_offsets]
+        ids, lengths = [], []
+        for start in range(0, len(words) + 1, _WORDS_AT_ONCE):
+            pieces, piece_offsets = self.pre_tokenize(words[start : start + _WORDS_AT_ONCE])
+            merged, offsets = self.merge(pieces)
+            ids.append(merged)
+            lengths.append(np.diff(offsets[piece_offsets]))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
     def _merge_side_by_side(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
         """Merge one pair of every unfinished pre-token per pass. Absorbed symbols become -1."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm.bpe import Vocabulary, byte_alphabet, spaced_words
-from showtally.llm.documents import id_and_text, map_slices, whole_text
+from showtally.llm.documents import BATCH_BYTES, id_and_text, map_slices, whole_text
 from showtally.llm.frequent import most_frequent
 from showtally.llm.ragged import as_lists, offsets_of, sums, take
 from showtally.llm.texts import to_list
@@ -27,7 +27,6 @@ from showtally.operators.lineage import scratch_folder, working_space
 from showtally.sources.files import Location
 
 _ENCODED = "doc_id long, n_tokens long, ids array<int>"
-_COUNTING_SLICE_BYTES = 16 << 20
 
 
 def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_000) -> str:
@@ -45,7 +44,7 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 10
         return batch["word"], as_lists(*vocabulary.encode_words(to_list(batch["word"])))
 
     texts = docs.select(whole_text())
-    counted = map_slices(texts, count, "word string, count long", _COUNTING_SLICE_BYTES)
+    counted = map_slices(texts, count, "word string, count long", BATCH_BYTES)
     short = counted.where(F.octet_length("word") <= MAX_WORD_BYTES)
     counts = short.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
     with working_space(docs.sparkSession):
@@ -105,7 +104,7 @@ def _encoder(spark: SparkSession, vocabulary: Vocabulary, lexicon: str) -> Calla
     return encode_batch
 
 
-def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], list[str]]:
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
     alphabet, to_bytes = byte_alphabet(), vocabulary.decodes_to_bytes
     spellings = [None] * (max(vocabulary.ids.values()) + 2)
     for token, number in vocabulary.ids.items():
@@ -113,13 +112,15 @@ def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], list[str]]:
         spellings[number] = bytes(map(alphabet.get, token)) if raw else token.encode()
     spellings, unknown = pa.array(spellings, pa.binary()), len(spellings) - 1
 
-    def decode_lists(lists: pa.ListArray) -> list[str]:
+    def decode_lists(lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         tokens = spellings.take(np.where((0 <= ids) & (ids < unknown), ids, unknown))
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        valid = sums(tokens.is_valid().to_numpy(zero_copy_only=False), offsets)
-        by_text = as_lists(tokens.drop_null(), offsets_of(valid))
-        texts = pc.binary_join(by_text, b"" if to_bytes else b" ")
-        return [text.decode(errors="replace") for text in to_list(texts)]
+        if tokens.null_count:
+            offsets = offsets_of(sums(tokens.is_valid().to_numpy(zero_copy_only=False), offsets))
+        texts = pc.binary_join(as_lists(tokens.drop_null(), offsets), b"" if to_bytes else b" ")
+        if not to_bytes:
+            return texts.view(pa.string())
+        return pa.array([text.decode(errors="replace") for text in to_list(texts)])
 
     return decode_lists

@@ -19,7 +19,9 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 def spans(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The positions in all the ranges, one range after another."""
     offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    positions = np.repeat(starts - offsets[:-1], lengths)
+    positions += np.arange(offsets[-1])
+    return positions
 
 
 def take(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, ...]:
