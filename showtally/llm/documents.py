@@ -92,6 +92,8 @@ def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 def _cell_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_primitive(column.type):
         return np.broadcast_to(8, len(column))
+    if pa.types.is_struct(column.type):
+        return sum(map(_cell_bytes, column.flatten()))
     if pa.types.is_list(column.type):
         lengths = pc.list_value_length(column).fill_null(0).to_numpy()
         return sums(_cell_bytes(column.flatten()), offsets_of(lengths))
