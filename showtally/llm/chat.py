@@ -55,7 +55,7 @@ def format_conversations(
     learned_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = 256,
 ) -> DataFrame:
-    """`conv_id`, `part`, `formatted` and `loss_spans`, from `conv_id`, `turn`, `role` and `text`.
+    """`conv_id`, `part`, `n_parts`, `formatted` and `loss_spans` of canonical turns.
 
     A part covers `turns_per_part` turn numbers, so an endless conversation is spread over many
     tasks; its text is that of its parts in order. Each turn of a learned role has one span: the
@@ -67,14 +67,16 @@ def format_conversations(
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     part = F.call_function("div", turn, F.lit(turns_per_part))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", part.alias("part"), turn.alias("turn"), role, text)
+    place = F.struct("conv_id", part.alias("part")).alias("place")
+    n_parts = F.count("*").over(Window.partitionBy("place.conv_id"))
+    places = turns.select(place).distinct().withColumn("n_parts", n_parts)
     # Shuffling first moves each text once, and not beside its escaped copy.
-    rows = rows.repartition("conv_id", "part")
+    rows = turns.select(place, turn.alias("turn"), role, text).repartition("place")
 
     start, separator, end = map(F.lit, (template.start, template.separator, template.end))
     rows = rows.withColumn("body", template.escape(F.col("text")))
     piece = F.concat(start, template.escape(F.col("role")), separator, "body", end)
-    so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    so_far = Window.partitionBy("place").orderBy("turn", "role", "text")
     stop = F.sum(F.length("piece")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     rows = rows.withColumn("piece", piece).withColumn("stop", stop)
 
@@ -83,9 +85,9 @@ def format_conversations(
     span = F.struct(span_start.alias("start"), length.alias("length"))
     pieces = F.sort_array(F.collect_list(F.struct("stop", "piece")))["piece"]
     spans = F.sort_array(F.collect_list(F.when(F.col("role").isin(*learned_roles), span)))
-    return rows.groupBy("conv_id", "part").agg(
-        F.array_join(pieces, "").alias("formatted"), spans.alias("loss_spans")
-    )
+    formatted = F.array_join(pieces, "").alias("formatted")
+    parts = rows.groupBy("place").agg(formatted, spans.alias("loss_spans")).join(places, "place")
+    return parts.select("place.*", "n_parts", "formatted", "loss_spans")
 
 
 def read_turns(formatted: Column, template: Template = BRACKETS) -> Column:
@@ -115,33 +117,37 @@ def conversation_digests(parts: DataFrame, template: Template = BRACKETS) -> Dat
     """Read formatted parts back, and digest each conversation to compare it with its source.
 
     `turns_sha256` covers role, line break, text, line break of every turn, and `loss_sha256` the
-    texts under the mask. SHA-256 cannot be computed piecewise, so this audit, unlike formatting,
-    holds one whole conversation in a row.
+    texts under the mask. A conversation of one part is digested where it lies. SHA-256 cannot be
+    computed piecewise, so this audit, unlike formatting, gathers the parts of a longer one.
     """
 
     def lines(turn: Column) -> Column:
         return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
 
-    def whole(name: str) -> Column:
-        return F.array_join(F.flatten(F.col("parts")[name]), "")
+    def digests(turns: Column, learned: Column) -> Column:
+        turns, learned = F.array_join(turns, ""), F.array_join(learned, "")
+        return F.struct(
+            F.sha2(turns, 256).alias("turns_sha256"),
+            F.length(learned).cast("long").alias("loss_chars"),
+            F.sha2(learned, 256).alias("loss_sha256"),
+        )
 
-    formatted = F.col("formatted")
-    part = F.struct(
-        "part",
-        F.transform(read_turns(formatted, template), lines).alias("turns"),
-        read_learned(formatted, F.col("loss_spans"), template).alias("learned"),
-    )
-    read_back = parts.select("conv_id", part.alias("part"), F.length(formatted).alias("chars"))
-    gathered = read_back.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("part")).alias("parts"),
-        F.sum(F.size("part.turns")).alias("n_turns"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    return gathered.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(whole("turns"), 256).alias("turns_sha256"),
-        F.length(whole("learned")).cast("long").alias("loss_chars"),
-        F.sha2(whole("learned"), 256).alias("loss_sha256"),
-        "formatted_chars",
+    formatted, single = F.col("formatted"), F.col("n_parts") == 1
+    read_back = {
+        "turns": F.transform(read_turns(formatted, template), lines),
+        "learned": read_learned(formatted, F.col("loss_spans"), template),
+    }
+    one_of_several = F.when(~single, F.struct("part", "turns", "learned"))
+    gathered = (
+        parts.withColumns(read_back)
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length(formatted)).alias("formatted_chars"),
+            F.max(F.when(single, digests(F.col("turns"), F.col("learned")))).alias("digests"),
+            F.sort_array(F.collect_list(one_of_several)).alias("parts"),
+        )
     )
+    of_several = digests(F.flatten("parts.turns"), F.flatten("parts.learned"))
+    digested = gathered.withColumn("digests", F.coalesce("digests", of_several))
+    return digested.select("conv_id", "n_turns", "digests.*", "formatted_chars")

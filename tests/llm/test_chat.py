@@ -121,10 +121,10 @@ def test_hostile_conversations_read_back_exactly(spark, template):
 def test_an_endless_conversation_is_formatted_in_parts_and_without_python(spark):
     turns = frame(spark, TURNS, [(1, turn, "user", "x") for turn in range(20_000)])
     parts = chat.format_conversations(canonical_turns(turns))
-    sizes = parts.select(F.size(chat.read_turns(F.col("formatted"))))
-    assert bag(sizes) == {(256,): 78, (32,): 1}
+    sizes = parts.select(F.size(chat.read_turns(F.col("formatted"))), "n_parts")
+    assert bag(sizes) == {(256, 79): 78, (32, 79): 1}
     plan = final_plan(parts)
-    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+    assert plan.count("REPARTITION_BY_COL") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
 def test_no_turns_give_no_conversations(spark):
