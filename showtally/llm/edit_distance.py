@@ -10,7 +10,7 @@ import numpy as np
 
 from showtally.llm.ragged import offsets_of, run_offsets
 
-_UNREACHED = -(1 << 40)
+_UNREACHED = -(1 << 30)
 _COMPARISONS_AT_ONCE = 1 << 18
 
 
@@ -18,7 +18,7 @@ def within_edits(
     texts: Sequence[str], left: np.ndarray, right: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
     """Whether the texts at each pair of positions are at most that pair's limit apart."""
-    lengths = np.fromiter(map(len, texts), np.int64)
+    lengths = np.fromiter(map(len, texts), np.int32)
     starts = offsets_of(lengths + 1)
     # Each text ends with a mark, which differs between the two sides so that it never matches.
     codes = np.tile(np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.int32), (2, 1))
@@ -34,29 +34,38 @@ def within_edits(
 
 
 def _reach_the_end(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, limits: np.ndarray):
+    """`reach` has, for each pair and diagonal, how far into the left text the edits so far get.
+
+    On a diagonal beyond either text it rests on that text's end mark, where it does no harm.
+    """
     within, pairs = np.zeros(len(limits), bool), np.arange(len(limits))
-    # For each pair and diagonal: how far into the left text the edits so far can get.
-    reach, edits = np.zeros((len(pairs), 1), np.int64), 0
+    goals = sizes[1] - sizes[0]
+    reach, edits = np.zeros((len(pairs), 1), np.int32), 0
     while len(pairs):
-        diagonal = np.arange(-edits, edits + 1)
-        size, goal = sizes[0, pairs], sizes[1, pairs] - sizes[0, pairs]
-        reach = np.minimum(reach, size + np.minimum(goal - diagonal, 0))
-        inside = reach >= np.maximum(-diagonal, 0)
-        here, there = starts[0, pairs] + reach, starts[1, pairs] + reach + diagonal
-        reach[inside] += _common_runs(*codes, here[inside], there[inside])
-        reach[~inside] = _UNREACHED
-        within[pairs] = ((diagonal == goal) & (reach == size)).any(axis=1)
+        half = reach.shape[1] // 2
+        diagonal, size = np.arange(-half, half + 1, dtype=np.int32), sizes[0, pairs]
+        np.minimum(reach, np.minimum(size, sizes[1, pairs] - diagonal), out=reach)
+        here, there = starts[0, pairs] + reach, starts[1, pairs] + (reach + diagonal)
+        reach += _common_runs(*codes, here.ravel(), there.ravel()).reshape(reach.shape)
+        on_goal = np.take_along_axis(reach, goals[pairs].clip(-half, half) + half, axis=1)
+        within[pairs] = ((on_goal == size) & (np.abs(goals[pairs]) <= half)).ravel()
+
         going = ~within[pairs] & (edits < limits[pairs])
-        wider = np.pad(reach[going], ((0, 0), (2, 2)), constant_values=_UNREACHED)
-        reach = np.maximum(wider[:, :-2], np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1)
         pairs, edits = pairs[going], edits + 1
+        wider = np.full((len(pairs), 2 * half + 5), _UNREACHED, np.int32)
+        wider[:, 2:-2] = reach[going]
+        # Diagonals from which no pair has enough edits left to get back to its goal are dropped.
+        useful = (limits[pairs] - edits + np.abs(goals[pairs, 0])).max(initial=0)
+        if useless := max(half + 1 - useful, 0):
+            wider = wider[:, useless:-useless]
+        reach = np.maximum(wider[:, :-2], np.maximum(wider[:, 1:-1], wider[:, 2:]) + 1)
     return within
 
 
 def _common_runs(one: np.ndarray, other: np.ndarray, here: np.ndarray, there: np.ndarray):
     """How many code points agree from each pair of places on, compared in growing strides."""
-    runs = (one[here] == other[there]).astype(np.int64)
-    running, stride = np.flatnonzero(runs), 1
+    runs = np.zeros(len(here), np.int32)
+    running, stride = np.flatnonzero(one.take(here) == other.take(there)), 1
     while len(running):
         stride = min(4 * stride, _COMPARISONS_AT_ONCE // len(running) + 1)
         ahead = runs[running, None] + np.arange(stride)
