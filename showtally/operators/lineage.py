@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from showtally.sources.files import Location
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
+# The folders that each open `scratch_released` block will remove, the innermost block first.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a result that is read several times."""
     shared_folder(rows.sparkSession)
     rows = rows.checkpoint()
-    if (made := _made_in_block.get(None)) is not None:
-        made.append(rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    if blocks := _open_blocks.get():
+        blocks[0].append(rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return rows
 
 
@@ -50,12 +52,13 @@ def stage(rows: DataFrame, lasting: bool = False) -> DataFrame:
     the other side being shuffled first. Use it in loops of joins too, where a checkpoint would
     carry along a size estimate that is squared on every pass.
 
-    A `lasting` table is a result of the enclosing `scratch_released` block, and outlives it.
+    A `lasting` table is a result of the enclosing `scratch_released` block, and outlives it. It
+    then belongs to the block around that one, if there is any.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
-    if not lasting:
-        _made_in_block.get([]).append(folder)
+    if blocks := _open_blocks.get()[1 if lasting else 0 :]:
+        blocks[0].append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -64,11 +67,11 @@ def stage(rows: DataFrame, lasting: bool = False) -> DataFrame:
 def scratch_released(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that `materialize` and `stage` made within it."""
     made = []
-    outer = _made_in_block.set(made)
+    outer = _open_blocks.set((made, *_open_blocks.get()))
     try:
         yield
     finally:
-        _made_in_block.reset(outer)
+        _open_blocks.reset(outer)
         for folder in made:
             Location(spark, folder).remove()
 
