@@ -5,6 +5,7 @@ but the last return those documents' columns, extra ones included. An empty tabl
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from showtally.llm.jaccard import keep_one_per_group
 from showtally.llm.lines import drop_duplicate_lines
 from showtally.llm.quality import WORD, keep_good
 from showtally.llm.queries import ENCODING_VOCABULARY, read_table
-from showtally.operators.lineage import stage
+from showtally.operators.lineage import scratch_released, stage
 from showtally.session import build_session
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, as null and empty texts do."""
@@ -66,12 +69,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written to shared storage and read back.
+
+    A stage's working tables and its predecessor's result are removed once its own is written, so
+    at most two versions of the corpus are stored at a time, and only the last one stays.
+    """
+    if not stages:
+        return _on_all_cores(read_table(spark, sf_dir))
+    *earlier, (_, apply) = stages
+    with scratch_released(spark):
+        docs = run(spark, sf_dir, earlier)
+        return stage(apply(spark, docs, sf_dir), lasting=True)
+
+
+def _on_all_cores(docs: DataFrame) -> DataFrame:
+    """The same rows, dealt out anew if they lie in so few row groups that most cores would idle."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    filled_splits = docs.select(F.spark_partition_id()).distinct().count()
+    return stage(docs.repartition(cores)) if 2 * filled_splits < cores else docs
 
 
 if __name__ == "__main__":
