@@ -1,10 +1,12 @@
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
 from showtally.llm.__main__ import main
-from showtally.llm.queries import ENCODING_VOCABULARY
+from showtally.llm.queries import ENCODING_VOCABULARY, read_table
 from tests.llm.corpus import (
     CLASHING_NAMES,
     ODD_TEXTS,
@@ -38,6 +40,33 @@ def test_every_stage_takes_effect(spark, tmp_path):
     }
 
 
+def test_a_run_keeps_its_input_and_result_and_no_table_in_between(spark, tmp_path):
+    inputs, stored = [], []
+
+    def is_stored(files):
+        return any(Path(urlparse(file).path).exists() for file in files)
+
+    def watch(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles())
+        stored.append(list(map(is_stored, inputs[1:])))
+        return docs
+
+    folder = write_corpus(tmp_path, documents=[(1, "one"), (2, "two")])
+    result = corpus_pipeline.run(spark, folder, [("watch", watch)] * 4)
+    assert stored == [[], [True], [False, True], [False, False, True]]
+    assert not is_stored(inputs[-1])
+    assert bag(result) == bag(read_table(spark, folder))
+
+
+@pytest.mark.parametrize("files", [1, 64])
+def test_every_row_is_kept_and_most_cores_get_some_however_many_files(spark, tmp_path, files):
+    docs = documents(spark, list(enumerate(ODD_TEXTS)) * 60)
+    docs.repartition(files).write.parquet(f"{tmp_path}/documents.parquet")
+    dealt = corpus_pipeline.run(spark, str(tmp_path), [])
+    assert bag(dealt) == bag(docs)
+    assert 2 * len(dealt.inputFiles()) >= spark.sparkContext.defaultParallelism
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
 
