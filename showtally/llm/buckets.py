@@ -9,6 +9,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def shared_keys(
     def scatter(batch: pa.RecordBatch) -> tuple:
         keys, nodes = keys_of(batch)
         shard = shard_of(keys, shards)
-        shared = pd.Index(keys).duplicated(keep=False)
+        shared = _repeated(keys)
         surplus = np.flatnonzero(shared)[pd.Index(keys[shared]).duplicated()]
         shard[surplus] = shard_of(mix(keys[surplus] ^ nodes[surplus]), shards)
         order = np.argsort(shard, kind="stable")
@@ -58,8 +59,9 @@ def shared_keys(
 
     def gather(table: pa.Table) -> pa.Table:
         kinds = {"key": np.int64, "node": np.int64, "shared": bool}
-        found = pd.DataFrame({name: from_binary(table[name], kinds[name])[0] for name in kinds})
-        found = _shared(_shared(found).groupby(["key", "node"], as_index=False, sort=False).any())
+        columns = {name: from_binary(table[name], kind)[0] for name, kind in kinds.items()}
+        found = _shared(pd.DataFrame(columns, copy=False))
+        found = _shared(found.groupby(["key", "node"], as_index=False, sort=False).any())
         return pa.table({"key": found["key"], "node": found["node"]})
 
     packed = map_slices(rows, scatter, "shard long, key binary, node binary, shared binary")
@@ -68,4 +70,11 @@ def shared_keys(
 
 
 def _shared(entries: pd.DataFrame) -> pd.DataFrame:
-    return entries[entries["shared"] | entries["key"].duplicated(keep=False)]
+    return entries[entries["shared"] | _repeated(entries["key"].to_numpy())]
+
+
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Flags the keys that occur twice or more. Sorting finds them, so only those few are hashed."""
+    ordered = np.sort(keys)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    return pc.is_in(keys, pa.array(twice)).to_numpy(zero_copy_only=False)
