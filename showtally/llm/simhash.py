@@ -78,10 +78,28 @@ def _majorities(votes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The line, number and bits of each block that has a quorum."""
     offsets = run_offsets(votes >> 32)
     voters = np.diff(offsets)
-    # One byte for each bit, so that a 64-bit addition counts the votes on eight bits.
-    ballots = np.unpackbits(mix(votes & 0xFFFFFFFF).view(np.uint8)).view(np.uint64).reshape(-1, 8)
-    ayes = np.add.reduceat(ballots, offsets[:-1]).view(np.uint8)
-    bits = np.packbits(ayes > (voters // 2).astype(np.uint8)[:, None]).view(np.uint64)
-    line, block = np.divmod(votes[offsets[:-1]] >> 32, BLOCKS)
-    quorate = voters >= QUORUM
-    return line[quorate], block[quorate], bits[quorate]
+    quorate = np.flatnonzero(voters >= QUORUM)
+    starts = offsets[quorate]
+    line, block = np.divmod(votes[starts] >> 32, BLOCKS)
+    return line, block, majority_bits(mix(votes & 0xFFFFFFFF), starts, voters[quorate])
+
+
+def majority_bits(ballots: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each range of 64-bit ballots, the bits that are set in more than half of them.
+
+    A range's 64 counters lie side by side, one word for each binary digit. They count down from
+    half its size, and a bit has won once its counter borrows beyond the last digit.
+    """
+    largest = int(sizes.max(initial=0))
+    order = np.argsort(sizes.astype(np.min_scalar_type(largest)), kind="stable")
+    starts, sizes = starts[order], sizes[order]
+    digits = [-(sizes >> place & 1).astype(np.uint64) for place in range(1, largest.bit_length())]
+    won, bits = np.zeros((2, len(order)), np.uint64)
+    for turn, finished in enumerate(np.searchsorted(sizes, np.arange(largest), "right")):
+        borrow = ballots[turn:][starts[finished:]]
+        for digit in digits:
+            digit[finished:] ^= borrow
+            borrow &= digit[finished:]
+        won[finished:] |= borrow
+    bits[order] = won
+    return bits
