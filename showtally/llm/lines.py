@@ -14,6 +14,7 @@ hash of the text deciding between equal ones, and the earliest within its docume
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -38,7 +39,7 @@ from showtally.llm.linking import (
     pairs_across_groups,
     with_root,
 )
-from showtally.llm.ragged import as_binary, from_binary, offsets_of, owners, run_starts
+from showtally.llm.ragged import as_binary, from_binary, owners
 from showtally.llm.simhash import BLOCKS, block_keys
 from showtally.llm.texts import hash_strings, to_list
 from showtally.operators.joins import broadcast_if_small, maybe_matching, per_key
@@ -47,6 +48,8 @@ from showtally.operators.lineage import stage, working_space
 # Up to this size, listing a bucket's pairs is cheaper: one that several have is compared once.
 _SMALL_BUCKET = 16
 _SLICE_BYTES = 1 << 20
+_NODES_PER_PACK = 1024
+_PACKED = {"nodes": np.uint64, "key_counts": np.uint8, "keys": np.uint64}
 
 _SPACED_OUT = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
@@ -74,8 +77,9 @@ def drop_duplicate_lines(
         raise ValueError("similarity must be above 0.5 and at most 1")
     with working_space(docs.sparkSession):
         occurrences = stage(_occurrences(docs, similarity))
-        lines = occurrences.where("node IS NOT NULL")
-        surplus = stage(_surplus_lines(lines, _roots(docs, lines, similarity)), lasting=True)
+        lines = occurrences.where("node IS NOT NULL").drop(*_PACKED)
+        packs = occurrences.where("length(keys) > 0").select(*_PACKED)
+        surplus = stage(_surplus_lines(lines, _roots(docs, lines, packs, similarity)), lasting=True)
         copies = occurrences.where("line_no = 0").groupBy("row_key").count()
         docs = once_each(docs, stage(copies.where("count > 1"), lasting=True))
 
@@ -90,7 +94,7 @@ def drop_duplicate_lines(
 
 
 def _occurrences(docs: DataFrame, similarity: float) -> DataFrame:
-    """One row for each line. Only a node's first row in each slice carries its `keys`."""
+    """One row for each line. A few rows of each slice carry the keys of all its nodes, packed."""
 
     def describe(batch: pa.RecordBatch) -> tuple:
         by_text = pc.split_pattern(batch["text"], "\n")
@@ -99,28 +103,33 @@ def _occurrences(docs: DataFrame, similarity: float) -> DataFrame:
         lines = normalise(by_text.flatten()).dictionary_encode()
         codes = lines.indices.to_numpy()
         blank = pc.binary_length(lines.dictionary).to_numpy() == 0
-        keys, key_offsets = block_keys(lines.dictionary, similarity)
-        first_of_node = run_starts(np.maximum.accumulate(codes))
+        nodes = hash_strings(lines.dictionary)
+        keys, key_offsets = block_keys(lines.dictionary.filter(~blank), similarity)
+        key_counts = np.diff(key_offsets).astype(_PACKED["key_counts"])
+        packs_before = -(-np.arange(len(row) + 1) // _NODES_PER_PACK)
+        bounds = np.minimum(packs_before * _NODES_PER_PACK, len(key_counts))
         return (
             batch["doc_id"].take(row),
             batch["row_key"].take(row),
             np.arange(len(row)) - offsets[row],
-            pa.array(hash_strings(lines.dictionary).view(np.int64)[codes], mask=blank[codes]),
-            as_binary(keys, key_offsets[offsets_of(first_of_node)]),
+            pa.array(nodes.view(np.int64)[codes], mask=blank[codes]),
+            as_binary(nodes[~blank], bounds),
+            as_binary(key_counts, bounds),
+            as_binary(keys, key_offsets[bounds]),
         )
 
-    schema = "doc_id long, row_key long, line_no int, node long, keys binary"
+    schema = """doc_id long, row_key long, line_no int, node long,
+        nodes binary, key_counts binary, keys binary"""
     return map_slices(id_and_text(docs, row_key()), describe, schema, _SLICE_BYTES)
 
 
-def _roots(docs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _roots(docs: DataFrame, lines: DataFrame, packs: DataFrame, similarity: float) -> DataFrame:
     def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        nodes, rows = np.unique(batch["node"], return_index=True)
-        keys, offsets = from_binary(batch["keys"].take(rows), np.uint64)
-        return keys, nodes.view(np.uint64)[owners(offsets)]
+        nodes, counts, keys = (from_binary(batch[name], kind)[0] for name, kind in _PACKED.items())
+        fresh = ~pd.Index(nodes).duplicated()
+        return keys[np.repeat(fresh, counts)], np.repeat(nodes, counts * fresh)
 
-    keyed = lines.where("length(keys) > 0").select("node", "keys")
-    shared = shared_keys(keyed, keys_of, BLOCKS * lines.count())
+    shared = shared_keys(packs, keys_of, BLOCKS * lines.count())
     weight = F.sum(F.log("bucket_size")).over(Window.partitionBy("node"))
     members = stage(shared.select("key", "node", weight.alias("weight")))
 
@@ -152,7 +161,7 @@ def _surplus_lines(lines: DataFrame, roots: DataFrame) -> DataFrame:
     repeated = lines.groupBy("node").count().where("count > 1").select("node")
     grouped = repeated.union(roots.select(F.explode(F.array("node", "root"))))
     place = F.struct(first_document(), "line_no")
-    lines = stage(with_root(maybe_matching(lines.drop("keys"), grouped, ["node"]), roots))
+    lines = stage(with_root(maybe_matching(lines, grouped, ["node"]), roots))
     firsts = per_key(lines, ["root"], F.min(place).alias("first"))
     surplus = lines.join(firsts, "root").where(place != F.col("first"))
     return surplus.groupBy("row_key").agg(F.collect_set("line_no").alias("line_nos"))

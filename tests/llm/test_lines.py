@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from showtally.llm.edit_distance import within_edits
 from showtally.llm.lines import drop_duplicate_lines, normalise
-from showtally.llm.simhash import block_keys
+from showtally.llm.ragged import offsets_of
+from showtally.llm.simhash import block_keys, majority_bits
 from tests.llm.corpus import components, documents, edit_distance, edited, prose
 from tests.support import bag
 
@@ -48,6 +49,18 @@ def test_normalising_folds_case_punctuation_and_spacing(lines):
     assert normalise(pa.array(lines, pa.string())).to_pylist() == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1), max_size=40), max_size=8))
+def test_a_bit_wins_with_more_than_half_of_the_ballots(polls):
+    offsets = offsets_of(list(map(len, polls)))
+    ballots = np.array([ballot for poll in polls for ballot in poll], np.uint64)
+    expected = [
+        sum(1 << bit for bit in range(64) if 2 * sum(one >> bit & 1 for one in poll) > len(poll))
+        for poll in polls
+    ]
+    assert majority_bits(ballots, offsets[:-1], np.diff(offsets)).tolist() == expected
+
+
 def test_nine_in_ten_similar_lines_share_a_block_and_unrelated_ones_do_not():
     random = Random(10)
     lines = [prose(random, random.choice([8, 15, 30, 60, 120, 400])) for _ in range(1500)]
@@ -84,6 +97,18 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     }
 
 
+def test_near_copies_are_found_all_through_a_text_of_thousands_of_lines(spark):
+    random = Random(24)
+    lines = [prose(random, 15) for _ in range(2500)]
+    copies = [f"{line}s" for line in lines]
+    keyed = zip(copies, _key_sets(lines), _key_sets(copies))
+    without_common_block = [copy for copy, one, other in keyed if not one & other]
+    assert len(without_common_block) <= 2
+    rows = [(1, "\n\n".join(lines)), (2, "\n".join(copies))]
+    cleaned = bag(drop_duplicate_lines(documents(spark, rows)), "doc_id", "text")
+    assert cleaned == Counter([rows[0], (2, "\n".join(without_common_block))])
+
+
 def test_a_corpus_worked_by_hand(spark):
     notice = "Subscribe to our weekly newsletter for more stories like this one"
     rows = [
