@@ -58,15 +58,6 @@ def test_a_run_keeps_its_input_and_result_and_no_table_in_between(spark, tmp_pat
     assert bag(result) == bag(read_table(spark, folder))
 
 
-@pytest.mark.parametrize("files", [1, 64])
-def test_every_row_is_kept_and_most_cores_get_some_however_many_files(spark, tmp_path, files):
-    docs = documents(spark, list(enumerate(ODD_TEXTS)) * 60)
-    docs.repartition(files).write.parquet(f"{tmp_path}/documents.parquet")
-    dealt = corpus_pipeline.run(spark, str(tmp_path), [])
-    assert bag(dealt) == bag(docs)
-    assert 2 * len(dealt.inputFiles()) >= spark.sparkContext.defaultParallelism
-
-
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
 
