@@ -76,20 +76,13 @@ def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> D
     at most two versions of the corpus are stored at a time, and only the last one stays.
     """
     if not stages:
-        return _on_all_cores(read_table(spark, sf_dir))
+        return read_table(spark, sf_dir)
     *earlier, (_, apply) = stages
     with scratch_released(spark):
         docs = run(spark, sf_dir, earlier)
         return stage(apply(spark, docs, sf_dir), lasting=True)
 
 
-def _on_all_cores(docs: DataFrame) -> DataFrame:
-    """The same rows, dealt out anew if they lie in so few row groups that most cores would idle."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    filled_splits = docs.select(F.spark_partition_id()).distinct().count()
-    return stage(docs.repartition(cores)) if 2 * filled_splits < cores else docs
-
-
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder of the input tables")
