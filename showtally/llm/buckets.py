@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtally.llm.documents import map_slices
+from showtally.llm.documents import SLICE_BYTES, map_slices
 from showtally.llm.ragged import as_binary, from_binary, run_offsets
 from showtally.llm.texts import mix
 from showtally.operators.joins import per_key
@@ -21,6 +21,8 @@ from showtally.operators.lineage import stage
 
 KEYS_PER_SHARD = 1_000_000
 
+KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
 
 def shard_count(spark: SparkSession, key_count: int) -> int:
     """Enough shards for each to fit in a task's memory, and to keep all cores busy."""
@@ -32,12 +34,16 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
 
 
-def shared_keys(
-    rows: DataFrame,
-    keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    key_count: int,
+def shared_keys(rows: DataFrame, keys_of: KeysOf, key_count: int) -> DataFrame:
+    """The `bucket_members`, each with its `bucket_size`."""
+    members = bucket_members(rows, keys_of, key_count)
+    return members.join(per_key(members, ["key"], F.count("*").alias("bucket_size")), "key")
+
+
+def bucket_members(
+    rows: DataFrame, keys_of: KeysOf, key_count: int, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """`key`, `node` and `bucket_size` for each key that two or more nodes have.
+    """A stored table of `key` and `node` for each key that two or more nodes have.
 
     `keys_of` gives a slice's distinct pairs of key and node as two unsigned arrays, about
     `key_count` in all. A key that repeats within a slice is known to be shared: only one of its
@@ -64,9 +70,9 @@ def shared_keys(
         found = _shared(found.groupby(["key", "node"], as_index=False, sort=False).any())
         return pa.table({"key": found["key"], "node": found["node"]})
 
-    packed = map_slices(rows, scatter, "shard long, key binary, node binary, shared binary")
-    members = stage(packed.groupBy("shard").applyInArrow(gather, "key long, node long"))
-    return members.join(per_key(members, ["key"], F.count("*").alias("bucket_size")), "key")
+    schema = "shard long, key binary, node binary, shared binary"
+    packed = map_slices(rows, scatter, schema, slice_bytes)
+    return stage(packed.groupBy("shard").applyInArrow(gather, "key long, node long"))
 
 
 def _shared(entries: pd.DataFrame) -> pd.DataFrame:

@@ -4,14 +4,14 @@ Texts are split at line feeds. A line is normalised to lower case, with each run
 punctuation and white space as one space; if nothing is left, it is never removed. Lines that are
 then equal are one node, named by a 64-bit digest. Two nodes are linked if their fingerprints agree
 in a block (see `simhash`) and their edit similarity, 1 - distance / longer length, is at least
-`similarity`. Equal lines are always found and no dissimilar ones are linked, but a pair close to
-the threshold may share no block.
+`similarity`. Equal lines are always found and no dissimilar ones are linked, but a pair right at
+the threshold shares no block with a small probability, which `simhash` states.
 
 Of each connected group the first occurrence stays: that of the least id, with null ids last and a
 hash of the text deciding between equal ones, and the earliest within its document.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.llm.buckets import shared_keys
+from showtally.llm.buckets import bucket_members
 from showtally.llm.documents import (
+    SLICE_BYTES,
     first_document,
     id_and_text,
     let,
@@ -29,7 +30,6 @@ from showtally.llm.documents import (
     once_each,
     row_key,
     unused_name,
-    whole_text,
 )
 from showtally.llm.edit_distance import within_edits
 from showtally.llm.linking import (
@@ -40,16 +40,19 @@ from showtally.llm.linking import (
     with_root,
 )
 from showtally.llm.ragged import as_binary, from_binary, owners
-from showtally.llm.simhash import BLOCKS, block_keys
+from showtally.llm.simhash import Layout, keys_in, layouts_for
 from showtally.llm.texts import hash_strings, to_list
 from showtally.operators.joins import broadcast_if_small, maybe_matching, per_key
-from showtally.operators.lineage import stage, working_space
+from showtally.operators.lineage import measure, scratch_released, stage, working_space
 
 # Up to this size, listing a bucket's pairs is cheaper: one that several have is compared once.
 _SMALL_BUCKET = 16
 _SLICE_BYTES = 1 << 20
-_NODES_PER_PACK = 1024
-_PACKED = {"nodes": np.uint64, "key_counts": np.uint8, "keys": np.uint64}
+
+# All keys together outweigh the text, so they are shuffled in passes that reuse the same disk.
+_PASS_KEYS_PER_LINE = 20
+_SMALLEST_PASS = 12_000_000
+_KEYS_PER_SLICE = 500_000
 
 _SPACED_OUT = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
@@ -76,10 +79,10 @@ def drop_duplicate_lines(
     if not 0.5 < similarity <= 1:
         raise ValueError("similarity must be above 0.5 and at most 1")
     with working_space(docs.sparkSession):
-        occurrences = stage(_occurrences(docs, similarity))
-        lines = occurrences.where("node IS NOT NULL").drop(*_PACKED)
-        packs = occurrences.where("length(keys) > 0").select(*_PACKED)
-        surplus = stage(_surplus_lines(lines, _roots(docs, lines, packs, similarity)), lasting=True)
+        occurrences = stage(_occurrences(docs))
+        lines = occurrences.where("node IS NOT NULL").drop("length", "text")
+        texts = occurrences.where("length > 0").select("node", "length", "text")
+        surplus = stage(_surplus_lines(lines, _roots(texts, similarity)), lasting=True)
         copies = occurrences.where("line_no = 0").groupBy("row_key").count()
         docs = once_each(docs, stage(copies.where("count > 1"), lasting=True))
 
@@ -93,8 +96,8 @@ def drop_duplicate_lines(
     return joined.withColumns(changes).drop(name)
 
 
-def _occurrences(docs: DataFrame, similarity: float) -> DataFrame:
-    """One row for each line. A few rows of each slice carry the keys of all its nodes, packed."""
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """One row for each line. A node's first row in a slice has its normal `text` and `length`."""
 
     def describe(batch: pa.RecordBatch) -> tuple:
         by_text = pc.split_pattern(batch["text"], "\n")
@@ -104,41 +107,62 @@ def _occurrences(docs: DataFrame, similarity: float) -> DataFrame:
         codes = lines.indices.to_numpy()
         blank = pc.binary_length(lines.dictionary).to_numpy() == 0
         nodes = hash_strings(lines.dictionary)
-        keys, key_offsets = block_keys(lines.dictionary.filter(~blank), similarity)
-        key_counts = np.diff(key_offsets).astype(_PACKED["key_counts"])
-        packs_before = -(-np.arange(len(row) + 1) // _NODES_PER_PACK)
-        bounds = np.minimum(packs_before * _NODES_PER_PACK, len(key_counts))
+        texts = lines.dictionary.take(pa.array(codes, mask=pd.Index(codes).duplicated()))
         return (
             batch["doc_id"].take(row),
             batch["row_key"].take(row),
             np.arange(len(row)) - offsets[row],
             pa.array(nodes.view(np.int64)[codes], mask=blank[codes]),
-            as_binary(nodes[~blank], bounds),
-            as_binary(key_counts, bounds),
-            as_binary(keys, key_offsets[bounds]),
+            pc.utf8_length(texts),
+            texts,
         )
 
-    schema = """doc_id long, row_key long, line_no int, node long,
-        nodes binary, key_counts binary, keys binary"""
+    schema = "doc_id long, row_key long, line_no int, node long, length int, text string"
     return map_slices(id_and_text(docs, row_key()), describe, schema, _SLICE_BYTES)
 
 
-def _roots(docs: DataFrame, lines: DataFrame, packs: DataFrame, similarity: float) -> DataFrame:
-    def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        nodes, counts, keys = (from_binary(batch[name], kind)[0] for name, kind in _PACKED.items())
-        fresh = ~pd.Index(nodes).duplicated()
-        return keys[np.repeat(fresh, counts)], np.repeat(nodes, counts * fresh)
+def _passes(texts: DataFrame, layouts: list[Layout]) -> list[dict[Layout, int]]:
+    """All the blocks, dealt out over passes, with the number of keys that each portion gives."""
+    fitting = (F.count_if(F.col("length").between(own.shortest, own.longest)) for own in layouts)
+    counts = measure(texts, counts=F.array(*fitting))["counts"]
+    room = max(_PASS_KEYS_PER_LINE * sum(counts), _SMALLEST_PASS)
+    passes = [{}]
+    for layout, count in zip(layouts, counts):
+        for portion in layout.split(room // max(count, 1)):
+            key_count = count * len(portion.blocks)
+            if sum(passes[-1].values()) + key_count > room:
+                passes.append({})
+            passes[-1][portion] = key_count
+    return passes
+
 
-    shared = shared_keys(packs, keys_of, BLOCKS * lines.count())
+def _buckets(texts: DataFrame, portions: dict[Layout, int]) -> DataFrame:
+    """`key` and `node` of one pass. Near copies share many blocks, so its members name a bucket."""
+
+    def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        batch = batch.filter(~pd.Index(batch["node"].to_numpy()).duplicated())
+        keys, lines = keys_in(batch["text"], list(portions))
+        return keys, batch["node"].to_numpy().view(np.uint64)[lines]
+
+    lengths = min(own.shortest for own in portions), max(own.longest for own in portions)
+    texts = texts.where(F.col("length").between(*lengths)).drop("length")
+    bytes_per_key = min((own.shortest + 8) / len(own.blocks) for own in portions)
+    slice_bytes = min(int(_KEYS_PER_SLICE * bytes_per_key), SLICE_BYTES)
+    name = F.expr("xxhash64(sum(node >> 32), sum(node & 4294967295)) AS name")
+    with scratch_released(texts.sparkSession):
+        members = bucket_members(texts, keys_of, sum(portions.values()), slice_bytes)
+        named = members.join(per_key(members, ["key"], name), "key")
+        return stage(named.selectExpr("name AS key", "node").distinct(), lasting=True)
+
+
+def _roots(texts: DataFrame, similarity: float) -> DataFrame:
+    found = [_buckets(texts, portions) for portions in _passes(texts, layouts_for(similarity))]
+    shared = stage(reduce(DataFrame.union, found).distinct())
+    shared = shared.join(per_key(shared, ["key"], F.count("*").alias("bucket_size")), "key")
     weight = F.sum(F.log("bucket_size")).over(Window.partitionBy("node"))
     members = stage(shared.select("key", "node", weight.alias("weight")))
 
-    places = maybe_matching(lines.select("node", "row_key", "line_no"), members, ["node"])
-    places, place = stage(places.dropDuplicates(["node"])), ["row_key", "line_no"]
-    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "text")
-    holders = maybe_matching(docs.select(row_key(), "text"), places, ["row_key"])
-    texts = maybe_matching(holders.select("row_key", numbered), places, place).join(places, place)
-    texts = stage(texts.select("node", "text").dropDuplicates(["node"]))
+    texts = stage(maybe_matching(texts.drop("length"), members, ["node"]).dropDuplicates(["node"]))
     test = {"texts": texts, "are_linked": partial(_are_similar, similarity)}
 
     def verify_open(unsettled: DataFrame) -> DataFrame:
@@ -150,7 +174,6 @@ def _roots(docs: DataFrame, lines: DataFrame, packs: DataFrame, similarity: floa
 
 
 def _are_similar(similarity: float, lines: pa.Array, left: np.ndarray, right: np.ndarray):
-    lines = normalise(lines)
     lengths = pc.utf8_length(lines).to_numpy()
     limits = np.round(np.maximum(lengths[left], lengths[right]) * (1 - similarity), 6)
     return within_edits(to_list(lines), left, right, limits.astype(np.int64))

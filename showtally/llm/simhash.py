@@ -1,87 +1,156 @@
 """SimHash fingerprints of lines, cut into blocks that serve as join keys.
 
-A line's features are its byte n-grams. A feature votes on each of a block's 64 bits with a bit of
-its hash, and the majority wins (Charikar, 2002). By the pigeonhole principle, fingerprints that
-differ in fewer places than they have blocks agree in a whole block.
-
-If every feature voted in every block, a small edit would flip bits all over the fingerprint, and
-only blocks too narrow to tell billions of lines apart would survive it. So the projection is sparse
-(Li, Hastie and Church, "Very sparse random projections", 2006): hashes draw about `VOTERS` features
-for each block, and an edit disturbs only the blocks in which its own features vote.
+A line's features are its character n-grams, each with the part of the line in which it lies. A
+feature votes on each of a block's 64 bits with a bit of its hash, and the majority wins (Charikar,
+2002).
+
+If every feature voted in every block, a small edit would flip bits all over the fingerprint. So a
+block has only a few seats. Each belongs to one part, and goes to the feature there that is least
+by the seat's own hash function. If two lines have a share s of their features in common, a seat
+has the same voter in both with probability s / (2 - s).
+
+An edit touches at most n features, so s is at least 1 - n * (1 - similarity) wherever the edits
+lie. The n-gram size, the seats and the number of blocks follow from the similarity, so that even
+such a pair agrees in no block with only about `MISS_PROBABILITY`. The estimate leaves out features
+that insertions and deletions push into another part. The chance falls steeply for closer pairs.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from math import ceil, floor, log
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from showtally.llm.ragged import from_binary, offsets_of, run_offsets, run_starts
-from showtally.llm.texts import GOLDEN, mix
-
-BLOCKS = 16
-VOTERS = 7
-
-# With fewer voters, unrelated lines would agree in a block. Such a block is not a key.
-QUORUM = 4
-
-# Line lengths in bytes and their n-gram size: long lines share most short n-grams by chance.
-_GRAM_BYTES = ((0, 80, 4), (80, 400, 6), (400, np.inf, 8))
-_LINES_AT_ONCE = 512
+from showtally.llm.ragged import offsets_of, run_offsets
+from showtally.llm.texts import mix, to_list
+
+MISS_PROBABILITY = 0.01
+
+# A block has as many voters as leave a typical pair at the threshold this chance of agreeing in it.
+_BLOCK_AGREEMENT = 1 / 60
+_MOST_VOTERS = 12
+_LONGEST_GRAM = 8
+
+# Line lengths, the share of their n-grams that the allowed edits may touch, and their parts.
+# Long lines need longer n-grams and more parts, since they share short ones by chance.
+_CLASSES = (
+    (0, 40, 0.2, 2),
+    (40, 110, 0.3, 4),
+    (110, 400, 0.4, 8),
+    (400, 1500, 0.5, 10),
+    (1500, 10_000, 0.6, 10),
+    (10_000, 2**31, 0.8, 10),
+)
+_BALLOTS_AT_ONCE = 15_000
+_CELLS_AT_ONCE = 1 << 17
+_ODD = np.uint32(0x9E3779B1)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Some `blocks` of the fingerprints of lines with `shortest` to `longest` characters."""
+
+    shortest: int
+    longest: int
+    gram: int
+    parts: int
+    voters: int
+    blocks: range
+
+    def split(self, most_blocks: int) -> list["Layout"]:
+        """The same blocks in about equal portions."""
+        size = ceil(len(self.blocks) / ceil(len(self.blocks) / most_blocks))
+        starts = range(0, len(self.blocks), size)
+        return [replace(self, blocks=self.blocks[start : start + size]) for start in starts]
+
+
+def layouts_for(similarity: float) -> list[Layout]:
+    """One layout for each class of lengths. They overlap, so similar lines have one in common."""
+    layouts, edits = [], 1 - similarity
+    for shortest, beyond, touched, most_parts in _CLASSES:
+        gram = max((n for n in range(1, _LONGEST_GRAM + 1) if n * edits <= touched), default=1)
+        parts = max(n for n in range(1, most_parts + 1) if n * edits <= 1)
+        typical, worst = (share / (2 - share) for share in (similarity**gram, 1 - gram * edits))
+        voters = max(n for n in range(1, _MOST_VOTERS + 1) if typical**n >= _BLOCK_AGREEMENT)
+        count = ceil(log(MISS_PROBABILITY) / log(max(1 - worst**voters, MISS_PROBABILITY)))
+        lengths = max(floor(shortest * similarity), parts), beyond - 1
+        layouts.append(Layout(*lengths, gram, parts, voters, range(count)))
+    return layouts
 
 
 def block_keys(lines: pa.Array, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each line's blocks, and their offsets.
-
-    A line whose length is within `similarity` of a longer class is fingerprinted for both.
-    """
-    lengths = pc.binary_length(lines).to_numpy()
-    keys, key_lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for shortest, beyond, gram_bytes in _GRAM_BYTES:
-        members = np.flatnonzero((lengths >= shortest * similarity) & (lengths < beyond))
-        for start in range(0, len(members), _LINES_AT_ONCE):
-            picks = members[start : start + _LINES_AT_ONCE]
-            line, block, bits = _majorities(_votes(lines.take(picks), gram_bytes))
-            keys.append(mix(bits + block))
-            key_lines.append(picks[line])
-    keys, key_lines = np.concatenate(keys), np.concatenate(key_lines)
+    """The keys of all of each line's blocks, and their offsets."""
+    keys, key_lines = keys_in(lines, layouts_for(similarity))
     counts = np.bincount(key_lines, minlength=len(lines))
     return keys[np.argsort(key_lines, kind="stable")], offsets_of(counts)
 
 
-def _votes(lines: pa.Array, gram_bytes: int) -> np.ndarray:
-    """The distinct votes in order: line * BLOCKS + block above 32 bits of the feature's hash.
-
-    The features of a short line are drawn several times, each time by another hash.
-    """
-    padded = pc.binary_join_element_wise("\0" * (gram_bytes - 1), lines, "")
-    draws = BLOCKS * VOTERS / pc.binary_length(padded).to_numpy()
-    votes = []
-    for draw, salt in enumerate(mix(np.arange(np.ceil(draws.max()), dtype=np.uint64))):
-        line = np.flatnonzero(draws > draw)
-        data, offsets = from_binary(padded.take(line))
-        windows = np.ndarray(len(data), "<u8", data.tobytes() + bytes(8), strides=1)
-        hashes = windows & np.uint64((1 << 8 * gram_bytes) - 1)
-        low, high = hashes.view("<u4").reshape(-1, 2).T
-        hashes ^= salt
-        hashes *= GOLDEN
-        low ^= high
-        hashes *= GOLDEN
-        chance = (np.minimum(draws[line] - draw, 1) * 2**32 - 1).astype(np.uint32)
-        drawn = np.flatnonzero(high <= np.repeat(chance, np.diff(offsets)))
-        voter = mix(hashes[drawn])
-        first_block = np.repeat(line * BLOCKS, np.diff(np.searchsorted(drawn, offsets)))
-        votes.append(first_block.view(np.uint64) + voter % BLOCKS << 32 | voter >> 32)
-    votes = np.sort(np.concatenate(votes))
-    return votes[run_starts(votes)]
-
-
-def _majorities(votes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The line, number and bits of each block that has a quorum."""
-    offsets = run_offsets(votes >> 32)
-    voters = np.diff(offsets)
-    quorate = np.flatnonzero(voters >= QUORUM)
-    starts = offsets[quorate]
-    line, block = np.divmod(votes[starts] >> 32, BLOCKS)
-    return line, block, majority_bits(mix(votes & 0xFFFFFFFF), starts, voters[quorate])
+def keys_in(lines: pa.Array, layouts: list[Layout]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the layouts' blocks, and the position of each key's line."""
+    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    keys, key_lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for layout in layouts:
+        salts, part, function = _seats(layout)
+        for picks in _of_like_length(lengths, layout):
+            voters = _elected(_features(lines.take(picks), lengths[picks], layout), part, function)
+            step = _BALLOTS_AT_ONCE // len(salts) + 1
+            for start in range(0, len(picks), step):
+                ballots = mix((voters[start : start + step] ^ salts).ravel())
+                starts = np.arange(0, len(ballots), layout.voters)
+                sizes = np.full(len(starts), layout.voters)
+                keys.append(mix(majority_bits(ballots, starts, sizes)))
+            key_lines.append(np.repeat(picks, len(layout.blocks)))
+    return np.concatenate(keys), np.concatenate(key_lines)
+
+
+def _seats(layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each seat's salt, part and hash function. A function serves one seat of every part."""
+    seats = np.arange(layout.blocks.stop * layout.voters)
+    salts = mix((seats + (layout.longest << 32)).view(np.uint64))
+    part = (salts % np.uint64(layout.parts)).astype(np.int64)
+    turn = np.cumsum(part[:, None] == np.arange(layout.parts), axis=0)[seats, part] - 1
+    own = slice(layout.blocks.start * layout.voters, None)
+    return salts[own], part[own], (salts[turn[own]] >> 32).astype(np.uint32) | 1
+
+
+def _of_like_length(lengths: np.ndarray, layout: Layout) -> Iterator[np.ndarray]:
+    """The layout's lines, in groups that stay in the processor's cache and need little padding."""
+    members = np.flatnonzero((lengths >= layout.shortest) & (lengths <= layout.longest))
+    members = members[np.argsort(lengths[members])]
+    cells = np.cumsum(lengths[members] + len(layout.blocks))
+    bounds = run_offsets(cells // _CELLS_AT_ONCE, np.frexp(lengths[members])[1])
+    return (members[start:end] for start, end in zip(bounds, bounds[1:]))
+
+
+def _features(lines: pa.Array, lengths: np.ndarray, layout: Layout) -> np.ndarray:
+    """The n-grams' hashes by line, part and place. A shorter part repeats its last one."""
+    margin = "\0" * (layout.gram - 1)
+    codes = np.frombuffer(margin.join(["", *to_list(lines), ""]).encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(len(codes) - len(margin), np.uint32)
+    for place in range(layout.gram):
+        hashes += codes[place : place + len(hashes)]
+        hashes *= _ODD
+        hashes ^= hashes >> 15
+    counts = lengths + len(margin)
+    bounds = counts[:, None] * np.arange(layout.parts + 1) // layout.parts
+    starts = offsets_of(counts)[:-1, None] + bounds[:, :-1]
+    sizes = np.diff(bounds)[:, :, None]
+    return hashes.take(starts[:, :, None] + np.minimum(np.arange(sizes.max()), sizes - 1))
+
+
+def _elected(features: np.ndarray, part: np.ndarray, function: np.ndarray) -> np.ndarray:
+    """The voter by line and seat."""
+    line_count, parts, width = features.shape
+    multipliers, turn = np.unique(function, return_inverse=True)
+    # Minima are fastest when the longer side lies contiguous.
+    order = "F" if line_count * parts > width else "C"
+    features = np.asarray(features.reshape(-1, width), order=order)
+    ranks, least = np.empty_like(features), np.empty((len(multipliers), len(features)), np.uint32)
+    for row, multiplier in zip(least, multipliers):
+        np.multiply(features, multiplier, out=ranks).min(axis=1, out=row)
+    return least.reshape(-1, line_count, parts)[turn, :, part].T
 
 
 def majority_bits(ballots: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -5,13 +5,14 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from showtally.llm.edit_distance import within_edits
 from showtally.llm.lines import drop_duplicate_lines, normalise
 from showtally.llm.ragged import offsets_of
-from showtally.llm.simhash import block_keys, majority_bits
+from showtally.llm.simhash import block_keys, keys_in, layouts_for, majority_bits
 from tests.llm.corpus import components, documents, edit_distance, edited, prose
 from tests.support import bag
 
@@ -22,11 +23,21 @@ def _within(left: list[str], right: list[str], limits: np.ndarray) -> np.ndarray
     return within_edits([*left, *right], *np.split(np.arange(2 * len(left)), 2), limits)
 
 
-def _key_sets(lines: list[str]) -> list[set]:
-    keys, offsets = block_keys(pa.array(lines), 0.9)
+def _key_sets(lines: list[str], similarity: float = 0.9) -> list[set]:
+    keys, offsets = block_keys(pa.array(lines), similarity)
     return [set(part) for part in np.split(keys, offsets[1:-1])]
 
 
+def _mistyped(random: Random, line: str, every: int, kind: str = "scattered") -> str:
+    # The damage is made up for the tests: one edit for `every` characters.
+    count, letters = len(line) // every, list(line)
+    even = range(every // 2, count * every, every)
+    for at in even if kind == "even" else random.sample(range(len(line)), count):
+        digit = random.choice("0123456789")
+        letters[at] = random.choice([digit, "", digit + line[at]]) if kind == "shifting" else digit
+    return "".join(letters)
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(_SHORT_TEXTS, _SHORT_TEXTS, st.integers(0, 9)), min_size=1))
 def test_bounded_distance_agrees_with_the_full_table(pairs):
@@ -73,6 +84,37 @@ def test_nine_in_ten_similar_lines_share_a_block_and_unrelated_ones_do_not():
     assert sum(map(len, keys)) - len(set().union(*keys)) < 30
 
 
+@pytest.mark.parametrize("kind", ["scattered", "even", "shifting"])
+@pytest.mark.parametrize(("similarity", "every"), [(0.8, 5), (0.9, 10), (0.95, 20)])
+def test_lines_mistyped_up_to_the_threshold_share_a_block(kind, similarity, every):
+    random = Random(25)
+    lines = [prose(random, size) for size in (4, 8, 15, 22, 40, 80, 150, 400) * 40]
+    copies = [_mistyped(random, line, every, kind) for line in lines]
+    pairs = zip(_key_sets(lines, similarity), _key_sets(copies, similarity))
+    assert np.mean([bool(one & other) for one, other in pairs]) >= 0.97
+
+
+def test_keys_do_not_depend_on_how_the_blocks_are_portioned():
+    lines = [prose(Random(26), size) for size in (1, 4, 15, 40, 150, 400, 2500)]
+    portions = [portion for layout in layouts_for(0.9) for portion in layout.split(50)]
+    keys, key_lines = keys_in(pa.array(lines), portions)
+    assert [set(keys[key_lines == at]) for at in range(len(lines))] == _key_sets(lines)
+
+
+def test_mistyped_lines_go_as_by_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("showtally.llm.lines._SMALLEST_PASS", 12_000)
+    random = Random(27)
+    lines = [prose(random, size) for size in (5, 15, 40, 120) * 10]
+    lines += [_mistyped(random, line, every) for every in (12, 20) for line in lines]
+    pairs = np.array(list(combinations(range(len(lines)), 2)))
+    limits = np.array(list(map(len, lines)))[pairs].max(axis=1) // 10
+    groups = components(range(len(lines)), pairs[within_edits(lines, *pairs.T, limits)].tolist())
+    cleaned = drop_duplicate_lines(documents(spark, list(enumerate(lines))))
+    assert bag(cleaned, "doc_id", "text") == Counter(
+        (at, line if at == min(groups[at]) else "") for at, line in enumerate(lines)
+    )
+
+
 def test_the_first_line_of_each_connected_group_stays(spark):
     random, lines = Random(11), []
     for size in (3, 9, 12, 14, 20, 70):
