@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
 A document contains an item if it has at least `threshold` of the item's distinct word shingles.
-Words and shingles are those of `jaccard`: an item without words is never found, and one shorter
-than a shingle only in a document that consists of it. Null texts are empty.
+Words are split at ASCII white space and compared without case and without the punctuation at their
+edges (see `texts.fold`). An item without words is never found, and one shorter than a shingle only
+in a document that consists of it. Null texts are empty.
 
 Beside a long document a short item would hardly ever hold the minimum hash. So, as in Zhu et al.,
 "LSH Ensemble" (2016), items are partitioned by size, and for each partition a document is hashed
@@ -26,7 +27,14 @@ from pyspark.sql import functions as F
 from showtally.llm.bloom import BloomFilter
 from showtally.llm.documents import id_and_text, map_slices, row_key, whole_text, without
 from showtally.llm.ragged import as_lists, offsets_of, owners, spans
-from showtally.llm.texts import mix, shingle_hash_sets, shingle_hashes, shingle_set, to_list
+from showtally.llm.texts import (
+    folded_shingle_set,
+    mix,
+    shingle_hash_sets,
+    shingle_hashes,
+    split_folded_words,
+    to_list,
+)
 from showtally.operators.joins import per_key
 from showtally.operators.lineage import measure, stage, working_space
 
@@ -100,7 +108,7 @@ def _index(texts: DataFrame, rule: Containment) -> DataFrame:
     """Each item's `window`, which names its size partition, and a row for each minimum."""
 
     def sign(batch: pa.RecordBatch) -> tuple:
-        hashes, offsets = shingle_hash_sets(batch["text"], rule.width)
+        hashes, offsets = shingle_hash_sets(batch["text"], rule.width, split_folded_words)
         rows = np.flatnonzero(np.diff(offsets))
         windows = [1 << int(size - 1).bit_length() for size in np.diff(offsets)[rows]]
         sets = (hashes[offsets[row] : offsets[row + 1], None] for row in rows)
@@ -118,7 +126,7 @@ def _probes(docs: DataFrame, rule: Containment, windows: list[int], known: Bloom
     """Each row with the minima of its windows that may be an item's, and its text if it has any."""
 
     def probe(batch: pa.RecordBatch) -> tuple:
-        hashes, offsets = shingle_hashes(batch["text"], rule.width)
+        hashes, offsets = shingle_hashes(batch["text"], rule.width, split_folded_words)
         keys, key_rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for window in windows:
             counts = -(-np.diff(offsets) // window)
@@ -145,8 +153,8 @@ def _verify(candidates: DataFrame, suspects: DataFrame, rule: Containment) -> Da
     def measure_containment(batch: pa.RecordBatch) -> tuple:
         shares = []
         for text, item_texts in zip(to_list(batch["text"]), batch["item_texts"]):
-            shingles = shingle_set(text, rule.width)
-            wanted = (shingle_set(each, rule.width) for each in item_texts.as_py())
+            shingles = folded_shingle_set(text, rule.width)
+            wanted = (folded_shingle_set(each, rule.width) for each in item_texts.as_py())
             shares += [len(each & shingles) / len(each) for each in wanted]
         row = batch["items"].value_parent_indices()
         return batch["row_key"].take(row), batch["items"].flatten(), shares

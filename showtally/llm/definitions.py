@@ -4,17 +4,29 @@ They follow the rules literally, without sketches or shortcuts, so tests can hol
 each other.
 """
 
+from functools import reduce
+
 from showtally.llm.quality import STOP_WORDS
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_WORDS = _WORDS.format(
     "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
-_SHINGLES = f"""
-SELECT DISTINCT {{0}}, unnest(list_transform(
+# DuckDB has no case folding, so the letters that fold to several, such as ß, are spelt out.
+_SPELT_OUT = reduce(
+    lambda text, letter: f"replace({text}, '{letter}', '{letter.casefold()}')",
+    (letter for letter in map(chr, range(0x10000)) if len(letter.casefold()) > 1),
+    "text",
+)
+_FOLDED_WORDS = rf"""list_transform(
+    {_WORDS.format(f"lower(upper({_SPELT_OUT}))")},
+    lambda w: coalesce(nullif(regexp_replace(w, '^\pP+|\pP+$', '', 'g'), ''), w)
+)"""
+_SHINGLES = """
+SELECT DISTINCT {0}, unnest(list_transform(
     range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
 )) AS shingle
-FROM (SELECT {{0}}, {_LOWER_WORDS} AS words FROM {{1}})
+FROM (SELECT {0}, {2} AS words FROM {1})
 WHERE len(words) > 0
 """
 
@@ -66,7 +78,7 @@ FROM counts
 """
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
-WITH RECURSIVE shingles AS ({_SHINGLES.format("doc_id", "documents")}),
+WITH RECURSIVE shingles AS ({_SHINGLES.format("doc_id", "documents", _LOWER_WORDS)}),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT one.doc_id AS source, other.doc_id AS target
@@ -86,10 +98,10 @@ GROUP BY doc_id
 """
 
 CONTAMINATED_DOCUMENTS_SQL = f"""
-WITH item_shingles AS ({_SHINGLES.format("item_id, text", "benchmark")}),
+WITH item_shingles AS ({_SHINGLES.format("item_id, text", "benchmark", _FOLDED_WORDS)}),
 matches AS (
     SELECT doc_id, item_id, count(*) / size AS share
-    FROM ({_SHINGLES.format("doc_id", "documents")})
+    FROM ({_SHINGLES.format("doc_id", "documents", _FOLDED_WORDS)})
     JOIN (SELECT *, count(*) OVER (PARTITION BY item_id, text) AS size FROM item_shingles)
         USING (shingle)
     GROUP BY doc_id, item_id, text, size

@@ -1,5 +1,7 @@
 """Cutting the texts of an Arrow batch into words and shingles, inside a task."""
 
+import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +48,26 @@ def split_words(texts: pa.Array) -> Words:
     return Words.of(words.filter(filled), offsets_of(sums(filled, pieces.offsets.to_numpy())))
 
 
+def fold(word: str) -> str:
+    """The word without case in any script, and without punctuation at its edges.
+
+    A word of nothing but punctuation stays whole, as it may be an operator of a formula.
+    """
+    # Folding alone would tell a dotless i from its own upper case.
+    word = word.upper().casefold()
+    if word.isalnum():
+        return word
+    marks = "".join(each for each in set(word) if unicodedata.category(each)[0] == "P")
+    return word.strip(marks) or word
+
+
+def split_folded_words(texts: pa.Array) -> Words:
+    """The same words as those of `split_words`, each in the form that `fold` gives it."""
+    words = split_words(texts)
+    folded = pa.array(map(fold, to_list(words.distinct)), pa.string()).dictionary_encode()
+    return Words(folded.dictionary, folded.indices.to_numpy()[words.codes], words.offsets)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, to_list(strings.cast(pa.binary()))), np.uint64)
@@ -61,12 +83,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(
+    texts: pa.Array, width: int, split: Callable[[pa.Array], Words] = split_words
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's runs of `width` words, in order, and their offsets.
 
     A text with fewer words has all of them as its one shingle, and a text without words has none.
     """
-    words = split_words(texts)
+    words = split(texts)
     lengths = np.diff(words.offsets)
     padded = offsets_of(np.maximum(lengths, width))
     hashes = np.zeros(padded[-1] + width, np.uint64)
@@ -79,9 +103,11 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return mix(chained[spans(padded[:-1], counts)]), offsets_of(counts)
 
 
-def shingle_hash_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hash_sets(
+    texts: pa.Array, width: int, split: Callable[[pa.Array], Words] = split_words
+) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, and their offsets."""
-    hashes, offsets = shingle_hashes(texts, width)
+    hashes, offsets = shingle_hashes(texts, width, split)
     for start, end in zip(offsets, offsets[1:]):
         hashes[start:end].sort()
     fresh = run_starts(hashes)
@@ -91,5 +117,13 @@ def shingle_hash_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarr
 
 def shingle_set(text: str, width: int) -> set[tuple[bytes, ...]]:
     """The shingles themselves, for checks that must not depend on a hash."""
-    words = text.encode().lower().split()
+    return _runs(text.encode().lower().split(), width)
+
+
+def folded_shingle_set(text: str, width: int) -> set[tuple[str, ...]]:
+    """The `shingle_set` of the folded words."""
+    return _runs([fold(word.decode()) for word in text.encode().split()], width)
+
+
+def _runs(words: list, width: int) -> set[tuple]:
     return set(zip(*(words[place:] for place in range(min(width, len(words))))))

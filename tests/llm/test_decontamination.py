@@ -7,7 +7,7 @@ from showtally.llm import queries
 from showtally.llm.bloom import BloomFilter
 from showtally.llm.decontamination import Containment, drop_contaminated, flag_contaminated
 from showtally.llm.definitions import CONTAMINATED_DOCUMENTS_SQL
-from tests.llm.corpus import ODD_TEXTS, SCHEMAS, documents, edited, prose, shingles
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, documents, edited, prose, shingles, write_corpus
 from tests.support import assert_same_rows, bag, frame, run_sql
 
 
@@ -41,6 +41,23 @@ def test_flags_agree_with_their_definition(spark, medium_dir):
     assert_same_rows(queries.contaminated_documents(spark, medium_dir), expected)
 
 
+def test_items_are_found_in_upper_case_and_with_other_punctuation(spark, tmp_path):
+    # These benchmark items are made up for the test.
+    items = [
+        "el niño pidió más café, según él",
+        "die große Straße führt über den Fluß",
+        "ο δρόμος προς τους λόφους kırmızı",
+        "2 * 3 - 1 ?",
+    ]
+    texts = [f"Before: {item.upper()} and after" for item in items]
+    texts += ["«El niño, pidió ¿más café? (según él)»", "el nino pidio mas cafe, segun el"]
+    folder = write_corpus(tmp_path, documents=[*enumerate(texts)], benchmark=[*enumerate(items)])
+    found = queries.contaminated_documents(spark, folder)
+    expected = {(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, 3, 1), (4, 0, 1), (5, None, 0)}
+    assert set(bag(found, "doc_id", "best_item", "containment")) == expected
+    assert_same_rows(found, run_sql(CONTAMINATED_DOCUMENTS_SQL, folder))
+
+
 def test_only_the_contaminated_row_of_a_repeated_or_null_id_goes(spark):
     item, clean = prose(Random(13), 20), prose(Random(14), 20)
     rows = [(doc_id, text) for doc_id in (1, None) for text in (item, item, clean)]
