@@ -1,6 +1,7 @@
 """SimHash fingerprints of lines, cut into blocks that serve as join keys.
 
-A line's features are its character n-grams, each with the part of the line in which it lies. A
+A line's features are its character n-grams, each with the part of the line in which it lies and
+the number of its occurrence there, so that a repeated phrase weighs as much as it is long. A
 feature votes on each of a block's 64 bits with a bit of its hash, and the majority wins (Charikar,
 2002).
 
@@ -22,6 +23,7 @@ from math import ceil, floor, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from showtally.llm.ragged import offsets_of, run_offsets
 from showtally.llm.texts import mix, to_list
@@ -125,19 +127,32 @@ def _of_like_length(lengths: np.ndarray, layout: Layout) -> Iterator[np.ndarray]
 
 
 def _features(lines: pa.Array, lengths: np.ndarray, layout: Layout) -> np.ndarray:
-    """The n-grams' hashes by line, part and place. A shorter part repeats its last one."""
+    """The features' hashes by line and part. A shorter part is filled up with its first one."""
     margin = "\0" * (layout.gram - 1)
     codes = np.frombuffer(margin.join(["", *to_list(lines), ""]).encode("utf-32-le"), np.uint32)
     hashes = np.zeros(len(codes) - len(margin), np.uint32)
     for place in range(layout.gram):
         hashes += codes[place : place + len(hashes)]
-        hashes *= _ODD
-        hashes ^= hashes >> 15
+        _scramble(hashes)
     counts = lengths + len(margin)
     bounds = counts[:, None] * np.arange(layout.parts + 1) // layout.parts
     starts = offsets_of(counts)[:-1, None] + bounds[:, :-1]
-    sizes = np.diff(bounds)[:, :, None]
-    return hashes.take(starts[:, :, None] + np.minimum(np.arange(sizes.max()), sizes - 1))
+    sizes = np.diff(bounds).astype(np.uint32)
+    places = np.arange(sizes.max(), dtype=np.uint32)
+    padding = places >= sizes[:, :, None]
+    grams = sliding_window_view(np.pad(hashes, (0, len(places))), len(places))[starts]
+    grams[padding] = np.iinfo(np.uint32).max
+    grams.sort()
+    first_places = np.maximum.accumulate((np.diff(grams) != 0) * places[1:], axis=2)
+    grams[:, :, 1:] += places[1:] - first_places
+    _scramble(_scramble(grams))
+    return np.where(padding, grams[:, :, :1], grams)
+
+
+def _scramble(hashes: np.ndarray) -> np.ndarray:
+    hashes *= _ODD
+    hashes ^= hashes >> 15
+    return hashes
 
 
 def _elected(features: np.ndarray, part: np.ndarray, function: np.ndarray) -> np.ndarray:

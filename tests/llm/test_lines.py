@@ -94,6 +94,22 @@ def test_lines_mistyped_up_to_the_threshold_share_a_block(kind, similarity, ever
     assert np.mean([bool(one & other) for one, other in pairs]) >= 0.97
 
 
+@pytest.mark.parametrize("repeats", [10, 20, 200])
+def test_repetitive_lines_share_a_block_with_their_mistyped_copies(repeats):
+    random = Random(28)
+    lines = [" ".join([prose(random, size)] * repeats) for size in (2, 3, 5, 8) * 25]
+    copies = [_mistyped(random, line, 10) for line in lines]
+    pairs = zip(_key_sets(lines), _key_sets(copies))
+    assert np.mean([bool(one & other) for one, other in pairs]) >= 0.97
+
+
+def test_near_copies_of_repetitive_and_very_long_lines_go(spark):
+    lines = ["a" * 500, "home news sport " * 20, f"{prose(Random(29), 9000)} " * 100]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(f"{line[:99]}7{line[100:]}" for line in lines))]
+    cleaned = drop_duplicate_lines(documents(spark, rows), count_as="lost")
+    assert bag(cleaned, "doc_id", "lost") == Counter([(1, 0), (2, 3)])
+
+
 def test_keys_do_not_depend_on_how_the_blocks_are_portioned():
     lines = [prose(Random(26), size) for size in (1, 4, 15, 40, 150, 400, 2500)]
     portions = [portion for layout in layouts_for(0.9) for portion in layout.split(50)]
