@@ -4,7 +4,7 @@ Nearly all join keys of a similarity join are unique. They travel packed, one ro
 and shard, and only the shared ones become rows of their own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -14,14 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm.documents import SLICE_BYTES, map_slices
-from showtally.llm.ragged import as_binary, from_binary, run_offsets
+from showtally.llm.ragged import as_binary, as_lists, from_binary, run_offsets, sums, take
 from showtally.llm.texts import mix
 from showtally.operators.joins import per_key
 from showtally.operators.lineage import stage
 
 KEYS_PER_SHARD = 1_000_000
 
+# A packed entry is one word: a key's leading bits, a flag, a level and the row's place in its page.
+LEVELS = 64
+_PAGE_BITS = 12
+_PLACE = np.uint64((1 << _PAGE_BITS) - 1)
+_HOT = np.uint64(LEVELS << _PAGE_BITS)
+_KEY_SHIFT = int(_HOT).bit_length()
+_HOT_AFTER = 8
+_SCREEN_CELLS = 1 << 20
+
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+LevelledKeysOf = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]]
 
 
 def shard_count(spark: SparkSession, key_count: int) -> int:
@@ -75,6 +85,84 @@ def bucket_members(
     return stage(packed.groupBy("shard").applyInArrow(gather, "key long, node long"))
 
 
+def distinct_buckets(
+    rows: DataFrame, keys_of: LevelledKeysOf, key_count: int, reach: int, slice_bytes: int
+) -> DataFrame:
+    """`key` and `nodes` of the sets of rows that share a key, shuffling 8 bytes for each entry.
+
+    Each row has a `node` of its own, and the numbers of neighbouring rows should be consecutive.
+    `keys_of` gives, in one or more lots, some rows' keys, the position of each key's row, and each
+    row's level below `LEVELS`. Rows more than `reach` levels apart need not meet, so a bucket is
+    cut at such gaps. Keys are told apart by 45 bits, so a bucket may hold a rare stranger.
+
+    Near copies share many keys, so a bucket is named by its members and listed once. A key that
+    is frequent within a page would flood one task: its bucket comes in pieces with one `key`.
+    """
+    shards = shard_count(rows.sparkSession, key_count)
+    first_words = (np.arange(shards, dtype=np.uint64) << 32) // np.uint64(shards) << 32
+
+    def cells_of(page: int, batch: pa.RecordBatch) -> tuple[pa.Array, ...]:
+        places = batch["node"].to_numpy().view(np.uint64) & _PLACE
+        lots = [
+            keys >> _KEY_SHIFT << _KEY_SHIFT | (np.uint64(levels) << _PAGE_BITS | places).take(row)
+            for keys, row, levels in keys_of(batch)
+        ]
+        words, surplus = _without_surplus(np.concatenate(lots))
+        offsets = [*np.searchsorted(words, first_words), len(words), len(words) + len(surplus)]
+        filled = np.diff(offsets) > 0
+        shard = np.append(np.arange(shards), shard_of(mix(np.uint64([page])), shards))[filled]
+        cells = as_binary(np.concatenate([words, surplus]), np.unique(offsets))
+        return pa.array(shard), pa.array(np.full(len(shard), page)), cells
+
+    def scatter(batch: pa.RecordBatch) -> list:
+        pages = batch["node"].to_numpy() >> _PAGE_BITS
+        bounds = run_offsets(pages)
+        cells = (cells_of(pages[start], batch[start:end]) for start, end in zip(bounds, bounds[1:]))
+        return [pa.concat_arrays(column) for column in zip(*cells)]
+
+    def gather(table: pa.Table) -> pa.Table:
+        words, cell_offsets = from_binary(table["words"], np.uint64)
+        at = _maybe_shared(words)
+        pages = table["page"].to_numpy()[np.searchsorted(cell_offsets, at, "right") - 1]
+        words = words[at]
+        nodes = pages << _PAGE_BITS | (words & _PLACE).view(np.int64)
+        order = np.lexsort((nodes, words >> _PAGE_BITS))
+        words, nodes = words[order], nodes[order]
+        whole = run_offsets(words >> _KEY_SHIFT)
+        hot = np.repeat(sums(words & _HOT, whole) > 0, np.diff(whole))
+        gaps = (np.diff(words >> _PAGE_BITS, prepend=np.uint64(0)) > reach) & ~hot
+        offsets = run_offsets(words >> _KEY_SHIFT, np.cumsum(gaps))
+        hot = hot[offsets[:-1]]
+        by_members = sums(mix(nodes.view(np.uint64)), offsets)
+        names = np.where(hot, words[offsets[:-1]] >> _KEY_SHIFT, by_members).view(np.int64)
+        kept = np.flatnonzero(hot | (np.diff(offsets) > 1))
+        return pa.table({"key": names[kept], "nodes": as_lists(*take(nodes, offsets, kept))})
+
+    packed = map_slices(rows, scatter, "shard long, page long, words binary", slice_bytes)
+    return packed.groupBy("shard").applyInArrow(gather, "key long, nodes array<long>").distinct()
+
+
+def _without_surplus(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted entries with only the first few of each key, and the rest. Both mark such a key."""
+    words.sort()
+    early = np.flatnonzero(words[_HOT_AFTER:] ^ words[:-_HOT_AFTER] < _HOT)
+    if not len(early):
+        return words, words[:0]
+    surplus = early + _HOT_AFTER
+    words[early] |= _HOT
+    return np.delete(words, surplus), words[surplus] | _HOT
+
+
+def _maybe_shared(words: np.ndarray) -> np.ndarray:
+    """The positions of the entries whose key repeats or is marked, and of few others."""
+    keys = (words >> _KEY_SHIFT).astype(np.uint32)
+    ordered = np.sort(keys)
+    wanted = np.zeros(_SCREEN_CELLS, bool)
+    for found in ordered[1:][ordered[1:] == ordered[:-1]], keys[words & _HOT > 0]:
+        wanted[found & _SCREEN_CELLS - 1] = True
+    return np.flatnonzero(wanted.take(keys & _SCREEN_CELLS - 1))
+
+
 def _shared(entries: pd.DataFrame) -> pd.DataFrame:
     return entries[entries["shared"] | _repeated(entries["key"].to_numpy())]
 

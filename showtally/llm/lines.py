@@ -11,7 +11,9 @@ Of each connected group the first occurrence stays: that of the least id, with n
 hash of the text deciding between equal ones, and the earliest within its document.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtally.llm.buckets import bucket_members
+from showtally.llm.buckets import LEVELS, distinct_buckets
 from showtally.llm.documents import (
     SLICE_BYTES,
     first_document,
@@ -33,6 +35,7 @@ from showtally.llm.documents import (
 )
 from showtally.llm.edit_distance import within_edits
 from showtally.llm.linking import (
+    compare_in_portions,
     compare_in_tiles,
     compare_texts,
     connected_groups,
@@ -42,17 +45,24 @@ from showtally.llm.linking import (
 from showtally.llm.ragged import as_binary, from_binary, owners
 from showtally.llm.simhash import Layout, keys_in, layouts_for
 from showtally.llm.texts import hash_strings, to_list
-from showtally.operators.joins import broadcast_if_small, maybe_matching, per_key
+from showtally.operators.joins import broadcast_if_small, maybe_matching, per_key, surely_unmatched
 from showtally.operators.lineage import measure, scratch_released, stage, working_space
 
-# Up to this size, listing a bucket's pairs is cheaper: one that several have is compared once.
+# The pairs of buckets up to this size have too few texts in common to be worth tiling.
 _SMALL_BUCKET = 16
 _SLICE_BYTES = 1 << 20
 
 # All keys together outweigh the text, so they are shuffled in passes that reuse the same disk.
-_PASS_KEYS_PER_LINE = 20
+_PASS_KEYS_PER_LINE = 42
 _SMALLEST_PASS = 12_000_000
-_KEYS_PER_SLICE = 500_000
+_KEYS_PER_SLICE = 1_000_000
+
+# Chance candidates can far outnumber the lines, so their texts are shuffled in portions too.
+_LINES_PER_PAIR_AT_ONCE = 4
+_SMALLEST_PORTION = 400_000
+
+# Lengths are graded so that those of similar lines are at most this many levels apart.
+_LEVEL_REACH = 4
 
 _SPACED_OUT = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
@@ -79,10 +89,13 @@ def drop_duplicate_lines(
     if not 0.5 < similarity <= 1:
         raise ValueError("similarity must be above 0.5 and at most 1")
     with working_space(docs.sparkSession):
-        occurrences = stage(_occurrences(docs))
-        lines = occurrences.where("node IS NOT NULL").drop("length", "text")
-        texts = occurrences.where("length > 0").select("node", "length", "text")
-        surplus = stage(_surplus_lines(lines, _roots(texts, similarity)), lasting=True)
+        with scratch_released(docs.sparkSession):
+            occurrences, texts = _cut_into_lines(docs)
+            members = stage(_members(texts.drop("digest"), similarity), lasting=True)
+            texts = stage(maybe_matching(texts, members, ["node"]), lasting=True)
+            occurrences = stage(occurrences, lasting=True)
+        roots = _by_digest(_roots(members, texts.select("node", "text"), similarity), texts)
+        surplus = stage(_surplus_lines(occurrences.where("node IS NOT NULL"), roots), lasting=True)
         copies = occurrences.where("line_no = 0").groupBy("row_key").count()
         docs = once_each(docs, stage(copies.where("count > 1"), lasting=True))
 
@@ -96,6 +109,14 @@ def drop_duplicate_lines(
     return joined.withColumns(changes).drop(name)
 
 
+def _cut_into_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of the `_occurrences` without their texts, and of the `_distinct_lines`."""
+    with scratch_released(docs.sparkSession):
+        described = stage(_occurrences(docs))
+        texts = stage(_distinct_lines(described), lasting=True)
+        return stage(described.drop("length", "text"), lasting=True), texts
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
     """One row for each line. A node's first row in a slice has its normal `text` and `length`."""
 
@@ -121,6 +142,25 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return map_slices(id_and_text(docs, row_key()), describe, schema, _SLICE_BYTES)
 
 
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """Each line's `digest`, `length` and `text` once, with a running number as its `node`.
+
+    Only the texts that may repeat are shuffled. Lines of like length get neighbouring numbers.
+    """
+    texts = occurrences.where("length > 0").selectExpr("node AS digest", "length", "text")
+    repeated = stage(texts.groupBy("digest").count().where("count > 1"))
+    merged = maybe_matching(texts, repeated, ["digest"]).dropDuplicates(["digest"])
+    lines = surely_unmatched(texts, repeated, ["digest"]).union(merged)
+    return lines.sortWithinPartitions("length").withColumn("node", F.monotonically_increasing_id())
+
+
+def _by_digest(roots: DataFrame, texts: DataFrame) -> DataFrame:
+    for end in ("node", "root"):
+        digests = texts.select(F.col("node").alias(end), "digest")
+        roots = roots.join(digests, end).withColumn(end, F.col("digest")).drop("digest")
+    return stage(roots)
+
+
 def _passes(texts: DataFrame, layouts: list[Layout]) -> list[dict[Layout, int]]:
     """All the blocks, dealt out over passes, with the number of keys that each portion gives."""
     fitting = (F.count_if(F.col("length").between(own.shortest, own.longest)) for own in layouts)
@@ -136,41 +176,49 @@ def _passes(texts: DataFrame, layouts: list[Layout]) -> list[dict[Layout, int]]:
     return passes
 
 
-def _buckets(texts: DataFrame, portions: dict[Layout, int]) -> DataFrame:
-    """`key` and `node` of one pass. Near copies share many blocks, so its members name a bucket."""
+def _length_levels(lengths: np.ndarray, shortest: int, similarity: float) -> np.ndarray:
+    # The margin covers rounding, here and in the number of edits allowed.
+    step = (1e-4 - log(similarity)) / _LEVEL_REACH
+    return (np.log(lengths / shortest) // step).clip(0, LEVELS - 1)
 
-    def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        batch = batch.filter(~pd.Index(batch["node"].to_numpy()).duplicated())
-        keys, lines = keys_in(batch["text"], list(portions))
-        return keys, batch["node"].to_numpy().view(np.uint64)[lines]
+
+def _buckets(texts: DataFrame, portions: dict[Layout, int], similarity: float) -> DataFrame:
+    """The `distinct_buckets` of one pass, cut where the lengths alone rule out a link."""
+
+    def keys_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for layout in portions:
+            levels = _length_levels(batch["length"].to_numpy(), layout.shortest, similarity)
+            yield *keys_in(batch["text"], [layout]), levels
 
     lengths = min(own.shortest for own in portions), max(own.longest for own in portions)
-    texts = texts.where(F.col("length").between(*lengths)).drop("length")
+    texts = texts.where(F.col("length").between(*lengths))
     bytes_per_key = min((own.shortest + 8) / len(own.blocks) for own in portions)
     slice_bytes = min(int(_KEYS_PER_SLICE * bytes_per_key), SLICE_BYTES)
-    name = F.expr("xxhash64(sum(node >> 32), sum(node & 4294967295)) AS name")
-    with scratch_released(texts.sparkSession):
-        members = bucket_members(texts, keys_of, sum(portions.values()), slice_bytes)
-        named = members.join(per_key(members, ["key"], name), "key")
-        return stage(named.selectExpr("name AS key", "node").distinct(), lasting=True)
+    return distinct_buckets(texts, keys_of, sum(portions.values()), _LEVEL_REACH, slice_bytes)
+
 
+def _members(texts: DataFrame, similarity: float) -> DataFrame:
+    """The buckets of all passes, as `key`, `node`, its `weight` and if this is its `largest`."""
+    passes = _passes(texts, layouts_for(similarity))
+    found = reduce(DataFrame.union, [stage(_buckets(texts, each, similarity)) for each in passes])
+    shared = found.distinct().selectExpr("key", "size(nodes) AS size", "explode(nodes) AS node")
+    own = Window.partitionBy("node")
+    weight, largest = F.sum(F.log("size")).over(own), F.col("size") == F.max("size").over(own)
+    return shared.select("key", "node", weight.alias("weight"), largest.alias("largest"))
 
-def _roots(texts: DataFrame, similarity: float) -> DataFrame:
-    found = [_buckets(texts, portions) for portions in _passes(texts, layouts_for(similarity))]
-    shared = stage(reduce(DataFrame.union, found).distinct())
-    shared = shared.join(per_key(shared, ["key"], F.count("*").alias("bucket_size")), "key")
-    weight = F.sum(F.log("bucket_size")).over(Window.partitionBy("node"))
-    members = stage(shared.select("key", "node", weight.alias("weight")))
 
-    texts = stage(maybe_matching(texts.drop("length"), members, ["node"]).dropDuplicates(["node"]))
+def _roots(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     test = {"texts": texts, "are_linked": partial(_are_similar, similarity)}
+    room = max(texts.count() // _LINES_PER_PAIR_AT_ONCE, _SMALLEST_PORTION)
+    verify = partial(compare_in_portions, room=room, **test)
 
     def verify_open(unsettled: DataFrame) -> DataFrame:
         unsettled, small = stage(unsettled), F.col("size") <= _SMALL_BUCKET
-        linked = compare_texts(pairs_across_groups(unsettled.where(small)), **test)
-        return linked.union(compare_in_tiles(unsettled.where(~small), **test))
+        linked = verify(pairs_across_groups(unsettled.where(small)))
+        return linked.union(stage(compare_in_tiles(unsettled.where(~small), **test)))
 
-    return connected_groups(members, partial(compare_texts, **test), verify_open)
+    first = maybe_matching(members, members.where("largest"), ["key"])
+    return connected_groups(members, verify, verify_open, first=first)
 
 
 def _are_similar(similarity: float, lines: pa.Array, left: np.ndarray, right: np.ndarray):

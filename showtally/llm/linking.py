@@ -12,17 +12,18 @@ cannot change the groups, so it is never formed:
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import inf
+from functools import reduce
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.documents import map_slices
-from showtally.llm.ragged import spans
 from showtally.operators.graph import component_roots, follow_to_end
-from showtally.operators.joins import per_key
+from showtally.operators.joins import broadcast_if_small, maybe_matching, per_key
 from showtally.operators.lineage import measure, stage
 from showtally.sources.tables import empty_table
 
@@ -30,8 +31,8 @@ from showtally.sources.tables import empty_table
 _FEW_PAIRS_PER_MEMBER = 16
 _MEMBERS_PER_JOIN = 1024
 _TEXTS_PER_TILE = 64
-_TILE_SLICE_BYTES = 256 << 10
-_PAIR = ["source", "target", "source_root", "target_root"]
+_ENDS = ["source", "target"]
+_PAIR = [*_ENDS, "source_root", "target_root"]
 _PAIR_SCHEMA = ", ".join(f"{name} long" for name in _PAIR)
 
 Step = Callable[[DataFrame], DataFrame]
@@ -50,7 +51,11 @@ class _OpenBuckets:
 
 
 def connected_groups(
-    members: DataFrame, verify: Step, verify_open: Step, refine: Step | None = None
+    members: DataFrame,
+    verify: Step,
+    verify_open: Step,
+    refine: Step | None = None,
+    first: DataFrame | None = None,
 ) -> DataFrame:
     """`node` and `root` for all nodes of a group but one, which is their root.
 
@@ -58,12 +63,14 @@ def connected_groups(
     pivots. `verify` keeps the pairs whose `source` and `target` are linked. `verify_open` does the
     last step, given the members of the open buckets; see `pairs_across_groups` and
     `compare_in_tiles`. `refine` may first give finer buckets for the `node`s that are still open.
+    `first` may hold the members of only some buckets, from which to draw the first pivots.
     """
     roots = empty_table(members.sparkSession, "node long, root long")
-    members, pairs_before = members.withColumn("root", F.col("node")), inf
+    drawn_from = (members if first is None else first).withColumn("root", F.col("node"))
+    pairs_before = inf
     while True:
         # Links lead to heavier groups, so they form trees.
-        links = _between_roots(verify(_pivot_pairs(members))).dropDuplicates(["source"])
+        links = _between_roots(verify(_pivot_pairs(drawn_from))).dropDuplicates(["source"])
         roots = _regrouped(roots, follow_to_end(links).select("source", "target"))
         unsettled = _open_buckets(members.select("key", "node"), roots)
         if refine and unsettled.member_count:
@@ -75,7 +82,7 @@ def connected_groups(
             break
         pairs_before = unsettled.outsider_pairs
         drawn = F.xxhash64("root", F.lit(pairs_before))
-        members = stage(unsettled.members.withColumn("weight", drawn))
+        members = drawn_from = stage(unsettled.members.withColumn("weight", drawn))
     links = _between_roots(verify_open(unsettled.members))
     return _regrouped(roots, component_roots(links))
 
@@ -107,60 +114,72 @@ def compare_texts(pairs: DataFrame, texts: DataFrame, are_linked: TextTest) -> D
     return map_slices(with_texts, keep_linked, _PAIR_SCHEMA)
 
 
+def compare_in_portions(
+    pairs: DataFrame, texts: DataFrame, are_linked: TextTest, room: int
+) -> DataFrame:
+    """`compare_texts` for all the pairs, shuffling the texts of about `room` of them at a time."""
+
+    def linked(number: int) -> DataFrame:
+        own = pairs.where(F.pmod(F.xxhash64("source"), F.lit(portions)) == number)
+        ends = own.select(F.explode(F.array(_ENDS)).alias("node"))
+        return stage(compare_texts(own, maybe_matching(texts, ends, ["node"]), are_linked))
+
+    pairs = stage(pairs)
+    if (portions := ceil(pairs.count() / room)) <= 1:
+        return compare_texts(pairs, texts, are_linked)
+    return reduce(DataFrame.union, map(linked, range(portions)))
+
+
 def pairs_across_groups(members: DataFrame, plausible: str = "true") -> DataFrame:
     """The distinct pairs of an outsider, the `seeker`, and a member of another group.
 
     `plausible` is a further condition on the two. A large bucket is joined in several tasks.
     """
+    return _meetings(members, plausible).select(_PAIR).distinct()
+
+
+def _meetings(members: DataFrame, plausible: str = "true") -> DataFrame:
+    """Each of the `pairs_across_groups` once for each of its buckets, with that one's `major`."""
     tiles = F.ceil(F.col("size") / _MEMBERS_PER_JOIN)
     seeker, tile = F.struct("*").alias("seeker"), _every_tile(tiles).alias("tile")
     return (
         members.withColumn("tile", F.pmod("node", tiles))
         .join(members.where("root <> major").select("key", seeker, tile), ["key", "tile"])
         .where(f"(root = major OR root < seeker.root) AND {plausible}")
-        .select("seeker.node", "node", "seeker.root", "root")
-        .toDF(*_PAIR)
-        .distinct()
+        .select("seeker.node", "node", "seeker.root", "root", "major")
+        .toDF(*_PAIR, "major")
     )
 
 
 def compare_in_tiles(members: DataFrame, texts: DataFrame, are_linked: TextTest) -> DataFrame:
     """The linked `pairs_across_groups`, without shuffling two texts for each pair.
 
-    A bucket's outsiders and members are cut into tiles, and each meeting of two tiles is one row.
-    Every pair is still compared.
+    A large group is the major one of many buckets that hold much the same nodes. The distinct
+    pairs of all these buckets are cut into tiles by both ends, and each tile is one row with the
+    texts that it needs. Every pair is compared, and only once.
     """
 
     def compare(batch: pa.RecordBatch) -> list:
-        def both(name: str) -> pa.Array:
-            return pa.concat_arrays([batch[f"{side}_{name}"].flatten() for side in sides])
-
-        row = batch["seekers_node"].value_parent_indices().to_numpy()
-        bounds = batch["others_node"].offsets.to_numpy()
-        partners = np.diff(bounds)[row]
-        one = np.repeat(np.arange(len(row)), partners)
-        other = spans(len(row) + bounds[row] - bounds[0], partners)
-        node, root = both("node").to_numpy(), both("root").to_numpy()
-        across = (root[other] == batch["major"].to_numpy()[row[one]]) | (root[other] < root[one])
-        ends = np.array([one[across], other[across]])
-        ends = ends[:, are_linked(both("text"), *ends)]
-        return [*node[ends], *root[ends]]
-
-    def tiles(side: str, other_side: str, condition: str) -> DataFrame:
-        own, others = (F.ceil(F.col(sides[name]) / _TEXTS_PER_TILE) for name in (side, other_side))
-        lists = (F.col("tile")[name].alias(f"{side}_{name}") for name in ("node", "root", "text"))
-        return (
-            members.where(condition)
-            .join(texts, "node")
-            .groupBy("key", "major", F.pmod("node", own).alias(side), others.alias("meetings"))
-            .agg(F.collect_list(F.struct("node", "root", "text")).alias("tile"))
-            .select("key", "major", side, _every_tile(F.col("meetings")).alias(other_side), *lists)
-        )
-
-    sides = {"seekers": "outsiders", "others": "size"}
-    seekers = tiles("seekers", "others", "root <> major")
-    meetings = seekers.join(tiles("others", "seekers", "true"), ["key", "major", *sides])
-    return map_slices(meetings, compare, _PAIR_SCHEMA, _TILE_SLICE_BYTES)
+        pairs, texts = batch["pairs"].flatten(), batch["texts"].flatten()
+        ends = (pc.index_in(pairs.field(end), texts.field("node")).to_numpy() for end in _ENDS)
+        return pairs.filter(are_linked(texts.field("text"), *ends)).flatten()
+
+    pairs = stage(_meetings(members).groupBy(_PAIR).agg(F.min("major").alias("major")))
+    cuts = (F.floor(F.approx_count_distinct(end) / _TEXTS_PER_TILE) + 1 for end in _ENDS)
+    grids = stage(pairs.groupBy("major").agg(F.array(*cuts).alias("cuts")))
+    place = (F.pmod(F.xxhash64(end), F.col("cuts")[side]) for side, end in enumerate(_ENDS))
+    pairs = pairs.join(broadcast_if_small(grids), "major")
+    pairs = pairs.withColumn("tile", F.xxhash64("major", *place))
+    needed = pairs.select("tile", F.explode(F.array(_ENDS)).alias("node")).distinct()
+    tiles = (
+        needed.join(maybe_matching(texts, needed, ["node"]), "node")
+        .select("tile", F.struct("node", "text").alias("text"))
+        .unionByName(pairs.select("tile", F.struct(_PAIR).alias("pair")), allowMissingColumns=True)
+        .repartition("tile")
+        .groupBy("tile")
+        .agg(F.collect_list("pair").alias("pairs"), F.collect_list("text").alias("texts"))
+    )
+    return map_slices(tiles, compare, _PAIR_SCHEMA)
 
 
 def _between_roots(pairs: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from showtally.llm.buckets import shared_keys
-from showtally.llm.linking import connected_groups, pairs_across_groups
+from showtally.llm.buckets import distinct_buckets, shared_keys
+from showtally.llm.linking import (
+    compare_in_portions,
+    compare_in_tiles,
+    connected_groups,
+    pairs_across_groups,
+)
 from showtally.operators.lineage import stage
 from tests.llm.corpus import components
 from tests.support import bag, frame
@@ -51,3 +57,45 @@ def test_a_huge_group_behind_a_misleading_pivot_takes_few_checks_for_each_member
     roots = _groups(members, verify)
     assert tuple(roots.agg(F.count("*"), F.count_distinct("root")).first()) == (4998, 1)
     assert sum(checks) <= 3 * 5000
+
+
+def test_a_bucket_is_listed_once_cut_at_gaps_and_complete_even_if_hot(spark):
+    def keys_of(batch):
+        nodes = batch["node"].to_numpy()
+        levels = np.select([nodes == 5000, nodes == 9000, nodes == 9001], [4, 9, 11], 0)
+        copies = np.flatnonzero(np.isin(nodes, [1, 5000, 9000, 9001]))
+        for key in range(1, 30):
+            yield np.full(len(copies), key << 59, np.uint64), copies, levels
+        crowd = np.flatnonzero((nodes < 6000) | (nodes == 9001))
+        yield np.full(len(crowd), 2**64 - 1, np.uint64), crowd, levels
+        yield nodes.astype(np.uint64) << 30, np.arange(len(nodes)), levels
+
+    rows = spark.range(10_000, numPartitions=3).toDF("node")
+    buckets = defaultdict(list)
+    for key, nodes in distinct_buckets(rows, keys_of, 20_000, 4, 1 << 20).collect():
+        buckets[key] += nodes
+    assert sorted(map(sorted, buckets.values())) == [[*range(6000), 9001], [1, 5000], [9000, 9001]]
+
+
+def _numbered_texts(spark):
+    def end_alike(texts, left, right):
+        digits = np.array([text[-1] for text in texts.to_pylist()])
+        return digits[left] == digits[right]
+
+    return spark.range(300).selectExpr("id AS node", "string(id) AS text"), end_alike
+
+
+def test_a_pair_that_many_large_buckets_hold_is_compared_once(spark):
+    schema = "key long, node long, root long, major long, size long, outsiders long"
+    rows = [(key, node, node * (node >= 200), 0, 203, 3) for key in range(6) for node in range(203)]
+    linked = compare_in_tiles(frame(spark, schema, rows), *_numbered_texts(spark))
+    assert bag(linked, "source", "target") == Counter(
+        (seeker, node) for seeker in (200, 201, 202) for node in range(seeker % 10, 200, 10)
+    )
+
+
+def test_no_pair_is_lost_or_doubled_between_portions(spark):
+    rows = [(one, one * one % 300, 1, 2) for one in range(300)]
+    pairs = frame(spark, "source long, target long, source_root long, target_root long", rows)
+    linked = compare_in_portions(pairs, *_numbered_texts(spark), room=100)
+    assert bag(linked) == Counter(row for row in rows if row[0] % 10 == row[1] % 10)
