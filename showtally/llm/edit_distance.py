@@ -1,10 +1,12 @@
 """Bounded Levenshtein distance for many pairs at once.
 
-This is Ukkonen's diagonal method ("Algorithms for approximate string matching", 1985). For d edits
-it takes about n + d * d steps, where Spark's `levenshtein` takes n * n even with a threshold.
+Both methods are Ukkonen's ("Algorithms for approximate string matching", 1985), where Spark's
+`levenshtein` takes n * n steps even with a threshold. Filling a band of the table takes very cheap
+steps, and ends early for unrelated texts. Following diagonals takes about n + d * d dearer steps
+for d edits, so it is tried first on long texts, in case they are close.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -12,6 +14,12 @@ from showtally.llm.ragged import offsets_of, run_offsets
 
 _UNREACHED = -(1 << 30)
 _COMPARISONS_AT_ONCE = 1 << 18
+_BAND_CELLS_AT_ONCE = 1 << 16
+_STEPS_PER_LOOK = 32
+
+# Above this limit, diagonals are followed first, for one in so many of the edits allowed.
+_WIDE_BAND = 255
+_CLOSE_SHARE = 8
 
 
 def within_edits(
@@ -20,16 +28,66 @@ def within_edits(
     """Whether the texts at each pair of positions are at most that pair's limit apart."""
     lengths = np.fromiter(map(len, texts), np.int32)
     starts = offsets_of(lengths + 1)
-    # Each text ends with a mark, which differs between the two sides so that it never matches.
-    codes = np.tile(np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.int32), (2, 1))
-    codes[:, starts[1:] - 1] = [[-1], [-2]]
+    codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le"), np.int32).copy()
+    codes[starts[1:] - 1] = -1
 
     within = np.maximum(lengths[left], lengths[right]) <= limits
-    undecided = np.flatnonzero(~within & (np.abs(lengths[left] - lengths[right]) <= limits))
-    bounds = run_offsets(np.cumsum(2 * limits[undecided] + 1) // _COMPARISONS_AT_ONCE)
-    for pairs in np.split(undecided, bounds[1:-1]):
-        ends = np.array([left[pairs], right[pairs]])[:, :, None]
-        within[pairs] = _reach_the_end(codes, starts[ends], lengths[ends], limits[pairs])
+    in_reach = np.abs(lengths[left] - lengths[right]) <= limits
+    ends = np.array([left, right])
+    if (wide := in_reach & ~within & (limits > _WIDE_BAND)).any():
+        # Each text ends with a mark, which differs between the two sides so that it never matches.
+        sides, few = np.array([codes, np.where(codes < 0, -2, codes)]), limits // _CLOSE_SHARE
+        for pairs in _of_like_limit(wide, 2 * few, _COMPARISONS_AT_ONCE):
+            own = ends[:, pairs, None]
+            within[pairs] = _reach_the_end(sides, starts[own], lengths[own], few[pairs])
+    for pairs in _of_like_limit(in_reach & ~within, limits, _BAND_CELLS_AT_ONCE):
+        own = ends[:, pairs]
+        within[pairs] = _fill_band(codes, starts[own], lengths[own], limits[pairs])
+    return within
+
+
+def _of_like_limit(chosen: np.ndarray, limits: np.ndarray, cells: int) -> Iterator[np.ndarray]:
+    pairs = np.flatnonzero(chosen)
+    pairs = pairs[np.argsort(limits[pairs])]
+    bounds = run_offsets(np.cumsum(limits[pairs] + 8) // cells, np.frexp(limits[pairs] + 8)[1])
+    return (pairs[start:end] for start, end in zip(bounds, bounds[1:]))
+
+
+def _fill_band(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, limits: np.ndarray):
+    """`band` has the edits so far by diagonal and pair. Even and odd diagonals advance in turn.
+
+    Both texts count as padded at either end with the same mark, which leaves their distance as it
+    is. The edits on the diagonal where they end never fall, so a pair is out once those are over.
+    """
+
+    def letters(side: int, places: np.ndarray) -> np.ndarray:
+        return codes.take(starts[side, pairs] + places.clip(-1, sizes[side, pairs]))
+
+    half, excess = int(limits.max()) // 2 + 1, sizes[1] - sizes[0]
+    origins = (limits - excess) // 2
+    goals = origins + excess
+    kind = np.min_scalar_type(4 * half + _STEPS_PER_LOOK + 2)
+    band = np.abs(np.arange(2 * half)[:, None] - origins).astype(kind)
+    within, pairs, done = np.zeros(len(limits), bool), np.arange(len(limits)), 0
+    while len(pairs):
+        ahead = np.arange(_STEPS_PER_LOOK + half)[:, None]
+        backwards = letters(0, done + _STEPS_PER_LOOK - 1 - ahead)
+        forwards = letters(1, done + ahead - origins[pairs])
+        even, odd = band[::2].copy(), band[1::2].copy()
+        for step in range(_STEPS_PER_LOOK):
+            own = backwards[_STEPS_PER_LOOK - 1 - step :][:half]
+            even += (own != forwards[step : step + half]).view(np.uint8)
+            beside = odd + 1
+            np.minimum(even, beside, out=even)
+            np.minimum(even[1:], beside[:-1], out=even[1:])
+            odd += (own != forwards[step + 1 : step + 1 + half]).view(np.uint8)
+            beside = even + 1
+            np.minimum(odd, beside, out=odd)
+            np.minimum(odd[:-1], beside[1:], out=odd[:-1])
+        band[::2], band[1::2], done = even, odd, done + _STEPS_PER_LOOK
+        within[pairs] = band[goals[pairs], np.arange(len(pairs))] <= limits[pairs]
+        going = within[pairs] & (done - goals[pairs] // 2 < sizes[0, pairs])
+        pairs, band = pairs[going], band.compress(going, axis=1)
     return within
 
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from showtally.llm.ragged import offsets_of, run_offsets
+from showtally.llm.ragged import offsets_of, run_offsets, spans
 from showtally.llm.texts import mix, to_list
 
 MISS_PROBABILITY = 0.01
@@ -45,8 +45,8 @@ _CLASSES = (
     (1500, 10_000, 0.6, 10),
     (10_000, 2**31, 0.8, 10),
 )
-_BALLOTS_AT_ONCE = 15_000
-_CELLS_AT_ONCE = 1 << 17
+_BALLOTS_AT_ONCE = 60_000
+_CELLS_AT_ONCE = 90_000
 _ODD = np.uint32(0x9E3779B1)
 
 
@@ -95,15 +95,17 @@ def keys_in(lines: pa.Array, layouts: list[Layout]) -> tuple[np.ndarray, np.ndar
     keys, key_lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for layout in layouts:
         salts, part, function = _seats(layout)
+        multipliers, turn = np.unique(function, return_inverse=True)
         for picks in _of_like_length(lengths, layout):
-            voters = _elected(_features(lines.take(picks), lengths[picks], layout), part, function)
-            step = _BALLOTS_AT_ONCE // len(salts) + 1
-            for start in range(0, len(picks), step):
-                ballots = mix((voters[start : start + step] ^ salts).ravel())
+            least = _elected(_features(lines.take(picks), lengths[picks], layout), multipliers)
+            step = (_BALLOTS_AT_ONCE // (layout.voters * len(picks)) + 1) * layout.voters
+            for start in range(0, len(salts), step):
+                seats = slice(start, start + step)
+                ballots = mix(least[turn[seats], part[seats]] ^ salts[seats, None])
                 starts = np.arange(0, len(ballots), layout.voters)
                 sizes = np.full(len(starts), layout.voters)
-                keys.append(mix(majority_bits(ballots, starts, sizes)))
-            key_lines.append(np.repeat(picks, len(layout.blocks)))
+                keys.append(mix(majority_bits(ballots, starts, sizes)).ravel())
+            key_lines.append(np.tile(picks, len(layout.blocks)))
     return np.concatenate(keys), np.concatenate(key_lines)
 
 
@@ -121,13 +123,13 @@ def _of_like_length(lengths: np.ndarray, layout: Layout) -> Iterator[np.ndarray]
     """The layout's lines, in groups that stay in the processor's cache and need little padding."""
     members = np.flatnonzero((lengths >= layout.shortest) & (lengths <= layout.longest))
     members = members[np.argsort(lengths[members])]
-    cells = np.cumsum(lengths[members] + len(layout.blocks))
+    cells = np.cumsum(lengths[members] + len(layout.blocks) // 4)
     bounds = run_offsets(cells // _CELLS_AT_ONCE, np.frexp(lengths[members])[1])
     return (members[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
 def _features(lines: pa.Array, lengths: np.ndarray, layout: Layout) -> np.ndarray:
-    """The features' hashes by line and part. A shorter part is filled up with its first one."""
+    """The features' hashes by part and line. A shorter part is filled up with its first one."""
     margin = "\0" * (layout.gram - 1)
     codes = np.frombuffer(margin.join(["", *to_list(lines), ""]).encode("utf-32-le"), np.uint32)
     hashes = np.zeros(len(codes) - len(margin), np.uint32)
@@ -135,17 +137,20 @@ def _features(lines: pa.Array, lengths: np.ndarray, layout: Layout) -> np.ndarra
         hashes += codes[place : place + len(hashes)]
         _scramble(hashes)
     counts = lengths + len(margin)
-    bounds = counts[:, None] * np.arange(layout.parts + 1) // layout.parts
-    starts = offsets_of(counts)[:-1, None] + bounds[:, :-1]
-    sizes = np.diff(bounds).astype(np.uint32)
+    bounds = counts * np.arange(layout.parts + 1)[:, None] // layout.parts
+    starts = offsets_of(counts)[:-1] + bounds[:-1]
+    sizes = np.diff(bounds, axis=0).astype(np.uint32)
     places = np.arange(sizes.max(), dtype=np.uint32)
     padding = places >= sizes[:, :, None]
     grams = sliding_window_view(np.pad(hashes, (0, len(places))), len(places))[starts]
     grams[padding] = np.iinfo(np.uint32).max
     grams.sort()
-    first_places = np.maximum.accumulate((np.diff(grams) != 0) * places[1:], axis=2)
-    grams[:, :, 1:] += places[1:] - first_places
-    _scramble(_scramble(grams))
+    flat, unpadded = grams.reshape(-1), ~padding
+    unpadded[:, :, 0] = False
+    repeats = np.flatnonzero((flat[1:] == flat[:-1]) & unpadded.ravel()[1:]) + 1
+    runs = np.diff(run_offsets(repeats - np.arange(len(repeats))))
+    flat[repeats] += spans(1, runs).astype(np.uint32)
+    grams = _scramble(_scramble(flat)).reshape(grams.shape)
     return np.where(padding, grams[:, :, :1], grams)
 
 
@@ -155,30 +160,31 @@ def _scramble(hashes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _elected(features: np.ndarray, part: np.ndarray, function: np.ndarray) -> np.ndarray:
-    """The voter by line and seat."""
-    line_count, parts, width = features.shape
-    multipliers, turn = np.unique(function, return_inverse=True)
+def _elected(features: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    """The voter by hash function, part and line."""
+    parts, line_count, width = features.shape
     # Minima are fastest when the longer side lies contiguous.
     order = "F" if line_count * parts > width else "C"
     features = np.asarray(features.reshape(-1, width), order=order)
     ranks, least = np.empty_like(features), np.empty((len(multipliers), len(features)), np.uint32)
     for row, multiplier in zip(least, multipliers):
-        np.multiply(features, multiplier, out=ranks).min(axis=1, out=row)
-    return least.reshape(-1, line_count, parts)[turn, :, part].T
+        np.minimum.reduce(np.multiply(features, multiplier, out=ranks), axis=1, out=row)
+    return least.reshape(-1, parts, line_count)
 
 
 def majority_bits(ballots: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each range of 64-bit ballots, the bits that are set in more than half of them.
 
     A range's 64 counters lie side by side, one word for each binary digit. They count down from
-    half its size, and a bit has won once its counter borrows beyond the last digit.
+    half its size, and a bit has won once its counter borrows beyond the last digit. If `ballots`
+    has columns, each is counted by itself.
     """
-    largest = int(sizes.max(initial=0))
+    largest, shape = int(sizes.max(initial=0)), (len(sizes), *ballots.shape[1:])
     order = np.argsort(sizes.astype(np.min_scalar_type(largest)), kind="stable")
     starts, sizes = starts[order], sizes[order]
-    digits = [-(sizes >> place & 1).astype(np.uint64) for place in range(1, largest.bit_length())]
-    won, bits = np.zeros((2, len(order)), np.uint64)
+    won, bits, *digits = np.zeros((max(largest.bit_length(), 1) + 1, *shape), np.uint64)
+    for place, digit in enumerate(digits, 1):
+        digit.T[:] = -(sizes >> place & 1).astype(np.uint64)
     for turn, finished in enumerate(np.searchsorted(sizes, np.arange(largest), "right")):
         borrow = ballots[turn:][starts[finished:]]
         for digit in digits:

@@ -72,6 +72,24 @@ def test_a_bit_wins_with_more_than_half_of_the_ballots(polls):
     assert majority_bits(ballots, offsets[:-1], np.diff(offsets)).tolist() == expected
 
 
+@pytest.mark.parametrize("voters", [1, 4, 7, 10])
+def test_the_ballots_of_many_lines_are_counted_side_by_side(voters):
+    ballots = np.random.default_rng(30).integers(2**64, size=(3 * voters, 5), dtype=np.uint64)
+    ranges = np.arange(3) * voters, np.full(3, voters)
+    one_by_one = [majority_bits(column, *ranges).tolist() for column in ballots.T]
+    assert majority_bits(ballots, *ranges).T.tolist() == one_by_one
+
+
+def test_lines_of_mixed_lengths_are_decided_exactly_at_their_distance():
+    random = Random(31)
+    lines = [prose(random, size) for size in (3, 8, 20, 45, 90)]
+    others = [_mistyped(random, line, every, "shifting") for every in (3, 10) for line in lines]
+    others += [line[len(line) // 3 :] for line in lines] + lines[::-1]
+    distances = np.array(list(map(edit_distance, lines * 4, others)))
+    for sides in (lines * 4, others), (others, lines * 4):
+        assert _within(*sides, distances).all() and not _within(*sides, distances - 1).any()
+
+
 def test_nine_in_ten_similar_lines_share_a_block_and_unrelated_ones_do_not():
     random = Random(10)
     lines = [prose(random, random.choice([8, 15, 30, 60, 120, 400])) for _ in range(1500)]
