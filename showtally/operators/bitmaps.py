@@ -33,6 +33,13 @@ def unite(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sets.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
 
 
+def without(sets: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each set less the members of the one in `others` that has its keys. Words may turn empty."""
+    taken = others.select(*keys, "word", F.col("bits").alias("_taken"))
+    remaining = F.expr("bits & ~coalesce(_taken, 0)")
+    return sets.join(taken, [*keys, "word"], "left").withColumn("bits", remaining).drop("_taken")
+
+
 def member_count(bits: Column | str = "bits") -> Column:
     """Aggregate: the size of the set whose words are in the group."""
     return F.coalesce(F.sum(F.bit_count(bits)), F.lit(0))

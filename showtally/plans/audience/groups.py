@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from showtally.functions.text import fold, trim
 from showtally.operators import bitmaps
-from showtally.operators.joins import join_hot_key, per_key
+from showtally.operators.joins import join_hot_key, maybe_matching, per_key
 from showtally.operators.lineage import materialize, stage
 from showtally.operators.ordering import standings
 from showtally.plans.audience.plays import unique_viewers
 from showtally.plans.audience.titles import title_cast, title_tags
 
+# A title's audience is copied for at most this many of its cast; with more, it is crowded.
+_CROWDED_CAST = 32
+
 
 def tag_audience(audiences: DataFrame, profiles: DataFrame, content: DataFrame) -> DataFrame:
     """Each tag's watched titles and its distinct viewers: all, female and male."""
@@ -47,7 +50,7 @@ def _most_watched() -> Column:
 
 def cast_audience(audiences: DataFrame, content: DataFrame) -> DataFrame:
     """Each cast member's watched titles, distinct viewers over all of them, and top title."""
-    audiences = materialize(audiences)
+    audiences = stage(audiences)
     credits = stage(title_cast(content).join(unique_viewers(audiences, "title"), "title"))
     people = stage(
         credits.groupBy("person_name")
@@ -56,12 +59,57 @@ def cast_audience(audiences: DataFrame, content: DataFrame) -> DataFrame:
     )
     # Someone with a single title has that title's audience, so only the others need a union.
     to_unite = credits.join(people.where("title_count > 1"), "person_name", "left_semi")
-    united = bitmaps.unite(audiences.join(to_unite, "title"), ["person_name"])
-    return people.join(unique_viewers(united, "person_name"), "person_name", "left").selectExpr(
+    united = _united_audiences(audiences, stage(to_unite))
+    return people.join(united, "person_name", "left").selectExpr(
         "person_name", "title_count", "coalesce(total_uv, top_uv) AS total_uv", "top_title"
     )
 
 
+def _united_audiences(audiences: DataFrame, credits: DataFrame) -> DataFrame:
+    """Each person's `total_uv` over their credits, which have the `total_uv` of their title.
+
+    Copying a title's audience for each of its cast costs the product of the two, and both grow
+    with the data for a title under which many codes merge. So an audience is counted in three
+    disjoint parts: the `base` title, which is only looked up; what the person's other crowded
+    titles add, which is worked out once for their `circle`; and what their remaining titles add.
+    """
+    crowded = per_key(credits, ["title"], (F.count("*") > _CROWDED_CAST).alias("crowded"))
+    credits = stage(credits.join(crowded, "title"))
+    circles = stage(_circles(credits.where("crowded")))
+    bases = audiences.withColumnRenamed("title", "base")
+    bases = stage(maybe_matching(bases, circles, ["base"]))
+
+    def united(titles: DataFrame, *keys: str) -> DataFrame:
+        wanted = maybe_matching(audiences, titles, ["title"])
+        return bitmaps.unite(wanted.join(titles, "title"), keys)
+
+    credits = stage(credits.join(circles, "person_name", "left"))
+    shared = credits.where("crowded AND person_name = circle AND title <> base")
+    shared = bitmaps.without(united(shared, "circle", "base"), bases, ["base"])
+    shared = stage(shared.drop("base"))
+    remaining = credits.where("NOT crowded AND base IS NOT NULL")
+    added = united(remaining, "person_name", "circle", "base")
+    added = bitmaps.without(bitmaps.without(added, bases, ["base"]), shared, ["circle"])
+    own = united(credits.where("base IS NULL"), "person_name").union(
+        added.select("person_name", "word", "bits")
+    )
+    common = circles.join(unique_viewers(shared, "circle"), "circle", "left").selectExpr(
+        "person_name", "base_uv + coalesce(total_uv, 0) AS total_uv"
+    )
+    parts = common.union(unique_viewers(own, "person_name"))
+    return parts.groupBy("person_name").agg(F.sum("total_uv").alias("total_uv"))
+
+
+def _circles(credits: DataFrame) -> DataFrame:
+    """Each person's most watched title as `base`, and the first with equal titles as `circle`."""
+    titles = F.sort_array(F.collect_list(F.struct("total_uv", "title")), asc=False)
+    people = credits.groupBy("person_name").agg(titles.alias("titles"))
+    firsts = per_key(people, ["titles"], F.min("person_name").alias("circle"))
+    return people.join(firsts, "titles").selectExpr(
+        "person_name", "circle", "titles[0].title AS base", "titles[0].total_uv AS base_uv"
+    )
+
+
 def spelling_variants(audiences: DataFrame) -> DataFrame:
     """Watched titles that differ only in case or padding, and so split one audience.
 

@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import get_ident
 
 import duckdb
 import pyarrow as pa
@@ -89,6 +90,19 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_given(monkeypatch, module, function: str) -> list[int]:
+    """A list that gains the size of the first argument whenever this thread calls the function."""
+    sizes, original, thread = [], getattr(module, function), get_ident()
+
+    def counting(rows: DataFrame, *arguments):
+        if get_ident() == thread:
+            sizes.append(rows.count())
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(module, function, counting)
+    return sizes
+
+
 def march(day: int, hour: int = 0) -> datetime:
     """An instant in March 2026."""
     return datetime(2026, 3, day, tzinfo=UTC) + timedelta(hours=hour)
