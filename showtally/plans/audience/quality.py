@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.functions.dates import is_hour_stamp
-from showtally.operators.joins import per_key
+from showtally.operators import bitmaps
+from showtally.operators.joins import maybe_matching, per_key
+from showtally.operators.lineage import stage
 from showtally.plans.audience.plays import (
     is_play_type,
     is_started,
@@ -66,18 +68,32 @@ def log_funnel(
 
 
 def uncatalogued_codes(plays: DataFrame, redirects: DataFrame, content: DataFrame) -> DataFrame:
-    """The codes that qualified plays resolve to but that give no title, and the likely reason."""
+    """The codes that qualified plays resolve to but that give no title, and the likely reason.
+
+    Only the distinct codes meet the lookups. Plays that may be lost are then picked out where they
+    lie and reduced to sets of users, so the plays of a popular code never gather in one task.
+    """
     targets = redirect_targets(redirects)
     # A null target and a target equal to the play's own code give the same code; count it once.
-    keeps_own = targets.where("target IS NULL").selectExpr("media_code", "true AS keeps_own")
-    lost = (
-        resolve_codes(plays, redirects)
+    untitled = stage(
+        resolve_codes(plays.select(*_CODES).distinct(), redirects)
         .where("code IS NOT NULL")
         .join(_titled_codes(content, "code"), "code", "left_anti")
-        .join(keeps_own, "media_code", "left")
-        .where(_fails(F.expr("keeps_own AND target = own_code")))
+        .select(*_CODES, "code")
+        .distinct()
+    )
+    # Unlike their fields, structs are equal where both have a null.
+    played = F.struct(*_CODES).alias("played")
+    lost = (
+        maybe_matching(plays, untitled, _CODES)
+        .groupBy(*_CODES, bitmaps.word_of("user_no"))
+        .agg(F.count("*").alias("play_rows"), F.bit_or(bitmaps.bit_of("user_no")).alias("bits"))
+        .select(played, "word", "play_rows", "bits")
+        .join(untitled.select(played, "code"), "played")
+        .groupBy("code", "word")
+        .agg(F.sum("play_rows").alias("play_rows"), F.bit_or("bits").alias("bits"))
         .groupBy(F.col("code").alias("media_code"))
-        .agg(F.count("*").alias("play_rows"), F.count_distinct("user_no").alias("uv"))
+        .agg(F.sum("play_rows").alias("play_rows"), bitmaps.member_count().alias("uv"))
     )
     listed = content.groupBy("media_code").agg(F.count_if(is_work()).alias("work_rows"))
     onward = targets.groupBy("media_code").agg(F.count("target").alias("targets"))
