@@ -11,14 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showtally.llm.ragged import offsets_of, run_offsets, sums
+from showtally.operators.batches import in_small_batches
 from showtally.operators.joins import broadcast_if_small
 
 SLICE_BYTES = 4 << 20
 
-# Spark's default of 64 MiB is held several times over, off the heap and in every Python worker.
-BATCH_BYTES = 8 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text and malformed UTF-8 as U+FFFD."""
@@ -65,11 +62,8 @@ def map_slices(
     """Apply `compute`, which returns the columns of `schema`, to slices of the rows.
 
     A slice has about `slice_bytes` and at least one row, so a task's working memory follows the
-    longest text and not the size of its partition. To that end the session's Arrow batches are
-    limited to `BATCH_BYTES`, unless it has chosen a limit itself.
+    longest text and not the size of its partition. To that end the rows come `in_small_batches`.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -78,7 +72,7 @@ def map_slices(
             yield pa.record_batch(list(compute(batch)), schema=arrow_schema)
         pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(apply, struct)
+    return in_small_batches(rows).mapInArrow(apply, struct)
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm.bpe import Vocabulary, byte_alphabet, spaced_words
-from showtally.llm.documents import BATCH_BYTES, id_and_text, map_slices, whole_text
+from showtally.llm.documents import id_and_text, map_slices, whole_text
 from showtally.llm.frequent import most_frequent
 from showtally.llm.ragged import as_lists, offsets_of, sums, take
 from showtally.llm.texts import to_list
 from showtally.llm.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
+from showtally.operators.batches import BATCH_BYTES
 from showtally.operators.lineage import scratch_folder, working_space
 from showtally.sources.files import Location
 
