@@ -2,13 +2,14 @@
 
 import json
 import time
+import tracemalloc
 import uuid
 from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
-from showtally.operators.delivery import DeliveryLimits, deliver
+from showtally.operators.delivery import DeliveryLimits, deliver, try_calls
 from showtally.operators.lookup import CallLimits, call_for_each
 from tests.support import bag, frame
 
@@ -97,3 +98,17 @@ def test_the_connection_is_closed_when_a_call_fails(spark, tmp_path):
 def test_nothing_to_send_opens_no_connection(spark, tmp_path):
     assert _deliver(spark, [], _receiver(tmp_path)).isEmpty()
     assert not _events(tmp_path)
+
+
+def test_a_task_holds_only_a_few_of_its_calls_at_a_time(spark):
+    def send(call):
+        return [{"peak": str(tracemalloc.get_traced_memory()[1])}]
+
+    def connect():
+        tracemalloc.start()
+        return SimpleNamespace(send=send, close=tracemalloc.stop)
+
+    sites = spark.newSession().range(150, numPartitions=1)
+    calls = sites.selectExpr("id", "rpad(string(id), 1000000, 'x') AS rows")
+    peaks = [int(row.peak) for row in try_calls(calls, "id", ["peak"], connect).collect()]
+    assert len(peaks) == 150 and max(peaks) < 32 << 20
