@@ -37,9 +37,7 @@ from showtally.llm.edit_distance import within_edits
 from showtally.llm.linking import (
     compare_in_portions,
     compare_in_tiles,
-    compare_texts,
     connected_groups,
-    pairs_across_groups,
     with_root,
 )
 from showtally.llm.ragged import as_binary, from_binary, owners
@@ -48,8 +46,6 @@ from showtally.llm.texts import hash_strings, to_list
 from showtally.operators.joins import broadcast_if_small, maybe_matching, per_key, surely_unmatched
 from showtally.operators.lineage import measure, scratch_released, stage, working_space
 
-# The pairs of buckets up to this size have too few texts in common to be worth tiling.
-_SMALL_BUCKET = 16
 _SLICE_BYTES = 1 << 20
 
 # All keys together outweigh the text, so they are shuffled in passes that reuse the same disk.
@@ -211,12 +207,7 @@ def _roots(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     test = {"texts": texts, "are_linked": partial(_are_similar, similarity)}
     room = max(texts.count() // _LINES_PER_PAIR_AT_ONCE, _SMALLEST_PORTION)
     verify = partial(compare_in_portions, room=room, **test)
-
-    def verify_open(unsettled: DataFrame) -> DataFrame:
-        unsettled, small = stage(unsettled), F.col("size") <= _SMALL_BUCKET
-        linked = verify(pairs_across_groups(unsettled.where(small)))
-        return linked.union(stage(compare_in_tiles(unsettled.where(~small), **test)))
-
+    verify_open = partial(compare_in_tiles, room=2 * room, **test)
     first = maybe_matching(members, members.where("largest"), ["key"])
     return connected_groups(members, verify, verify_open, first=first)
 

@@ -10,18 +10,19 @@ cannot change the groups, so it is never formed:
 3. Every pair that still spans two groups in a bucket is verified, so no link is lost.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import ceil, inf
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.documents import map_slices
+from showtally.llm.ragged import offsets_of, owners, run_offsets, take
 from showtally.operators.graph import component_roots, follow_to_end
 from showtally.operators.joins import broadcast_if_small, maybe_matching, per_key
 from showtally.operators.lineage import measure, stage
@@ -30,7 +31,12 @@ from showtally.sources.tables import empty_table
 # With no more pairs of outsiders than this for each open bucket entry, new pivots do not pay.
 _FEW_PAIRS_PER_MEMBER = 16
 _MEMBERS_PER_JOIN = 1024
-_TEXTS_PER_TILE = 64
+
+# A tile's side holds about this many bytes. Short texts count as longer, which limits its pairs.
+_TILE_SIDE_BYTES = 1 << 20
+_LEAST_MEMBER_BYTES = 2048
+_PAIRS_AT_ONCE = 1 << 19
+
 _ENDS = ["source", "target"]
 _PAIR = [*_ENDS, "source_root", "target_root"]
 _PAIR_SCHEMA = ", ".join(f"{name} long" for name in _PAIR)
@@ -118,15 +124,28 @@ def compare_in_portions(
     pairs: DataFrame, texts: DataFrame, are_linked: TextTest, room: int
 ) -> DataFrame:
     """`compare_texts` for all the pairs, shuffling the texts of about `room` of them at a time."""
+    compare = partial(compare_texts, are_linked=are_linked)
+    return _in_portions(compare, pairs, "source", _ENDS, texts, room)
+
+
+def _in_portions(
+    compare: Callable[[DataFrame, DataFrame], DataFrame],
+    rows: DataFrame,
+    dealt_by: str,
+    nodes: list[str],
+    texts: DataFrame,
+    room: float,
+) -> DataFrame:
+    """Give `compare` about `room` of the rows at a time, and the texts of their `nodes`."""
 
     def linked(number: int) -> DataFrame:
-        own = pairs.where(F.pmod(F.xxhash64("source"), F.lit(portions)) == number)
-        ends = own.select(F.explode(F.array(_ENDS)).alias("node"))
-        return stage(compare_texts(own, maybe_matching(texts, ends, ["node"]), are_linked))
+        own = rows.where(F.pmod(F.xxhash64(dealt_by), F.lit(portions)) == number)
+        needed = own.select(F.explode(F.array(nodes)).alias("node"))
+        return stage(compare(own, maybe_matching(texts, needed, ["node"])))
 
-    pairs = stage(pairs)
-    if (portions := ceil(pairs.count() / room)) <= 1:
-        return compare_texts(pairs, texts, are_linked)
+    rows = stage(rows)
+    if (portions := ceil(rows.count() / room)) <= 1:
+        return compare(rows, texts)
     return reduce(DataFrame.union, map(linked, range(portions)))
 
 
@@ -135,51 +154,110 @@ def pairs_across_groups(members: DataFrame, plausible: str = "true") -> DataFram
 
     `plausible` is a further condition on the two. A large bucket is joined in several tasks.
     """
-    return _meetings(members, plausible).select(_PAIR).distinct()
-
-
-def _meetings(members: DataFrame, plausible: str = "true") -> DataFrame:
-    """Each of the `pairs_across_groups` once for each of its buckets, with that one's `major`."""
     tiles = F.ceil(F.col("size") / _MEMBERS_PER_JOIN)
     seeker, tile = F.struct("*").alias("seeker"), _every_tile(tiles).alias("tile")
     return (
         members.withColumn("tile", F.pmod("node", tiles))
         .join(members.where("root <> major").select("key", seeker, tile), ["key", "tile"])
         .where(f"(root = major OR root < seeker.root) AND {plausible}")
-        .select("seeker.node", "node", "seeker.root", "root", "major")
-        .toDF(*_PAIR, "major")
+        .select("seeker.node", "node", "seeker.root", "root")
+        .toDF(*_PAIR)
+        .distinct()
     )
 
 
-def compare_in_tiles(members: DataFrame, texts: DataFrame, are_linked: TextTest) -> DataFrame:
-    """The linked `pairs_across_groups`, without shuffling two texts for each pair.
+def compare_in_tiles(
+    members: DataFrame, texts: DataFrame, are_linked: TextTest, room: float = inf
+) -> DataFrame:
+    """The linked `pairs_across_groups`, without a row for any pair that is not linked.
 
-    A large group is the major one of many buckets that hold much the same nodes. The distinct
-    pairs of all these buckets are cut into tiles by both ends, and each tile is one row with the
-    texts that it needs. Every pair is compared, and only once.
+    A large group is the major one of many buckets that hold much the same nodes. These buckets
+    form one grid of outsiders by members, which is cut into tiles. A tile is one row with its
+    nodes' texts and buckets, from which a task forms the pairs, so each pair of a grid is compared
+    once. About `room` texts are shuffled at a time.
     """
 
-    def compare(batch: pa.RecordBatch) -> list:
-        pairs, texts = batch["pairs"].flatten(), batch["texts"].flatten()
-        ends = (pc.index_in(pairs.field(end), texts.field("node")).to_numpy() for end in _ENDS)
-        return pairs.filter(are_linked(texts.field("text"), *ends)).flatten()
-
-    pairs = stage(_meetings(members).groupBy(_PAIR).agg(F.min("major").alias("major")))
-    cuts = (F.floor(F.approx_count_distinct(end) / _TEXTS_PER_TILE) + 1 for end in _ENDS)
-    grids = stage(pairs.groupBy("major").agg(F.array(*cuts).alias("cuts")))
-    place = (F.pmod(F.xxhash64(end), F.col("cuts")[side]) for side, end in enumerate(_ENDS))
-    pairs = pairs.join(broadcast_if_small(grids), "major")
-    pairs = pairs.withColumn("tile", F.xxhash64("major", *place))
-    needed = pairs.select("tile", F.explode(F.array(_ENDS)).alias("node")).distinct()
-    tiles = (
-        needed.join(maybe_matching(texts, needed, ["node"]), "node")
-        .select("tile", F.struct("node", "text").alias("text"))
-        .unionByName(pairs.select("tile", F.struct(_PAIR).alias("pair")), allowMissingColumns=True)
-        .repartition("tile")
-        .groupBy("tile")
-        .agg(F.collect_list("pair").alias("pairs"), F.collect_list("text").alias("texts"))
+    def keep_linked(batch: pa.RecordBatch) -> list:
+        nodes, found = batch["nodes"].flatten(), [np.zeros((2, 0), np.int64)]
+        for ends in _pairs_in(batch["nodes"]):
+            found.append(ends.compress(are_linked(nodes.field("text"), *ends), axis=1))
+        ends = np.hstack(found)
+        return [nodes.field(name).take(end) for name in ("node", "root") for end in ends]
+
+    def compare(placed: DataFrame, texts: DataFrame) -> DataFrame:
+        nodes = F.collect_list(F.struct(*placed.drop("tile").columns, "text")).alias("nodes")
+        tiles = placed.join(texts, "node").repartition("tile").groupBy("tile").agg(nodes)
+        return map_slices(tiles, keep_linked, _PAIR_SCHEMA)
+
+    return _in_portions(compare, _placed_in_tiles(members, texts), "tile", ["node"], texts, room)
+
+
+def _placed_in_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each node is `sought` in one column of its grid's tiles; an outsider `seeks` in one row."""
+    own = F.array("key")
+    buckets = F.flatten(F.collect_list(own)).alias("buckets")
+    nodes = stage(members.groupBy("major", "node", "root").agg(buckets))
+
+    outsider = F.col("root") != F.col("major")
+    sizes = texts.select("node", F.octet_length("text").alias("bytes"))
+    load = F.greatest("bytes", 8 * F.size("buckets"), F.lit(_LEAST_MEMBER_BYTES))
+    grids = per_key(
+        nodes.join(sizes.where(F.col("bytes") > _LEAST_MEMBER_BYTES), "node", "left"),
+        ["major"],
+        F.ceil(F.sum(F.when(outsider, load)) / _TILE_SIDE_BYTES).alias("height"),
+        F.ceil(F.sum(load) / _TILE_SIDE_BYTES).alias("width"),
+    )
+    grids = broadcast_if_small(stage(grids.where("width > 1")))
+
+    height, width = (F.coalesce(side, F.lit(1)) for side in ("height", "width"))
+    start, column = F.pmod(F.xxhash64("node"), height) * width, F.pmod(F.xxhash64("node"), width)
+    across = F.sequence(start, start + width - 1)
+    down = F.sequence(column, height * width - 1, width)
+    cells = F.when(outsider, F.array_union(across, down)).otherwise(down)
+    return (
+        nodes.join(grids, "major", "left")
+        .withColumn("cell", F.explode(cells))
+        .select(
+            F.struct("major", "cell").alias("tile"),
+            "node",
+            "root",
+            "buckets",
+            outsider.alias("outsider"),
+            (outsider & F.col("cell").between(start, start + width - 1)).alias("seeks"),
+            (F.col("cell") % width == column).alias("sought"),
+        )
+    )
+
+
+def _pairs_in(tiles: pa.ListArray) -> Iterator[np.ndarray]:
+    """The ends of the tiles' pairs, as positions among all their nodes, in lots of limited size.
+
+    A bucket is a bit map of a tile's nodes, so a seeker meets the union of its buckets' maps.
+    """
+    nodes, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
+    root, outsider, seeks, sought = (
+        nodes.field(name).to_numpy(zero_copy_only=False)
+        for name in ("root", "outsider", "seeks", "sought")
     )
-    return map_slices(tiles, compare, _PAIR_SCHEMA)
+    starts = np.repeat(offsets_of(sizes)[:-1], sizes)
+    offsets = offsets_of(nodes.field("buckets").value_lengths().to_numpy())
+    holder = owners(offsets)
+    keys = pd.factorize(nodes.field("buckets").flatten().to_numpy())[0]
+    bucket = pd.factorize(keys * len(nodes) + starts[holder])[0]
+    word, bit = np.divmod(holder - starts[holder], 64)
+    maps = np.zeros((bucket.max() + 1, word.max() + 1), "<i8")
+    np.bitwise_or.at(maps, (bucket, word), sought[holder] << bit)
+
+    seekers = np.flatnonzero(seeks)
+    lots = run_offsets(np.cumsum(np.repeat(sizes, sizes)[seekers]) // _PAIRS_AT_ONCE)
+    for first, beyond in zip(lots, lots[1:]):
+        own, bounds = take(bucket, offsets, seekers[first:beyond])
+        met = np.bitwise_or.reduceat(maps[own], bounds[:-1])
+        at, words = np.nonzero(met)
+        bits = np.flatnonzero(np.unpackbits(met[at, words].view(np.uint8), bitorder="little"))
+        left = seekers[first + at[bits >> 6]]
+        right = starts[left] + (words[bits >> 6] << 6 | bits & 63)
+        yield np.array([left, right])[:, ~outsider[right] | (root[right] < root[left])]
 
 
 def _between_roots(pairs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from showtally.llm.buckets import distinct_buckets, shared_keys
@@ -12,7 +13,7 @@ from showtally.llm.linking import (
     connected_groups,
     pairs_across_groups,
 )
-from showtally.operators.lineage import stage
+from showtally.operators.lineage import _open_blocks, scratch_released, stage
 from tests.llm.corpus import components
 from tests.support import bag, frame
 
@@ -99,3 +100,23 @@ def test_no_pair_is_lost_or_doubled_between_portions(spark):
     pairs = frame(spark, "source long, target long, source_root long, target_root long", rows)
     linked = compare_in_portions(pairs, *_numbered_texts(spark), room=100)
     assert bag(linked) == Counter(row for row in rows if row[0] % 10 == row[1] % 10)
+
+
+def test_all_pairs_of_a_crowd_are_compared_without_being_stored(spark):
+    def sum_to_round_number(texts, left, right):
+        numbers = np.array(texts.to_pylist()).astype(int)
+        return (numbers[left] + numbers[right]) % 500 == 0
+
+    buckets = [range(1100), [0, *range(700, 1500)], [1500, 1501, 2499, 2500]]
+    rows = [(key, node, node, nodes[0]) for key, nodes in enumerate(buckets) for node in nodes]
+    members = frame(spark, "key long, node long, root long, major long", rows)
+    members = members.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    texts = spark.range(3000).selectExpr("id AS node", "string(id) AS text")
+    with scratch_released(spark):
+        linked = compare_in_tiles(members, texts, sum_to_round_number)
+        found = bag(linked, "target", "source")
+        assert all(spark.read.parquet(own).count() <= len(rows) for own in _open_blocks.get()[0])
+    pairs = {pair for nodes in buckets for pair in combinations(nodes, 2) if sum(pair) % 500 == 0}
+    assert found == Counter(pairs)
+    portioned = compare_in_tiles(members, texts, sum_to_round_number, room=3000)
+    assert bag(portioned, "target", "source") == found
