@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.buckets import LEVELS, distinct_buckets
@@ -38,6 +38,7 @@ from showtally.llm.linking import (
     compare_in_portions,
     compare_in_tiles,
     connected_groups,
+    merged_buckets,
     with_root,
 )
 from showtally.llm.ragged import as_binary, from_binary, owners
@@ -194,13 +195,10 @@ def _buckets(texts: DataFrame, portions: dict[Layout, int], similarity: float) -
 
 
 def _members(texts: DataFrame, similarity: float) -> DataFrame:
-    """The buckets of all passes, as `key`, `node`, its `weight` and if this is its `largest`."""
+    """The members of the `merged_buckets` of all passes."""
     passes = _passes(texts, layouts_for(similarity))
     found = reduce(DataFrame.union, [stage(_buckets(texts, each, similarity)) for each in passes])
-    shared = found.distinct().selectExpr("key", "size(nodes) AS size", "explode(nodes) AS node")
-    own = Window.partitionBy("node")
-    weight, largest = F.sum(F.log("size")).over(own), F.col("size") == F.max("size").over(own)
-    return shared.select("key", "node", weight.alias("weight"), largest.alias("largest"))
+    return merged_buckets(found.distinct())
 
 
 def _roots(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -208,7 +206,8 @@ def _roots(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     room = max(texts.count() // _LINES_PER_PAIR_AT_ONCE, _SMALLEST_PORTION)
     verify = partial(compare_in_portions, room=room, **test)
     verify_open = partial(compare_in_tiles, room=2 * room, **test)
-    first = maybe_matching(members, members.where("largest"), ["key"])
+    # A line that shares just one bucket with its pivot is seldom one of many near copies.
+    first = members.where(F.size("buckets") > 1)
     return connected_groups(members, verify, verify_open, first=first)
 
 

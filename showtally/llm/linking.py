@@ -18,7 +18,7 @@ from math import ceil, inf
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtally.llm.documents import map_slices
@@ -31,6 +31,7 @@ from showtally.sources.tables import empty_table
 # With no more pairs of outsiders than this for each open bucket entry, new pivots do not pay.
 _FEW_PAIRS_PER_MEMBER = 16
 _MEMBERS_PER_JOIN = 1024
+_BUCKETS_OF_CLOSE_HUBS = 4
 
 # A tile's side holds about this many bytes. Short texts count as longer, which limits its pairs.
 _TILE_SIDE_BYTES = 1 << 20
@@ -69,8 +70,12 @@ def connected_groups(
     pivots. `verify` keeps the pairs whose `source` and `target` are linked. `verify_open` does the
     last step, given the members of the open buckets; see `pairs_across_groups` and
     `compare_in_tiles`. `refine` may first give finer buckets for the `node`s that are still open.
-    `first` may hold the members of only some buckets, from which to draw the first pivots.
+    `first` may hold only some of the members, from which to draw the first pivots.
+
+    The members may be those of `merged_buckets`. Two of them then meet only if they have one of
+    their `buckets` in common.
     """
+    identity = ["key", "node", *_merged_from(members)]
     roots = empty_table(members.sparkSession, "node long, root long")
     drawn_from = (members if first is None else first).withColumn("root", F.col("node"))
     pairs_before = inf
@@ -78,7 +83,7 @@ def connected_groups(
         # Links lead to heavier groups, so they form trees.
         links = _between_roots(verify(_pivot_pairs(drawn_from))).dropDuplicates(["source"])
         roots = _regrouped(roots, follow_to_end(links).select("source", "target"))
-        unsettled = _open_buckets(members.select("key", "node"), roots)
+        unsettled = _open_buckets(members.select(identity), roots)
         if refine and unsettled.member_count:
             unsettled = _open_buckets(stage(refine(unsettled.members.select("node"))), roots)
         if not unsettled.member_count:
@@ -93,6 +98,36 @@ def connected_groups(
     return _regrouped(roots, component_roots(links))
 
 
+def merged_buckets(buckets: DataFrame) -> DataFrame:
+    """Members for `connected_groups`, from the `key` and `nodes` of buckets or their pieces.
+
+    Near copies fill hundreds of buckets with much the same nodes. All buckets with the same `hub`,
+    their most typical node, become one, and a hub that shares several with a heavier hub joins that
+    one. A member is then listed once, with the keys of the `buckets` in which it was.
+    """
+    node = F.explode("nodes").alias("node")
+    weight = F.sum(F.ceil(F.log2("size"))).over(Window.partitionBy("node"))
+    entries = buckets.select("key", F.size("nodes").alias("size"), node)
+    heaviest = F.max(F.struct("weight", "node")).alias("hub")
+    members = stage(
+        buckets.join(per_key(entries.withColumn("weight", weight), ["key"], heaviest), "key")
+        .select("hub", "key", node)
+        .repartition("hub", "node")
+        .groupBy("hub", "node")
+        .agg(F.collect_list("key").alias("buckets"))
+    )
+    close = members.where(F.size("buckets") >= _BUCKETS_OF_CLOSE_HUBS).where("node <> hub.node")
+    moves = per_key(close, ["node"], F.expr("max(hub).node AS later")).toDF("former", "later")
+    return (
+        members.join(moves, F.expr("hub.node = former"), "left")
+        .groupBy(F.coalesce("later", "hub.node").alias("key"), "node")
+        .agg(
+            F.expr("max(if(node = hub.node, hub.weight, -1)) AS weight"),
+            F.flatten(F.collect_list("buckets")).alias("buckets"),
+        )
+    )
+
+
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add the `root` of each row's `node`, which may be the node itself."""
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -194,7 +229,7 @@ def compare_in_tiles(
 
 def _placed_in_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Each node is `sought` in one column of its grid's tiles; an outsider `seeks` in one row."""
-    own = F.array("key")
+    own = F.col("buckets") if _merged_from(members) else F.array("key")
     buckets = F.flatten(F.collect_list(own)).alias("buckets")
     nodes = stage(members.groupBy("major", "node", "root").agg(buckets))
 
@@ -260,6 +295,11 @@ def _pairs_in(tiles: pa.ListArray) -> Iterator[np.ndarray]:
         yield np.array([left, right])[:, ~outsider[right] | (root[right] < root[left])]
 
 
+def _merged_from(members: DataFrame) -> list[str]:
+    """The column that only the members of `merged_buckets` have, if it is there."""
+    return [name for name in members.columns if name == "buckets"]
+
+
 def _between_roots(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("source_root AS source", "target_root AS target")
 
@@ -271,8 +311,12 @@ def _regrouped(roots: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    pivots = per_key(members, ["key"], F.max(F.struct("weight", "root", "node")).alias("pivot"))
+    heaviest = F.max(F.struct("weight", "root", "node", *_merged_from(members)))
+    pivots = per_key(members, ["key"], heaviest.alias("pivot"))
     apart = members.join(pivots, "key").where("root <> pivot.root")
+    if _merged_from(members):
+        apart = apart.where(F.size(F.array_intersect("buckets", "pivot.buckets")) > 0)
+        apart = apart.withColumn("pivot", F.col("pivot").dropFields("buckets"))
     best = per_key(apart, ["node", "root"], F.max("pivot").alias("pivot"))
     return best.select("node", "pivot.node", "root", "pivot.root").toDF(*_PAIR)
 
