@@ -160,7 +160,7 @@ def compare_in_portions(
 ) -> DataFrame:
     """`compare_texts` for all the pairs, shuffling the texts of about `room` of them at a time."""
     compare = partial(compare_texts, are_linked=are_linked)
-    return _in_portions(compare, pairs, "source", _ENDS, texts, room)
+    return _in_portions(compare, stage(pairs), "source", _ENDS, texts, room)
 
 
 def _in_portions(
@@ -178,7 +178,6 @@ def _in_portions(
         needed = own.select(F.explode(F.array(nodes)).alias("node"))
         return stage(compare(own, maybe_matching(texts, needed, ["node"])))
 
-    rows = stage(rows)
     if (portions := ceil(rows.count() / room)) <= 1:
         return compare(rows, texts)
     return reduce(DataFrame.union, map(linked, range(portions)))
