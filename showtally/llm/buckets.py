@@ -44,9 +44,11 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
 
 
-def shared_keys(rows: DataFrame, keys_of: KeysOf, key_count: int) -> DataFrame:
+def shared_keys(
+    rows: DataFrame, keys_of: KeysOf, key_count: int, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """The `bucket_members`, each with its `bucket_size`."""
-    members = bucket_members(rows, keys_of, key_count)
+    members = bucket_members(rows, keys_of, key_count, slice_bytes)
     return members.join(per_key(members, ["key"], F.count("*").alias("bucket_size")), "key")
 
 

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from showtally.llm.ragged import offsets_of, run_offsets, sums
+from showtally.llm.ragged import offsets_of, sums
 from showtally.operators.batches import in_small_batches
 from showtally.operators.joins import broadcast_if_small
 
 SLICE_BYTES = 4 << 20
 
+# For steps that keep several numbers for every word, which take some twenty times the text's bytes.
+WORD_SLICE_BYTES = 1 << 20
+
+# Narrow rows cost far more than their bytes, so a slice with this many takes no further batch.
+_SLICE_ROWS = 10_000
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text and malformed UTF-8 as U+FFFD."""
@@ -76,11 +82,26 @@ def map_slices(
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches are cut or joined, so a step that gains by large slices needs no large batches."""
+    held, room = [], size
     for batch in batches:
-        starts = offsets_of(sum(map(_cell_bytes, batch.columns)))[:-1]
-        bounds = run_offsets(starts // size)
-        for start, end in zip(bounds, bounds[1:]):
-            yield batch.slice(start, end - start)
+        offsets, start = offsets_of(sum(map(_cell_bytes, batch.columns))), 0
+        while start < len(batch):
+            end = min(np.searchsorted(offsets, offsets[start] + room), len(batch))
+            held.append(batch.slice(start, end - start))
+            room, start = room - (offsets[end] - offsets[start]), end
+            if room <= 0 or sum(map(len, held)) >= _SLICE_ROWS:
+                full, held, room = _joined(held), [], size
+                yield full
+    if held:
+        yield _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    if len(batches) == 1:
+        return batches[0]
+    columns = zip(*(batch.columns for batch in batches))
+    return pa.record_batch(list(map(pa.concat_arrays, columns)), schema=batches[0].schema)
 
 
 def _cell_bytes(column: pa.Array) -> np.ndarray:

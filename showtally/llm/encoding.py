@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtally.llm.bpe import Vocabulary, byte_alphabet, spaced_words
-from showtally.llm.documents import id_and_text, map_slices, whole_text
+from showtally.llm.documents import WORD_SLICE_BYTES, id_and_text, map_slices, whole_text
 from showtally.llm.frequent import most_frequent
 from showtally.llm.ragged import as_lists, offsets_of, sums, take
 from showtally.llm.texts import to_list
@@ -59,7 +59,8 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 10
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: str) -> DataFrame:
     """`doc_id`, `n_tokens` and `ids` of every row, given the path of a compiled lexicon."""
-    return map_slices(id_and_text(docs), _encoder(docs.sparkSession, vocabulary, lexicon), _ENCODED)
+    to_ids = _encoder(docs.sparkSession, vocabulary, lexicon)
+    return map_slices(id_and_text(docs), to_ids, _ENCODED, WORD_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -84,7 +85,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: str) -> DataFra
         doc_id, n_tokens, ids = to_ids(batch)
         return doc_id, n_tokens, ids, to_text(ids)
 
-    return map_slices(id_and_text(docs), both, f"{_ENCODED}, decoded string")
+    return map_slices(id_and_text(docs), both, f"{_ENCODED}, decoded string", WORD_SLICE_BYTES)
 
 
 def _encoder(spark: SparkSession, vocabulary: Vocabulary, lexicon: str) -> Callable:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from showtally.llm.buckets import shared_keys
 from showtally.llm.documents import (
+    WORD_SLICE_BYTES,
     first_document,
     id_and_text,
     map_slices,
@@ -125,7 +126,7 @@ def _entries(docs: DataFrame, rule: _Similarity) -> DataFrame:
 
     schema = """doc_id long, row_key long, node long, n_shingles long, band long,
         at_home boolean, n_keys long, spare long, sketch array<long>"""
-    return map_slices(id_and_text(docs, row_key()), describe, schema)
+    return map_slices(id_and_text(docs, row_key()), describe, schema, WORD_SLICE_BYTES)
 
 
 def _roots(docs: DataFrame, entries: DataFrame, rule: _Similarity) -> DataFrame:
@@ -152,7 +153,7 @@ def _members(docs: DataFrame, entries: DataFrame, rule: _Similarity) -> DataFram
         return sketches.keys[fresh], nodes[row[fresh]]
 
     key_count = measure(entries, keys=F.sum("n_keys"))["keys"] or 0
-    shared = shared_keys(docs.select(whole_text()), keys_of, key_count)
+    shared = shared_keys(docs.select(whole_text()), keys_of, key_count, WORD_SLICE_BYTES)
     allowances = per_key(
         entries,
         ["node"],
@@ -201,7 +202,8 @@ def _refine(rule: _Similarity, texts: DataFrame, nodes: DataFrame) -> DataFrame:
         return hashes.view(np.int64), batch["node"].take(row), np.diff(offsets)[row]
 
     unsettled = maybe_matching(texts, nodes, ["node"])
-    shingles = stage(map_slices(unsettled, shingles_of, "key long, node long, size long"))
+    schema = "key long, node long, size long"
+    shingles = stage(map_slices(unsettled, shingles_of, schema, WORD_SLICE_BYTES))
     tallies = F.count("*").alias("holders"), F.min("size").alias("smallest")
     shared = shingles.join(per_key(shingles, ["key"], *tallies).where("holders > 1"), "key")
     rarest_last = Window.partitionBy("node").orderBy(F.desc("holders"), "key")
