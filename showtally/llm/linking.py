@@ -38,6 +38,7 @@ _TILE_SIDE_BYTES = 1 << 20
 _LEAST_MEMBER_BYTES = 2048
 _PAIRS_AT_ONCE = 1 << 19
 
+_GRID = ["major", "anchor"]
 _ENDS = ["source", "target"]
 _PAIR = [*_ENDS, "source_root", "target_root"]
 _PAIR_SCHEMA = ", ".join(f"{name} long" for name in _PAIR)
@@ -159,27 +160,29 @@ def compare_in_portions(
     pairs: DataFrame, texts: DataFrame, are_linked: TextTest, room: int
 ) -> DataFrame:
     """`compare_texts` for all the pairs, shuffling the texts of about `room` of them at a time."""
-    compare = partial(compare_texts, are_linked=are_linked)
-    return _in_portions(compare, stage(pairs), "source", _ENDS, texts, room)
+
+    def portion(number: int, portions: int) -> tuple[DataFrame, DataFrame]:
+        own = pairs.where(F.pmod(F.xxhash64("source"), F.lit(portions)) == number)
+        return own, own.select(F.explode(F.array(_ENDS)).alias("node"))
+
+    pairs, compare = stage(pairs), partial(compare_texts, are_linked=are_linked)
+    return _in_portions(compare, portion, ceil(pairs.count() / room), texts)
 
 
 def _in_portions(
     compare: Callable[[DataFrame, DataFrame], DataFrame],
-    rows: DataFrame,
-    dealt_by: str,
-    nodes: list[str],
+    portion: Callable[[int, int], tuple[DataFrame, DataFrame]],
+    portions: int,
     texts: DataFrame,
-    room: float,
 ) -> DataFrame:
-    """Give `compare` about `room` of the rows at a time, and the texts of their `nodes`."""
+    """Give `compare` the rows of one `portion` at a time, and the texts of the nodes it names."""
 
     def linked(number: int) -> DataFrame:
-        own = rows.where(F.pmod(F.xxhash64(dealt_by), F.lit(portions)) == number)
-        needed = own.select(F.explode(F.array(nodes)).alias("node"))
-        return stage(compare(own, maybe_matching(texts, needed, ["node"])))
+        rows, needed = portion(number, portions)
+        return stage(compare(rows, maybe_matching(texts, needed, ["node"])))
 
-    if (portions := ceil(rows.count() / room)) <= 1:
-        return compare(rows, texts)
+    if portions <= 1:
+        return compare(portion(0, 1)[0], texts)
     return reduce(DataFrame.union, map(linked, range(portions)))
 
 
@@ -208,7 +211,8 @@ def compare_in_tiles(
     A large group is the major one of many buckets that hold much the same nodes. These buckets
     form one grid of outsiders by members, which is cut into tiles. A tile is one row with its
     nodes' texts and buckets, from which a task forms the pairs, so each pair of a grid is compared
-    once. About `room` texts are shuffled at a time.
+    once. A grid that would be mostly empty is first broken up, so that only the members of crowded
+    buckets are copied to many tiles. About `room` texts are shuffled at a time.
     """
 
     def keep_linked(batch: pa.RecordBatch) -> list:
@@ -223,43 +227,95 @@ def compare_in_tiles(
         tiles = placed.join(texts, "node").repartition("tile").groupBy("tile").agg(nodes)
         return map_slices(tiles, keep_linked, _PAIR_SCHEMA)
 
-    return _in_portions(compare, _placed_in_tiles(members, texts), "tile", ["node"], texts, room)
+    def portion(number: int, portions: int) -> tuple[DataFrame, DataFrame]:
+        own = nodes.withColumn("top", F.pmod(F.hash(*_GRID).cast("long") + number, F.lit(portions)))
+        starting, large = own.where("top = 0"), own.join(sides, _GRID).where("top < height")
+        small = starting.join(sides, _GRID, "left_anti").selectExpr("*", "1L height", "1L width")
+        placed = _placed_in_tiles(small.unionByName(large), portions)
+        return placed, starting.select("node").union(large.select("node"))
+
+    nodes, grids = _in_grids(members, texts)
+    copies = measure(grids, copies=F.expr("sum(places - nodes)"))["copies"] or 0
+    portions = ceil((nodes.count() + copies) / room)
+    sides = broadcast_if_small(grids.select(*_GRID, "height", "width"))
+    return _in_portions(compare, portion, portions, texts).distinct()
 
 
-def _placed_in_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each node is `sought` in one column of its grid's tiles; an outsider `seeks` in one row."""
+def _in_grids(members: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes of every grid with their `buckets` there, and the `_large_grids`."""
     own = F.col("buckets") if _merged_from(members) else F.array("key")
     buckets = F.flatten(F.collect_list(own)).alias("buckets")
-    nodes = stage(members.groupBy("major", "node", "root").agg(buckets))
+    nodes = members.groupBy("major", "node", "root").agg(buckets)
+    nodes = stage(nodes.withColumn("anchor", F.col("major")))
+    grids = _large_grids(nodes, texts)
+    sparse = grids.where("places > entries").select("major")
+    if sparse.isEmpty():
+        return nodes, grids
+    sparse = broadcast_if_small(sparse)
+    parts = stage(_by_anchor(nodes.join(sparse, "major", "left_semi")))
+    return (
+        nodes.join(sparse, "major", "left_anti").unionByName(parts),
+        grids.where("places <= entries").union(_large_grids(parts, texts)),
+    )
 
+
+def _large_grids(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The grids of several tiles, with the `places` that their `nodes` take in all of them."""
     outsider = F.col("root") != F.col("major")
     sizes = texts.select("node", F.octet_length("text").alias("bytes"))
     load = F.greatest("bytes", 8 * F.size("buckets"), F.lit(_LEAST_MEMBER_BYTES))
     grids = per_key(
         nodes.join(sizes.where(F.col("bytes") > _LEAST_MEMBER_BYTES), "node", "left"),
-        ["major"],
+        _GRID,
         F.ceil(F.sum(F.when(outsider, load)) / _TILE_SIDE_BYTES).alias("height"),
         F.ceil(F.sum(load) / _TILE_SIDE_BYTES).alias("width"),
+        F.count("*").alias("nodes"),
+        F.count_if(outsider).alias("outsiders"),
+        F.sum(F.size("buckets")).alias("entries"),
     )
-    grids = broadcast_if_small(stage(grids.where("width > 1")))
+    places = F.expr("nodes * height + outsiders * (width - 1)")
+    return stage(grids.where("width > 1 AND outsiders > 0").withColumn("places", places))
+
 
-    height, width = (F.coalesce(side, F.lit(1)) for side in ("height", "width"))
-    start, column = F.pmod(F.xxhash64("node"), height) * width, F.pmod(F.xxhash64("node"), width)
-    across = F.sequence(start, start + width - 1)
-    down = F.sequence(column, height * width - 1, width)
-    cells = F.when(outsider, F.array_union(across, down)).otherwise(down)
+def _by_anchor(nodes: DataFrame) -> DataFrame:
+    """Each open bucket, whole, in the grid of its `anchor`, which is its outsider of least hash.
+
+    Buckets with much the same nodes mostly have the same anchor, and so stay together.
+    """
+    entries = nodes.select("major", "node", "root", F.explode("buckets").alias("bucket"))
+    anchors = per_key(
+        entries,
+        ["major", "bucket"],
+        F.expr("min_by(node, xxhash64(major, node)) FILTER (WHERE root <> major) AS anchor"),
+        (F.min("root") < F.max("root")).alias("spans"),
+    )
     return (
-        nodes.join(grids, "major", "left")
-        .withColumn("cell", F.explode(cells))
-        .select(
-            F.struct("major", "cell").alias("tile"),
-            "node",
-            "root",
-            "buckets",
-            outsider.alias("outsider"),
-            (outsider & F.col("cell").between(start, start + width - 1)).alias("seeks"),
-            (F.col("cell") % width == column).alias("sought"),
-        )
+        entries.join(anchors.where("spans"), ["major", "bucket"])
+        .groupBy(*_GRID, "node", "root")
+        .agg(F.collect_list("bucket").alias("buckets"))
+    )
+
+
+def _placed_in_tiles(nodes: DataFrame, step: int) -> DataFrame:
+    """Each node is `sought` in one column of its grid's tiles; an outsider `seeks` in one row.
+
+    Only every `step`th row of tiles is filled, from the row `top` on.
+    """
+    outsider = F.col("root") != F.col("major")
+    top, height, width = map(F.col, ("top", "height", "width"))
+    row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)
+    first, last = row * width, (row + 1) * width - 1
+    down = F.sequence(top * width + column, height * width - 1, width * step)
+    crossing = F.array_union(F.sequence(first, last), down)
+    cells = F.when(outsider & (row % step == top), crossing).otherwise(down)
+    return nodes.withColumn("cell", F.explode(cells)).select(
+        F.struct(*_GRID, "cell").alias("tile"),
+        "node",
+        "root",
+        "buckets",
+        outsider.alias("outsider"),
+        (outsider & F.col("cell").between(first, last)).alias("seeks"),
+        (F.col("cell") % width == column).alias("sought"),
     )
 
 
