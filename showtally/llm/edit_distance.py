@@ -3,7 +3,8 @@
 Both methods are Ukkonen's ("Algorithms for approximate string matching", 1985), where Spark's
 `levenshtein` takes n * n steps even with a threshold. Filling a band of the table takes very cheap
 steps, and ends early for unrelated texts. Following diagonals takes about n + d * d dearer steps
-for d edits, so it is tried first on long texts, in case they are close.
+for d edits, so it is tried first on long texts, in case they are close. Before either, a count of
+n-grams rules out most pairs that are too far apart, and never one that is within its limit.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,11 +17,20 @@ _UNREACHED = -(1 << 30)
 _COMPARISONS_AT_ONCE = 1 << 18
 _BAND_CELLS_AT_ONCE = 1 << 16
 _STEPS_PER_LOOK = 32
+_PAIRS_AT_ONCE = 256
+_COUNTED_AT_ONCE = 1 << 16
+
+_GRAM = 3
+_MOST_COUNTER_BITS = 10
+_ODD = np.uint32(0x9E3779B1)
 
 # Above this limit, diagonals are followed first, for one in so many of the edits allowed.
 _WIDE_BAND = 255
 _CLOSE_SHARE = 8
 
+# Bands with no more cells than this cost more in their many steps than diagonals do in all.
+_FEW_BAND_CELLS = 3000
+
 
 def within_edits(
     texts: Sequence[str], left: np.ndarray, right: np.ndarray, limits: np.ndarray
@@ -34,18 +44,52 @@ def within_edits(
     within = np.maximum(lengths[left], lengths[right]) <= limits
     in_reach = np.abs(lengths[left] - lengths[right]) <= limits
     ends = np.array([left, right])
-    if (wide := in_reach & ~within & (limits > _WIDE_BAND)).any():
-        # Each text ends with a mark, which differs between the two sides so that it never matches.
-        sides, few = np.array([codes, np.where(codes < 0, -2, codes)]), limits // _CLOSE_SHARE
-        for pairs in _of_like_limit(wide, 2 * few, _COMPARISONS_AT_ONCE):
-            own = ends[:, pairs, None]
-            within[pairs] = _reach_the_end(sides, starts[own], lengths[own], few[pairs])
+    in_reach[in_reach] = _fewest_edits(codes, starts, ends[:, in_reach]) <= limits[in_reach]
+    few = limits // _CLOSE_SHARE
+    wide = in_reach & ~within & (limits > _WIDE_BAND)
+    for pairs in _of_like_limit(wide, 2 * few, _COMPARISONS_AT_ONCE):
+        own = ends[:, pairs]
+        within[pairs] = _reach_the_end(codes, starts[own], lengths[own], few[pairs])
     for pairs in _of_like_limit(in_reach & ~within, limits, _BAND_CELLS_AT_ONCE):
         own = ends[:, pairs]
-        within[pairs] = _fill_band(codes, starts[own], lengths[own], limits[pairs])
+        decide = _reach_the_end if limits[pairs].sum() <= _FEW_BAND_CELLS else _fill_band
+        within[pairs] = decide(codes, starts[own], lengths[own], limits[pairs])
     return within
 
 
+def _fewest_edits(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A lower bound of each pair's distance, from the n-grams that only one of the two has.
+
+    An edit takes at most n of them from a text and adds at most n (Ukkonen, 1992). Counting them
+    by hash, in counters that saturate, can only make two texts look more alike.
+    """
+    bits = min((len(codes) // len(starts)).bit_length() + 2, _MOST_COUNTER_BITS)
+    counts = np.empty((len(starts) - 1, 1 << bits), np.uint8)
+    lots = run_offsets(np.cumsum(np.diff(starts) + counts.shape[1]) // _COUNTED_AT_ONCE)
+    for first, beyond in zip(lots, lots[1:]):
+        own = starts[first : beyond + 1]
+        counts[first:beyond] = _gram_counts(codes[own[0] : own[-1]], np.diff(own), bits)
+    totals, common = counts.sum(axis=1, dtype=np.int32), np.empty(ends.shape[1], np.int32)
+    for start in range(0, len(common), _PAIRS_AT_ONCE):
+        pairs = slice(start, start + _PAIRS_AT_ONCE)
+        common[pairs] = np.minimum(*counts.take(ends[:, pairs], axis=0)).sum(axis=1, dtype=np.int32)
+    return -((common - totals[ends].max(axis=0)) // _GRAM)
+
+
+def _gram_counts(codes: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarray:
+    """Each text's 2**bits counters. N-grams that hold an end mark are not counted."""
+    hashes = codes.view(np.uint32) * _ODD
+    for place in range(1, _GRAM):
+        hashes[:-place] += codes[place:].view(np.uint32)
+        hashes *= _ODD
+    cells = np.repeat(np.arange(len(sizes)) << bits, sizes)
+    cells += hashes >> 32 - bits
+    spare = len(sizes) << bits
+    cells[(np.cumsum(sizes)[:, None] - 1 - np.arange(_GRAM)).clip(0)] = spare
+    counts = np.bincount(cells)[:spare]
+    return np.minimum(counts, np.iinfo(np.uint8).max, out=counts).reshape(len(sizes), -1)
+
+
 def _of_like_limit(chosen: np.ndarray, limits: np.ndarray, cells: int) -> Iterator[np.ndarray]:
     pairs = np.flatnonzero(chosen)
     pairs = pairs[np.argsort(limits[pairs])]
@@ -97,6 +141,7 @@ def _reach_the_end(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lim
     On a diagonal beyond either text it rests on that text's end mark, where it does no harm.
     """
     within, pairs = np.zeros(len(limits), bool), np.arange(len(limits))
+    starts, sizes = starts[:, :, None], sizes[:, :, None]
     goals = sizes[1] - sizes[0]
     reach, edits = np.zeros((len(pairs), 1), np.int32), 0
     while len(pairs):
@@ -104,7 +149,7 @@ def _reach_the_end(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lim
         diagonal, size = np.arange(-half, half + 1, dtype=np.int32), sizes[0, pairs]
         np.minimum(reach, np.minimum(size, sizes[1, pairs] - diagonal), out=reach)
         here, there = starts[0, pairs] + reach, starts[1, pairs] + (reach + diagonal)
-        reach += _common_runs(*codes, here.ravel(), there.ravel()).reshape(reach.shape)
+        reach += _common_runs(codes, here.ravel(), there.ravel()).reshape(reach.shape)
         on_goal = np.take_along_axis(reach, goals[pairs].clip(-half, half) + half, axis=1)
         within[pairs] = ((on_goal == size) & (np.abs(goals[pairs]) <= half)).ravel()
 
@@ -120,15 +165,18 @@ def _reach_the_end(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lim
     return within
 
 
-def _common_runs(one: np.ndarray, other: np.ndarray, here: np.ndarray, there: np.ndarray):
-    """How many code points agree from each pair of places on, compared in growing strides."""
-    runs = np.zeros(len(here), np.int32)
-    running, stride = np.flatnonzero(one.take(here) == other.take(there)), 1
+def _common_runs(codes: np.ndarray, here: np.ndarray, there: np.ndarray):
+    """How many code points agree from each pair of places on, compared in growing strides.
+
+    The mark at the end of a text agrees with nothing, not even with itself.
+    """
+    runs, mine = np.zeros(len(here), np.int32), codes.take(here)
+    running, stride = np.flatnonzero((mine == codes.take(there)) & (mine >= 0)), 1
     while len(running):
         stride = min(4 * stride, _COMPARISONS_AT_ONCE // len(running) + 1)
         ahead = runs[running, None] + np.arange(stride)
-        mine = one.take(here[running, None] + ahead, mode="clip")
-        same = mine == other.take(there[running, None] + ahead, mode="clip")
+        mine = codes.take(here[running, None] + ahead, mode="clip")
+        same = (mine == codes.take(there[running, None] + ahead, mode="clip")) & (mine >= 0)
         unbroken = same.all(axis=1)
         runs[running] += np.where(unbroken, stride, same.argmin(axis=1))
         running = running[unbroken]

@@ -198,7 +198,7 @@ def _members(texts: DataFrame, similarity: float) -> DataFrame:
     """The members of the `merged_buckets` of all passes."""
     passes = _passes(texts, layouts_for(similarity))
     found = reduce(DataFrame.union, [stage(_buckets(texts, each, similarity)) for each in passes])
-    return merged_buckets(found.distinct())
+    return merged_buckets(stage(found.distinct()))
 
 
 def _roots(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:

@@ -18,7 +18,7 @@ from math import ceil, inf
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtally.llm.documents import map_slices
@@ -107,23 +107,26 @@ def merged_buckets(buckets: DataFrame) -> DataFrame:
     one. A member is then listed once, with the keys of the `buckets` in which it was.
     """
     node = F.explode("nodes").alias("node")
-    weight = F.sum(F.ceil(F.log2("size"))).over(Window.partitionBy("node"))
-    entries = buckets.select("key", F.size("nodes").alias("size"), node)
-    heaviest = F.max(F.struct("weight", "node")).alias("hub")
+    entries = buckets.select("key", F.ceil(F.log2(F.size("nodes"))).alias("weight"), node)
+    # Spark sorts all rows, and slowly, to aggregate structs, so weight and node form one number.
+    weights = entries.groupBy("node").agg(F.sum("weight").alias("weight"))
+    weights = weights.withColumn("rank", F.expr(f"weight * {2**64}BD + node"))
+    heaviest = F.max_by("node", "rank").alias("hub"), F.max("weight").alias("weight")
+    hubs = per_key(entries.drop("weight").join(weights, "node"), ["key"], *heaviest)
     members = stage(
-        buckets.join(per_key(entries.withColumn("weight", weight), ["key"], heaviest), "key")
-        .select("hub", "key", node)
-        .repartition("hub", "node")
-        .groupBy("hub", "node")
+        buckets.join(hubs, "key")
+        .select("hub", "weight", "key", node)
+        .repartition("node", "hub")
+        .groupBy("node", "hub", "weight")
         .agg(F.collect_list("key").alias("buckets"))
     )
-    close = members.where(F.size("buckets") >= _BUCKETS_OF_CLOSE_HUBS).where("node <> hub.node")
-    moves = per_key(close, ["node"], F.expr("max(hub).node AS later")).toDF("former", "later")
+    close = members.where(F.size("buckets") >= _BUCKETS_OF_CLOSE_HUBS).where("node <> hub")
+    later = F.expr("max(struct(weight, hub)).hub AS later")
     return (
-        members.join(moves, F.expr("hub.node = former"), "left")
-        .groupBy(F.coalesce("later", "hub.node").alias("key"), "node")
+        members.join(per_key(close, ["node"], later).toDF("hub", "later"), "hub", "left")
+        .groupBy(F.coalesce("later", "hub").alias("key"), "node")
         .agg(
-            F.expr("max(if(node = hub.node, hub.weight, -1)) AS weight"),
+            F.expr("max(if(node = hub, weight, -1)) AS weight"),
             F.flatten(F.collect_list("buckets")).alias("buckets"),
         )
     )
@@ -166,7 +169,10 @@ def compare_in_portions(
         return own, own.select(F.explode(F.array(_ENDS)).alias("node"))
 
     pairs, compare = stage(pairs), partial(compare_texts, are_linked=are_linked)
-    return _in_portions(compare, portion, ceil(pairs.count() / room), texts)
+    portions = ceil(pairs.count() / room)
+    if portions == 1:
+        texts = maybe_matching(texts, portion(0, 1)[1], ["node"])
+    return _in_portions(compare, portion, portions, texts)
 
 
 def _in_portions(

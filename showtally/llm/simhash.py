@@ -25,8 +25,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from showtally.llm.ragged import offsets_of, run_offsets, spans
-from showtally.llm.texts import mix, to_list
+from showtally.llm.ragged import offsets_of, run_offsets, run_starts, spans
+from showtally.llm.texts import GOLDEN, mix, to_list
 
 MISS_PROBABILITY = 0.01
 
@@ -45,10 +45,14 @@ _CLASSES = (
     (1500, 10_000, 0.6, 10),
     (10_000, 2**31, 0.8, 10),
 )
-_BALLOTS_AT_ONCE = 60_000
-_CELLS_AT_ONCE = 90_000
+_KEYS_AT_ONCE = 8000
+_CELLS_AT_ONCE = 1_000_000
+_RANKS_AT_ONCE = 130_000
 _ODD = np.uint32(0x9E3779B1)
 
+# Modulo 2**32, this power of an odd number is its inverse.
+_INVERTING_POWER = np.uint32(2**30 - 1)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -94,17 +98,18 @@ def keys_in(lines: pa.Array, layouts: list[Layout]) -> tuple[np.ndarray, np.ndar
     lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
     keys, key_lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for layout in layouts:
-        salts, part, function = _seats(layout)
-        multipliers, turn = np.unique(function, return_inverse=True)
+        salts, part, multipliers = _seats(layout)
         for picks in _of_like_length(lengths, layout):
-            least = _elected(_features(lines.take(picks), lengths[picks], layout), multipliers)
-            step = (_BALLOTS_AT_ONCE // (layout.voters * len(picks)) + 1) * layout.voters
+            least = np.empty((len(salts), len(picks)), np.uint32)
+            for number, features in enumerate(_features(lines.take(picks), lengths[picks], layout)):
+                least[part == number] = _elected(features, multipliers[part == number])
+            step = (_KEYS_AT_ONCE // len(picks) + 1) * layout.voters
             for start in range(0, len(salts), step):
-                seats = slice(start, start + step)
-                ballots = mix(least[turn[seats], part[seats]] ^ salts[seats, None])
+                ballots = least[start : start + step].astype(np.uint64)
+                ballots *= salts[start : start + step, None] | 1
                 starts = np.arange(0, len(ballots), layout.voters)
                 sizes = np.full(len(starts), layout.voters)
-                keys.append(mix(majority_bits(ballots, starts, sizes)).ravel())
+                keys.append(majority_bits(ballots, starts, sizes).ravel() * GOLDEN)
             key_lines.append(np.tile(picks, len(layout.blocks)))
     return np.concatenate(keys), np.concatenate(key_lines)
 
@@ -120,38 +125,46 @@ def _seats(layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _of_like_length(lengths: np.ndarray, layout: Layout) -> Iterator[np.ndarray]:
-    """The layout's lines, in groups that stay in the processor's cache and need little padding."""
+    """The layout's lines, in groups that need little padding and whose parts each fit a cache."""
     members = np.flatnonzero((lengths >= layout.shortest) & (lengths <= layout.longest))
     members = members[np.argsort(lengths[members])]
-    cells = np.cumsum(lengths[members] + len(layout.blocks) // 4)
+    cells = np.cumsum(lengths[members] + len(layout.blocks) * layout.voters // 2)
     bounds = run_offsets(cells // _CELLS_AT_ONCE, np.frexp(lengths[members])[1])
     return (members[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
-def _features(lines: pa.Array, lengths: np.ndarray, layout: Layout) -> np.ndarray:
-    """The features' hashes by part and line. A shorter part is filled up with its first one."""
+def _features(lines: pa.Array, lengths: np.ndarray, layout: Layout) -> Iterator[np.ndarray]:
+    """For each part, the features' hashes by line. Fewer ones are filled up with the first."""
     margin = "\0" * (layout.gram - 1)
-    codes = np.frombuffer(margin.join(["", *to_list(lines), ""]).encode("utf-32-le"), np.uint32)
-    hashes = np.zeros(len(codes) - len(margin), np.uint32)
-    for place in range(layout.gram):
-        hashes += codes[place : place + len(hashes)]
-        _scramble(hashes)
     counts = lengths + len(margin)
     bounds = counts * np.arange(layout.parts + 1)[:, None] // layout.parts
-    starts = offsets_of(counts)[:-1] + bounds[:-1]
-    sizes = np.diff(bounds, axis=0).astype(np.uint32)
-    places = np.arange(sizes.max(), dtype=np.uint32)
-    padding = places >= sizes[:, :, None]
-    grams = sliding_window_view(np.pad(hashes, (0, len(places))), len(places))[starts]
-    grams[padding] = np.iinfo(np.uint32).max
-    grams.sort()
-    flat, unpadded = grams.reshape(-1), ~padding
-    unpadded[:, :, 0] = False
-    repeats = np.flatnonzero((flat[1:] == flat[:-1]) & unpadded.ravel()[1:]) + 1
-    runs = np.diff(run_offsets(repeats - np.arange(len(repeats))))
-    flat[repeats] += spans(1, runs).astype(np.uint32)
-    grams = _scramble(_scramble(flat)).reshape(grams.shape)
-    return np.where(padding, grams[:, :, :1], grams)
+    part_sizes = np.diff(bounds, axis=0)
+    width = int(part_sizes.max()) + len(margin)
+    joined = margin.join(["", *to_list(lines), "\0" * width])
+    windows = sliding_window_view(np.frombuffer(joined.encode("utf-32-le"), np.uint32), width)
+    firsts = np.arange(len(lines)) * width
+    for starts, sizes in zip(offsets_of(counts)[:-1] + bounds[:-1], part_sizes):
+        grams = _gram_hashes(windows[starts].ravel(), layout.gram)
+        padding = spans(firsts + sizes, width - sizes)
+        grams[padding] = np.iinfo(np.uint32).max
+        grams.reshape(-1, width).sort()
+        fresh = run_starts(grams)
+        fresh[firsts] = fresh[padding] = True
+        repeats = np.flatnonzero(~fresh)
+        runs = np.diff(run_offsets(repeats - np.arange(len(repeats))))
+        grams[repeats] += spans(1, runs).astype(np.uint32)
+        _scramble(_scramble(grams))
+        grams[padding] = np.repeat(grams[firsts], width - sizes)
+        yield grams.reshape(-1, width)[:, : sizes.max()]
+
+
+def _gram_hashes(codes: np.ndarray, gram: int) -> np.ndarray:
+    """The hash of the n-gram that starts at each place. The last few are incomplete."""
+    hashes = _scramble(codes.copy())
+    for place in range(1, gram):
+        hashes[:-place] += codes[place:]
+        _scramble(hashes)
+    return hashes
 
 
 def _scramble(hashes: np.ndarray) -> np.ndarray:
@@ -161,35 +174,41 @@ def _scramble(hashes: np.ndarray) -> np.ndarray:
 
 
 def _elected(features: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """The voter by hash function, part and line."""
-    parts, line_count, width = features.shape
+    """One part's voter by hash function and line.
+
+    Ranks are multiplied in place, by the quotient of the next multiplier and the one they had.
+    """
     # Minima are fastest when the longer side lies contiguous.
-    order = "F" if line_count * parts > width else "C"
-    features = np.asarray(features.reshape(-1, width), order=order)
-    ranks, least = np.empty_like(features), np.empty((len(multipliers), len(features)), np.uint32)
-    for row, multiplier in zip(least, multipliers):
-        np.minimum.reduce(np.multiply(features, multiplier, out=ranks), axis=1, out=row)
-    return least.reshape(-1, parts, line_count)
+    axis = 1 if features.shape[0] > features.shape[1] else 2
+    features = np.ascontiguousarray(features.T if axis == 1 else features)
+    step = max(_RANKS_AT_ONCE // features.size, 1)
+    factors = multipliers.copy()
+    factors[step:] *= multipliers[:-step] ** _INVERTING_POWER
+    ranks = np.repeat(features[None], min(step, len(factors)), axis=0)
+    least = np.empty((len(factors), ranks.shape[3 - axis]), np.uint32)
+    for start in range(0, len(factors), step):
+        ranks = ranks[: len(factors) - start]
+        ranks *= factors[start : start + step, None, None]
+        np.minimum.reduce(ranks, axis=axis, out=least[start : start + step])
+    return least
 
 
 def majority_bits(ballots: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each range of 64-bit ballots, the bits that are set in more than half of them.
 
-    A range's 64 counters lie side by side, one word for each binary digit. They count down from
-    half its size, and a bit has won once its counter borrows beyond the last digit. If `ballots`
-    has columns, each is counted by itself.
+    `above[n]` has the bits with more than n votes so far. It is kept up only while the remaining
+    ballots could turn that into a majority. If `ballots` has columns, each is counted by itself.
     """
-    largest, shape = int(sizes.max(initial=0)), (len(sizes), *ballots.shape[1:])
-    order = np.argsort(sizes.astype(np.min_scalar_type(largest)), kind="stable")
-    starts, sizes = starts[order], sizes[order]
-    won, bits, *digits = np.zeros((max(largest.bit_length(), 1) + 1, *shape), np.uint64)
-    for place, digit in enumerate(digits, 1):
-        digit.T[:] = -(sizes >> place & 1).astype(np.uint64)
-    for turn, finished in enumerate(np.searchsorted(sizes, np.arange(largest), "right")):
-        borrow = ballots[turn:][starts[finished:]]
-        for digit in digits:
-            digit[finished:] ^= borrow
-            borrow &= digit[finished:]
-        won[finished:] |= borrow
-    bits[order] = won
+    bits = np.zeros((len(sizes), *ballots.shape[1:]), np.uint64)
+    for size in set(sizes.tolist()) - {0}:
+        own, half, above = sizes == size, size // 2, {}
+        for turn, places in enumerate(starts[own] + np.arange(size)[:, None]):
+            ballot = ballots.take(places, axis=0)
+            for votes in reversed(range(max(half + turn + 1 - size, 0), min(turn, half) + 1)):
+                reached = above[votes - 1] & ballot if votes else ballot
+                if votes == turn:
+                    above[votes] = reached
+                else:
+                    above[votes] |= reached
+        bits[own] = above[half]
     return bits
